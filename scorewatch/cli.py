@@ -1,0 +1,259 @@
+"""Command-line entry points for schedulers.
+
+Every option falls back to the environment variable of the same name, so ``--sample-n`` may also
+be given as ``SAMPLE_N``. A table is a catalog name, or a path if it holds a slash.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from scorewatch.errors import ScorewatchError
+from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits
+from scorewatch.jobs.monitoring import append_monitoring
+from scorewatch.jobs.retraining import retrain_on_drift
+from scorewatch.jobs.scoring import ScoringSettings, score_job
+from scorewatch.jobs.training import TrainingSettings, export_job, train_job
+from scorewatch.models.linear import LinearSettings
+from scorewatch.models.trees import TreeSettings
+from scorewatch.operators.drift import FIRST, assert_no_drift, check_baseline_mode, drift_check
+from scorewatch.plans.catalog import named_queries
+from scorewatch.session import build_session
+from scorewatch.sources.tables import Table, open_replaceable, open_table
+from scorewatch.sources.warehouse import Warehouse
+from scorewatch.spec import PURCHASES, FeatureSpec
+from scorewatch.tracking.registry import DEFAULT_MODEL_NAME
+from scorewatch.tracking.runs import DEFAULT_EXPERIMENT
+
+logger = logging.getLogger("scorewatch")
+
+Parser = argparse.ArgumentParser
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command. The exit status is 1 on drift and on faults in the data, else 0."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    try:
+        options.run(spark or build_session(f"scorewatch {options.command}"), options)
+    except ScorewatchError as failure:
+        logger.error("%s", failure)
+        return 1
+    return 0
+
+
+def _train_linear(spark: SparkSession, options: Options) -> None:
+    """Train, log and register the hashed linear model."""
+    train_job(*_training_job(spark, options, LinearSettings))
+
+
+def _train_trees(spark: SparkSession, options: Options) -> None:
+    """Train, log and register the boosted trees."""
+    train_job(*_training_job(spark, options, TreeSettings))
+
+
+def _export_trees(spark: SparkSession, options: Options) -> None:
+    """Fit trees to all labelled rows and save them in portable form."""
+    logger.info("Saved run %s", export_job(*_training_job(spark, options, TreeSettings)))
+
+
+def _retrain(spark: SparkSession, options: Options) -> None:
+    """Train and register new trees if the monitoring history shows drift."""
+    run_id = retrain_on_drift(
+        _monitoring(spark, options).read(),
+        *_training_job(spark, options, TreeSettings),
+        options.drift_baseline_mode,
+        _limits(options),
+    )
+    logger.info("%s", f"Run {run_id} answers the drift alert" if run_id else "No drift")
+
+
+def _score(spark: SparkSession, options: Options) -> None:
+    """Score with the newest model, replace the predictions, monitor, and fail on drift."""
+    settings = ScoringSettings(
+        experiment=options.experiment,
+        sample_n=options.sample_n,
+        baseline_mode=options.drift_baseline_mode,
+        limits=_limits(options),
+        own_history_only=options.own_history_only,
+        spec=_spec(options),
+    )
+    score_job(
+        open_table(spark, options.test_table),
+        open_replaceable(spark, options.pred_table, options.table_format),
+        _monitoring(spark, options),
+        Warehouse(spark, options.model_store),
+        settings,
+    )
+
+
+def _monitor(spark: SparkSession, options: Options) -> None:
+    """Append a monitoring row that describes a predictions table."""
+    predictions = open_table(spark, options.pred_table)
+    extra = dict(entry.split("=", 1) for entry in options.extra_columns)
+    monitoring = _monitoring(spark, options)
+    append_monitoring(monitoring, predictions, options.run_id, options.test_table, extra)
+
+
+def _drift(spark: SparkSession, options: Options) -> None:
+    """Compare the newest monitoring row with its baseline, and fail on drift."""
+    report = drift_check(
+        _monitoring(spark, options).read(),
+        options.drift_baseline_mode,
+        _limits(options),
+        options.pred_table if options.own_history_only else None,
+    ).first()
+    logger.info("Drift check: %s", report.asDict())
+    assert_no_drift(report)
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query on a warehouse folder, and show or store its result."""
+    result = named_queries()[options.name](spark, options.data_dir)
+    if options.output_table:
+        open_table(spark, options.output_table, options.table_format).append(result)
+    else:
+        result.show(truncate=40)
+
+
+def _training_job(
+    spark: SparkSession, options: Options, kind: type[LinearSettings | TreeSettings]
+) -> tuple[Table, Warehouse, TrainingSettings]:
+    settings = TrainingSettings(
+        model=kind(**{setting.name: getattr(options, setting.name) for setting in fields(kind)}),
+        experiment=options.experiment,
+        model_name=options.registered_model,
+        sample_n=options.sample_n,
+        drop_unlabelled=options.drop_unlabelled,
+        spec=_spec(options),
+    )
+    return open_table(spark, options.train_table), Warehouse(spark, options.model_store), settings
+
+
+def _monitoring(spark: SparkSession, options: Options) -> Table:
+    return open_table(spark, options.monitor_table, options.table_format)
+
+
+def _limits(options: Options) -> DriftLimits:
+    return DriftLimits(options.max_mean_pct_change, options.max_std_pct_change)
+
+
+def _spec(options: Options) -> FeatureSpec:
+    return FeatureSpec(
+        options.categorical_columns,
+        options.numeric_columns,
+        options.label_column,
+        options.id_columns,
+        options.record_id_column,
+    )
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="scorewatch", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    tree_training = [_training_options, _model_options(TreeSettings)]
+    for name, run, option_groups in [
+        ("train-linear", _train_linear, [_training_options, _model_options(LinearSettings)]),
+        ("train-trees", _train_trees, tree_training),
+        ("export-trees", _export_trees, tree_training),
+        ("retrain", _retrain, [*tree_training, _history_options, _drift_options]),
+        ("score", _score, [_store_options, _history_options, _run_options, _gate_options]),
+        ("monitor", _monitor, [_history_options, _run_options, _monitor_options]),
+        ("drift", _drift, [_history_options, _run_options, _gate_options]),
+        ("query", _query, [_query_options]),
+    ]:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+    return parser
+
+
+def _store_options(parser: Parser) -> None:
+    _option(parser, "model-store", "folder with the run log, models and registry")
+    _option(parser, "experiment", "the experiment that runs belong to", DEFAULT_EXPERIMENT)
+    _option(parser, "sample-n", "row cap; 0 or anything but digits means all rows", "0")
+    _option(parser, "categorical-columns", "comma-separated", PURCHASES.categorical, _items)
+    _option(parser, "numeric-columns", "comma-separated", PURCHASES.numeric, _items)
+    _option(parser, "label-column", "what is predicted", PURCHASES.label)
+    _option(parser, "id-columns", "kept with the predictions if present", PURCHASES.ids, _items)
+    _option(parser, "record-id-column", "decides the split if present", PURCHASES.record_id)
+
+
+def _training_options(parser: Parser) -> None:
+    _store_options(parser)
+    _option(parser, "train-table", "the labelled rows", "train_purchases")
+    _option(parser, "registered-model", "the name to register under", DEFAULT_MODEL_NAME)
+    _option(parser, "drop-unlabelled", "if false, rows without a label fail the job", True, _switch)
+
+
+def _model_options(kind: type[LinearSettings | TreeSettings]) -> Callable[[Parser], None]:
+    def add_options(parser: Parser) -> None:
+        for setting in fields(kind):
+            name = setting.name.replace("_", "-")
+            _option(parser, name, "model setting", setting.default, type(setting.default))
+
+    return add_options
+
+
+def _history_options(parser: Parser) -> None:
+    _option(parser, "monitor-table", "one row per scoring run", "monitor_history")
+    _option(parser, "table-format", "the format of catalog tables", "parquet")
+
+
+def _run_options(parser: Parser) -> None:
+    _option(parser, "test-table", "the rows to score", "score_requests")
+    _option(parser, "pred-table", "the predictions", "predictions")
+
+
+def _drift_options(parser: Parser) -> None:
+    _option(parser, "drift-baseline-mode", "first or previous", FIRST, check_baseline_mode)
+    _option(parser, "max-mean-pct-change", "as a fraction", DEFAULT_LIMITS.mean, float)
+    _option(parser, "max-std-pct-change", "as a fraction", DEFAULT_LIMITS.stddev, float)
+
+
+def _gate_options(parser: Parser) -> None:
+    _drift_options(parser)
+    _option(parser, "own-history-only", "compare only runs of this pred-table", False, _switch)
+
+
+def _monitor_options(parser: Parser) -> None:
+    _option(parser, "run-id", "the training run whose model made the predictions")
+    _option(parser, "extra-columns", "name=value pairs to store with the row", (), _items)
+
+
+def _query_options(parser: Parser) -> None:
+    parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    _option(parser, "data-dir", "folder that holds <table>.parquet for each table")
+    _option(parser, "output-table", "append the result here instead of showing it", "")
+    _option(parser, "table-format", "the format of catalog tables", "parquet")
+
+
+def _option(
+    parser: Parser, name: str, meaning: str, default: Any = None, read: Callable[[str], Any] = str
+) -> None:
+    """Add an option; it is required if it has neither a default nor an environment variable."""
+    value = os.environ.get(name.upper().replace("-", "_"), default)
+    note = "" if value is None else " (default: %(default)s)"
+    parser.add_argument(
+        f"--{name}", default=value, required=value is None, type=read, help=meaning + note
+    )
+
+
+def _items(text: str) -> tuple[str, ...]:
+    return tuple(item.strip() for item in text.split(",") if item.strip())
+
+
+def _switch(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise argparse.ArgumentTypeError(f"expected true or false, not {text!r}")
+    return text.lower() == "true"

@@ -30,10 +30,11 @@ def run_shift(new: str, baseline: str) -> Shift:
     return Shift.between(f"{new}.pred", f"{baseline}.pred")
 
 
-def check_baseline_mode(baseline_mode: str) -> None:
+def check_baseline_mode(baseline_mode: str) -> str:
     """Reject a misspelt mode, which would otherwise compare against the wrong run unnoticed."""
     if baseline_mode not in BASELINE_MODES:
         raise ValueError(f"Unknown baseline mode {baseline_mode!r}; use one of {BASELINE_MODES}")
+    return baseline_mode
 
 
 def latest_and_baseline(
