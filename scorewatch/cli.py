@@ -21,8 +21,8 @@ from scorewatch.jobs.monitoring import append_monitoring
 from scorewatch.jobs.retraining import retrain_on_drift
 from scorewatch.jobs.scoring import ScoringSettings, score_job
 from scorewatch.jobs.training import TrainingSettings, export_job, train_job
+from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings
-from scorewatch.models.trees import TreeSettings
 from scorewatch.operators.drift import FIRST, assert_no_drift, check_baseline_mode, drift_check
 from scorewatch.plans.catalog import named_queries
 from scorewatch.session import build_session

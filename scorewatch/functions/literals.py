@@ -14,6 +14,11 @@ def sql_number(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def sql_numbers(values: Sequence[float]) -> str:
+    """An array of doubles, which may be empty."""
+    return f"CAST(array({', '.join(map(sql_number, values))}) AS ARRAY<DOUBLE>)"
+
+
 def sql_text(value: str) -> str:
     """A string literal for any ``value``.
 
@@ -31,13 +36,3 @@ def sql_sum(parts: Sequence[str]) -> str:
         return parts[0] if parts else "0D"
     middle = len(parts) // 2
     return f"({sql_sum(parts[:middle])} + {sql_sum(parts[middle:])})"
-
-
-def sql_large_sum(parts: Sequence[str]) -> str:
-    """Like ``sql_sum``, for parts with hundreds of branches between them.
-
-    Whole-stage code generation would put them all into one method, too long for the JVM to
-    compile. A higher-order function, here one that yields 0, makes Spark generate many small
-    methods instead, which runs about six times faster.
-    """
-    return sql_sum([*parts, "aggregate(array(0D), 0D, (total, zero) -> total + zero)"])

@@ -17,7 +17,7 @@ from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, record
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import FeatureSpec
-from scorewatch.tracking.artifacts import save_portable
+from scorewatch.tracking.artifacts import save_model
 from scorewatch.tracking.runs import DEFAULT_EXPERIMENT, log_runs
 
 
@@ -57,7 +57,8 @@ def cross_validate(
             zip(penalties, runs),
             key=lambda entry: (entry[1].metrics.get("cv_rmse", math.inf), entry[0]),
         )
-        save_portable(store, best_run, *fits.fit(fits.groups, [best_penalty]))
+        (refitted,) = fits.fit(fits.groups, [best_penalty])
+        save_model(store, best_run, refitted, labelled.select(*spec.features))
     records = [{**run.params, **run.metrics, "is_best": run is best_run} for run in runs]
     schema = record(
         elastic_net=DOUBLE, reg_param=DOUBLE, cv_rmse=DOUBLE, cv_mae=DOUBLE, is_best=BOOLEAN

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from scorewatch.errors import NoUsableDataError
 from scorewatch.functions.stats import error_summary
+from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings, train_linear
-from scorewatch.models.portable import LINEAR, TREES
-from scorewatch.models.trees import BoostedTrees, TreeSettings, train_gbt
+from scorewatch.models.portable import LINEAR, TREES, PortableModel
+from scorewatch.models.trees import train_gbt
 from scorewatch.operators.cleaning import labelled_rows, mask_non_finite, prepare_training
 from scorewatch.operators.sampling import (
     TRAIN,
@@ -32,7 +33,7 @@ from scorewatch.sources.scratch import cached, spread
 from scorewatch.sources.tables import Table
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES, FeatureSpec
-from scorewatch.tracking.artifacts import save_model, save_portable
+from scorewatch.tracking.artifacts import save_model
 from scorewatch.tracking.registry import DEFAULT_MODEL_NAME, register_model
 from scorewatch.tracking.runs import DEFAULT_EXPERIMENT, log_run, metric, param
 
@@ -69,10 +70,15 @@ class TrainingSplit:
 
     train: DataFrame
     validation: DataFrame
+    label: str
     labelled_rows: int
     dropped_rows: int
     validation_rows: int
 
+    @property
+    def inputs(self) -> DataFrame:
+        return self.train.drop(self.label)
+
     @property
     def counts(self) -> dict[str, int]:
         return {name: getattr(self, name) for name in ROW_COUNTS}
@@ -113,11 +119,11 @@ def _count_sides(rows: DataFrame, label: str) -> TrainingSplit:
     train, validation = (
         rows.where(labelled & (side == name)).drop("split_name") for name in (TRAIN, VALIDATION)
     )
-    return TrainingSplit(train, validation, *counts)
+    return TrainingSplit(train, validation, label, *counts)
 
 
 def evaluate(
-    model: PipelineModel | BoostedTrees, labelled: DataFrame, label: str
+    model: PipelineModel | PortableModel, labelled: DataFrame, label: str
 ) -> dict[str, float | None]:
     """MSE, RMSE, MAE and R² of a model, from one pass."""
     return model.transform(labelled).agg(*error_summary(label, *METRICS)).first().asDict()
@@ -133,10 +139,13 @@ def train_job(
     spec = settings.spec
     train = train_linear if isinstance(settings.model, LinearSettings) else train_gbt
     params = {**settings.params(source), **(extra_params or {})}
-    with training_split(source, settings) as split, log_run(store, settings.experiment, params) as run:
+    with (
+        training_split(source, settings) as split,
+        log_run(store, settings.experiment, params) as run,
+    ):
         model = train(split.train, spec, settings.model)
         run.metrics = split.counts | evaluate(model, split.validation, spec.label)
-        save_model(store, run, model, split.train.select(*spec.features))
+        save_model(store, run, model, split.inputs)
     version = register_model(store, settings.model_name, run.run_id, run.model_path)
     logger.info("Registered %s version %d with %s", settings.model_name, version, run.metrics)
     return run.run_id
@@ -150,7 +159,7 @@ def export_job(source: Table, store: Warehouse, settings: TrainingSettings) -> s
         log_run(store, settings.experiment, settings.params(source)) as run,
     ):
         model = train_gbt(training, settings.spec, settings.model)
-        save_portable(store, run, model.to_portable(store.spark))
+        save_model(store, run, model, training.drop(settings.spec.label))
     return run.run_id
 
 

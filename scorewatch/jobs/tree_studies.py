@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
-from typing import TypeVar
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from scorewatch.jobs.training import TrainingSettings, evaluate, training_split
-from scorewatch.models.trees import TreeTrainer, train_gbt, train_until_stale
+from scorewatch.models.boosting import prepare_boosting
+from scorewatch.models.trees import boost_until_noise, boost_until_stale, train_gbt
 from scorewatch.operators.sampling import sample_rows
+from scorewatch.session import side_by_side
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
-from scorewatch.sources.scratch import checkpoint
+from scorewatch.sources.scratch import cached
 from scorewatch.sources.tables import Table
 from scorewatch.sources.warehouse import Warehouse
-from scorewatch.tracking.artifacts import save_model, save_portable
+from scorewatch.tracking.artifacts import save_model
 from scorewatch.tracking.runs import log_run, log_runs
 
-Setting = TypeVar("Setting")
-Result = TypeVar("Result")
+_BOTH_ERRORS = {"train_rmse": DOUBLE, "validation_rmse": DOUBLE, "is_best": BOOLEAN}
+_ROUND_REPORT = record(round_no=INT, validation_rows=LONG, **_BOTH_ERRORS)
+_DEPTH_REPORT = record(max_depth=INT, labelled_rows=LONG, validation_rows=LONG, **_BOTH_ERRORS)
+_CAP_REPORT = record(
+    sample_n=INT, labelled_rows=LONG, train_rows=LONG, validation_rows=LONG, rmse=DOUBLE, r2=DOUBLE
+)
 
 
 def early_stopping(
@@ -33,71 +37,43 @@ def early_stopping(
     with (
         training_split(source, settings) as split,
         log_run(store, settings.experiment, params) as run,
+        prepare_boosting(split.train, settings.spec, split.validation) as booster,
     ):
-        model, validation_rmse = train_until_stale(
-            split.train, split.validation, settings.spec, settings.model, patience
-        )
-        train_rmse = model.rmse_by_round(split.train)
-        best_round = validation_rmse.index(min(validation_rmse)) + 1
-        run.metrics = {**split.counts, "rmse": min(validation_rmse), "best_round": best_round}
-        save_portable(store, run, model.to_portable(store.spark, best_round))
-    schema = record(
-        round_no=INT,
-        validation_rows=LONG,
-        train_rmse=DOUBLE,
-        validation_rmse=DOUBLE,
-        is_best=BOOLEAN,
-    )
+        rounds, best = boost_until_stale(booster, settings.model, patience)
+        run.metrics = {**split.counts, "rmse": rounds[best - 1].validation_rmse, "best_round": best}
+        save_model(store, run, booster.model(rounds[:best]), split.inputs)
     records = [
-        dict(zip(schema.names, (number, split.validation_rows, *errors, number == best_round)))
-        for number, errors in enumerate(zip(train_rmse, validation_rmse), start=1)
+        {**split.counts, **played._asdict(), "round_no": number, "is_best": number == best}
+        for number, played in enumerate(rounds, start=1)
     ]
-    return local_frame(store.spark, records, schema)
+    return local_frame(store.spark, records, _ROUND_REPORT)
 
 
 def tune_depth(
     source: Table, store: Warehouse, settings: TrainingSettings, depths: Sequence[int]
 ) -> DataFrame:
-    """Fit and log one run per depth, and save the model with the least validation error."""
-    spec = settings.spec
-    params = [{**settings.params(source), "max_depth": depth} for depth in depths]
+    """Fit and log one run per depth, and save the model with the least validation error.
+
+    Every depth gets all rounds, so that the comparison is of depths and not of stopping points.
+    """
+    variants = [replace(settings.model, max_depth=depth, least_signal=0.0) for depth in depths]
+    params = [replace(settings, model=variant).params(source) for variant in variants]
     with (
         training_split(source, settings) as split,
         log_runs(store, settings.experiment, params) as runs,
+        prepare_boosting(split.train, settings.spec, split.validation) as booster,
     ):
-        trainer = TreeTrainer(split.train, spec, settings.model.min_leaf_rows)
-        by_depth = dict(zip(depths, runs))
-
-        def fit(depth: int):
-            model = trainer.fit(replace(settings.model, max_depth=depth))
-            by_depth[depth].metrics = {
-                **split.counts,
-                **evaluate(model, split.validation, spec.label),
-                "train_rmse": evaluate(model, split.train, spec.label)["rmse"],
-            }
-            return model
-
-        models = _side_by_side(store.spark, fit, depths)
-        best = min(depths, key=lambda depth: (by_depth[depth].metrics["rmse"], depth))
-        save_model(store, by_depth[best], models[best], split.train.select(*spec.features))
-    schema = record(
-        max_depth=INT,
-        labelled_rows=LONG,
-        validation_rows=LONG,
-        train_rmse=DOUBLE,
-        validation_rmse=DOUBLE,
-        is_best=BOOLEAN,
-    )
+        fits = side_by_side(store.spark, *(partial(boost_until_noise, booster, v) for v in variants))
+        for run, (*_, last) in zip(runs, fits):
+            errors = {"train_rmse": last.train_rmse, "rmse": last.validation_rmse}
+            run.metrics = split.counts | errors
+        best = min(range(len(depths)), key=lambda no: (runs[no].metrics["rmse"], depths[no]))
+        save_model(store, runs[best], booster.model(fits[best]), split.inputs)
     records = [
-        {
-            **run.metrics,
-            "max_depth": depth,
-            "validation_rmse": run.metrics["rmse"],
-            "is_best": depth == best,
-        }
-        for depth, run in by_depth.items()
+        {**split.counts, **rounds[-1]._asdict(), "max_depth": depths[no], "is_best": no == best}
+        for no, rounds in enumerate(fits)
     ]
-    return local_frame(store.spark, records, schema)
+    return local_frame(store.spark, records, _DEPTH_REPORT)
 
 
 def learning_curve(
@@ -113,33 +89,17 @@ def learning_curve(
         sizes = [min(cap or available, available) for cap in caps]
 
         def measure(size: int) -> dict[str, float | None]:
-            rows = split.train if size == available else checkpoint(sample_rows(split.train, size))
-            model = train_gbt(rows, settings.spec, settings.model)
+            if size == available:
+                model = train_gbt(split.train, settings.spec, settings.model)
+            else:
+                with cached(sample_rows(split.train, size)) as sample:
+                    model = train_gbt(sample, settings.spec, settings.model)
             return evaluate(model, split.validation, settings.spec.label)
 
         # Caps that leave the same rows share one fit.
-        errors = _side_by_side(store.spark, measure, sorted(set(sizes)))
+        fits = {size: partial(measure, size) for size in sizes}
+        errors = dict(zip(fits, side_by_side(store.spark, *fits.values())))
         for run, size in zip(runs, sizes):
             run.metrics = {**split.counts, "train_rows": size, **errors[size]}
-    schema = record(
-        sample_n=INT,
-        labelled_rows=LONG,
-        train_rows=LONG,
-        validation_rows=LONG,
-        rmse=DOUBLE,
-        r2=DOUBLE,
-    )
     records = [{**run.metrics, "sample_n": cap} for cap, run in zip(caps, runs)]
-    return local_frame(store.spark, records, schema)
-
-
-def _side_by_side(
-    spark: SparkSession, work: Callable[[Setting], Result], settings: Sequence[Setting]
-) -> dict[Setting, Result]:
-    """Boosting is a long chain of short Spark jobs, so concurrent fits fill each other's gaps."""
-    with ThreadPoolExecutor(len(settings)) as pool:
-        futures = {
-            setting: pool.submit(inheritable_thread_target(spark)(work), setting)
-            for setting in settings
-        }
-    return {setting: future.result() for setting, future in futures.items()}
+    return local_frame(store.spark, records, _CAP_REPORT)

@@ -1 +1,9 @@
-"""Fitting, applying and explaining regression models."""
+"""Fitting, applying and examining the linear and the tree models."""
+
+from pyspark import cloudpickle
+
+from scorewatch.models import forest, partition, solver
+
+# Tasks receive these modules with their closure, so executors need not have the package installed.
+for _module in (forest, partition, solver):
+    cloudpickle.register_pickle_by_value(_module)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
-from scorewatch.functions.literals import sql_large_sum, sql_number, sql_sum
+from scorewatch.functions.literals import sql_numbers
 from scorewatch.functions.stats import error_summary, sample_stddev
 from scorewatch.models.portable import PortableModel, model_inputs
 from scorewatch.operators.cleaning import mask_non_finite
@@ -21,6 +22,7 @@ from scorewatch.sources.schemas import STRING, record
 from scorewatch.spec import PREDICTION, SEED, FeatureSpec
 
 _ROWS_PER_RING = 2_000
+_DONATED = "_donated_"
 
 
 def compare_models(
@@ -69,24 +71,21 @@ def swap_impact(
 def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence[str]) -> DataFrame:
     """For each value of each numeric feature, the mean prediction if all rows had that value.
 
-    Each leaf or term is a factor that depends on the feature times one that does not. One pass
-    averages the second factors over the rows, which leaves an exact function of the feature
-    alone; no row is scored once per value.
+    Each leaf or term is a factor that depends on the feature times one that does not. Averaging
+    the second factors over the rows leaves an exact function of the feature alone, so no row is
+    scored once per value.
     """
     inputs = mask_non_finite(model_inputs(rows, [model]), features)
-    factors = [
-        (feature, own, others)
-        for feature in features
-        for own, others in _factors(model, feature).items()
-    ]
-    means = inputs.selectExpr(*(f"avg({sql_sum(others)})" for _, _, others in factors)).first()
-    curves = defaultdict(list)
-    for (feature, own, _), mean in zip(factors, means):
-        curves[feature].append(f"{own} * {sql_number(mean or 0.0)}")
-
-    choices = [
-        F.when(F.col("feature") == name, F.expr(sql_large_sum(curves[name]))) for name in features
-    ]
+    parts = model.linear_parts()
+    row_count, *means = inputs.selectExpr("count(*)", *map("avg({})".format, parts.values())).first()
+    steps = _tree_totals(inputs, model, features) if model.nodes else {}
+
+    def curve(feature: str) -> Column:
+        others = sum(mean or 0.0 for name, mean in zip(parts, means) if name != feature)
+        trees = sum(steps.get(feature, ())) / max(row_count, 1)
+        return F.expr(parts.get(feature, "0D")) + model.intercept + others + trees
+
+    curves = (F.when(F.col("feature") == name, curve(name)) for name in features)
     return (
         value_counts(inputs, features)
         .dropna(subset="value")
@@ -95,52 +94,58 @@ def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence
             "feature",
             F.col("value").alias("feature_value"),
             "row_count",
-            F.coalesce(*choices).alias("mean_prediction"),
+            F.coalesce(*curves).alias("mean_prediction"),
         )
     )
 
 
-def _factors(model: PortableModel, feature: str) -> dict[str, list[str]]:
-    """The model as a sum of products: SQL in ``feature`` alone, times SQL in the other features."""
-    factors = defaultdict(list, {"1D": [sql_number(model.intercept)]})
-    for name, part in model.linear_parts().items():
-        own, others = (part, "1D") if name == feature else ("1D", part)
-        factors[own].append(others)
-    for leaf in model.leaves():
-        own = sorted(test for name, test in leaf.conditions if name == feature)
-        others = [test for name, test in leaf.conditions if name != feature]
-        factors[_value_if(own, 1.0)].append(_value_if(others, leaf.value))
-    return factors
+def _tree_totals(
+    inputs: DataFrame, model: PortableModel, features: Sequence[str]
+) -> dict[str, list[Column]]:
+    """Per feature and forest, the sum of all rows' leaf values as a step function of the feature."""
+    curves = [(name, forest) for name in features for forest in model.forests]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = [forest.totals_by_range(batch, name) for name, forest in curves]
+            yield pa.record_batch({"curve": range(len(curves)), "totals": totals})
+
+    # There is one total per threshold of the model, however large the table is.
+    totals = (
+        inputs.select(*dict.fromkeys([*features, *model.signature]))
+        .mapInArrow(add_up, "curve long, totals array<double>")
+        .select("curve", F.posexplode("totals").alias("step", "total"))
+        .groupBy("curve", "step")
+        .sum("total")
+    )
+    heights = defaultdict(list)
+    for curve, _, total in sorted(totals.collect()):
+        heights[curve].append(total)
+    steps = defaultdict(list)
+    for curve, found in heights.items():
+        name, forest = curves[curve]
+        steps[name].append(_step_function(F.col(name), forest.thresholds.get(name, []), found))
+    return steps
 
 
-def _value_if(conditions: Sequence[str], value: float) -> str:
-    number = sql_number(value)
-    return f"if({' AND '.join(conditions)}, {number}, 0D)" if conditions else number
+def _step_function(value: Column, thresholds: Sequence[float], heights: Sequence[float]) -> Column:
+    passed = F.filter(F.expr(sql_numbers(thresholds)), lambda threshold: threshold < value)
+    return F.expr(sql_numbers(heights))[F.size(passed)]
 
 
 def permutation_importance(
     labelled: DataFrame, model: PortableModel, spec: FeatureSpec, seed: int = SEED
 ) -> DataFrame:
     """Per feature, how much the RMSE grows when its values are shuffled among all rows."""
-    variants = [
-        F.struct(*(f"_donor.{name}" if name == shuffled else name for name in spec.features))
-        for shuffled in (None, *spec.features)
-    ]
-    rows = (
-        _with_donor(labelled, spec.features, seed)
-        .select(spec.label, F.posexplode(F.array(*variants)).alias("variant", "inputs"))
-        .select(spec.label, "variant", "inputs.*")
-    )
-    error = F.col(PREDICTION) - F.col(spec.label)
-    base, *shuffled = (
-        F.sqrt(F.avg(F.when(F.col("variant") == no, error * error))) for no in range(len(variants))
-    )
+    predictions = {"base_rmse": model.prediction()}
+    predictions |= {name: model.prediction(**{name: _DONATED + name}) for name in spec.features}
+    errors = ((value - F.col(spec.label)).alias(name) for name, value in predictions.items())
     return (
-        model.transform(rows)
+        _with_donor(model_inputs(labelled, [model]), spec.features, seed)
+        .select(*errors)
         .agg(
-            F.count_if(F.col("variant") == 0).alias("row_count"),
-            base.alias("base_rmse"),
-            *(rmse.alias(name) for name, rmse in zip(spec.features, shuffled)),
+            F.count("*").alias("row_count"),
+            *(F.sqrt(F.avg(F.col(name) * F.col(name))).alias(name) for name in predictions),
         )
         .unpivot(["row_count", "base_rmse"], list(spec.features), "feature", "shuffled_rmse")
         .select("feature", "row_count", "base_rmse", "shuffled_rmse")
@@ -151,11 +156,10 @@ def permutation_importance(
 def _with_donor(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Give every row the ``columns`` of a random other row; each row is a donor exactly once.
 
-    Rows are dealt at random into rings of bounded size, and each takes from the one before it.
+    Rows are dealt at random into rings of bounded size, and each takes from the one after it.
     """
     rings = max(1, rows.count() // _ROWS_PER_RING)
     ring = Window.partitionBy(F.floor(F.col("draw") * rings)).orderBy("draw")
-    whole_ring = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values = F.struct(*columns)
-    donor = F.coalesce(F.lag(values).over(ring), F.last(values).over(whole_ring))
-    return with_draw(rows, seed).withColumn("_donor", donor)
+    values = F.struct(*(F.col(name).alias(_DONATED + name) for name in columns))
+    donor = F.coalesce(F.lead(values).over(ring), F.first(values).over(ring))
+    return with_draw(rows, seed).withColumn("_donor", donor).select(*rows.columns, "_donor.*")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.models.portable import LINEAR, PortableModel, Term
-from scorewatch.models.stages import IndicatorEncoding, assembly_stage, fill_stage
+from scorewatch.models.stages import assembly_stage, fill_stage, indicator_stages, learn_categories
 from scorewatch.operators.hashing import DEFAULT_HASH_DIM, feature_hasher, hash_features
 from scorewatch.operators.imputing import learn_means
 from scorewatch.spec import FeatureSpec
@@ -65,12 +65,12 @@ def train_readable_linear(
     training: DataFrame, spec: FeatureSpec, penalty: Penalty, max_iter: int
 ) -> PortableModel:
     """Fit a linear model with one named weight per category value instead of hashed ones."""
-    means = learn_means(training, spec.numeric)
-    encoding = IndicatorEncoding.learn(training, spec, means, {})
-    pipeline = Pipeline(stages=[*encoding.stages(), _regression(spec, penalty, max_iter)])
-    fitted = pipeline.fit(training).stages[-1]
+    means, categories = learn_means(training, spec.numeric), learn_categories(training, spec)
+    stages = [*indicator_stages(categories, means, spec), _regression(spec, penalty, max_iter)]
+    fitted = Pipeline(stages=stages).fit(training).stages[-1]
+    inputs = [*categories, *((name, None) for name in spec.numeric)]
     weights = fitted.coefficients.toArray().tolist()
-    terms = [Term(*source, weight) for source, weight in zip(encoding.inputs, weights)]
+    terms = [Term(*source, weight) for source, weight in zip(inputs, weights)]
     return PortableModel(LINEAR, fitted.intercept, means, terms=terms)
 
 

@@ -12,7 +12,6 @@ from itertools import combinations_with_replacement
 from typing import Any
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -31,9 +30,6 @@ MAX_COLLECTED_MOMENTS = 1_000_000
 MAX_GROUPS = 10_000
 _FALLBACK_ITERATIONS = 300
 
-# Tasks receive the solver with their closure, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(solver)
-
 
 def grouped_moments(labelled: DataFrame, spec: FeatureSpec, group: str) -> DataFrame:
     """Per ``group``, the sums of products that ``solver.Regression`` takes."""

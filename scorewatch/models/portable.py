@@ -1,28 +1,38 @@
-"""Models held as plain table rows and applied as SQL expressions.
+"""Models held as plain table rows, and the column expressions that apply them.
 
 A portable model predicts its intercept, plus weight times input over its terms, plus one leaf
 value per tree. An input is a numeric feature or, with a category, 1 if the feature equals that
 text and 0 otherwise. A tree goes left while the input is at most the node's threshold. Missing
 features first take the model's fills.
+
+Terms become SQL. Trees go through an Arrow function: written as nested conditions they outgrow
+what the JVM compiles well at a few dozen trees, and planning alone takes longer than scoring.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from scorewatch.functions.literals import sql_large_sum, sql_number, sql_sum, sql_text
+from scorewatch.functions.literals import sql_number, sql_sum, sql_text
+from scorewatch.models.forest import Forest, Node
 from scorewatch.operators.cleaning import mask_non_finite
+from scorewatch.sources.schemas import DOUBLE
 from scorewatch.spec import PREDICTION
 
 LINEAR = "linear"
 TREES = "trees"
+# Lookup tables grow with the square of the trees that share them.
+TREES_PER_FOREST = 64
 
 
 class Term(NamedTuple):
@@ -31,24 +41,6 @@ class Term(NamedTuple):
     weight: float
 
 
-class Node(NamedTuple):
-    tree_no: int
-    node_no: int
-    feature: str | None = None
-    category: str | None = None
-    threshold: float | None = None
-    left_no: int | None = None
-    right_no: int | None = None
-    leaf_value: float | None = None
-
-
-class Leaf(NamedTuple):
-    """A leaf's value and the way to it, as pairs of a feature and a SQL condition on it."""
-
-    value: float
-    conditions: tuple[tuple[str, str], ...]
-
-
 @dataclass(frozen=True)
 class PortableModel:
     """One row of ``saved_models``."""
@@ -73,16 +65,23 @@ class PortableModel:
 
     def as_record(self) -> dict[str, Any]:
         """The columns of a ``saved_models`` row, all but ``run_id``."""
-        fills = [{"feature": name, "fill_text": fill} for name, fill in self.text_fills.items()]
-        fills += [{"feature": name, "fill_number": fill} for name, fill in self.number_fills.items()]
+        kinds = {"fill_text": self.text_fills, "fill_number": self.number_fills}
         return {
             "model_type": self.model_type,
             "intercept": self.intercept,
-            "fills": fills,
+            "fills": [
+                {"feature": name, kind: fill}
+                for kind, fills in kinds.items()
+                for name, fill in fills.items()
+            ],
             "terms": [term._asdict() for term in self.terms],
             "nodes": [node._asdict() for node in self.nodes],
         }
 
+    @property
+    def fills(self) -> dict[str, str | float]:
+        return {**self.text_fills, **self.number_fills}
+
     @cached_property
     def signature(self) -> dict[str, str]:
         """The features that the model uses, with the types that it needs them in."""
@@ -100,74 +99,48 @@ class PortableModel:
             weights[feature][category] = weights[feature].get(category, 0.0) + weight
         return weights
 
+    @cached_property
+    def forests(self) -> list[Forest]:
+        """The trees in the form that tasks apply."""
+        groups = defaultdict(list)
+        for node in self.nodes:
+            groups[node.tree_no // TREES_PER_FOREST].append(node)
+        return [Forest(groups[number], self.fills) for number in sorted(groups)]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to cleaned rows."""
         return model_inputs(rows, [self]).withColumn(PREDICTION, self.prediction())
 
-    def prediction(self) -> Column:
-        """The prediction for rows that have passed through ``model_inputs``."""
-        parts = [sql_number(self.intercept), *self.linear_parts().values()]
-        trees = [self._tree_sql(root) for root in self._roots()]
-        return F.expr(sql_large_sum(parts + trees) if trees else sql_sum(parts))
+    def prediction(self, **substitutes: str) -> Column:
+        """The prediction for rows that have passed through ``model_inputs``.
+
+        ``substitutes`` names other columns to read some features from.
+        """
+        linear = self.without_trees(**substitutes)
+        if not self.nodes:
+            return linear
+        return linear + _tree_sum([self], F.lit(0), substitutes)
 
-    def linear_parts(self) -> dict[str, str]:
+    def without_trees(self, **substitutes: str) -> Column:
+        """The intercept and the terms."""
+        parts = self.linear_parts(**substitutes).values()
+        return F.expr(sql_sum([sql_number(self.intercept), *parts]))
+
+    def linear_parts(self, **substitutes: str) -> dict[str, str]:
         """Per feature, the SQL for what its terms add to a prediction."""
         features = dict.fromkeys(term.feature for term in self.terms)
-        return {feature: self._terms_sql(feature) for feature in features}
-
-    def leaves(self) -> Iterator[Leaf]:
-        """Every leaf of every tree."""
-        pending = [(root, ()) for root in self._roots()]
-        while pending:
-            node, way = pending.pop()
-            if node.leaf_value is not None:
-                yield Leaf(node.leaf_value, way)
-                continue
-            test, passed, failed = self._split(node)
-            pending.append((passed, (*way, (node.feature, f"({test}) IS TRUE"))))
-            pending.append((failed, (*way, (node.feature, f"({test}) IS NOT TRUE"))))
-
-    def _terms_sql(self, feature: str) -> str:
-        weights = self.weights[feature]
+        return {name: self._terms_sql(name, substitutes.get(name, name)) for name in features}
+
+    def _terms_sql(self, feature: str, column: str) -> str:
+        weights, value = self.weights[feature], f"`{column}`"
         if None in weights:
             fill = sql_number(self.number_fills[feature])
-            return f"{sql_number(weights[None])} * coalesce(`{feature}`, {fill})"
-        value = f"`{feature}`"
+            return f"{sql_number(weights[None])} * coalesce({value}, {fill})"
         if feature in self.text_fills:
             value = f"coalesce({value}, {sql_text(self.text_fills[feature])})"
         entries = ", ".join(f"{sql_text(text)}, {sql_number(w)}" for text, w in weights.items())
         return f"coalesce(try_element_at(map({entries}), {value}), 0D)"
 
-    def _tree_sql(self, node: Node) -> str:
-        if node.leaf_value is not None:
-            return sql_number(node.leaf_value)
-        test, passed, failed = self._split(node)
-        return f"if({test}, {self._tree_sql(passed)}, {self._tree_sql(failed)})"
-
-    def _split(self, node: Node) -> tuple[str, Node, Node]:
-        """A node's test as SQL, with the children for passing and for failing it.
-
-        Null fails every test, so the test is worded such that the fill would fail it too. That
-        lets models with different fills share the same input columns.
-        """
-        left, right = (self._nodes[node.tree_no, no] for no in (node.left_no, node.right_no))
-        column = f"`{node.feature}`"
-        if node.category is None:
-            if self.number_fills[node.feature] <= node.threshold:
-                return f"{column} > {sql_number(node.threshold)}", right, left
-            return f"{column} <= {sql_number(node.threshold)}", left, right
-        equal, unequal = (left if value <= node.threshold else right for value in (1, 0))
-        if self.text_fills.get(node.feature) == node.category:
-            return f"{column} <> {sql_text(node.category)}", unequal, equal
-        return f"{column} = {sql_text(node.category)}", equal, unequal
-
-    def _roots(self) -> list[Node]:
-        return [node for node in self.nodes if node.node_no == 0]
-
-    @cached_property
-    def _nodes(self) -> dict[tuple[int, int], Node]:
-        return {(node.tree_no, node.node_no): node for node in self.nodes}
-
 
 def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
     """Cleaned rows in the form that the models' expressions read: missing numbers are null."""
@@ -179,8 +152,30 @@ def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
 
 def score_by_run(rows: DataFrame, models: Mapping[str, PortableModel]) -> DataFrame:
     """Add to each row the prediction of the model that its ``run_id`` names, or else null."""
-    run_id = F.col("run_id")
-    choices = [F.when(run_id == name, model.prediction()) for name, model in models.items()]
-    prediction = F.coalesce(*choices, F.lit(None).cast("double"))
+    choice = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("run_id")) - 1
+    linear = (F.when(choice == no, model.without_trees()) for no, model in enumerate(models.values()))
+    prediction = F.coalesce(*linear, F.lit(None).cast(DOUBLE))
+    if any(model.nodes for model in models.values()):
+        prediction += _tree_sum(list(models.values()), choice, {})
     inputs = model_inputs(rows.withColumn("_row", F.struct("*")), models.values())
     return inputs.select("_row.*", prediction.alias(PREDICTION))
+
+
+def _tree_sum(
+    models: Sequence[PortableModel], choice: Column, substitutes: Mapping[str, str]
+) -> Column:
+    """What the trees of the model at position ``choice`` add to each row's prediction."""
+    forests = {no: model.forests for no, model in enumerate(models) if model.nodes}
+    features = sorted({name for no in forests for name in models[no].signature})
+
+    @F.arrow_udf(DOUBLE)
+    def tree_sum(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), ["_choice", *features])
+        sums = np.zeros(batch.num_rows)
+        for no, trees in forests.items():
+            chosen = pc.indices_nonzero(pc.equal(batch["_choice"], no))
+            rows = batch if len(chosen) == batch.num_rows else batch.take(chosen)
+            sums[chosen.to_numpy()] = sum(forest.predict(rows) for forest in trees)
+        return pa.array(sums)
+
+    return tree_sum(choice, *(substitutes.get(name, name) for name in features))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorewatch.functions.literals import sql_number, sql_text
 from scorewatch.operators.encoding import category_counts
-from scorewatch.operators.imputing import FILLED_SUFFIX, fill_categories
+from scorewatch.operators.imputing import FILLED_SUFFIX
 from scorewatch.sources.local import collect_bounded
 from scorewatch.spec import FeatureSpec
 
@@ -36,50 +34,22 @@ def assembly_stage(category_vectors: Sequence[str], spec: FeatureSpec) -> Vector
     return VectorAssembler(inputCols=[*category_vectors, *numbers], outputCol=FEATURES)
 
 
-@dataclass(frozen=True)
-class IndicatorEncoding:
-    """Fills, then a 0/1 input per known category, then the numbers. Unknown values are zeros."""
-
-    spec: FeatureSpec
-    number_fills: Mapping[str, float]
-    text_fills: Mapping[str, str]
-    categories: Sequence[tuple[str, str]]
-
-    @classmethod
-    def learn(
-        cls,
-        training: DataFrame,
-        spec: FeatureSpec,
-        number_fills: Mapping[str, float],
-        text_fills: Mapping[str, str],
-        least_rows: int = 1,
-    ) -> IndicatorEncoding:
-        """Give an input to every category that at least ``least_rows`` filled rows have."""
-        counts = category_counts(fill_categories(training, text_fills), spec.categorical)
-        common = counts.where(F.col("row_count") >= least_rows).select("feature", "category")
-        categories = sorted(
-            map(tuple, collect_bounded(common, MAX_INDICATORS, "categories to encode one-hot")),
-            key=lambda pair: (spec.categorical.index(pair[0]), pair[1]),
-        )
-        return cls(spec, number_fills, text_fills, categories)
-
-    @property
-    def inputs(self) -> list[tuple[str, str | None]]:
-        """The feature and category behind each position of the vector."""
-        return [*self.categories, *((name, None) for name in self.spec.numeric)]
-
-    def stages(self) -> list[Transformer]:
-        """The stages that turn cleaned rows into ``features``."""
-        if not self.categories:
-            return [fill_stage(self.number_fills), assembly_stage([], self.spec)]
-        tokens = ", ".join(map(self._token_sql, self.spec.categorical))
-        vocabulary = [f"{feature}={category}" for feature, category in self.categories]
-        return [
-            fill_stage(self.number_fills, f"array({tokens}) AS tokens"),
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators"),
-            assembly_stage(["indicators"], self.spec),
-        ]
-
-    def _token_sql(self, feature: str) -> str:
-        fill = sql_text(self.text_fills[feature]) if feature in self.text_fills else "NULL"
-        return f"concat({sql_text(feature + '=')}, coalesce(`{feature}`, {fill}))"
+def learn_categories(training: DataFrame, spec: FeatureSpec) -> list[tuple[str, str]]:
+    """Every feature and value that gets a weight of its own in a readable model."""
+    found = category_counts(training, spec.categorical).select("feature", "category")
+    return sorted(map(tuple, collect_bounded(found, MAX_INDICATORS, "category values to weigh")))
+
+
+def indicator_stages(
+    categories: Sequence[tuple[str, str]], number_fills: Mapping[str, float], spec: FeatureSpec
+) -> list[Transformer]:
+    """Turn cleaned rows into ``features``: a 0/1 input per category, then the filled numbers."""
+    if not categories:
+        return [fill_stage(number_fills), assembly_stage([], spec)]
+    tokens = ", ".join(f"concat({sql_text(name + '=')}, `{name}`)" for name in spec.categorical)
+    vocabulary = [f"{feature}={category}" for feature, category in categories]
+    return [
+        fill_stage(number_fills, f"array({tokens}) AS tokens"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators"),
+        assembly_stage(["indicators"], spec),
+    ]

@@ -1,192 +1,45 @@
-"""Gradient-boosted regression trees, fitted by Spark ML."""
+"""Boosted regression trees, and the two rules for when to stop adding them."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scorewatch.errors import NoUsableDataError
-from scorewatch.models.portable import TREES, Node, PortableModel
-from scorewatch.models.stages import FEATURES, IndicatorEncoding
-from scorewatch.operators.imputing import learn_medians, learn_modes
-from scorewatch.sources.scratch import checkpoint, new_folder
-from scorewatch.spec import SEED, FeatureSpec
-
-# Every tree level is a Spark job, so small tables run best on few tasks.
-_LEAST_CELLS_PER_TASK = 20_000
-_MOST_CELLS_PER_TASK = 500_000
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """The settings of the boosted trees.
-
-    Boosting ends before ``max_rounds`` once a round lowers the squared error by less than the
-    fraction ``least_gain``, or by less than fitting noise would.
-    """
-
-    max_rounds: int = 300
-    learning_rate: float = 0.08
-    max_depth: int = 7
-    min_leaf_rows: int = 20
-    max_bins: int = 255
-    least_gain: float = 1e-4
-    seed: int = SEED
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Fitted trees together with the preprocessing that they were fitted behind."""
-
-    encoding: IndicatorEncoding
-    encoder: PipelineModel
-    ensemble: GBTRegressionModel
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.ensemble.transform(self.encoder.transform(rows))
-
-    def save(self, path: str) -> None:
-        """Save as one Spark ML pipeline."""
-        PipelineModel([*self.encoder.stages, self.ensemble]).save(path)
+from scorewatch.models.boosting import Booster, Round, TreeSettings, prepare_boosting
+from scorewatch.models.portable import PortableModel
+from scorewatch.spec import FeatureSpec
 
-    def rmse_by_round(self, labelled: DataFrame) -> list[float]:
-        """The error of every prefix of the ensemble, from one pass over ``labelled``."""
-        encoded = self.encoder.transform(labelled).withColumn("rows", F.lit(1.0))
-        return [math.sqrt(mse) for mse in self.ensemble.evaluateEachIteration(encoded, "squared")]
 
-    def to_portable(self, spark: SparkSession, rounds: int | None = None) -> PortableModel:
-        """The first ``rounds`` trees, or all, in the form of ``saved_models``."""
-        # Python has no view of a tree's nodes, but the saved form lists them as rows.
-        folder = new_folder(spark)
-        self.ensemble.save(folder)
-        weights = self.ensemble.treeWeights[:rounds]
-        saved = spark.read.parquet(f"{folder}/data").where(F.col("treeID") < len(weights))
-        inputs = self.encoding.inputs
-        nodes = []
-        for tree_no, node in saved.select("treeID", "nodeData").collect():
-            if node.leftChild < 0:
-                nodes.append(Node(tree_no, node.id, leaf_value=node.prediction * weights[tree_no]))
-            else:
-                test = *inputs[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-                nodes.append(Node(tree_no, node.id, *test, node.leftChild, node.rightChild))
-        fills = self.encoding.number_fills, self.encoding.text_fills
-        return PortableModel(TREES, 0.0, *fills, nodes=sorted(nodes))
+def train_gbt(training: DataFrame, spec: FeatureSpec, settings: TreeSettings) -> PortableModel:
+    """Fit boosted trees to labelled rows, behind median fills, mode fills and one-hot inputs."""
+    with prepare_boosting(training, spec) as booster:
+        return booster.model(boost_until_noise(booster, settings))
 
 
-class TreeTrainer:
-    """Prepares labelled rows once, for any number of fits.
+def boost_until_noise(booster: Booster, settings: TreeSettings) -> list[Round]:
+    """The rounds up to the first whose signal is too weak. No rows have to be held out for it."""
+    rounds = []
+    for played in booster.rounds(settings):
+        rounds.append(played)
+        if played.signal < settings.least_signal:
+            break
+    return rounds
 
-    Rows with equal features are merged into one cell, weighted by their number and labelled with
-    their mean. Under squared error that gives the same trees, and the hundreds of passes that
-    boosting makes go over the cells, whose number levels off as the table grows.
-    """
-
-    def __init__(self, training: DataFrame, spec: FeatureSpec, min_leaf_rows: int) -> None:
-        # No split can isolate a category that is too rare to fill a leaf, so it needs no input.
-        self._encoding = IndicatorEncoding.learn(
-            training,
-            spec,
-            learn_medians(training, spec.numeric),
-            learn_modes(training, spec.categorical),
-            least_rows=min_leaf_rows,
-        )
-        self._encoder = PipelineModel(self._encoding.stages())
-        self._label = spec.label
-        cells = checkpoint(
-            training.groupBy(*spec.features).agg(
-                F.count("*").alias("rows"), F.avg(spec.label).alias(spec.label)
-            )
-        )
-        self._cell_count, self.row_count = cells.agg(F.count("*"), F.sum("rows")).first()
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, self._cell_count // _LEAST_CELLS_PER_TASK),
-            math.ceil(self._cell_count / _MOST_CELLS_PER_TASK),
-        )
-        # Spark ML samples rows to find split points; a fixed order makes that repeatable.
-        ordered = cells.repartition(tasks, *spec.features).sortWithinPartitions(*spec.features)
-        self._cells = checkpoint(
-            self._encoder.transform(ordered).select(FEATURES, "rows", spec.label)
-        )
-
-    def fit(self, settings: TreeSettings) -> BoostedTrees:
-        """Boost until a round no longer pays, using every row for fitting."""
-        regressor = self._regressor(settings).setParams(
-            validationIndicatorCol="watched", validationTol=self._least_gain(settings)
-        )
-        fitted, watched = (self._cells.withColumn("watched", F.lit(flag)) for flag in (False, True))
-        return BoostedTrees(self._encoding, self._encoder, regressor.fit(fitted.union(watched)))
-
-    def fit_rounds(self, settings: TreeSettings, rounds: int) -> BoostedTrees:
-        """Boost for exactly ``rounds`` rounds."""
-        ensemble = self._regressor(settings).setMaxIter(rounds).fit(self._cells)
-        return BoostedTrees(self._encoding, self._encoder, ensemble)
-
-    def _regressor(self, settings: TreeSettings) -> GBTRegressor:
-        return GBTRegressor(
-            labelCol=self._label,
-            weightCol="rows",
-            maxIter=settings.max_rounds,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / self.row_count, 0.49),
-            seed=settings.seed,
-        )
-
-    def _least_gain(self, settings: TreeSettings) -> float:
-        """Mallows' Cp: a round must gain twice the share of the cells' freedom that it uses.
 
-        It moves each leaf by twice the learning rate, as Spark ML does not halve the gradient.
-        """
-        leaves = min(2**settings.max_depth, self.row_count / settings.min_leaf_rows)
-        freedom_used = 2 * settings.learning_rate * leaves
-        return max(settings.least_gain, 2 * freedom_used / self.row_count)
+def boost_until_stale(
+    booster: Booster, settings: TreeSettings, patience: int
+) -> tuple[list[Round], int]:
+    """The rounds until ``patience`` in a row bring no new least validation error, and the best.
 
-
-def train_gbt(training: DataFrame, spec: FeatureSpec, settings: TreeSettings) -> BoostedTrees:
-    """Fit boosted trees behind median fills, mode fills and one-hot encoding."""
-    return TreeTrainer(training, spec, settings.min_leaf_rows).fit(settings)
-
-
-def train_until_stale(
-    training: DataFrame,
-    validation: DataFrame,
-    spec: FeatureSpec,
-    settings: TreeSettings,
-    patience: int,
-) -> tuple[BoostedTrees, list[float]]:
-    """Boost until ``patience`` rounds in a row bring no new least validation error.
-
-    Returns the trees and the validation RMSE of each round up to that stop. Spark ML can neither
-    wait that long nor resume a fit, so a fit gets a budget of rounds and is repeated with twice
-    the budget if it ends too soon. More rows take longer to overfit: from a million rows on, the
-    first budget is the full 300 and nothing is fitted twice.
+    The best round is counted from 1, and is the earliest one with the least error.
     """
-    if validation.isEmpty():
-        raise NoUsableDataError("Early stopping needs validation rows")
-    trainer = TreeTrainer(training, spec, settings.min_leaf_rows)
-    budget = math.ceil(3 * trainer.row_count ** (1 / 3))
-    while True:
-        model = trainer.fit_rounds(settings, min(budget, settings.max_rounds))
-        errors = model.rmse_by_round(validation)
-        stop = _stale_round(errors, patience)
-        if stop is not None or budget >= settings.max_rounds:
-            return model, errors[:stop]
-        budget *= 2
-
-
-def _stale_round(errors: Sequence[float], patience: int) -> int | None:
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        elif index - best == patience:
-            return index + 1
-    return None
+    rounds, best = [], 1
+    for played in booster.rounds(settings):
+        if played.validation_rmse is None:
+            raise NoUsableDataError("Early stopping needs validation rows")
+        rounds.append(played)
+        if played.validation_rmse < rounds[best - 1].validation_rmse:
+            best = len(rounds)
+        elif len(rounds) - best == patience:
+            break
+    return rounds, best

@@ -39,7 +39,7 @@ def learn_modes(training: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 def most_frequent(counts: DataFrame) -> dict[str, str]:
     """Per feature of some ``category_counts``, the most frequent value; the smallest on ties."""
     rank = F.struct((-F.col("row_count")).alias("rarity"), "category")
-    return dict(counts.groupBy("feature").agg(F.min(rank)["category"]).collect())
+    return dict(sorted(counts.groupBy("feature").agg(F.min(rank)["category"]).collect()))
 
 
 def _require_all(fills: Mapping[str, float | None], columns: Sequence[str]) -> dict[str, float]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorewatch.jobs import linear_studies, tree_studies
 from scorewatch.jobs.retraining import retrain_on_drift
 from scorewatch.jobs.training import ROW_COUNTS, TrainingSettings, export_job, run_report, train_job
+from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings, Penalty, named_weights, train_readable_linear
 from scorewatch.models.moments import fit_per_group
 from scorewatch.operators.cleaning import labelled_rows
@@ -116,7 +117,8 @@ def export_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit trees to all labelled rows and save them in portable form; returns the saved nodes."""
     data = Warehouse(spark, data_dir)
     store = data.workspace()
-    export_job(data.table("train_purchases"), store, TrainingSettings())
+    every_round = TrainingSettings(TreeSettings(least_signal=0.0))
+    export_job(data.table("train_purchases"), store, every_round)
     return store.read("saved_models").select(F.inline("nodes"), "intercept")
 
 

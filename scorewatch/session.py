@@ -1,9 +1,12 @@
-"""The Spark session used by the command line. The library itself works with any session."""
+"""Starting a Spark session and sharing it between threads. The library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -21,3 +24,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session; master, memory and partition counts are left to the cluster."""
     options = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that their jobs fill each other's gaps."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Saving a run's model, and finding and loading the one that should serve.
 
-A model is kept either as a Spark ML pipeline in the folder ``runs/<run_id>`` of the store, or in
-portable form as a row of its table ``saved_models``.
+A Spark ML pipeline is kept in the folder ``runs/<run_id>`` of the store, and a portable model as a
+row of its table ``saved_models``. Either way that folder gets the signature and example inputs.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from scorewatch.errors import ModelNotFoundError
 from scorewatch.models.portable import PortableModel
-from scorewatch.models.trees import BoostedTrees
 from scorewatch.sources import files
-from scorewatch.sources.local import collect_bounded
+from scorewatch.sources.local import collect_bounded, local_frame
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION
 from scorewatch.tracking.runs import RUN_RECENCY, Run, find_experiment, has_model, param
@@ -47,23 +46,22 @@ class ServingModel:
 
 
 def save_model(
-    store: Warehouse, run: Run, model: PipelineModel | BoostedTrees, inputs: DataFrame
+    store: Warehouse, run: Run, model: PipelineModel | PortableModel, inputs: DataFrame
 ) -> None:
-    """Save a pipeline under its run, with the signature and a few example rows of ``inputs``."""
-    folder = f"runs/{run.run_id}"
-    run.signature = signature_of(inputs)
-    model.save(store.path(f"{folder}/model"))
-    files.create_file(store.spark, store.path(f"{folder}/signature.json"), json.dumps(run.signature))
-    inputs.limit(EXAMPLE_ROWS).write.parquet(store.path(f"{folder}/input_example"))
-    run.model_path = f"{folder}/model"
-    run.params[_SAVED_AS] = _PIPELINE
-
-
-def save_portable(store: Warehouse, run: Run, model: PortableModel) -> None:
-    """Add a run's model to ``saved_models``."""
-    store.append_records("saved_models", [{"run_id": run.run_id, **model.as_record()}])
-    run.signature = model.signature
-    run.model_path = f"saved_models/{run.run_id}"
+    """Save a model under its run, with the signature and a few example rows of ``inputs``."""
+    folder, signature = f"runs/{run.run_id}", signature_of(inputs)
+    files.create_file(store.spark, store.path(f"{folder}/signature.json"), json.dumps(signature))
+    examples = [row.asDict() for row in inputs.take(EXAMPLE_ROWS)]
+    example_folder = store.path(f"{folder}/input_example")
+    local_frame(store.spark, examples, inputs.schema).coalesce(1).write.parquet(example_folder)
+    if isinstance(model, PortableModel):
+        store.append_records("saved_models", [{"run_id": run.run_id, **model.as_record()}])
+        run.model_path = f"saved_models/{run.run_id}"
+    else:
+        model.save(store.path(f"{folder}/model"))
+        run.model_path = f"{folder}/model"
+        run.params[_SAVED_AS] = _PIPELINE
+    run.signature = signature
 
 
 def latest_run(store: Warehouse, experiment: str) -> Row:
