@@ -13,6 +13,7 @@ from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
 from scorewatch.functions.literals import sql_numbers
 from scorewatch.functions.stats import error_summary, sample_stddev
 from scorewatch.models.portable import PortableModel, model_inputs
+from scorewatch.operators.accuracy import PAID, pair_with_outcomes
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.operators.encoding import value_counts
 from scorewatch.operators.monitoring import finite_predictions
@@ -21,6 +22,8 @@ from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import STRING, record
 from scorewatch.spec import PREDICTION, SEED, FeatureSpec
 
+# A difference of this many standard errors is taken as real: 95% confidence, two-sided.
+SIGNIFICANT_Z = 1.96
 _ROWS_PER_RING = 2_000
 _DONATED = "_donated_"
 
@@ -68,6 +71,36 @@ def swap_impact(
     )
 
 
+def challenge(log: DataFrame, outcomes: DataFrame, challenger: PortableModel) -> DataFrame:
+    """Whether ``challenger`` would have come closer to the paid amounts than each served model.
+
+    Both are measured on the same requests, so the test is a paired one: ``z_score`` is the mean
+    saving in squared error over its standard error. Scoring comes before the join, which then
+    shuffles two predictions per row instead of all features.
+    """
+    rescored = model_inputs(finite_predictions(log), [challenger]).select(
+        "request_id", "run_id", PREDICTION, challenger.prediction().alias("challenger")
+    )
+    served, rival = (F.pow(F.col(name) - F.col(PAID), 2) for name in (PREDICTION, "challenger"))
+    standard_error = sample_stddev(served - rival) / F.sqrt(F.count("*"))
+    verdict = (
+        F.when(F.col("z_score") > SIGNIFICANT_Z, "challenger_better")
+        .when(F.col("z_score") < -SIGNIFICANT_Z, "served_better")
+        .otherwise("undecided")
+    )
+    return (
+        pair_with_outcomes(rescored, outcomes)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.sqrt(F.avg(served)).alias("served_rmse"),
+            F.sqrt(F.avg(rival)).alias("challenger_rmse"),
+            F.try_divide(F.avg(served - rival), standard_error).alias("z_score"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence[str]) -> DataFrame:
     """For each value of each numeric feature, the mean prediction if all rows had that value.
 

@@ -10,7 +10,7 @@ model. Here rounds come in blocks instead:
 
 Those sums tell exactly what any candidate would gain on the whole table and how it would change
 the residuals of all others. So every round of the block takes the best candidate, with leaf values
-and errors from all rows, without reading a row again. What reaches the driver has a fixed size.
+and errors from all rows, without reading a row again. Their size is fixed, whatever the table's.
 """
 
 from __future__ import annotations
@@ -230,7 +230,7 @@ def prepare_boosting(
 
 
 def _add_up(sums: DataFrame, parts: int) -> DataFrame:
-    """Add the partitions' sums in a tree, so that neither a task nor the driver gets many."""
+    """Add the partitions' sums in a tree, so that no single process gets many of them."""
     while parts > FAN_IN:
         parts = math.ceil(parts / FAN_IN)
         total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")

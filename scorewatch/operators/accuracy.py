@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.draws import poisson_count, uniform
 from scorewatch.functions.numbers import is_finite, whole_divide
 from scorewatch.functions.stats import error_summary
+from scorewatch.functions.times import DAY, micros_between
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.operators.joins import join_by_key, lookup_table
 from scorewatch.operators.monitoring import (
@@ -63,6 +64,26 @@ def accuracy_by_batch(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def outcome_delay(log: DataFrame, outcomes: DataFrame, horizon_days: Sequence[int]) -> DataFrame:
+    """The share of each batch's rows that had a first report within some days, and at all.
+
+    A batch's errors are only as complete as its reports, so this tells when to trust them. Any
+    report counts, also a withdrawal and one that came before the prediction.
+    """
+    first_reports = outcomes.groupBy("request_id").agg(F.min("reported_at").alias("reported_at"))
+    delay = micros_between("scored_at", "reported_at")
+    reported = {f"share_within_{days}d": delay <= days * DAY for days in horizon_days}
+    reported["share_reported"] = delay.isNotNull()
+    return (
+        join_by_key(log, first_reports, ["request_id"], "left")
+        .groupBy(*BATCH)
+        .agg(
+            F.count("*").alias("row_count"),
+            *((F.count_if(test) / F.count("*")).alias(name) for name, test in reported.items()),
+        )
+    )
+
+
 def accuracy_by_segment(pairs: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Each model's errors per value of each segment column; null is a value of its own."""
     return (

@@ -74,6 +74,25 @@ def episodes(history: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFr
     )
 
 
+def alerts_by_cause(history: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Each table's alerts against the previous run, by whether the model changed in between.
+
+    Alerts under an unchanged model point to the input; those on a change point to the release.
+    """
+    changed = F.col("run.run_id") != F.col("previous.run_id")
+    alert = run_shift("run", "previous").drifted(limits)
+    return (
+        ordered_history(history)
+        .groupBy("pred_table")
+        .agg(
+            F.count_if(changed).alias("model_change_checks"),
+            F.count_if(changed & alert).alias("model_change_alerts"),
+            F.count_if(~changed).alias("same_model_checks"),
+            F.count_if(~changed & alert).alias("same_model_alerts"),
+        )
+    )
+
+
 def rolling_check(
     history: DataFrame, baseline_runs: int, limits: DriftLimits = DEFAULT_LIMITS
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from scorewatch.functions.drift import OK, SKIPPED, exceeds, relative_change
 from scorewatch.functions.numbers import finite_or_null, is_finite, parse_number
 from scorewatch.functions.stats import SUMMARY_COLUMNS, prediction_summary
-from scorewatch.functions.times import utc_text
+from scorewatch.functions.times import HOUR, micros_between, utc_text
 from scorewatch.operators.cleaning import require_columns
 from scorewatch.operators.joins import lookup_table
 from scorewatch.spec import PREDICTION
@@ -117,6 +118,42 @@ def monthly_rollup(history: DataFrame) -> DataFrame:
     )
 
 
+def schedule_health(
+    history: DataFrame, overdue_gaps: float, max_volume_change: float, now: datetime | None = None
+) -> DataFrame:
+    """The tables whose scoring has fallen silent, or whose last run had an unusual number of rows.
+
+    The drift check sees neither, as it needs a run and looks at prediction values only. A table is
+    overdue after ``overdue_gaps`` times its average gap between runs. Without ``now``, the time is
+    that of the newest run of any table.
+    """
+    runs = history.withColumn("time", F.col("timestamp_utc").try_cast("timestamp"))
+    clock = F.lit(now) if now else runs.select(F.max("time")).scalar()
+    latest, earlier_runs = F.max(F.struct("timestamp_utc", "row_count")), F.count("*") - 1
+    volume_change = relative_change(F.col("latest_rows"), F.col("usual_rows"))
+    status = (
+        F.when(F.col("run_count") == 1, SKIPPED)
+        .when(F.col("silent_hours") > overdue_gaps * F.col("usual_gap_hours"), "overdue")
+        .when(exceeds(volume_change, max_volume_change), "volume_changed")
+        .otherwise(OK)
+    )
+    hours_covered = micros_between(F.min("time"), F.max("time")) / HOUR
+    return (
+        runs.groupBy("pred_table")
+        .agg(
+            F.count("*").alias("run_count"),
+            latest["timestamp_utc"].alias("latest_timestamp"),
+            latest["row_count"].alias("latest_rows"),
+            F.try_divide(F.sum("row_count") - latest["row_count"], earlier_runs).alias("usual_rows"),
+            F.try_divide(hours_covered, earlier_runs).alias("usual_gap_hours"),
+            F.max("time").alias("time"),
+        )
+        .withColumn("silent_hours", micros_between("time", clock) / HOUR)
+        .withColumn("status", status)
+        .drop("time")
+    )
+
+
 def estimate_reach(log: DataFrame, ids: Mapping[str, str]) -> DataFrame:
     """Per batch, the estimated distinct values of some id columns, alone and cumulatively.
 

@@ -10,6 +10,7 @@ from scorewatch.operators import accuracy
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES
 
+REPORT_HORIZON_DAYS = (1, 7, 30)
 WORST_PRODUCTS = 100
 BAND_CONFIDENCE = Fraction(9, 10)
 BOOTSTRAP_RESAMPLES = 200
@@ -26,6 +27,13 @@ def accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_by_batch(data.read("prediction_log"), data.read("purchase_outcomes"))
 
 
+def outcome_delay_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each batch's outcomes were reported, and so when its errors can be trusted."""
+    data = Warehouse(spark, data_dir)
+    log, outcomes = data.read("prediction_log"), data.read("purchase_outcomes")
+    return accuracy.outcome_delay(log, outcomes, REPORT_HORIZON_DAYS)
+
+
 def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shopper segments each served model predicts badly or with a bias."""
     return accuracy.accuracy_by_segment(_pairs(spark, data_dir), PURCHASES.categorical)

@@ -25,6 +25,17 @@ LEFT JOIN errors USING (pred_table, batch_id)
 LEFT JOIN (SELECT pred_table, arg_min(rmse, batch_id) AS first_rmse FROM errors GROUP BY ALL)
     USING (pred_table)"""
 
+OUTCOME_DELAY_BY_BATCH = """
+SELECT pred_table, batch_id, count(*) AS row_count,
+    count(*) FILTER (reported_at <= scored_at + INTERVAL 24 HOURS) / count(*) AS share_within_1d,
+    count(*) FILTER (reported_at <= scored_at + INTERVAL 168 HOURS) / count(*) AS share_within_7d,
+    count(*) FILTER (reported_at <= scored_at + INTERVAL 720 HOURS) / count(*) AS share_within_30d,
+    count(reported_at) / count(*) AS share_reported
+FROM prediction_log
+LEFT JOIN (SELECT request_id, min(reported_at) AS reported_at FROM purchase_outcomes GROUP BY ALL)
+    USING (request_id)
+GROUP BY ALL"""
+
 ACCURACY_BY_SEGMENT = f"""
 WITH pairs AS {PAIRS}
 SELECT run_id, feature, category, count(*) AS pair_count,

@@ -39,6 +39,11 @@ def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_history.episodes(_history(spark, data_dir))
 
 
+def drift_by_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's alerts came with a new model or arose under the same one."""
+    return drift_history.alerts_by_cause(_history(spark, data_dir))
+
+
 def drift_rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run against the average of its seven predecessors, so no odd run is the baseline."""
     return drift_history.rolling_check(_history(spark, data_dir), ROLLING_BASELINE_RUNS)

@@ -77,6 +77,17 @@ SELECT pred_table, row_number() OVER (PARTITION BY pred_table ORDER BY stretch)
     started_at, last_seen_at, length AS run_count, timestamp_utc AS cleared_at
 FROM episodes LEFT JOIN runs USING (pred_table, run_no)"""
 
+DRIFT_BY_MODEL_CHANGE = f"""
+SELECT pred_table, count(*) FILTER (changed) AS model_change_checks,
+    count(*) FILTER (changed AND alert) AS model_change_alerts,
+    count(*) FILTER (NOT changed) AS same_model_checks,
+    count(*) FILTER (NOT changed AND alert) AS same_model_alerts
+FROM (
+    SELECT pred_table, {drifted("pred", "previous")} AS alert,
+        run_id <> lag(run_id) OVER (PARTITION BY pred_table ORDER BY run_no) AS changed
+    FROM {ORDERED_HISTORY})
+GROUP BY ALL"""
+
 DRIFT_ROLLING_BASELINE = f"""
 SELECT pred_table, run_no, timestamp_utc, baseline_mean, baseline_stddev,
     {status(drifted("pred", "baseline"), "baseline_mean IS NULL AND baseline_stddev IS NULL")}

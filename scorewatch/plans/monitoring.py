@@ -16,6 +16,8 @@ from scorewatch.spec import PREDICTION, PURCHASES
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MEDIAN_AND_TAILS = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+OVERDUE_GAPS = 3
+MAX_VOLUME_CHANGE = 0.5
 MONITORING_CLOCK = datetime(2025, 4, 10, tzinfo=timezone.utc)
 
 
@@ -51,6 +53,12 @@ def monitor_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monthly_rollup(Warehouse(spark, data_dir).read("monitor_history"))
 
 
+def scoring_schedule_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables are overdue for scoring, or had unusually many or few rows in their last run."""
+    history = Warehouse(spark, data_dir).read("monitor_history")
+    return monitoring.schedule_health(history, OVERDUE_GAPS, MAX_VOLUME_CHANGE)
+
+
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every numeric training column, from one pass and no sort."""
     training = prepare_training(Warehouse(spark, data_dir).read("train_purchases"))

@@ -34,3 +34,21 @@ SELECT pred_table, run_month, count(*) AS run_count, sum(n)::BIGINT AS row_count
     sqrt(sum((n - 1) * s ^ 2 + n * (m - month_mean) ^ 2) / nullif(sum(n) - 1, 0)) AS pred_stddev,
     min(low) AS pred_min, max(high) AS pred_max
 FROM centred GROUP BY ALL"""
+
+SCORING_SCHEDULE_HEALTH = """
+WITH runs AS (
+    SELECT *, epoch(TRY_CAST(timestamp_utc AS TIMESTAMPTZ)) AS seconds, row_number() OVER (
+        PARTITION BY pred_table ORDER BY timestamp_utc DESC, row_count DESC) = 1 AS is_latest
+    FROM monitor_history),
+tables AS (
+    SELECT pred_table, count(*) AS run_count, max(timestamp_utc) AS latest_timestamp,
+        max(row_count) FILTER (is_latest) AS latest_rows,
+        avg(row_count) FILTER (NOT is_latest) AS usual_rows,
+        (max(seconds) - min(seconds)) / 3600 / nullif(count(*) - 1, 0) AS usual_gap_hours,
+        ((SELECT max(seconds) FROM runs) - max(seconds)) / 3600 AS silent_hours
+    FROM runs GROUP BY pred_table)
+SELECT *, CASE WHEN run_count = 1 THEN 'skipped'
+    WHEN silent_hours > 3 * usual_gap_hours THEN 'overdue'
+    WHEN abs((latest_rows - usual_rows) / nullif(usual_rows, 0)) > 0.5 THEN 'volume_changed'
+    ELSE 'ok' END AS status
+FROM tables"""

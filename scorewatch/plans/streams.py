@@ -7,53 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewatch.sources.scratch import new_folder
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION, PURCHASES
-from scorewatch.streaming.monitoring import DriftState, HourlyStats, InputQuality
-from scorewatch.streaming.outcomes import CurrentLabels, OutcomeMatching
-from scorewatch.streaming.scoring import RefreshingScoring, RequestScoring
-from scorewatch.tracking.artifacts import newest_portable
+from scorewatch.streaming import standard
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving requests with the newest saved model, each exactly once."""
-    data, source = Warehouse(spark, data_dir), "score_requests"
-    job = RequestScoring(data.stream(source), new_folder(spark), newest_portable(data), source)
-    return job.catch_up().select(*PURCHASES.ids, "received_at", "run_id", PREDICTION)
+    predictions = _catch_up(standard.request_scoring, spark, data_dir)
+    return predictions.select(*PURCHASES.ids, "received_at", "run_id", PREDICTION)
 
 
 def stream_score_with_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each arriving request with the newest model that existed when it arrived."""
-    data = Warehouse(spark, data_dir)
-    job = RefreshingScoring(data.stream("score_requests"), new_folder(spark), data)
-    return job.catch_up().select("request_id", "received_at", "run_id", PREDICTION)
+    predictions = _catch_up(standard.refreshing_scoring, spark, data_dir)
+    return predictions.select("request_id", "received_at", "run_id", PREDICTION)
 
 
 def stream_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per predictions table, updated as predictions arrive."""
-    log = Warehouse(spark, data_dir).stream("prediction_log")
-    return HourlyStats(log, new_folder(spark)).catch_up()
+    return _catch_up(standard.hourly_stats, spark, data_dir)
 
 
 def stream_drift_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's current drift verdicts, from monitoring rows that arrive in any order."""
-    history = Warehouse(spark, data_dir).stream("monitor_history")
-    return DriftState(history, new_folder(spark)).catch_up()
+    return _catch_up(standard.drift_state, spark, data_dir)
 
 
 def stream_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of arriving requests that are malformed, unfamiliar or late."""
-    data = Warehouse(spark, data_dir)
-    requests, training = data.stream("score_requests"), data.read("train_purchases")
-    return InputQuality(requests, new_folder(spark), training).catch_up()
+    return _catch_up(standard.input_quality, spark, data_dir)
 
 
 def stream_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live feed of errors: predictions matched with the amounts reported within a week."""
-    data = Warehouse(spark, data_dir)
-    log, outcomes = data.stream("prediction_log"), data.stream("purchase_outcomes")
-    return OutcomeMatching(log, outcomes, new_folder(spark)).catch_up()
+    return _catch_up(standard.outcome_matching, spark, data_dir)
 
 
 def stream_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current label of every request, from a stream of reports, corrections and withdrawals."""
-    outcomes = Warehouse(spark, data_dir).stream("purchase_outcomes")
-    return CurrentLabels(outcomes, new_folder(spark)).catch_up()
+    return _catch_up(standard.current_labels, spark, data_dir)
+
+
+def _catch_up(make_job: standard.JobMaker, spark: SparkSession, data_dir: str) -> DataFrame:
+    return make_job(Warehouse(spark, data_dir), new_folder(spark)).catch_up()

@@ -68,6 +68,13 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.swap_impact(data.read("prediction_log"), newest_portable(data).model)
 
 
+def challenger_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest model would have beaten each served model on the amounts really paid."""
+    data = Warehouse(spark, data_dir)
+    log, outcomes = data.read("prediction_log"), data.read("purchase_outcomes")
+    return analysis.challenge(log, outcomes, newest_portable(data).model)
+
+
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newest model's mean prediction responds to product category and to occupation."""
     data = Warehouse(spark, data_dir)

@@ -1,5 +1,6 @@
 """The run log, registry and saved model queries, stated in SQL."""
 
+from scorewatch.plans.accuracy_sql import PAIRS
 from scorewatch.plans.common_sql import (
     CATEGORICAL,
     MAE,
@@ -99,6 +100,19 @@ SELECT *, {status(drifted("new", "old"))} AS status FROM (
         avg(abs(predicted - prediction)) AS mean_abs_shift
     FROM {scored("routed")} GROUP BY ALL)"""
 
+CHALLENGER_BACKTEST = f"""
+WITH routed AS (SELECT *, {NEWEST_MODEL} AS model_id FROM {PAIRS}),
+errors AS (
+    SELECT run_id, (prediction - purchase) ^ 2 AS served, (predicted - purchase) ^ 2 AS rival
+    FROM {scored("routed")})
+SELECT *, CASE WHEN z_score > 1.96 THEN 'challenger_better'
+    WHEN z_score < -1.96 THEN 'served_better' ELSE 'undecided' END AS verdict
+FROM (
+    SELECT run_id, count(*) AS pair_count,
+        sqrt(avg(served)) AS served_rmse, sqrt(avg(rival)) AS challenger_rmse,
+        avg(served - rival) * sqrt(count(*)) / nullif({stddev("served - rival")}, 0) AS z_score
+    FROM errors GROUP BY ALL)"""
+
 PARTIAL_DEPENDENCE = f"""
 WITH training AS (SELECT * EXCLUDE (remark) FROM {TRAINING}),
 probes AS (

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from scorewatch.sources import files
 from scorewatch.sources.versioned import VersionedTable
 
+# A long backlog is worked off in several increments, so that a stop loses only the last one.
+FILES_PER_INCREMENT = 10_000
+
 
 class Table(Protocol):
     """What jobs need of the tables that they read or add to."""
@@ -86,8 +89,8 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         rows.write.parquet(self.location, mode="append")
 
-    def stream(self, schema: StructType, files_per_increment: int | None = None) -> DataFrame:
-        """Read the files as a stream with a declared schema.
+    def stream(self, schema: StructType, max_files: int = FILES_PER_INCREMENT) -> DataFrame:
+        """Read the files as a stream with a declared schema, ``max_files`` per increment.
 
         Declared columns that the files already present lack are left out, so that column checks
         fail before a stream starts instead of Spark supplying nulls.
@@ -95,9 +98,7 @@ class ParquetTable:
         if self.exists():
             stored = self.read().columns
             schema = StructType([field for field in schema if field.name in stored])
-        reader = self.spark.readStream.schema(schema)
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
         if files.is_file(self.spark, self.location):
             # A file source takes folders and patterns only, so a lone file is named by a pattern.
             return reader.parquet(f"{self.location[:-1]}[{self.location[-1]}]")

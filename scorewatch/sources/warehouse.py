@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewatch.sources import scratch
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import SCHEMAS
-from scorewatch.sources.tables import ParquetTable
+from scorewatch.sources.tables import FILES_PER_INCREMENT, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ class Warehouse:
         """Add a few rows to a standard table, as one file."""
         self.table(name).append(local_frame(self.spark, records, SCHEMAS[name]).coalesce(1))
 
-    def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
-        return self.table(name).stream(SCHEMAS[name], files_per_increment)
+    def stream(self, name: str, max_files: int = FILES_PER_INCREMENT) -> DataFrame:
+        return self.table(name).stream(SCHEMAS[name], max_files)
 
     def workspace(self, *copied: str) -> Warehouse:
         """A new warehouse in the shared scratch folder, starting with copies of some tables."""

@@ -90,9 +90,11 @@ class OutcomeMatching(StreamingJob):
                 self._events.append(new_predictions.unionByName(new_outcomes), number)
 
     def _match(self, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+        """Joining on the period too keeps a request with a long past from meeting all of it."""
+        in_reach = F.explode(F.array(F.col("period") - 1, "period")).alias("period")
         return (
-            predictions.select("request_id", "batch_id", PREDICTION, "scored_at")
-            .join(outcomes.select(*_OUTCOME_COLUMNS), "request_id")
+            predictions.select("request_id", "period", "batch_id", PREDICTION, "scored_at")
+            .join(outcomes.select(*_OUTCOME_COLUMNS, in_reach), ["request_id", "period"])
             .where(micros_between("scored_at", "reported_at").between(0, self._window))
             .withColumn("residual", F.col(PAID) - F.col(PREDICTION))
             .select(*_MATCHES.names)

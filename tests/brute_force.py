@@ -10,9 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from scorewatch.models.portable import PortableModel
+from scorewatch.models.forest import Node
+from scorewatch.models.portable import PortableModel, Term
 from scorewatch.plans.common_sql import TRAINING
 from scorewatch.spec import PURCHASES
+from scorewatch.tracking.registry import DEFAULT_MODEL_NAME
 from tests.support import run_sql
 
 
@@ -20,6 +22,11 @@ def labelled_purchases(folder: str) -> pd.DataFrame:
     return run_sql(f"FROM {TRAINING} WHERE purchase IS NOT NULL", folder).to_pandas()
 
 
+def next_version(folder: str) -> int:
+    versions = run_sql(f"FROM model_versions WHERE model_name = '{DEFAULT_MODEL_NAME}'", folder)
+    return max(versions["model_version"].to_pylist(), default=0) + 1
+
+
 def rmse(errors) -> float:
     return math.sqrt(np.mean(np.square(errors)))
 
@@ -52,24 +59,29 @@ def murmur3(text: str, seed: int = 42) -> int:
     return state ^ state >> 16
 
 
-def predict(model: PortableModel, row: Mapping) -> float:
-    """Apply a portable model to one cleaned row by walking its trees."""
+def model_input(model: PortableModel, part: Term | Node, row: Mapping) -> float:
+    value = row[part.feature]
+    if part.category is not None:
+        return (model.text_fills.get(part.feature) if value is None else value) == part.category
+    usable = value is not None and math.isfinite(value)
+    return value if usable else model.number_fills[part.feature]
 
-    def model_input(part) -> float:
-        value = row[part.feature]
-        if part.category is not None:
-            return (model.text_fills.get(part.feature) if value is None else value) == part.category
-        usable = value is not None and math.isfinite(value)
-        return value if usable else model.number_fills[part.feature]
 
-    total = model.intercept + sum(term.weight * model_input(term) for term in model.terms)
+def reached(model: PortableModel, row: Mapping) -> list[Node]:
+    """The leaf that one cleaned row reaches in each tree, found by walking."""
     nodes = {(node.tree_no, node.node_no): node for node in model.nodes}
+    leaves = []
     for node in (node for node in model.nodes if node.node_no == 0):
         while node.leaf_value is None:
-            child = node.left_no if model_input(node) <= node.threshold else node.right_no
-            node = nodes[node.tree_no, child]
-        total += node.leaf_value
-    return total
+            goes_left = model_input(model, node, row) <= node.threshold
+            node = nodes[node.tree_no, node.left_no if goes_left else node.right_no]
+        leaves.append(node)
+    return leaves
+
+
+def predict(model: PortableModel, row: Mapping) -> float:
+    terms = sum(term.weight * model_input(model, term, row) for term in model.terms)
+    return model.intercept + terms + sum(leaf.leaf_value for leaf in reached(model, row))
 
 
 @dataclass

@@ -16,7 +16,9 @@ from tests.support import session_settings
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -45,6 +47,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, awkward_dir) -> Warehouse:
+    return Warehouse(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "store"))
