@@ -15,11 +15,11 @@ from tests.support import session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[4]",
         "spark.driver.memory": "3g",
         # Tests run thousands of tiny jobs, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC and with daylight saving, so that any use of local time shows.
@@ -67,7 +67,6 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the ways of large ones: several ranges, and no measured broadcast."""
     monkeypatch.setattr("scorewatch.operators.joins.MAX_BROADCAST_BYTES", -1)
     settings = {
-        "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -33,7 +33,9 @@ def add_file(folder: Path | str, table: str, records: Sequence[Mapping]) -> None
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, target / "_unfinished")
+    (target / "_unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
