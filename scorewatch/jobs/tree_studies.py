@@ -63,7 +63,8 @@ def tune_depth(
         log_runs(store, settings.experiment, params) as runs,
         prepare_boosting(split.train, settings.spec, split.validation) as booster,
     ):
-        fits = side_by_side(store.spark, *(partial(boost_until_noise, booster, v) for v in variants))
+        steps = (partial(boost_until_noise, booster, variant) for variant in variants)
+        fits = side_by_side(store.spark, *steps)
         for run, (*_, last) in zip(runs, fits):
             errors = {"train_rmse": last.train_rmse, "rmse": last.validation_rmse}
             run.metrics = split.counts | errors

@@ -110,7 +110,8 @@ def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence
     """
     inputs = mask_non_finite(model_inputs(rows, [model]), features)
     parts = model.linear_parts()
-    row_count, *means = inputs.selectExpr("count(*)", *map("avg({})".format, parts.values())).first()
+    averages = (F.avg(F.expr(part)) for part in parts.values())
+    row_count, *means = inputs.agg(F.count("*"), *averages).first()
     steps = _tree_totals(inputs, model, features) if model.nodes else {}
 
     def curve(feature: str) -> Column:
@@ -135,7 +136,7 @@ def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence
 def _tree_totals(
     inputs: DataFrame, model: PortableModel, features: Sequence[str]
 ) -> dict[str, list[Column]]:
-    """Per feature and forest, the sum of all rows' leaf values as a step function of the feature."""
+    """Per feature and forest, all rows' summed leaf values as a step function of the feature."""
     curves = [(name, forest) for name in features for forest in model.forests]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -104,9 +104,7 @@ class Booster:
 
     def model(self, rounds: Sequence[Round]) -> PortableModel:
         """The model that consists of ``rounds``."""
-        nodes = sorted(node for played in rounds for node in played.nodes)
-        start = self.start
-        return PortableModel(TREES, start.intercept, start.number_fills, start.text_fills, (), nodes)
+        return replace(self.start, nodes=sorted(node for played in rounds for node in played.nodes))
 
     def _endless_rounds(self, settings: TreeSettings) -> Iterator[Round]:
         fitted: list[Forest] = []
@@ -244,5 +242,5 @@ def _as_tree(
     """The candidate that ``leaves`` belong to, with its own number and values in the model."""
     candidate = leaves[0].tree_no
     splits = [node for node in proposals if node.tree_no == candidate and node.leaf_value is None]
-    valued = [leaf._replace(leaf_value=value) for leaf, value in zip(leaves, values.tolist()) if leaf]
+    valued = [leaf._replace(leaf_value=float(values[no])) for no, leaf in enumerate(leaves) if leaf]
     return [node._replace(tree_no=tree_no) for node in splits + valued]

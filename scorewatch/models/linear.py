@@ -43,13 +43,13 @@ def build_pipeline(training: DataFrame, spec: FeatureSpec, settings: LinearSetti
     combinations = training.select(*spec.categorical).distinct()
     hashed = hash_features(combinations, spec.categorical, settings.hash_dim)
     # There are at most hash_dim slots, however large the table is.
-    used_slots = sorted(slot for (slot,) in hashed.select(F.explode("slots")).distinct().collect())
+    used = sorted(slot for (slot,) in hashed.select(F.explode("slots")).distinct().collect())
     hasher = feature_hasher(spec.categorical, settings.hash_dim)
     return Pipeline(
         stages=[
             fill_stage(learn_means(training, spec.numeric)),
             hasher,
-            VectorSlicer(inputCol=hasher.getOutputCol(), outputCol="used", indices=used_slots or [0]),
+            VectorSlicer(inputCol=hasher.getOutputCol(), outputCol="used", indices=used or [0]),
             assembly_stage(["used"], spec),
             _regression(spec, settings, settings.max_iter),
         ]

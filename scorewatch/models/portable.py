@@ -153,11 +153,12 @@ def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
 def score_by_run(rows: DataFrame, models: Mapping[str, PortableModel]) -> DataFrame:
     """Add to each row the prediction of the model that its ``run_id`` names, or else null."""
     choice = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("run_id")) - 1
-    linear = (F.when(choice == no, model.without_trees()) for no, model in enumerate(models.values()))
+    listed = list(models.values())
+    linear = (F.when(choice == no, model.without_trees()) for no, model in enumerate(listed))
     prediction = F.coalesce(*linear, F.lit(None).cast(DOUBLE))
-    if any(model.nodes for model in models.values()):
-        prediction += _tree_sum(list(models.values()), choice, {})
-    inputs = model_inputs(rows.withColumn("_row", F.struct("*")), models.values())
+    if any(model.nodes for model in listed):
+        prediction += _tree_sum(listed, choice, {})
+    inputs = model_inputs(rows.withColumn("_row", F.struct("*")), listed)
     return inputs.select("_row.*", prediction.alias(PREDICTION))
 
 

@@ -70,9 +70,11 @@ class Regression:
         count, label_stddev = len(self._inputs), self._stddev[-1]
         target = self._correlate(np.append(np.zeros(count), 1.0))[:-1]
         strength = reg_param * self._scale[-1]
-        standardised = _minimise(
-            self._correlate_inputs, target, strength * elastic_net, strength * (1 - elastic_net)
-        )
+        l1, l2 = strength * elastic_net, strength * (1 - elastic_net)
+        if l1:
+            standardised = _minimise(self._correlate_inputs, target, l1, l2)
+        else:
+            standardised = _solve_ridge(self._correlate_inputs, target, l2)
         weights = standardised * self._scale[:-1] * label_stddev
         explained = standardised @ (2 * target - self._correlate_inputs(standardised))
         sources = (name.partition("=") for name in self._inputs)
@@ -102,6 +104,21 @@ class Regression:
         return self._correlate(np.append(vector, 0.0))[:-1]
 
 
+def _solve_ridge(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l2: float
+) -> np.ndarray:
+    """Solve (A + l2 * I)x = target by conjugate gradients, where ``multiply`` applies A."""
+    solution, remainder, direction = np.zeros(len(target)), target, target
+    for _ in range(_MAX_STEPS):
+        if np.abs(remainder).max() < _TOLERANCE:
+            break
+        image, size = multiply(direction) + l2 * direction, remainder @ remainder
+        step = size / (direction @ image)
+        solution, remainder = solution + step * direction, remainder - step * image
+        direction = remainder + direction * (remainder @ remainder) / size
+    return solution
+
+
 def _minimise(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l1: float, l2: float
 ) -> np.ndarray:

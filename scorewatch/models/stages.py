@@ -25,7 +25,8 @@ def fill_stage(number_fills: Mapping[str, float], *more_columns: str) -> SQLTran
         f" AS `{name}{FILLED_SUFFIX}`"
         for name, fill in number_fills.items()
     ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join([*filled, *more_columns])} FROM __THIS__")
+    columns = ", ".join([*filled, *more_columns])
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
 def assembly_stage(category_vectors: Sequence[str], spec: FeatureSpec) -> VectorAssembler:

@@ -13,7 +13,7 @@ from scorewatch.functions.numbers import is_finite, whole_divide
 from scorewatch.functions.stats import error_summary
 from scorewatch.functions.times import DAY, micros_between
 from scorewatch.operators.cleaning import mask_non_finite
-from scorewatch.operators.joins import join_by_key, lookup_table
+from scorewatch.operators.joins import lookup_table, salted_join
 from scorewatch.operators.monitoring import (
     BATCH,
     batch_order,
@@ -41,7 +41,7 @@ def paid_amounts(outcomes: DataFrame) -> DataFrame:
 
 def pair_with_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows that have both a usable prediction and a paid amount."""
-    return join_by_key(finite_predictions(log), paid_amounts(outcomes), ["request_id"])
+    return salted_join(finite_predictions(log), paid_amounts(outcomes), ["request_id"])
 
 
 def regression_metrics(pairs: DataFrame, label: str = PAID, by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +54,7 @@ def accuracy_by_batch(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     predictions = mask_non_finite(numeric_predictions(log), [PREDICTION])
     first_rmse = F.first("rmse", ignorenulls=True).over(batch_order())
     return (
-        join_by_key(predictions, paid_amounts(outcomes), ["request_id"], "left")
+        salted_join(predictions, paid_amounts(outcomes), ["request_id"], "left")
         .groupBy(*BATCH)
         .agg(
             F.count("*").alias("row_count"),
@@ -75,7 +75,7 @@ def outcome_delay(log: DataFrame, outcomes: DataFrame, horizon_days: Sequence[in
     reported = {f"share_within_{days}d": delay <= days * DAY for days in horizon_days}
     reported["share_reported"] = delay.isNotNull()
     return (
-        join_by_key(log, first_reports, ["request_id"], "left")
+        salted_join(log, first_reports, ["request_id"], "left")
         .groupBy(*BATCH)
         .agg(
             F.count("*").alias("row_count"),
@@ -191,7 +191,8 @@ def rmse_interval(
         F.try_divide(F.sum(times * F.col("sse")), F.sum(times * F.col("pairs")))
     )
     resampled = (
-        buckets.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        buckets.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "bucket")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("draw", uniform(seed, "run_id", "bucket", "resample"))
         .withColumn("times", poisson_count(F.col("draw")))
         .groupBy("run_id", "resample")

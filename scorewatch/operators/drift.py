@@ -115,7 +115,7 @@ def drift_by_job(jobs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def both_verdicts(run: str, limits: DriftLimits) -> list[Column]:
-    """Changes and status of the run in column ``run`` against those in ``first`` and ``previous``."""
+    """Changes and status of the column ``run`` against the columns ``first`` and ``previous``."""
     columns = []
     for mode in BASELINE_MODES:
         shift = run_shift(run, mode)

@@ -9,7 +9,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.operators.joins import join_by_key, lookup_table
+from scorewatch.operators.joins import lookup_table
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import INT, record
 from scorewatch.sources.scratch import checkpoint
@@ -81,7 +81,7 @@ def collision_report(rows: DataFrame, columns: Sequence[str], widths: Sequence[i
         .select("slots", "row_count", "hash_dim", narrow_slot)
     )
     affected = (
-        join_by_key(held_slots, occupancy.where(shared), ["hash_dim", "slot"], "left_semi")
+        held_slots.join(occupancy.where(shared), ["hash_dim", "slot"], "left_semi")
         .drop("slot")
         .distinct()
         .groupBy("hash_dim")

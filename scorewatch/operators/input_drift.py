@@ -11,7 +11,7 @@ from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
 from scorewatch.functions.stats import sample_stddev
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.operators.encoding import value_counts
-from scorewatch.operators.joins import join_by_key
+from scorewatch.operators.joins import lookup_table
 
 
 def numeric_drift(
@@ -55,7 +55,7 @@ def category_drift(training: DataFrame, requests: DataFrame, columns: Sequence[s
         key, (F.col("row_count") / training.count()).alias("train_share")
     )
     totals = requests.groupBy("test_table").agg(F.count("*").alias("table_rows"))
-    asked = join_by_key(value_counts(requests, columns, ["test_table"]), totals, ["test_table"])
+    asked = value_counts(requests, columns, ["test_table"]).join(lookup_table(totals), "test_table")
 
     rows = F.col("row_count")
     unseen = F.col("value").isNotNull() & F.col("train_share").isNull()

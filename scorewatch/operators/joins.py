@@ -1,4 +1,4 @@
-"""Joins against tables with one row per key, for row sides in which one key may dominate."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.sources.scratch import checkpoint
+from scorewatch.spec import SEED
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Keys with this many rows are salted. They are found in a sample, which affects only the speed.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_SAMPLE = 0.001
+MOST_HOT_KEYS = 1_000
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:
@@ -22,18 +27,28 @@ def lookup_table(summary: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
-def join_by_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with an aggregate that has one row per key, in a way that survives hot keys.
+    """An inner or left join with a large table that has few rows per key.
 
-    Adaptive execution only splits a skewed join whose two sides come straight from shuffles. An
-    aggregate by the same keys would hand over its own partitioning instead; joining on a hash of
-    the keys as well prevents that.
+    The rows of a hot key are dealt out by the partition that they come from, and the other side's
+    rows for that key are repeated to meet them. Adaptive execution alone would overlook a key made
+    of copies, since it goes by compressed size. It still looks after the keys beyond the hottest,
+    which it could not do if ``other`` brought a partitioning by the bare keys.
     """
     key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(per_key.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
-    )
+    added = {"_key_hash": key_hash}
+    other = other.withColumns(added)
+    if hot := _hot_values(rows.select(key_hash.alias("value"))):
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        salts = F.when(key_hash.isin(hot), tasks).otherwise(1)
+        added["_salt"] = F.spark_partition_id() % salts
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumns(added).join(other, [*added, *keys], how).drop(*added)
+
+
+def _hot_values(values: DataFrame) -> list[int]:
+    counts = values.sample(HOT_KEY_SAMPLE, SEED).groupBy("value").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    return [row.value for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]

@@ -129,7 +129,8 @@ def schedule_health(
     """
     runs = history.withColumn("time", F.col("timestamp_utc").try_cast("timestamp"))
     clock = F.lit(now) if now else runs.select(F.max("time")).scalar()
-    latest, earlier_runs = F.max(F.struct("timestamp_utc", "row_count")), F.count("*") - 1
+    latest = F.max(F.struct("timestamp_utc", "row_count"))
+    earlier_runs, earlier_rows = F.count("*") - 1, F.sum("row_count") - latest["row_count"]
     volume_change = relative_change(F.col("latest_rows"), F.col("usual_rows"))
     status = (
         F.when(F.col("run_count") == 1, SKIPPED)
@@ -144,7 +145,7 @@ def schedule_health(
             F.count("*").alias("run_count"),
             latest["timestamp_utc"].alias("latest_timestamp"),
             latest["row_count"].alias("latest_rows"),
-            F.try_divide(F.sum("row_count") - latest["row_count"], earlier_runs).alias("usual_rows"),
+            F.try_divide(earlier_rows, earlier_runs).alias("usual_rows"),
             F.try_divide(hours_covered, earlier_runs).alias("usual_gap_hours"),
             F.max("time").alias("time"),
         )

@@ -66,16 +66,18 @@ def with_running(
     Rows that tie in ``order`` follow one another in no particular order.
     """
     ranged = _cut_into_ranges(rows, [*keys, *order])
-    inside = Window.partitionBy("_range", *keys).orderBy(*order)
-    result = ranged.withColumns(
-        {name: figure.over(inside, figure.value) for name, figure in figures.items()}
-    )
-    if ranged.rdd.getNumPartitions() > 1:
-        result = result.withColumn("_piece", F.struct("_range", *keys)).join(
-            F.broadcast(_from_other_ranges(ranged, keys, figures)), "_piece", "left"
+    ranges = ranged.rdd.getNumPartitions()
+    window = Window.partitionBy("_range", *keys).orderBy(*order)
+    inside = {name: figure.over(window, figure.value) for name, figure in figures.items()}
+    if ranges > 1:
+        result = (
+            ranged.repartitionById(ranges, "_range")
+            .withColumns({**inside, "_piece": _piece(keys)})
+            .join(F.broadcast(_from_other_ranges(ranged, keys, figures)), "_piece", "left")
         )
         outer = {name: F.col(f"_outer.{name}") for name in figures}
     else:
+        result = ranged.coalesce(1).withColumns(inside)
         outer = dict.fromkeys(figures, F.lit(None))
     return result.select(
         *rows.columns,
@@ -103,7 +105,11 @@ def _from_other_ranges(
     Only the first and the last group of a range can be split, so there are at most two rows per
     range however many rows and groups the table has.
     """
-    group = Window.partitionBy(*keys)
+    piece, group = _piece(keys), Window.partitionBy(*keys)
+    if keys:
+        ends = ranged.groupBy("_range").agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
+        edges = F.broadcast(ends.select(F.explode("ends").alias("_edge")))
+        ranged = ranged.join(edges, piece == F.col("_edge"), "left_semi")
     across = group.orderBy("_range")
     outer = F.struct(*(figure.over(across, name).alias(name) for name, figure in figures.items()))
     return (
@@ -111,10 +117,15 @@ def _from_other_ranges(
         .agg(*(figure.aggregate(figure.value).alias(name) for name, figure in figures.items()))
         .withColumns({"_outer": outer, "_pieces": F.count("*").over(group)})
         .where(F.col("_pieces") > 1)
-        .select(F.struct("_range", *keys).alias("_piece"), "_outer")
+        .select(piece.alias("_piece"), "_outer")
     )
 
 
+def _piece(keys: Sequence[str]) -> Column:
+    """A group's rows within one range. As a struct it also joins on null keys."""
+    return F.struct("_range", *keys)
+
+
 def with_trailing(
     rows: DataFrame, keys: Sequence[str], position: str, length: int, **aggregates: Column
 ) -> DataFrame:

@@ -16,7 +16,8 @@ FROM {PAIRS}"""
 
 ACCURACY_BY_BATCH = f"""
 WITH errors AS (
-    SELECT pred_table, batch_id, count(*) AS pairs, sqrt({MSE}) AS rmse, {MAE} AS mae, {BIAS} AS bias
+    SELECT pred_table, batch_id, count(*) AS pairs,
+        sqrt({MSE}) AS rmse, {MAE} AS mae, {BIAS} AS bias
     FROM {PAIRS} GROUP BY ALL)
 SELECT pred_table, batch_id, row_count, coalesce(pairs, 0) AS pair_count, rmse, mae, bias,
     rmse / nullif(first_rmse, 0) AS rmse_ratio

@@ -88,7 +88,8 @@ def drifted(new: str, baseline: str, mean_limit: str = "0.15", std_limit: str =
 
 def status(is_drift: str, is_skipped: str = "false") -> str:
     """A verdict as text."""
-    return f"CASE WHEN {is_skipped} THEN 'skipped' WHEN {is_drift} THEN 'drift_detected' ELSE 'ok' END"
+    return f"""CASE WHEN {is_skipped} THEN 'skipped'
+        WHEN {is_drift} THEN 'drift_detected' ELSE 'ok' END"""
 
 
 def scored(rows: str) -> str:
@@ -128,7 +129,8 @@ def scored(rows: str) -> str:
 
 
 SUMMARY = f"""count(*) AS row_count, avg(prediction) AS pred_mean,
-    {stddev("prediction")} AS pred_stddev, min(prediction) AS pred_min, max(prediction) AS pred_max"""
+    {stddev("prediction")} AS pred_stddev,
+    min(prediction) AS pred_min, max(prediction) AS pred_max"""
 
 MSE = "avg((prediction - purchase) ^ 2)"
 MAE = "avg(abs(prediction - purchase))"

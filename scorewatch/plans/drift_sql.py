@@ -21,7 +21,8 @@ def _reason(name: str, limit: str) -> str:
 
 def _check(mode: str, baseline_run_no: str) -> str:
     return f"""
-    WITH runs AS (SELECT *, row_number() OVER (ORDER BY {RUN_ORDER}) AS run_no FROM monitor_history),
+    WITH runs AS (
+        SELECT *, row_number() OVER (ORDER BY {RUN_ORDER}) AS run_no FROM monitor_history),
     pair AS (
         SELECT '{mode}' AS baseline_mode,
             l.timestamp_utc AS latest_timestamp, b.timestamp_utc AS baseline_timestamp,

@@ -91,7 +91,8 @@ WITH sides AS (
     SELECT test_table, feature, value, 1 AS asked, 0 AS trained
     FROM {melted("score_requests", CATEGORICAL, "value")}
     UNION ALL
-    SELECT unnest((SELECT list(DISTINCT test_table) FROM score_requests)), feature, value, 0, trained
+    SELECT unnest((SELECT list(DISTINCT test_table) FROM score_requests)),
+        feature, value, 0, trained
     FROM (SELECT feature, value, count(*) AS trained
         FROM {melted("train_purchases", CATEGORICAL, "value")} GROUP BY ALL)),
 counts AS (

@@ -82,7 +82,7 @@ def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current prediction per shopper and product: the older batches, then the newer merged in."""
+    """One current prediction per shopper and product, merged from older and newer batches."""
     candidates = serving.servable_predictions(Warehouse(spark, data_dir).read("prediction_log"))
     stored = VersionedTable(spark, new_folder(spark), candidates.schema)
     current = KeyedTable(stored, serving.current_predictions)

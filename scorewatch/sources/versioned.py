@@ -56,7 +56,7 @@ class VersionedTable:
         return self._read([found.folder for found in self._versions() if found.number == number])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows. A write whose ``number`` is complete already is skipped, so replays are safe."""
+        """Add rows. A ``number`` that is already complete is skipped, so replays are safe."""
         self._write(rows, _APPEND, number, ())
 
     def replace(
@@ -132,7 +132,7 @@ class KeyedTable:
     rewrite_every: int = 1
 
     def merge(self, load: DataFrame, number: int | None = None) -> None:
-        """Insert the load's new keys and update its known ones; a replayed ``number`` is skipped."""
+        """Insert new keys and update known ones; a replayed ``number`` is skipped."""
         if len(self.table.live_folders()) < self.rewrite_every:
             self.table.append(self.reduce(load), number)
         else:

@@ -73,8 +73,8 @@ class DriftState(StreamingJob):
         totals = states.groupBy("pred_table").agg(
             F.sum("run_count").alias("run_count"), F.min("first").alias("first")
         )
-        recent = states.select("pred_table", F.inline(F.array_compact(F.array("latest", "previous"))))
-        last_two = latest_and_baseline(recent, PREVIOUS, ["pred_table"])
+        runs = F.inline(F.array_compact(F.array("latest", "previous")))
+        last_two = latest_and_baseline(states.select("pred_table", runs), PREVIOUS, ["pred_table"])
         merged = totals.join(last_two.withColumnRenamed("baseline", "previous"), "pred_table")
         self._verdicts.replace(self._judge(merged), number)
 

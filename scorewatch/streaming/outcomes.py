@@ -9,6 +9,7 @@ from scorewatch.functions.numbers import is_finite
 from scorewatch.functions.times import HOUR, micros_between, period_number
 from scorewatch.operators.accuracy import PAID, newest_outcomes
 from scorewatch.operators.cleaning import require_columns
+from scorewatch.operators.joins import salted_join
 from scorewatch.operators.monitoring import finite_predictions
 from scorewatch.sources.local import collect_bounded
 from scorewatch.sources.schemas import DOUBLE, LONG, record
@@ -18,6 +19,7 @@ from scorewatch.spec import PREDICTION
 from scorewatch.streaming.job import INCREMENTS_PER_REWRITE, StreamingJob
 
 MAX_PERIODS = 100_000
+_PREDICTION_COLUMNS = ("request_id", "batch_id", PREDICTION, "scored_at")
 _OUTCOME_COLUMNS = ("request_id", "outcome_id", PAID, "reported_at")
 _MATCHES = record(
     request_id=LONG,
@@ -62,10 +64,10 @@ class OutcomeMatching(StreamingJob):
     def __init__(
         self, log: DataFrame, outcomes: DataFrame, folder: str, within_hours: int = 168
     ) -> None:
-        require_columns(log, ["request_id", "batch_id", PREDICTION, "scored_at"])
+        require_columns(log, _PREDICTION_COLUMNS)
         require_columns(outcomes, _OUTCOME_COLUMNS)
         self._window = within_hours * HOUR
-        predicted = finite_predictions(log).select("request_id", "batch_id", PREDICTION, "scored_at")
+        predicted = finite_predictions(log).select(*_PREDICTION_COLUMNS)
         reported = outcomes.where(is_finite(PAID)).select(*_OUTCOME_COLUMNS)
         events = predicted.unionByName(reported, allowMissingColumns=True).withColumn(
             "period", period_number(F.coalesce("scored_at", "reported_at"), self._window)
@@ -92,9 +94,10 @@ class OutcomeMatching(StreamingJob):
     def _match(self, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
         """Joining on the period too keeps a request with a long past from meeting all of it."""
         in_reach = F.explode(F.array(F.col("period") - 1, "period")).alias("period")
+        predicted = predictions.select(*_PREDICTION_COLUMNS, "period")
+        reported = outcomes.select(*_OUTCOME_COLUMNS, in_reach)
         return (
-            predictions.select("request_id", "period", "batch_id", PREDICTION, "scored_at")
-            .join(outcomes.select(*_OUTCOME_COLUMNS, in_reach), ["request_id", "period"])
+            salted_join(predicted, reported, ["request_id", "period"])
             .where(micros_between("scored_at", "reported_at").between(0, self._window))
             .withColumn("residual", F.col(PAID) - F.col(PREDICTION))
             .select(*_MATCHES.names)

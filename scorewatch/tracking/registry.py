@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.operators.joins import join_by_key
+from scorewatch.operators.joins import lookup_table
 from scorewatch.operators.ordered import count_before, with_running
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.tracking.runs import RUN_RECENCY, has_model
@@ -50,7 +50,7 @@ def register_pending(store: Warehouse, runs: DataFrame, experiments: DataFrame)
     queued = with_running(pending, ["model_name"], RUN_RECENCY, ahead=count_before())
     greatest = versions.groupBy("model_name").agg(F.max("model_version").alias("greatest"))
     store.table("model_versions").append(
-        join_by_key(queued, greatest, ["model_name"], "left").select(
+        queued.join(lookup_table(greatest), "model_name", "left").select(
             "model_name",
             (F.zeroifnull("greatest") + F.col("ahead") + 1).alias("model_version"),
             "run_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.numbers import is_finite
-from scorewatch.operators.joins import join_by_key
+from scorewatch.operators.joins import salted_join
 from scorewatch.operators.ordered import top_rows
 from scorewatch.tracking.runs import FINISHED, RUN_RECENCY, has_model, metric, param
 
@@ -61,11 +61,10 @@ def version_usage(
         F.min("timestamp_utc").alias("first_used"),
         F.max("timestamp_utc").alias("last_used"),
     )
-    traced = versions.join(origin, "run_id", "left").join(
-        newest, ["model_name", "model_version"], "left"
-    )
     return (
-        join_by_key(traced, usage, ["run_id"], "left")
+        salted_join(versions, usage, ["run_id"], "left")
+        .join(origin, "run_id", "left")
+        .join(newest, ["model_name", "model_version"], "left")
         .fillna({"is_newest": False, "scoring_runs": 0, "rows_scored": 0})
         .select(
             "model_name",

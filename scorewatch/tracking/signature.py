@@ -41,7 +41,8 @@ def signature_report(runs: DataFrame, offered: Mapping[str, str]) -> DataFrame:
         return offered_type.isNotNull() & ~offered_type.eqNullSafe(entry["data_type"])
 
     missing, mistyped = (
-        F.zeroifnull(F.array_size(F.filter("signature", test))) for test in (is_missing, is_mistyped)
+        F.zeroifnull(F.array_size(F.filter("signature", test)))
+        for test in (is_missing, is_mistyped)
     )
     verdict = (
         F.when(F.zeroifnull(F.array_size("signature")) == 0, "no_signature")

@@ -56,7 +56,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             for name in (DEFAULT_MODEL_NAME, "lab", "Lab")
             for number in (1, 2, 5)
         ],
-        "saved_models": [make.model(run_id, number % 3 > 0) for number, run_id in enumerate(RUNS[:7])],
+        "saved_models": [make.model(RUNS[number], number % 3 > 0) for number in range(7)],
         "scoring_jobs": [make.job(number) for number in range(-1, 15)],
     }
 
@@ -85,7 +85,9 @@ class _Maker(random.Random):
         return {name: self.mostly(self.choice("ABC"), odd) for name in PURCHASES.categorical}
 
     def numeric_text(self) -> dict:
-        return {name: self.mostly(str(self.randrange(5)), ODD_NUMBERS) for name in PURCHASES.numeric}
+        return {
+            name: self.mostly(str(self.randrange(5)), ODD_NUMBERS) for name in PURCHASES.numeric
+        }
 
     def purchase(self, number: int) -> dict:
         features = self.categories() | self.numeric_text()
@@ -160,11 +162,12 @@ class _Maker(random.Random):
             return self.mostly(self.choices(entries, k=self.randint(1, 6)), [None, []], 0.15)
 
         start_time = START + timedelta(hours=12 * self.randrange(5))
+        end_time = start_time + timedelta(hours=self.choice([6, 30]))
         return {
             "run_id": RUNS[number],
             "experiment_id": number % 4,
             "start_time": start_time,
-            "end_time": self.mostly(start_time + timedelta(hours=self.choice([6, 30])), [None], 0.1),
+            "end_time": self.mostly(end_time, [None], 0.1),
             "run_status": self.mostly("FINISHED", ["FAILED", "RUNNING", "finished"]),
             "params": some(
                 [("model_type", "linear")] * 4

@@ -61,7 +61,8 @@ def test_commands_on_paths(spark, awkward_data, store, run, monkeypatch):
     assert run(f"score-all --output-dir {store.path('all')}") == 0
     assert run("backfill") == run("backfill") == 0
     batches = awkward_data.read("prediction_log").select("pred_table", "batch_id").distinct()
-    assert store.table("monitoring", True).read().dropna(subset="batch_id").count() == batches.count()
+    history = store.table("monitoring", merge_schema=True).read()
+    assert history.dropna(subset="batch_id").count() == batches.count()
 
     assert run(f"score-daily --output-dir {store.path('daily')}") == 0
     assert run(f"stream request-scoring --output-dir {store.path('stream')}") == 0

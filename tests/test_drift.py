@@ -58,7 +58,7 @@ def test_the_gate_passes_a_skipped_check(spark):
 
 
 def test_runs_in_the_same_second_are_still_two_runs(spark):
-    rows = [("2024-01-01T00:00:00Z", run_id, mean, 1.0) for run_id, mean in [("b", 1.0), ("a", 2.0)]]
+    rows = [("2024-01-01T00:00:00Z", "b", 1.0, 1.0), ("2024-01-01T00:00:00Z", "a", 2.0, 1.0)]
     report = drift_check(frame(spark, COLUMNS, rows), "previous").first()
     assert (report.latest_pred_mean, report.baseline_pred_mean) == (1.0, 2.0)
 

@@ -55,7 +55,7 @@ def test_reach(spark, folder):
     for found in report:
         so_far = log[(log["pred_table"] == found.pred_table) & (log["batch_id"] <= found.batch_id)]
         batch = so_far[so_far["batch_id"] == found.batch_id]
-        exact = [rows[id_].nunique() for rows in (batch, so_far) for id_ in ("user_id", "product_id")]
+        exact = [n for rows in (batch, so_far) for n in rows[["user_id", "product_id"]].nunique()]
         assert found[3:] == pytest.approx(exact, rel=0.05)
 
 

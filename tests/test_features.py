@@ -37,7 +37,7 @@ def test_a_feature_without_usable_values_is_named(spark, learn):
 
 
 def test_the_smallest_mode_wins_and_an_empty_feature_stays_null(spark):
-    rows = frame(spark, "x string, y string", [(x, None) for x in ["b", "a", "a", "b"] + [None] * 3])
+    rows = frame(spark, "x string, y string", [(x, None) for x in [*"baab", None, None, None]])
     filled = imputing.impute_mode(rows, rows, ["x", "y"])
     assert_rows(filled, [("a", None)] * 5 + [("b", None)] * 2)
 

@@ -77,7 +77,19 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark, skewed, as_if_l
     assert "BroadcastHashJoin" in plan_of(skewed.join(joins.lookup_table(summary), "key"))
 
 
-def test_a_join_with_an_aggregate_still_splits_its_hot_key(spark, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_copies_of_a_hot_key_are_joined_by_several_tasks(spark, as_if_large, how):
+    key = F.when(F.col("id") % 10 > 1, 0).when(F.col("id") % 10 == 0, F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key)
+    other = spark.range(0, 60_000, 20).toDF("key").withColumn("amount", F.col("key") + 1)
+    joined = joins.salted_join(rows, other, ["key"], how)
+    assert_rows(joined, rows.join(other, "key", how))
+    placed = joined.select("key", F.spark_partition_id()).distinct().collect()
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
+def test_keys_beyond_the_salted_ones_can_still_be_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 0)
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(50_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     tiny_tasks = {
@@ -85,6 +97,6 @@ def test_a_join_with_an_aggregate_still_splits_its_hot_key(spark, as_if_large):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with session_settings(spark, tiny_tasks):
-        joined = joins.join_by_key(rows, rows.groupBy("key").count(), ["key"])
+        joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)

@@ -64,8 +64,8 @@ def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, stor
         for _, held_out in rows.groupby(rows["record_id"] % 5):
             problem = LinearProblem(rows.drop(held_out.index))
             errors.append(problem.errors(problem.solve(row.reg_param, row.elastic_net), held_out))
-        assert row.cv_rmse == pytest.approx(np.mean([rmse(fold) for fold in errors]), rel=0.002)
-        assert row.cv_mae == pytest.approx(np.mean([abs(fold).mean() for fold in errors]), rel=0.002)
+        expected = np.mean([(rmse(fold), abs(fold).mean()) for fold in errors], axis=0)
+        assert [row.cv_rmse, row.cv_mae] == pytest.approx(expected, rel=0.002)
 
     (best,) = (row for row in report if row.is_best)
     (saved,) = load_portable(store).values()

@@ -18,12 +18,14 @@ def hot_rows(spark):
     return frame(spark, "id long, tag string", rows)
 
 
-@pytest.mark.parametrize(
-    ("setting", "cap"),
-    [("200", 200), (" 5 ", 5), (7, 7), ("0", 0), ("", 0), (None, 0), ("-3", 0), ("all", 0), ("²", 0)],
-)
-def test_row_cap_settings(setting, cap):
-    assert sampling.parse_row_cap(setting) == cap
+@pytest.mark.parametrize("setting", ["200", " 200 ", 200])
+def test_digits_are_a_row_cap(setting):
+    assert sampling.parse_row_cap(setting) == 200
+
+
+@pytest.mark.parametrize("setting", ["0", "", None, "-3", "all", "²"])
+def test_any_other_setting_means_all_rows(setting):
+    assert sampling.parse_row_cap(setting) == 0
 
 
 @pytest.mark.parametrize("cap", ["", 0, 6000, 10_000])

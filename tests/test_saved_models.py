@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -42,8 +43,7 @@ def test_lookup_tables_agree_with_a_walk_for_trees_of_any_size(text_fills):
 def test_a_model_may_have_terms_and_more_trees_than_one_forest_holds(awkward_data, monkeypatch):
     monkeypatch.setattr("scorewatch.models.portable.TREES_PER_FOREST", 4)
     saved = load_portable(awkward_data)
-    linear, trees = saved["run00"], saved["run01"]
-    model = PortableModel(TREES, 1.0, trees.number_fills, trees.text_fills, linear.terms, trees.nodes)
+    model = replace(saved["run01"], terms=saved["run00"].terms)
     rows = prepare_scoring(awkward_data.read("score_requests"))
     plain = rows.toArrow().to_pylist()
     assert len(model.forests) == 2
