@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 _PLAIN_TEXT = re.compile(r"[\w +.=-]*", re.ASCII)
 
@@ -19,17 +19,25 @@ def sql_numbers(values: Sequence[float]) -> str:
     return f"CAST(array({', '.join(map(sql_number, values))}) AS ARRAY<DOUBLE>)"
 
 
-def sql_text(value: str) -> str:
+def sql_text(value: str | None) -> str:
     """A string literal for any ``value``.
 
     Category values come from the data. Whatever could need escaping is written as hexadecimal
     bytes, which neither the parser's settings nor variable substitution can reinterpret.
     """
+    if value is None:
+        return "CAST(NULL AS STRING)"
     if _PLAIN_TEXT.fullmatch(value):
         return f"'{value}'"
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def sql_weights(weights: Mapping[str, float]) -> str:
+    """A map from text to double, which may be empty."""
+    entries = (f"{sql_text(text)}, {sql_number(weight)}" for text, weight in weights.items())
+    return f"CAST(map({', '.join(entries)}) AS MAP<STRING, DOUBLE>)"
+
+
 def sql_sum(parts: Sequence[str]) -> str:
     """The sum of SQL expressions, bracketed in halves so that its depth stays logarithmic."""
     if len(parts) <= 1:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
@@ -72,10 +72,10 @@ class DailyScoring:
 
     def report(self, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
         """The monitoring rows, one per calendar day, each judged against the first day."""
-        first_day = F.first(F.struct("pred_mean", "pred_stddev")).over(Window.orderBy(_DAY))
+        days = self.monitoring.read()
+        first_day = days.select(F.min(F.struct(_DAY, "pred_mean", "pred_stddev"))).scalar()
         return (
-            self.monitoring.read()
-            .withColumn("first", first_day)
+            days.withColumn("first", first_day)
             .withColumn("status", Shift.between("pred", "first.pred").status(limits))
             .drop("first")
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewatch.functions.drift import DEFAULT_LIMITS, DRIFT_DETECTED, DriftLimits
@@ -25,14 +25,19 @@ def retrain_on_drift(
     baseline_mode: str = FIRST,
     limits: DriftLimits = DEFAULT_LIMITS,
 ) -> str | None:
-    """The id of the run that answers the current drift alert; without one, nothing is written.
+    """The id of the run that answers the current drift alert; without one, nothing is written."""
+    report = drift_check(history, baseline_mode, limits).first()
+    if report.status != DRIFT_DETECTED:
+        return None
+    return answer_alert(report, source, store, settings)
+
+
+def answer_alert(report: Row, source: Table, store: Warehouse, settings: TrainingSettings) -> str:
+    """Train and register one model for a report of drift; returns the id of its run.
 
     The run records which alert it answers. A repeated start finds it and trains nothing, but
     completes its registration if the earlier start was stopped before that.
     """
-    report = drift_check(history, baseline_mode, limits).first()
-    if report.status != DRIFT_DETECTED:
-        return None
     alert = hashlib.sha256(json.dumps([settings.experiment, *report]).encode()).hexdigest()
     answers = store.read_or_empty("training_runs").where(
         has_model() & (param("drift_alert") == alert)

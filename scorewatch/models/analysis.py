@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
 from scorewatch.functions.literals import sql_numbers
 from scorewatch.functions.stats import error_summary, sample_stddev
-from scorewatch.models.portable import PortableModel, model_inputs
+from scorewatch.models.portable import PortableModel, Predictor, model_inputs
 from scorewatch.operators.accuracy import PAID, pair_with_outcomes
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.operators.encoding import value_counts
@@ -37,13 +37,16 @@ def compare_models(
         [{"run_id": run_id, "model_type": model.model_type} for run_id, model in models.items()],
         record(run_id=STRING, model_type=STRING),
     )
-    predictions = F.array(*(model.prediction() for model in models.values()))
+    # Trees come before the rows are repeated per model, so that each row goes to Python once.
+    tree_sums = F.array(*(Predictor([model]).trees() for model in models.values()))
+    linear = Predictor(list(models.values()), "model_no").without_trees()
     run_id = F.lit(list(models)).cast("array<string>")[F.col("model_no")]
     errors = (
         model_inputs(labelled, models.values())
-        .select(label, predictions.cast("array<double>").alias("predictions"))
+        .withColumn("tree_sums", tree_sums.cast("array<double>"))
         # The outer form keeps Spark from computing the array a second time to test for emptiness.
-        .select(label, F.posexplode_outer("predictions").alias("model_no", PREDICTION))
+        .select("*", F.posexplode_outer("tree_sums").alias("model_no", "tree_sum"))
+        .withColumn(PREDICTION, linear + F.col("tree_sum"))
         .groupBy("model_no")
         .agg(F.count("*").alias("row_count"), *error_summary(label, "mse", "rmse", "mae", "r2"))
         .withColumn("run_id", run_id)
@@ -79,7 +82,7 @@ def challenge(log: DataFrame, outcomes: DataFrame, challenger: PortableModel) ->
     shuffles two predictions per row instead of all features.
     """
     rescored = model_inputs(finite_predictions(log), [challenger]).select(
-        "request_id", "run_id", PREDICTION, challenger.prediction().alias("challenger")
+        "request_id", "run_id", PREDICTION, Predictor([challenger]).prediction().alias("challenger")
     )
     served, rival = (F.pow(F.col(name) - F.col(PAID), 2) for name in (PREDICTION, "challenger"))
     standard_error = sample_stddev(served - rival) / F.sqrt(F.count("*"))
@@ -109,7 +112,7 @@ def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence
     scored once per value.
     """
     inputs = mask_non_finite(model_inputs(rows, [model]), features)
-    parts = model.linear_parts()
+    parts = Predictor([model]).terms()
     averages = (F.avg(F.expr(part)) for part in parts.values())
     row_count, *means = inputs.agg(F.count("*"), *averages).first()
     steps = _tree_totals(inputs, model, features) if model.nodes else {}
@@ -171,8 +174,9 @@ def permutation_importance(
     labelled: DataFrame, model: PortableModel, spec: FeatureSpec, seed: int = SEED
 ) -> DataFrame:
     """Per feature, how much the RMSE grows when its values are shuffled among all rows."""
-    predictions = {"base_rmse": model.prediction()}
-    predictions |= {name: model.prediction(**{name: _DONATED + name}) for name in spec.features}
+    predictions = {"base_rmse": Predictor([model]).prediction()}
+    for name in spec.features:
+        predictions[name] = Predictor([model], substitutes={name: _DONATED + name}).prediction()
     errors = ((value - F.col(spec.label)).alias(name) for name, value in predictions.items())
     return (
         _with_donor(model_inputs(labelled, [model]), spec.features, seed)

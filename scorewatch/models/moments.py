@@ -119,18 +119,14 @@ class GroupedFits:
         rows = self._rows.join(self._numeric_weights(candidates), self._group)
         for name in self._spec.categorical:
             rows = rows.join(self._category_weights(candidates, name), [self._group, name], "left")
-
-        def prediction(no: int) -> str:
-            numbers = [
-                f"`{name}_weight`[{no}] * coalesce(`{name}`, `{name}_fill`[{no}])"
-                for name in self._spec.numeric
-            ]
-            categories = [f"coalesce(`{name}_weight`[{no}], 0D)" for name in self._spec.categorical]
-            return sql_sum([f"intercept[{no}]", *numbers, *categories])
-
-        predictions = F.posexplode(F.array(*(F.expr(prediction(no)) for no in range(count))))
+        numbers = [
+            f"`{name}_weight`[candidate] * coalesce(`{name}`, `{name}_fill`[candidate])"
+            for name in self._spec.numeric
+        ]
+        texts = [f"coalesce(`{name}_weight`[candidate], 0D)" for name in self._spec.categorical]
         return (
-            rows.select(self._group, self._spec.label, predictions.alias("candidate", PREDICTION))
+            rows.withColumn("candidate", F.explode(F.lit(list(range(count)))))
+            .withColumn(PREDICTION, F.expr(sql_sum(["intercept[candidate]", *numbers, *texts])))
             .groupBy(self._group, "candidate")
             .agg(*error_summary(self._spec.label, "pair_count", "rmse", "mae"))
         )

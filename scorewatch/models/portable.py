@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from scorewatch.functions.literals import sql_number, sql_sum, sql_text
+from scorewatch.functions.literals import sql_number, sql_sum, sql_text, sql_weights
 from scorewatch.models.forest import Forest, Node
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.sources.schemas import DOUBLE
@@ -109,37 +109,71 @@ class PortableModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to cleaned rows."""
-        return model_inputs(rows, [self]).withColumn(PREDICTION, self.prediction())
+        return model_inputs(rows, [self]).withColumn(PREDICTION, Predictor([self]).prediction())
 
-    def prediction(self, **substitutes: str) -> Column:
-        """The prediction for rows that have passed through ``model_inputs``.
 
-        ``substitutes`` names other columns to read some features from.
-        """
-        linear = self.without_trees(**substitutes)
-        if not self.nodes:
-            return linear
-        return linear + _tree_sum([self], F.lit(0), substitutes)
+@dataclass(frozen=True)
+class Predictor:
+    """The expressions that apply models to rows that have passed through ``model_inputs``.
+
+    ``choice`` is SQL for the position of each row's model. Weights are looked up by that position,
+    so the generated code is as short for many models as for one. ``substitutes`` names other
+    columns to read some features from.
+    """
+
+    models: Sequence[PortableModel]
+    choice: str = "0"
+    substitutes: Mapping[str, str] = field(default_factory=dict)
 
-    def without_trees(self, **substitutes: str) -> Column:
+    def prediction(self) -> Column:
+        """The whole prediction; null where no model has the chosen position."""
+        return self.without_trees() + self.trees()
+
+    def without_trees(self) -> Column:
         """The intercept and the terms."""
-        parts = self.linear_parts(**substitutes).values()
-        return F.expr(sql_sum([sql_number(self.intercept), *parts]))
+        intercept = self._chosen(sql_number(model.intercept) for model in self.models)
+        return F.expr(sql_sum([f"double({intercept})", *self.terms().values()]))
 
-    def linear_parts(self, **substitutes: str) -> dict[str, str]:
+    def terms(self) -> dict[str, str]:
         """Per feature, the SQL for what its terms add to a prediction."""
-        features = dict.fromkeys(term.feature for term in self.terms)
-        return {name: self._terms_sql(name, substitutes.get(name, name)) for name in features}
-
-    def _terms_sql(self, feature: str, column: str) -> str:
-        weights, value = self.weights[feature], f"`{column}`"
-        if None in weights:
-            fill = sql_number(self.number_fills[feature])
-            return f"{sql_number(weights[None])} * coalesce({value}, {fill})"
-        if feature in self.text_fills:
-            value = f"coalesce({value}, {sql_text(self.text_fills[feature])})"
-        entries = ", ".join(f"{sql_text(text)}, {sql_number(w)}" for text, w in weights.items())
-        return f"coalesce(try_element_at(map({entries}), {value}), 0D)"
+        features = dict.fromkeys(term.feature for model in self.models for term in model.terms)
+        return {name: self._terms_of(name) for name in features}
+
+    def trees(self) -> Column:
+        """The sum of one leaf value per tree."""
+        forests = {no: model.forests for no, model in enumerate(self.models) if model.nodes}
+        if not forests:
+            return F.lit(0.0)
+        features = sorted({name for no in forests for name in self.models[no].signature})
+
+        @F.arrow_udf(DOUBLE)
+        def leaf_values(*columns: pa.Array) -> pa.Array:
+            batch = pa.record_batch(list(columns), ["_choice", *features])
+            sums = np.zeros(batch.num_rows)
+            for no, trees in forests.items():
+                chosen = pc.indices_nonzero(pc.equal(batch["_choice"], no))
+                rows = batch if len(chosen) == batch.num_rows else batch.take(chosen)
+                sums[chosen.to_numpy()] = sum(forest.predict(rows) for forest in trees)
+            return pa.array(sums)
+
+        return leaf_values(F.expr(self.choice), *map(self._column, features))
+
+    def _terms_of(self, name: str) -> str:
+        models, column = self.models, f"`{self._column(name)}`"
+        weights = [model.weights[name] for model in models]
+        if any(None in own for own in weights):
+            weight = self._chosen(sql_number(own.get(None, 0.0)) for own in weights)
+            fill = self._chosen(sql_number(model.number_fills.get(name, 0.0)) for model in models)
+            return f"{weight} * coalesce({column}, {fill})"
+        table = self._chosen(map(sql_weights, weights))
+        fill = self._chosen(sql_text(model.text_fills.get(name)) for model in models)
+        return f"coalesce(try_element_at({table}, coalesce({column}, {fill})), 0D)"
+
+    def _chosen(self, literals: Iterable[str]) -> str:
+        return f"get(array({', '.join(literals)}), {self.choice})"
+
+    def _column(self, feature: str) -> str:
+        return self.substitutes.get(feature, feature)
 
 
 def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
@@ -152,31 +186,7 @@ def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
 
 def score_by_run(rows: DataFrame, models: Mapping[str, PortableModel]) -> DataFrame:
     """Add to each row the prediction of the model that its ``run_id`` names, or else null."""
-    choice = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("run_id")) - 1
-    listed = list(models.values())
-    linear = (F.when(choice == no, model.without_trees()) for no, model in enumerate(listed))
-    prediction = F.coalesce(*linear, F.lit(None).cast(DOUBLE))
-    if any(model.nodes for model in listed):
-        prediction += _tree_sum(listed, choice, {})
-    inputs = model_inputs(rows.withColumn("_row", F.struct("*")), listed)
-    return inputs.select("_row.*", prediction.alias(PREDICTION))
-
-
-def _tree_sum(
-    models: Sequence[PortableModel], choice: Column, substitutes: Mapping[str, str]
-) -> Column:
-    """What the trees of the model at position ``choice`` add to each row's prediction."""
-    forests = {no: model.forests for no, model in enumerate(models) if model.nodes}
-    features = sorted({name for no in forests for name in models[no].signature})
-
-    @F.arrow_udf(DOUBLE)
-    def tree_sum(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), ["_choice", *features])
-        sums = np.zeros(batch.num_rows)
-        for no, trees in forests.items():
-            chosen = pc.indices_nonzero(pc.equal(batch["_choice"], no))
-            rows = batch if len(chosen) == batch.num_rows else batch.take(chosen)
-            sums[chosen.to_numpy()] = sum(forest.predict(rows) for forest in trees)
-        return pa.array(sums)
-
-    return tree_sum(choice, *(substitutes.get(name, name) for name in features))
+    position = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("run_id"))
+    routed = rows.withColumns({"_row": F.struct("*"), "_model_no": position.cast("int") - 1})
+    prediction = Predictor(list(models.values()), "_model_no").prediction()
+    return model_inputs(routed, models.values()).select("_row.*", prediction.alias(PREDICTION))

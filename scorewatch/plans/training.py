@@ -7,13 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.functions.drift import DRIFT_DETECTED
 from scorewatch.jobs import linear_studies, tree_studies
-from scorewatch.jobs.retraining import retrain_on_drift
+from scorewatch.jobs.retraining import answer_alert
 from scorewatch.jobs.training import ROW_COUNTS, TrainingSettings, export_job, run_report, train_job
 from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings, Penalty, named_weights, train_readable_linear
 from scorewatch.models.moments import fit_per_group
 from scorewatch.operators.cleaning import labelled_rows
+from scorewatch.operators.drift import drift_check
 from scorewatch.plans.preparation import SCHEDULED_ROW_CAP, TRIAL_ROW_CAP
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
@@ -43,15 +45,14 @@ def train_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and register the trees if the monitoring history has drifted from its first run."""
     data = Warehouse(spark, data_dir)
-    store = data.workspace("model_versions")
-    run_id = retrain_on_drift(
-        data.read("monitor_history"), data.table("train_purchases"), store, TrainingSettings()
-    )
     outcome = record(
         retrained=BOOLEAN, labelled_rows=LONG, validation_rows=LONG, rmse=DOUBLE, model_version=LONG
     )
-    if run_id is None:
+    report = drift_check(data.read("monitor_history")).first()
+    if report.status != DRIFT_DETECTED:
         return local_frame(spark, [{"retrained": False}], outcome)
+    store = data.workspace("model_versions")
+    run_id = answer_alert(report, data.table("train_purchases"), store, TrainingSettings())
     return run_report(store, run_id).withColumn("retrained", F.lit(True)).select(*outcome.names)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -53,7 +54,7 @@ class VersionedTable:
 
     def read_version(self, number: int) -> DataFrame:
         """The rows that one write stored."""
-        return self._read([found.folder for found in self._versions() if found.number == number])
+        return self._read([version.folder for version in self._versions(number)])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A ``number`` that is already complete is skipped, so replays are safe."""
@@ -70,13 +71,14 @@ class VersionedTable:
 
     def live_folders(self) -> list[str]:
         """The folders that make up the current content. Retention may remove all others."""
+        parts = self._parts_by_write()
         live: list[str] = []
         replaced: set[str] = set()
         for version in reversed(self._versions()):
-            parts = self._parts(version)
-            live += [version.folder + part for part in parts if part not in replaced]
+            own = parts[version.folder]
+            live += [version.folder + part for part in own if part not in replaced]
             if version.kind == _REPLACE:
-                replaced.update(parts)
+                replaced.update(own)
         return live
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -89,27 +91,32 @@ class VersionedTable:
             return reader.parquet(*folders).drop(_VERSION)
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
-    def _parts(self, version: _Version) -> list[str]:
+    def _parts_by_write(self) -> Mapping[str, list[str]]:
+        """The partitions below each write's folder; without partitions, the folder itself."""
         if self.partition_by is None:
-            return [""]
-        folders = files.glob(self.spark, f"{version.folder}/{self.partition_by}=*")
-        return [folder.removeprefix(version.folder) for folder in folders]
-
-    def _versions(self) -> list[_Version]:
+            return defaultdict(lambda: [""])
+        parts = defaultdict(list)
+        for path in files.glob(self.spark, f"{self.location}/{_VERSION}=*/{self.partition_by}=*"):
+            folder, part = posixpath.split(path)
+            parts[folder].append(f"/{part}")
+        return parts
+
+    def _versions(self, number: int | None = None) -> list[_Version]:
+        """The complete writes, oldest first, or only the one with ``number``."""
+        prefix = "" if number is None else f"{number:08d}-"
         versions = []
-        for marker in files.glob(self.spark, f"{self.location}/{_VERSION}=*/{_MARKER}"):
+        for marker in files.glob(self.spark, f"{self.location}/{_VERSION}={prefix}*/{_MARKER}"):
             folder = posixpath.dirname(marker)
-            number, kind, _attempt = folder.rpartition("=")[2].split("-")
-            versions.append(_Version(int(number), kind, folder))
+            digits, kind, _attempt = folder.rpartition("=")[2].split("-")
+            versions.append(_Version(int(digits), kind, folder))
         return sorted(versions)
 
     def _write(
         self, rows: DataFrame, kind: str, number: int | None, partitions: Iterable[date | int]
     ) -> None:
-        complete = {version.number for version in self._versions()}
         if number is None:
-            number = max(complete, default=-1) + 1
-        elif number in complete:
+            number = max((version.number for version in self._versions()), default=-1) + 1
+        elif self._versions(number):
             return
         folder = f"{self.location}/{_VERSION}={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder, partitionBy=self.partition_by)

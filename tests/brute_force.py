@@ -123,5 +123,9 @@ class LinearProblem:
             for j in range(len(sizes)):
                 pull = target[j] - gram[j] @ sizes + gram[j, j] * sizes[j]
                 sizes[j] = math.copysign(max(abs(pull) - l1, 0), pull) / (1 + l2)
+        if l1 and not l2:
+            # Where rare inputs coincide the lasso has many optima; take the one with even weights.
+            tied = np.abs(target - gram @ sizes) > 0.99 * l1
+            sizes[tied] = np.linalg.pinv(standard[:, tied], 1e-10) @ standard[:, tied] @ sizes[tied]
         weights = sizes / scale
         return {"intercept": label.mean() - weights @ inputs.mean(), **weights.to_dict()}

@@ -62,6 +62,13 @@ def store(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def workspace(store, monkeypatch) -> Warehouse:
+    """Where the ready-made queries write for the length of a test."""
+    monkeypatch.setattr("scorewatch.sources.scratch.new_folder", lambda spark: store.root)
+    return store
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the ways of large ones: several ranges, and no measured broadcast."""

@@ -10,7 +10,6 @@ from scorewatch.models import moments
 from scorewatch.models.linear import Penalty, named_weights
 from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.plans import training
-from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES
 from scorewatch.tracking.artifacts import load_portable
 from tests.brute_force import LinearProblem, labelled_purchases, next_version, rmse
@@ -55,10 +54,9 @@ def test_constant_inputs_and_labels_get_no_weight(spark):
     assert {row.term: row.weight for row in path.collect() if row.weight} == {"intercept": 9.0}
 
 
-def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, store):
-    rows, penalties = labelled_purchases(any_dir), [Penalty(0.1, 0.0), Penalty(100.0, 1.0)]
-    labelled = labelled_rows(Warehouse(spark, any_dir).read("train_purchases"), keep=["record_id"])
-    report = linear_studies.cross_validate(labelled, PURCHASES, penalties, 5, store).collect()
+def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, workspace):
+    rows = labelled_purchases(any_dir)
+    report = training.tune_linear_cross_validation(spark, any_dir).collect()
     for row in report:
         errors = []
         for _, held_out in rows.groupby(rows["record_id"] % 5):
@@ -68,9 +66,9 @@ def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, stor
         assert [row.cv_rmse, row.cv_mae] == pytest.approx(expected, rel=0.002)
 
     (best,) = (row for row in report if row.is_best)
-    (saved,) = load_portable(store).values()
+    (saved,) = load_portable(workspace).values()
     assert best.cv_rmse == min(row.cv_rmse for row in report)
-    assert store.read("training_runs").count() == len(report) == 2
+    assert workspace.read("training_runs").count() == len(report) == 8
     chosen = Penalty(best.reg_param, best.elastic_net)
     assert_optimal(LinearProblem(rows), named_weights(saved), chosen)
 

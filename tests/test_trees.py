@@ -1,5 +1,6 @@
 """Boosting against a row-by-row replay, and the tree jobs against held-out accuracy."""
 
+import itertools
 import math
 import random
 
@@ -7,7 +8,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scorewatch.jobs import tree_studies
 from scorewatch.jobs.training import TrainingSettings, evaluate, training_split
 from scorewatch.models import boosting
 from scorewatch.models.boosting import TreeSettings, prepare_boosting
@@ -74,6 +74,20 @@ def test_the_model_does_not_depend_on_the_layout(spark, small_dir, monkeypatch):
     assert [node.leaf_value for node in first] == pytest.approx([node[-1] for node in second])
 
 
+def test_losing_the_cached_cells_midway_changes_nothing(awkward_data, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_BLOCK", 3)
+    monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 100)
+    rows = labelled_rows(awkward_data.read("train_purchases"))
+    settings = TreeSettings(max_rounds=6, min_leaf_rows=5)
+    with prepare_boosting(rows, PURCHASES) as booster:
+        undisturbed = [played.train_rmse for played in booster.rounds(settings)]
+        disturbed = []
+        for played in booster.rounds(settings):
+            booster.cells.unpersist(blocking=True)
+            disturbed.append(played.train_rmse)
+    assert disturbed == pytest.approx(undisturbed)
+
+
 def test_a_curve_in_a_continuous_feature_and_an_interaction_are_learned(spark):
     draw = random.Random(3)
     inputs = [(draw.choice("rgb"), draw.uniform(0, 6)) for _ in range(3000)]
@@ -105,44 +119,40 @@ def test_the_training_job_beats_category_means(spark, medium_dir):
     assert run.model_version == next_version(medium_dir)
 
 
-def test_early_stopping_waits_ten_rounds_and_saves_the_best(spark, small_dir, store):
-    source, settings = Warehouse(spark, small_dir).table("train_purchases"), TrainingSettings()
-    report = tree_studies.early_stopping(source, store, settings, 10).toArrow().to_pandas()
+def test_early_stopping_waits_ten_rounds_and_saves_the_best(spark, awkward_data, workspace):
+    report = training.trees_early_stopping(spark, awkward_data.root).toArrow().to_pandas()
     (best,) = report[report["is_best"]].itertuples()
     assert list(report["round_no"]) == list(range(1, best.round_no + 11))
     assert best.Index == report["validation_rmse"].idxmin()
     assert report["train_rmse"].is_monotonic_decreasing
-    assert best.validation_rmse <= error_bound(small_dir, best.validation_rows)
+    assert best.validation_rmse <= error_bound(awkward_data.root, best.validation_rows)
 
-    (saved,) = load_portable(store).values()
-    with training_split(source, settings) as split:
+    (saved,) = load_portable(workspace).values()
+    with training_split(awkward_data.table("train_purchases"), TrainingSettings()) as split:
         measured = evaluate(saved, split.validation, "purchase")
     assert measured["rmse"] == pytest.approx(best.validation_rmse)
 
 
-def test_depth_tuning_logs_every_depth_and_saves_the_best(spark, small_dir, store):
-    source = Warehouse(spark, small_dir).table("train_purchases")
-    settings = TrainingSettings(TreeSettings(max_rounds=100))
-    shallow, deep = tree_studies.tune_depth(source, store, settings, [2, 8]).collect()
-    best, other = sorted([shallow, deep], key=lambda row: row.validation_rmse)
-    assert deep.train_rmse < shallow.train_rmse
-    assert (best.is_best, other.is_best) == (True, False)
-    assert best.validation_rmse <= error_bound(small_dir, best.validation_rows)
+def test_depth_tuning_logs_every_depth_and_saves_the_best(spark, awkward_dir, workspace):
+    report = training.tune_tree_depth(spark, awkward_dir).collect()
+    (best,) = (row for row in report if row.is_best)
+    assert [row.max_depth for row in sorted(report, key=lambda row: row.train_rmse)] == [8, 4, 2]
+    assert best.validation_rmse == min(row.validation_rmse for row in report)
+    assert best.validation_rmse <= error_bound(awkward_dir, best.validation_rows)
 
-    (saved,) = load_portable(store).values()
-    assert depth_of([node for node in saved.nodes if node.tree_no == 0]) == best.max_depth
-    assert store.read("training_runs").count() == 2
+    (saved,) = load_portable(workspace).values()
+    trees = itertools.groupby(saved.nodes, lambda node: node.tree_no)
+    assert max(depth_of(list(nodes)) for _, nodes in trees) <= best.max_depth
+    assert workspace.read("training_runs").count() == 3
 
 
-def test_a_row_cap_costs_accuracy(spark, small_dir, store):
-    source = Warehouse(spark, small_dir).table("train_purchases")
-    report = tree_studies.learning_curve(source, store, TrainingSettings(), [200, 200_000, 0])
-    capped, loose, full = report.collect()
-    assert capped.train_rows == 200
+def test_a_row_cap_costs_accuracy(spark, small_dir, workspace):
+    capped, loose, full = training.row_cap_learning_curve(spark, small_dir).collect()
+    assert (capped.sample_n, capped.train_rows) == (1000, 1000)
     assert loose.train_rows == full.train_rows == full.labelled_rows - full.validation_rows
     assert full.rmse <= min(capped.rmse, error_bound(small_dir, full.validation_rows))
     assert capped.rmse**2 / (1 - capped.r2) == pytest.approx(full.rmse**2 / (1 - full.r2))
-    assert store.read("training_runs").count() == 3
+    assert workspace.read("training_runs").count() == 3
 
 
 def test_exported_nodes_form_trees_that_beat_category_means(spark, small_dir):
