@@ -53,6 +53,7 @@ FAN_IN = 16
 _SIDE, _PART = "_side", "_part"
 _TRAINING, _VALIDATION = 0, 1
 _NODE_SCHEMA = SCHEMAS["saved_models"]["nodes"].dataType.elementType
+_NODE_TYPE = pa.struct(to_arrow_schema(_NODE_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -89,14 +90,14 @@ class Round(NamedTuple):
 class Booster:
     """Labelled rows made ready for any number of fits; see ``prepare_boosting``.
 
-    ``row_counts`` and ``squared_errors`` describe each side before the first round.
+    ``start`` is the model without trees. The arrays have one entry per side, training first.
     """
 
     cells: DataFrame
     partitions: int
     start: PortableModel
     row_counts: np.ndarray
-    squared_errors: np.ndarray
+    start_mse: np.ndarray
 
     def rounds(self, settings: TreeSettings) -> Iterator[Round]:
         """Boost for up to ``max_rounds`` rounds, but only as far as the caller keeps asking."""
@@ -108,30 +109,21 @@ class Booster:
 
     def _endless_rounds(self, settings: TreeSettings) -> Iterator[Round]:
         fitted: list[Forest] = []
-        errors = self.squared_errors
+        mse = self.start_mse
         for first_tree in itertools.count(step=ROUNDS_PER_BLOCK):
             proposals = self._propose(fitted, settings)
             candidates = Forest(proposals, {})
-            residuals, shared = self._measure(fitted, candidates)
-            sizes = shared.diagonal(axis1=1, axis2=2)
+            sums = self._measure(fitted, candidates)
             block_values = np.zeros(len(candidates.leaves))
             for tree_no in range(first_tree, first_tree + ROUNDS_PER_BLOCK):
-                means = residuals[_TRAINING] / np.maximum(sizes[_TRAINING], 1)
-                gains = (means * residuals[_TRAINING]).reshape(-1, WORD_BITS).sum(axis=1)
-                best = int(gains.astype(np.float32).argmax())
-                own = slice(best * WORD_BITS, (best + 1) * WORD_BITS)
-                values = settings.learning_rate * means[own]
-                noise = np.count_nonzero(sizes[_TRAINING, own]) * (errors / self.row_counts)[0]
-
-                saved = (2 * residuals[:, own] - sizes[:, own] * values) @ values
-                errors = np.maximum(errors - saved, 0)
-                residuals -= shared[:, :, own] @ values
-                block_values[own] += values
-                yield Round(
-                    _as_tree(tree_no, proposals, candidates.leaves[own], values),
-                    gains[best] / noise if noise else 0.0,
-                    *np.sqrt(errors / self.row_counts).tolist(),
-                )
+                leaves, gain_per_leaf = sums.best_candidate()
+                # Of pure noise, every leaf would explain about one mean squared error.
+                signal = gain_per_leaf / mse[_TRAINING] if mse[_TRAINING] else 0.0
+                values = settings.learning_rate * sums.mean_residuals()[leaves]
+                mse = np.maximum(mse - sums.add_to_model(leaves, values) / self.row_counts, 0)
+                block_values[leaves] += values
+                nodes = _as_tree(tree_no, proposals, candidates.leaves[leaves], values)
+                yield Round(nodes, signal, *np.sqrt(mse).tolist())
             fitted.append(candidates.with_values(block_values))
 
     def _propose(self, fitted: Sequence[Forest], settings: TreeSettings) -> list[Node]:
@@ -152,17 +144,14 @@ class Booster:
                 for tree_no in range(part * trees_each, (part + 1) * trees_each):
                     nodes, explained = grower.grow(tree_no, residual)
                     residual -= step * explained
-                    yield pa.RecordBatch.from_struct_array(pa.array(nodes, node_type))
+                    yield pa.RecordBatch.from_struct_array(pa.array(nodes, _NODE_TYPE))
 
-        node_type = pa.struct(to_arrow_schema(_NODE_SCHEMA))
         asked = self.cells.where((F.col(_SIDE) == _TRAINING) & F.col(_PART).isin(proposers))
         nodes = [Node(*row) for row in asked.mapInArrow(propose, _NODE_SCHEMA).collect()]
         return nodes or [Node(0, 0, leaf_value=0.0)]
 
-    def _measure(
-        self, fitted: Sequence[Forest], candidates: Forest
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per side, the residual in each candidate leaf and the rows that each two leaves share."""
+    def _measure(self, fitted: Sequence[Forest], candidates: Forest) -> _LeafSums:
+        """One pass over all cells."""
         intercept = self.start.intercept
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,15 +163,43 @@ class Booster:
 
         schema = f"{_SIDE} long, tree long, {_PART} long, sums array<double>"
         collected = _add_up(self.cells.mapInArrow(measure, schema), self.partitions).toArrow()
-        sides, leaves = len(self.row_counts), len(candidates.leaves)
-        residuals, shared = np.zeros((sides, leaves)), np.zeros((sides, leaves, leaves))
-        keys = zip(collected[_SIDE].to_pylist(), collected["tree"].to_pylist())
-        for (side, tree), sums in zip(keys, collected["sums"]):
-            lines = sums.values.to_numpy().reshape(-1, WORD_BITS)
-            own = slice(tree * WORD_BITS, (tree + 1) * WORD_BITS)
-            residuals[side, own] += lines[0]
-            shared[side, own.start :, own] += lines[1:]
-        return residuals, np.maximum(shared, shared.transpose(0, 2, 1))
+        sums = _LeafSums(len(self.row_counts), len(candidates.leaves))
+        for side, tree, part in zip(collected[_SIDE], collected["tree"], collected["sums"]):
+            sums.include(side.as_py(), tree.as_py(), part.values.to_numpy())
+        return sums
+
+
+class _LeafSums:
+    """Per side, the residual in each candidate leaf and the rows that each two leaves share."""
+
+    def __init__(self, sides: int, leaves: int) -> None:
+        self._residuals = np.zeros((sides, leaves))
+        self._shared = np.zeros((sides, leaves, leaves))
+        self._sizes = self._shared.diagonal(axis1=1, axis2=2)
+
+    def include(self, side: int, candidate: int, sums: np.ndarray) -> None:
+        """Add what ``partition.leaf_sums`` found for one candidate."""
+        own, lines = _leaves_of(candidate), sums.reshape(-1, WORD_BITS)
+        self._residuals[side, own] += lines[0]
+        self._shared[side, own.start :, own] += lines[1:]
+        self._shared[side, own, own.stop :] += lines[1 + WORD_BITS :].T
+
+    def mean_residuals(self) -> np.ndarray:
+        return self._residuals[_TRAINING] / np.maximum(self._sizes[_TRAINING], 1)
+
+    def best_candidate(self) -> tuple[slice, float]:
+        """The leaves of the candidate that explains most, and how much it explains per leaf."""
+        by_leaf = self.mean_residuals() * self._residuals[_TRAINING]
+        gains = by_leaf.reshape(-1, WORD_BITS).sum(axis=1)
+        # Single precision keeps rounding noise from choosing between equally good candidates.
+        leaves = _leaves_of(int(gains.astype(np.float32).argmax()))
+        return leaves, gains.max() / np.count_nonzero(self._sizes[_TRAINING, leaves])
+
+    def add_to_model(self, leaves: slice, values: np.ndarray) -> np.ndarray:
+        """Take a tree's values off all residuals; returns the squared error saved on each side."""
+        saved = (2 * self._residuals[:, leaves] - self._sizes[:, leaves] * values) @ values
+        self._residuals -= self._shared[:, :, leaves] @ values
+        return saved
 
 
 @contextmanager
@@ -223,8 +240,7 @@ def prepare_boosting(
     )
     start = PortableModel(TREES, float(means[_TRAINING]), medians, modes)
     with cached(cells):
-        squared_errors = counts * (variances + (means - start.intercept) ** 2)
-        yield Booster(cells, partitions, start, counts, squared_errors)
+        yield Booster(cells, partitions, start, counts, variances + (means - start.intercept) ** 2)
 
 
 def _add_up(sums: DataFrame, parts: int) -> DataFrame:
@@ -236,6 +252,10 @@ def _add_up(sums: DataFrame, parts: int) -> DataFrame:
     return sums
 
 
+def _leaves_of(candidate: int) -> slice:
+    return slice(candidate * WORD_BITS, (candidate + 1) * WORD_BITS)
+
+
 def _as_tree(
     tree_no: int, proposals: Sequence[Node], leaves: Sequence[Node | None], values: np.ndarray
 ) -> list[Node]:

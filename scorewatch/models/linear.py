@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from scorewatch.models.portable import LINEAR, PortableModel, Term
 from scorewatch.models.stages import assembly_stage, fill_stage, indicator_stages, learn_categories
-from scorewatch.operators.hashing import DEFAULT_HASH_DIM, feature_hasher, hash_features
+from scorewatch.operators.hashing import DEFAULT_HASH_DIM, HASHED, feature_hasher, hash_features
 from scorewatch.operators.imputing import learn_means
+from scorewatch.session import side_by_side
 from scorewatch.spec import FeatureSpec
 
+# Slicing walks the kept slots for every row, so with more than this it costs more than it saves.
+MAX_SLICED_SLOTS = 32_768
+
 
 @dataclass(frozen=True, order=True)
 class Penalty:
@@ -36,24 +40,22 @@ class LinearSettings(Penalty):
 def build_pipeline(training: DataFrame, spec: FeatureSpec, settings: LinearSettings) -> Pipeline:
     """Mean fills, feature hashing and the regression, ready to be fitted to ``training``.
 
-    Slots that no training value hashes to can only get weight 0, so they are sliced away. That
-    changes no prediction, and it usually leaves few enough inputs for Spark to solve the normal
-    equations in one pass instead of iterating over the data.
+    Slots that no training value hashes to can only get weight 0. Slicing them away changes no
+    prediction, and usually leaves few enough inputs for Spark to solve the normal equations in one
+    pass instead of iterating over the data.
     """
-    combinations = training.select(*spec.categorical).distinct()
-    hashed = hash_features(combinations, spec.categorical, settings.hash_dim)
-    # There are at most hash_dim slots, however large the table is.
-    used = sorted(slot for (slot,) in hashed.select(F.explode("slots")).distinct().collect())
-    hasher = feature_hasher(spec.categorical, settings.hash_dim)
-    return Pipeline(
-        stages=[
-            fill_stage(learn_means(training, spec.numeric)),
-            hasher,
-            VectorSlicer(inputCol=hasher.getOutputCol(), outputCol="used", indices=used or [0]),
-            assembly_stage(["used"], spec),
-            _regression(spec, settings, settings.max_iter),
-        ]
+    means, used = side_by_side(
+        training.sparkSession,
+        lambda: learn_means(training, spec.numeric),
+        lambda: _used_slots(training, spec, settings.hash_dim).take(MAX_SLICED_SLOTS + 1),
     )
+    categories = [feature_hasher(spec.categorical, settings.hash_dim)]
+    if len(used) <= MAX_SLICED_SLOTS:
+        slots = sorted(slot for (slot,) in used) or [0]
+        categories.append(VectorSlicer(inputCol=HASHED, outputCol="used", indices=slots))
+    assembly = assembly_stage([categories[-1].getOutputCol()], spec)
+    regression = _regression(spec, settings, settings.max_iter)
+    return Pipeline(stages=[fill_stage(means), *categories, assembly, regression])
 
 
 def train_linear(training: DataFrame, spec: FeatureSpec, settings: LinearSettings) -> PipelineModel:
@@ -82,6 +84,12 @@ def named_weights(model: PortableModel) -> dict[str, float]:
     return weights
 
 
+def _used_slots(training: DataFrame, spec: FeatureSpec, hash_dim: int) -> DataFrame:
+    combinations = training.select(*spec.categorical).distinct()
+    hashed = hash_features(combinations, spec.categorical, hash_dim)
+    return hashed.select(F.explode("slots")).distinct()
+
+
 def _regression(spec: FeatureSpec, penalty: Penalty, max_iter: int) -> LinearRegression:
     return LinearRegression(
         labelCol=spec.label,

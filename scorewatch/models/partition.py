@@ -66,7 +66,7 @@ class Grower:
             bins, tests = _bin(cells[name].combine_chunks())
             columns.append(bins + len(self._tests))
             self._tests += [(name, *test) for test in tests]
-        self._bins = np.stack(columns, axis=1)
+        self._bins = np.stack(columns, axis=1).astype(np.min_scalar_type(len(self._tests)))
         self._feature_no = np.array([features.index(name) for name, _, _ in self._tests])
         self._is_range = np.array([category is None for _, category, _ in self._tests])
 
@@ -80,7 +80,7 @@ class Grower:
             children = 2 * len(nodes) + 1, 2 * len(nodes) + 2
             nodes.append(Node(tree_no, node_no, *self._tests[split], *children))
             cells = members.pop(node_no)
-            bins = self._bins[cells, self._feature_no[split]]
+            bins = self._bins[:, self._feature_no[split]][cells]
             goes_left = bins <= split if self._is_range[split] else bins != split
             members.update(zip(children, (cells[goes_left], cells[~goes_left])))
             smaller, larger = sorted(children, key=lambda child: len(members[child]))
@@ -94,7 +94,7 @@ class Grower:
         return nodes + [Node(tree_no, no, leaf_value=0.0) for no in members], means * self._rows
 
     def _histogram(self, cells: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        bins = self._bins[cells]
+        bins = self._bins.take(cells, axis=0).astype(np.intp)
         amounts = (np.repeat(amount[cells], bins.shape[1]) for amount in (self._rows, residual))
         return np.stack([np.bincount(bins.ravel(), each, len(self._tests)) for each in amounts])
 

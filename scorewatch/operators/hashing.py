@@ -15,13 +15,14 @@ from scorewatch.sources.schemas import INT, record
 from scorewatch.sources.scratch import checkpoint
 
 DEFAULT_HASH_DIM = 2**18
+HASHED = "hashed"
 
 
 def feature_hasher(columns: Sequence[str], hash_dim: int) -> FeatureHasher:
     """The stage that adds 1 to the vector ``hashed`` at the MurmurHash3 of ``column=value``."""
     names = list(columns)
     return FeatureHasher(
-        numFeatures=hash_dim, inputCols=names, categoricalCols=names, outputCol="hashed"
+        numFeatures=hash_dim, inputCols=names, categoricalCols=names, outputCol=HASHED
     )
 
 
@@ -29,7 +30,7 @@ def hash_features(
     rows: DataFrame, columns: Sequence[str], hash_dim: int = DEFAULT_HASH_DIM
 ) -> DataFrame:
     """Add ``width``, ``slots`` and ``slot_values``. Nulls add nothing and collisions add up."""
-    vector = F.unwrap_udt("hashed")
+    vector = F.unwrap_udt(HASHED)
     return (
         feature_hasher(columns, hash_dim)
         .transform(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from scorewatch.session import build_session
 from scorewatch.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import session_settings
+from tests.support import add_file, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def idle_dir(tmp_path_factory) -> str:
+    """A warehouse with models and jobs, but without a single purchase, request or prediction."""
+    folder = tmp_path_factory.mktemp("idle")
+    kept = ("experiments", "training_runs", "saved_models", "scoring_jobs")
+    for name, records in awkward.tables().items():
+        add_file(folder, name, records if name in kept else [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, awkward_dir) -> Warehouse:
     return Warehouse(spark, awkward_dir)

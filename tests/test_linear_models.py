@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from scorewatch.jobs import linear_studies
-from scorewatch.models import moments
-from scorewatch.models.linear import Penalty, named_weights
+from scorewatch.jobs.training import evaluate
+from scorewatch.models import linear, moments
+from scorewatch.models.linear import LinearSettings, Penalty, named_weights
 from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.plans import training
 from scorewatch.spec import PURCHASES
@@ -112,3 +113,13 @@ def test_the_hashed_model_is_as_good_as_least_squares(spark, medium_dir):
     assert run.mae <= run.rmse == pytest.approx(least, rel=slack)
     assert run.r2 == pytest.approx(1 - least**2 / rows["purchase"].var(ddof=0), abs=slack)
     assert run.model_version == next_version(medium_dir)
+
+
+def test_slicing_away_unused_slots_changes_no_error(awkward_data, monkeypatch):
+    rows = labelled_rows(awkward_data.read("train_purchases"))
+    settings = LinearSettings(hash_dim=512)
+    sliced = linear.train_linear(rows, PURCHASES, settings)
+    monkeypatch.setattr(linear, "MAX_SLICED_SLOTS", 10)
+    whole = linear.train_linear(rows, PURCHASES, settings)
+    assert sliced.stages[-1].numFeatures < whole.stages[-1].numFeatures == 512 + 5
+    assert evaluate(sliced, rows, "purchase") == pytest.approx(evaluate(whole, rows, "purchase"))

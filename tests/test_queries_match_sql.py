@@ -6,8 +6,7 @@ import importlib.util
 import pytest
 
 from scorewatch.plans.catalog import named_queries
-from tests import awkward
-from tests.support import add_file, assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of
 
 # These learn fills from the training table, and refuse to when it is empty.
 NEED_TRAINING_ROWS = {"impute_mean", "impute_median", "assemble_tree_features"}
@@ -22,16 +21,6 @@ def stated_queries(leave_out=()):
                 yield pytest.param(query, statement, id=name)
 
 
-@pytest.fixture(scope="module")
-def idle_dir(tmp_path_factory) -> str:
-    """A warehouse with models and jobs, but without a single purchase, request or prediction."""
-    folder = tmp_path_factory.mktemp("idle")
-    kept = ("experiments", "training_runs", "saved_models", "scoring_jobs")
-    for name, records in awkward.tables().items():
-        add_file(folder, name, records if name in kept else [])
-    return str(folder)
-
-
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_on_usual_tables(spark, small_dir, query, statement):
     result = query(spark, small_dir)
