@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 from argparse import Namespace
 from dataclasses import fields
+from datetime import datetime, time, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from scorewatch.cli import options
 from scorewatch.functions.drift import DriftLimits
@@ -95,11 +97,12 @@ def score_all(spark: SparkSession, given: Namespace) -> None:
 
 
 def score_daily(spark: SparkSession, given: Namespace) -> None:
-    """Score every day of requests that has not been finished yet."""
+    """Score every UTC day of requests that is over but has not been finished yet."""
     store = Warehouse(spark, given.model_store)
     model = load_model(store, latest_run(store, given.experiment))
     job = DailyScoring(spark, given.output_dir, model, _spec(given))
-    job.catch_up(open_table(spark, given.test_table).read())
+    midnight = datetime.combine(datetime.now(timezone.utc).date(), time.min, timezone.utc)
+    job.catch_up(open_table(spark, given.test_table).read().where(F.col("received_at") < midnight))
     job.report().orderBy("score_day", ascending=False).show()
 
 

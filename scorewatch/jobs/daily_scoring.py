@@ -26,6 +26,7 @@ class DailyScoring:
     """Keeps predictions partitioned by UTC day, and one monitoring row per day, in ``folder``.
 
     A day is finished once it has its monitoring row, which is written after its predictions.
+    A finished day is not looked at again, so callers pass only the requests of days that are over.
     """
 
     def __init__(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.draws import uniform
+from scorewatch.operators.joins import lookup_table
 from scorewatch.operators.ordered import count_before, with_running
 from scorewatch.spec import SEED
 
@@ -17,6 +18,9 @@ TRAIN = "train"
 VALIDATION = "validation"
 TRAIN_SHARE = 0.8
 COPIES_PER_CHUNK = 50_000
+# For a small sample of a large table, a second scan is cheaper than shuffling whole rows.
+SMALL_SAMPLE_ROWS = 500_000
+LARGE_TABLE_ROWS = 2_000_000
 
 
 def parse_row_cap(setting: str | int | None) -> int:
@@ -41,12 +45,15 @@ def _side(draw: Column) -> Column:
 
 def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``draw``, a repeatable uniform number that is independent even between equal rows."""
-    # Spark's hash skips nulls, so their positions have to be hashed as well.
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    draw = uniform(seed, "_copy_no", *content)
+    draw = uniform(seed, _fingerprint(rows), "_copy_no")
     return _number_copies(rows).select(*rows.columns, draw.alias("draw"))
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """Spark's hash skips nulls, so their positions have to be hashed as well."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by ``_copy_no``.
 
@@ -92,6 +99,15 @@ def _start_of_random_order(rows: DataFrame, size: int, total: int, seed: int) ->
     Only rows with a small draw can be near the start, so only they are sorted. By the Chernoff
     bound the margin falls short with a probability below 1e-21.
     """
-    expected = size + 10 * math.sqrt(size) + 100
-    near_start = with_draw(rows, seed).where(F.col("draw") < expected / total)
+    bound = (size + 10 * math.sqrt(size) + 100) / total
+    if size <= SMALL_SAMPLE_ROWS and total >= LARGE_TABLE_ROWS:
+        rows = _having_a_draw_below(rows, bound, seed)
+    near_start = with_draw(rows, seed).where(F.col("draw") < bound)
     return with_running(near_start, [], ["draw", *rows.columns], _position=count_before())
+
+
+def _having_a_draw_below(rows: DataFrame, bound: float, seed: int) -> DataFrame:
+    """The rows of which some copy draws less than ``bound``, found by shuffling only hashes."""
+    copies = _number_copies(rows.select(_fingerprint(rows).alias("_print")))
+    drawn = copies.where(uniform(seed, "_print", "_copy_no") < bound).select("_print").distinct()
+    return rows.join(lookup_table(drawn), _fingerprint(rows) == F.col("_print"), "left_semi")

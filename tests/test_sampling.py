@@ -45,6 +45,12 @@ def test_copies_are_sampled_one_by_one_on_any_layout(hot_rows, as_if_large, monk
     assert tuples(sampling.sample_rows(relaid, 900)) == sample
 
 
+def test_a_large_table_gives_the_same_sample_from_hashes_alone(hot_rows, monkeypatch):
+    sample = tuples(sampling.sample_rows(hot_rows, 50))
+    monkeypatch.setattr(sampling, "LARGE_TABLE_ROWS", 1000)
+    assert tuples(sampling.sample_rows(hot_rows, 50)) == sample
+
+
 def test_training_samples_mirror_the_table(spark, medium_dir):
     table = run_sql("SELECT record_id, product_id, purchase FROM train_purchases", medium_dir)
     samples = preparation.sample_training_rows(spark, medium_dir)
