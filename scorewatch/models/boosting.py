@@ -164,8 +164,8 @@ class Booster:
         schema = f"{_SIDE} long, tree long, {_PART} long, sums array<double>"
         collected = _add_up(self.cells.mapInArrow(measure, schema), self.partitions).toArrow()
         sums = _LeafSums(len(self.row_counts), len(candidates.leaves))
-        for side, tree, part in zip(collected[_SIDE], collected["tree"], collected["sums"]):
-            sums.include(side.as_py(), tree.as_py(), part.values.to_numpy())
+        for side, tree, found in zip(collected[_SIDE], collected["tree"], collected["sums"]):
+            sums.include(side.as_py(), tree.as_py(), found.values.to_numpy())
         return sums
 
 
@@ -175,6 +175,7 @@ class _LeafSums:
     def __init__(self, sides: int, leaves: int) -> None:
         self._residuals = np.zeros((sides, leaves))
         self._shared = np.zeros((sides, leaves, leaves))
+        # A leaf shares all its rows with itself. This is a view, so it follows later additions.
         self._sizes = self._shared.diagonal(axis1=1, axis2=2)
 
     def include(self, side: int, candidate: int, sums: np.ndarray) -> None:

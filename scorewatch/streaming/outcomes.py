@@ -89,7 +89,8 @@ class OutcomeMatching(StreamingJob):
                 late_matches = self._match(_predictions(stored), new_outcomes)
                 # Matches go first: they must be found before the increment counts as stored.
                 self._matches.append(matches.union(late_matches), number)
-                self._events.append(new_predictions.unionByName(new_outcomes), number)
+                few_files = new_outcomes.hint("rebalance", "period")
+                self._events.append(new_predictions.unionByName(few_files), number)
 
     def _match(self, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
         """Joining on the period too keeps a request with a long past from meeting all of it."""
