@@ -14,6 +14,7 @@ make from it, which turns what a gadget removes into a single range of numbers.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,7 +32,8 @@ class TokenAutomaton:
     arc_numbers: np.ndarray
     targets: np.ndarray
     missing_ranges: np.ndarray
-    trie_edges: np.ndarray
+    trie_rows: np.ndarray
+    trie_parents: np.ndarray
     trie_tokens: np.ndarray
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -64,13 +66,13 @@ class TokenAutomaton:
         walkers = np.array([offsets[:-1], offsets[:-1], offsets[1:], fresh, fresh + START])
         while walkers.size:
             _, at, _, node, _ = walkers
-            edge = node * 256 + data[at]
-            node[:] = self.trie_edges.searchsorted(edge, "right") - 1
-            at += 1
-            walkers = walkers.compress(self.trie_edges[node] == edge, axis=1)
-            start, at, end, node, state = walkers
+            child = self.trie_rows[node] + data[at]
+            exists = self.trie_parents[child] == node
+            node[:], at[:] = child, at + 1
+            start, at, end, node, state = walkers = walkers.compress(exists, axis=1)
             token = self.trie_tokens[node]
-            taken = np.flatnonzero((token != NO_TOKEN) & self.has_arc(state, token))
+            spelled = np.flatnonzero(token != NO_TOKEN)
+            taken = spelled[self.has_arc(state[spelled], token[spelled])]
             reached, token = at[taken], token[taken]
             last_token[reached], token_start[reached] = token, start[taken]
             added = [reached, reached, end[taken], np.zeros_like(reached), self.targets[token]]
@@ -125,10 +127,18 @@ def _tables(
     return arc_numbers, targets, np.concatenate(ranges)
 
 
-def _trie(ids: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, its edge ``256 * parent + byte``, in ascending order, and its token."""
-    prefixes = {label[:end] for label in ids for end in range(len(label) + 1)}
-    ordered = sorted(sorted(prefixes), key=len)
-    node = {prefix: index for index, prefix in enumerate(ordered)}
-    edges = [-1, *(256 * node[prefix[:-1]] + prefix[-1] for prefix in ordered[1:])]
-    return np.array(edges), np.array([ids.get(prefix, NO_TOKEN) for prefix in ordered])
+def _trie(ids: Mapping[bytes, int]) -> np.ndarray:
+    """Each node's row, parent and token. Its child for a byte, if any, is node ``row + byte``."""
+    following = defaultdict(set)
+    for label in ids:
+        for end, byte in enumerate(label):
+            following[label[:end]].add(byte)
+    node, row, free = {b"": 0}, {}, 256
+    for prefix, nexts in following.items():
+        row[prefix] = free - min(nexts)
+        free = row[prefix] + max(nexts) + 1
+        node.update((prefix + bytes([byte]), row[prefix] + byte) for byte in nexts)
+    entries = [(row.get(text, 0), node[text[:-1]], ids.get(text, NO_TOKEN)) for text in node]
+    table = np.full((3, free + 256), -1, np.int32)
+    table[:, list(node.values())] = np.array(entries).T
+    return table
