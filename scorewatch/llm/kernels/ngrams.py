@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from scorewatch.llm.kernels.batches import portions
 
@@ -38,62 +40,74 @@ class NgramScheme:
     def count(self, docs: pa.Table) -> pa.Table:
         """How often each n-gram occurs in the block's target documents, and in all of them."""
         counts = COUNTS.empty_table()
-        for portion in (part for batch in docs.to_batches() for part in portions(batch, "tokens")):
-            found = {True: [], False: []}
-            for in_target, levels in self._each_document(portion):
-                found[in_target] += levels
-            parts = [self._tally(found[side], side) for side in found if found[side]]
+        for in_target, ngrams in self._portions(docs):
+            sides = {side: list(compress(ngrams, in_target == side)) for side in set(in_target)}
+            parts = [self._tally(found, side) for side, found in sides.items()]
             counts = _summed(pa.concat_tables([counts, *parts]))
         return counts
 
     def losses(self, docs: pa.Table, counts: pa.Table) -> pa.Table:
         """Bits per token of each document under both models, less what it added to them itself."""
         counts = counts.sort_by("ngram")
-        known = counts["ngram"].to_numpy()
         totals = np.stack([counts["target"].to_numpy(), counts["background"].to_numpy()])
-        lengths, bits = np.zeros(len(docs), np.int64), np.zeros((2, len(docs)))
-        for row, (in_target, levels) in enumerate(self._each_document(docs)):
-            lengths[row] = len(levels[0]) - 1
-            bits[:, row] = self._bits(levels, np.array([[in_target], [1]]), known, totals)
+        own, lengths, bits = np.zeros(len(counts), np.int64), [], []
+        for in_target, ngrams in self._portions(docs):
+            found = pc.index_in(np.hstack(ngrams).ravel(), counts["ngram"].combine_chunks())
+            ends = np.cumsum([levels.shape[1] for levels in ngrams])
+            by_document = np.hsplit(found.to_numpy().astype(int).reshape(self.order, -1), ends[:-1])
+            for counted, rows in zip(in_target, by_document):
+                np.add.at(own, rows.ravel(), 1)
+                own[0] = rows.shape[1]
+                lengths.append(rows.shape[1] - 1)
+                bits.append(self._bits(rows, totals, own, np.array([[counted], [1]])))
+                own[rows] = 0
         names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
-        return pa.table([docs["doc_id"], lengths, *bits], names)
+        return pa.table([docs["doc_id"], lengths, *np.transpose(bits)], names)
 
     @property
     def _dtype(self) -> np.dtype:
         return np.min_scalar_type(self.vocabulary_size)
 
-    def _each_document(self, docs: pa.Table) -> Iterator[tuple[bool, list[np.ndarray]]]:
-        """Whether it is in the target, and the n-grams that end at its tokens, shortest first."""
-        for in_target, packed in zip(docs["in_target"].to_pylist(), docs["tokens"]):
-            digits = np.append(np.frombuffer(packed.as_py(), self._dtype), self.vocabulary_size) + 1
-            levels = [digits]
-            while len(levels) < self.order:
-                levels.append(np.roll(levels[-1], 1) * (self.vocabulary_size + 2) + digits)
-            yield in_target, levels
-
-    def _tally(self, levels: list[np.ndarray], in_target: bool) -> pa.Table:
-        ngrams, times = np.unique(np.concatenate(levels), return_counts=True)
+    def _portions(self, docs: pa.Table) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For some documents at a time, whether they are in the target, and their n-grams."""
+        for batch in docs.to_batches():
+            for some in portions(batch, "tokens"):
+                in_target = some["in_target"].to_numpy(zero_copy_only=False)
+                yield in_target, [self._ngrams(packed) for packed in some["tokens"].to_pylist()]
+
+    def _ngrams(self, packed: bytes) -> np.ndarray:
+        """The n-grams that end at each token (column), from the shortest to the longest (row)."""
+        digits = np.append(np.frombuffer(packed, self._dtype), self.vocabulary_size) + 1
+        levels = [digits]
+        while len(levels) < self.order:
+            levels.append(_of_predecessors(levels[-1]) * (self.vocabulary_size + 2) + digits)
+        return np.array(levels)
+
+    def _tally(self, found: list[np.ndarray], in_target: bool) -> pa.Table:
+        ngrams, times = np.unique(np.hstack(found), return_counts=True)
         ngrams, times = np.append(0, ngrams), np.append(times.sum() // self.order, times)
         return pa.table([ngrams, times * in_target, times], schema=COUNTS)
 
     def _bits(
-        self, levels: list[np.ndarray], own_share: np.ndarray, known: np.ndarray, totals: np.ndarray
+        self, rows: np.ndarray, totals: np.ndarray, own: np.ndarray, counted: np.ndarray
     ) -> np.ndarray:
         """Each order is smoothed towards the one below, and the lowest towards even chances."""
-        contexts = totals[:, :1] - own_share * len(levels[0])
+        contexts = totals[:, :1] - counted * own[0]
         # The background is weighed down to the target's size, so that smoothing acts alike on both.
         weight = contexts[0] / np.maximum(contexts, 1)
-        chance = 1 / (self.vocabulary_size + 1)
-        for ngrams in levels:
-            distinct, index, own = np.unique(ngrams, return_inverse=True, return_counts=True)
-            others = totals.take(known.searchsorted(distinct), axis=1) - own_share * own
-            seen = others.take(index, axis=1)
-            chance = weight * seen + self.smoothing * chance
-            chance /= weight * contexts + self.smoothing
-            contexts = np.roll(seen, 1, axis=1)
+        chance, contexts = 1 / (self.vocabulary_size + 1), weight * contexts
+        for level in rows:
+            seen = weight * (totals.take(level, axis=1) - counted * own[level])
+            chance = (seen + self.smoothing * chance) / (contexts + self.smoothing)
+            contexts = _of_predecessors(seen)
         return -np.log2(chance).mean(axis=1)
 
 
+def _of_predecessors(values: np.ndarray) -> np.ndarray:
+    """Move the values of a ring of tokens one place on."""
+    return np.concatenate([values[..., -1:], values[..., :-1]], axis=-1)
+
+
 def _summed(counts: pa.Table) -> pa.Table:
     """Merge sorted runs of counts into one."""
     ngrams = counts["ngram"].to_numpy()
