@@ -131,11 +131,13 @@ def with_quantile_cut(
     if not histogram:
         return model
     bins, docs, gain = np.array(histogram).T
+    edges = np.concatenate([bins[:1] - 2, bins, bins[-1:] + 2]) / _BINS_PER_UNIT
     if reject_share is None:
-        rejected = int(np.cumsum([0, *gain[:-1]]).argmax())
+        # Of the quantiles that suit the labels equally well, that in the widest gap is the safest.
+        merits = list(zip(np.cumsum([0, *gain[:-1]]), np.diff(edges)))
+        rejected = merits.index(max(merits))
     else:
         rejected = int((docs.cumsum() / docs.sum() <= reject_share).sum())
-    edges = np.concatenate([bins[:1] - 2, bins, bins[-1:] + 2]) / _BINS_PER_UNIT
     return replace(model, cut=float(edges[rejected : rejected + 2].mean()))
 
 
