@@ -41,11 +41,10 @@ def add_file(folder: Path | str, table: str, records: Sequence[Mapping]) -> None
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
