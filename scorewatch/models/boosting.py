@@ -1,59 +1,56 @@
-"""Gradient boosting under squared error, at two Spark jobs per fifty rounds.
+"""Gradient boosting under squared error, in which every row counts for every split and leaf.
 
-Growing trees level by level across a cluster costs a job per level, and so thousands of passes per
-model. Here rounds come in blocks instead:
+Growing one tree after the other across a cluster costs a job per level, and so thousands of passes
+per model. Here rounds come in blocks of about eight passes instead:
 
-1. A few partitions, taking turns from block to block, boost ahead on their own rows and propose
-   the shapes of trees, much as stochastic gradient boosting (Friedman, 2002) does on subsamples.
-2. All partitions sum up the residuals in every proposed leaf, and count the rows that every two
-   leaves share.
+1. Two dozen candidate trees grow side by side, on histograms that are summed over all partitions.
+2. One more pass sums up the residuals in every leaf, and counts the rows that any two leaves share.
 
-Those sums tell exactly what any candidate would gain on the whole table and how it would change
-the residuals of all others. So every round of the block takes the best candidate, with leaf values
-and errors from all rows, without reading a row again. Their size is fixed, whatever the table's.
+Those sums tell exactly what any candidate would gain and how it would change the residuals of all
+others. So every round of the block takes the best candidate, with its leaf values and errors,
+without reading a row again. The sums have a fixed size, and do not depend on the partitions.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from scorewatch.models import partition
+from scorewatch.models.binning import MAX_BINS, learn_thresholds, promising_categories
 from scorewatch.models.forest import WORD_BITS, Forest, Node
-from scorewatch.models.partition import ROWS, TOTAL
+from scorewatch.models.growth import MAX_LEAVES, Candidate, SplitRules, grow_candidates
+from scorewatch.models.partition import ROWS, TOTAL, Bins, Chunk, Leaves, residuals
 from scorewatch.models.portable import TREES, PortableModel
 from scorewatch.operators.imputing import fill_categories, fill_numbers, learn_medians, learn_modes
 from scorewatch.session import side_by_side
-from scorewatch.sources.schemas import SCHEMAS
 from scorewatch.sources.scratch import cached
-from scorewatch.spec import FeatureSpec
+from scorewatch.spec import PREDICTION, SEED, FeatureSpec
 
 ROUNDS_PER_BLOCK = 50
-CANDIDATES_PER_BLOCK = 24
-PROPOSERS_PER_BLOCK = 4
-# A partition needs enough cells to find good splits, and few enough to hold them in memory.
-LEAST_PARTITION_CELLS = 5_000
-MOST_PARTITION_CELLS = 250_000
-USUAL_PARTITIONS = 8
+# A partition should be worth a task of its own, and be done with a pass within seconds.
+LEAST_PARTITION_CELLS = 10_000
+MOST_PARTITION_CELLS = 500_000
 # Sums are added up on the executors, this many at a time, until no more than this many are left.
 FAN_IN = 16
 
 _SIDE, _PART = "_side", "_part"
 _TRAINING, _VALIDATION = 0, 1
-_NODE_SCHEMA = SCHEMAS["saved_models"]["nodes"].dataType.elementType
-_NODE_TYPE = pa.struct(to_arrow_schema(_NODE_SCHEMA))
+# A split that explains less than this share of the labels' scatter has found rounding noise.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -66,7 +63,7 @@ class TreeSettings:
 
     max_rounds: int = 300
     learning_rate: float = 0.08
-    max_depth: int = partition.MAX_LEAVES
+    max_depth: int = MAX_LEAVES
     min_leaf_rows: int = 20
     least_signal: float = 2.0
 
@@ -90,12 +87,16 @@ class Round(NamedTuple):
 class Booster:
     """Labelled rows made ready for any number of fits; see ``prepare_boosting``.
 
-    ``start`` is the model without trees. The arrays have one entry per side, training first.
+    ``start`` is the model that trees are added to, and ``offset`` what it predicts beyond what the
+    cells' totals already lack. The arrays have one entry per side, training first.
     """
 
     cells: DataFrame
     partitions: int
+    categorical: Sequence[str]
+    thresholds: Mapping[str, Sequence[float]]
     start: PortableModel
+    offset: float
     row_counts: np.ndarray
     start_mse: np.ndarray
 
@@ -104,69 +105,113 @@ class Booster:
         return itertools.islice(self._endless_rounds(settings), settings.max_rounds)
 
     def model(self, rounds: Sequence[Round]) -> PortableModel:
-        """The model that consists of ``rounds``."""
-        return replace(self.start, nodes=sorted(node for played in rounds for node in played.nodes))
+        """The model that adds ``rounds`` to the start."""
+        added = sorted(node for played in rounds for node in played.nodes)
+        return replace(self.start, nodes=[*self.start.nodes, *added])
 
     def _endless_rounds(self, settings: TreeSettings) -> Iterator[Round]:
         fitted: list[Forest] = []
         mse = self.start_mse
-        for first_tree in itertools.count(step=ROUNDS_PER_BLOCK):
-            proposals = self._propose(fitted, settings)
-            candidates = Forest(proposals, {})
-            sums = self._measure(fitted, candidates)
-            block_values = np.zeros(len(candidates.leaves))
-            for tree_no in range(first_tree, first_tree + ROUNDS_PER_BLOCK):
-                leaves, gain_per_leaf = sums.best_candidate()
+        tree_nos = itertools.count(max((node.tree_no + 1 for node in self.start.nodes), default=0))
+        bins = self._choose_bins(fitted, settings)
+        while True:
+            candidates, sums = self._prepare_block(bins, fitted, settings)
+            block_values = np.zeros((len(candidates), WORD_BITS))
+            for _ in range(ROUNDS_PER_BLOCK):
+                best, gain_per_leaf = sums.best_candidate()
                 # Of pure noise, every leaf would explain about one mean squared error.
                 signal = gain_per_leaf / mse[_TRAINING] if mse[_TRAINING] else 0.0
-                values = settings.learning_rate * sums.mean_residuals()[leaves]
-                mse = np.maximum(mse - sums.add_to_model(leaves, values) / self.row_counts, 0)
-                block_values[leaves] += values
-                nodes = _as_tree(tree_no, proposals, candidates.leaves[leaves], values)
+                values = settings.learning_rate * sums.mean_residuals()[_leaves_of(best)]
+                saved = sums.add_to_model(_leaves_of(best), values)
+                mse = np.maximum(mse - saved / self.row_counts, 0)
+                block_values[best] += values
+                nodes = candidates[best].nodes(next(tree_nos), values)
                 yield Round(nodes, signal, *np.sqrt(mse).tolist())
-            fitted.append(candidates.with_values(block_values))
-
-    def _propose(self, fitted: Sequence[Forest], settings: TreeSettings) -> list[Node]:
-        """The nodes of the candidate trees for the block that follows ``fitted``."""
-        count = min(PROPOSERS_PER_BLOCK, self.partitions)
-        proposers = [(len(fitted) * count + turn) % self.partitions for turn in range(count)]
-        trees_each = CANDIDATES_PER_BLOCK // count
-        # A proposer covers the ground of the whole block in fewer and longer steps.
-        rounds = min(ROUNDS_PER_BLOCK, settings.max_rounds)
-        step = 1 - (1 - settings.learning_rate) ** (rounds / trees_each)
-        intercept, features = self.start.intercept, list(self.start.fills)
-        limits = settings.max_depth, settings.min_leaf_rows
-
-        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, cells in partition.tables_by(batches, _PART):
-                grower = partition.Grower(cells, features, *limits)
-                residual = partition.residuals(cells, intercept, fitted)
-                for tree_no in range(part * trees_each, (part + 1) * trees_each):
-                    nodes, explained = grower.grow(tree_no, residual)
-                    residual -= step * explained
-                    yield pa.RecordBatch.from_struct_array(pa.array(nodes, _NODE_TYPE))
-
-        asked = self.cells.where((F.col(_SIDE) == _TRAINING) & F.col(_PART).isin(proposers))
-        nodes = [Node(*row) for row in asked.mapInArrow(propose, _NODE_SCHEMA).collect()]
-        return nodes or [Node(0, 0, leaf_value=0.0)]
-
-    def _measure(self, fitted: Sequence[Forest], candidates: Forest) -> _LeafSums:
-        """One pass over all cells."""
-        intercept = self.start.intercept
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for side, cells in partition.tables_by(batches, _SIDE):
-                residual = partition.residuals(cells, intercept, fitted)
-                for tree, sums in enumerate(partition.leaf_sums(cells, residual, candidates)):
-                    key = {_SIDE: [side], "tree": [tree], _PART: [cells[_PART][0].as_py()]}
-                    yield pa.record_batch({**key, "sums": [sums]})
-
-        schema = f"{_SIDE} long, tree long, {_PART} long, sums array<double>"
-        collected = _add_up(self.cells.mapInArrow(measure, schema), self.partitions).toArrow()
-        sums = _LeafSums(len(self.row_counts), len(candidates.leaves))
-        for side, tree, found in zip(collected[_SIDE], collected["tree"], collected["sums"]):
-            sums.include(side.as_py(), tree.as_py(), found.values.to_numpy())
-        return sums
+            trees = (tree.nodes(no, block_values[no]) for no, tree in enumerate(candidates))
+            used = itertools.compress(trees, block_values.any(axis=1))
+            fitted.append(Forest(list(itertools.chain(*used)), {}))
+            if MAX_BINS in map(len, bins.categories.values()):
+                bins = self._choose_bins(fitted, settings)
+
+    def _prepare_block(
+        self, bins: Bins, fitted: Sequence[Forest], settings: TreeSettings
+    ) -> tuple[list[Candidate], _LeafSums]:
+        """Grow and measure the candidates of the block that follows ``fitted``."""
+        least_gain = _NEGLIGIBLE * self.start_mse[_TRAINING] * self.row_counts[_TRAINING]
+        rules = SplitRules(settings.max_depth, settings.min_leaf_rows, least_gain)
+        with cached(self._chunks(bins, fitted)) as chunks:
+            measure = partial(self._histograms, chunks.where(F.col(_SIDE) == _TRAINING), bins)
+            candidates = grow_candidates(bins, rules, measure, [SEED, len(fitted)])
+            leaves = Leaves(bins, [[leaf.admits for leaf in tree.leaves] for tree in candidates])
+            sums = _LeafSums(len(self.row_counts), len(candidates) * WORD_BITS)
+            for (side, candidate), found in self._add_up(chunks, leaves.overlaps).items():
+                sums.include(side, candidate, found)
+        return candidates, sums
+
+    def _choose_bins(self, fitted: Sequence[Forest], settings: TreeSettings) -> Bins:
+        """Categories that outnumber the bins compete for them by what is left to explain."""
+        offset = self.offset
+
+        def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in batches:
+                left = pa.array(residuals(cells, offset, fitted))
+                yield cells.set_column(cells.schema.get_field_index(TOTAL), TOTAL, left)
+
+        training = self.cells.where(F.col(_SIDE) == _TRAINING)
+        unexplained = training.mapInArrow(subtract, training.schema)
+        categories = promising_categories(unexplained, self.categorical, settings.min_leaf_rows)
+        return Bins(categories, self.thresholds)
+
+    def _chunks(self, bins: Bins, fitted: Sequence[Forest]) -> DataFrame:
+        """The cells' bins and residuals, packed. Earlier trees are thus applied once per block."""
+        offset = self.offset
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for side in batch[_SIDE].unique().to_pylist():
+                    cells = batch.filter(pc.equal(batch[_SIDE], side))
+                    left = residuals(cells, offset, fitted)
+                    chunk = Chunk(bins.codes(cells), cells[ROWS].to_numpy(), left)
+                    packed = {name: [array.tobytes()] for name, array in chunk._asdict().items()}
+                    yield pa.record_batch({_SIDE: [side], _PART: cells[_PART][:1], **packed})
+
+        schema = f"{_SIDE} long, {_PART} int, codes binary, rows binary, residual binary"
+        return self.cells.mapInArrow(pack, schema)
+
+    def _histograms(self, chunks: DataFrame, bins: Bins, leaves: Leaves) -> np.ndarray:
+        """For each leaf, its rows and its residuals by bin."""
+        sums = self._add_up(chunks, leaves.histograms)
+        by_feature = [sums[_TRAINING, no].reshape(2, -1, n) for no, n in enumerate(bins.sizes)]
+        return np.concatenate(by_feature, axis=2).swapaxes(0, 1)
+
+    def _add_up(
+        self, chunks: DataFrame, figures: Callable[[Chunk], Iterable[np.ndarray]]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """One pass, which sums the ``figures`` of all chunks by side and position.
+
+        The partitions' sums are added in a tree, so that no single process gets many of them.
+        """
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                side, part, *packed = row.as_py().values()
+                for position, found in enumerate(figures(Chunk.unpack(*packed))):
+                    totals[side, position, part] += found
+            if totals:
+                columns = [*map(list, zip(*totals)), list(totals.values())]
+                yield pa.record_batch(columns, [_SIDE, "position", _PART, "sums"])
+
+        schema = f"{_SIDE} long, position long, {_PART} long, sums array<double>"
+        sums, parts = chunks.mapInArrow(add, schema), self.partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+            sums = sums.groupBy(_SIDE, "position", (F.col(_PART) % parts).alias(_PART)).agg(total)
+        added = defaultdict(float)
+        for side, position, _, found in zip(*sums.toArrow().columns):
+            added[side.as_py(), position.as_py()] += found.values.to_numpy()
+        return added
 
 
 class _LeafSums:
@@ -179,7 +224,7 @@ class _LeafSums:
         self._sizes = self._shared.diagonal(axis1=1, axis2=2)
 
     def include(self, side: int, candidate: int, sums: np.ndarray) -> None:
-        """Add what ``partition.leaf_sums`` found for one candidate."""
+        """Add what ``Leaves.overlaps`` found for one candidate."""
         own, lines = _leaves_of(candidate), sums.reshape(-1, WORD_BITS)
         self._residuals[side, own] += lines[0]
         self._shared[side, own.start :, own] += lines[1:]
@@ -188,13 +233,13 @@ class _LeafSums:
     def mean_residuals(self) -> np.ndarray:
         return self._residuals[_TRAINING] / np.maximum(self._sizes[_TRAINING], 1)
 
-    def best_candidate(self) -> tuple[slice, float]:
-        """The leaves of the candidate that explains most, and how much it explains per leaf."""
+    def best_candidate(self) -> tuple[int, float]:
+        """The candidate that explains most, and how much it explains per leaf."""
         by_leaf = self.mean_residuals() * self._residuals[_TRAINING]
         gains = by_leaf.reshape(-1, WORD_BITS).sum(axis=1)
         # Single precision keeps rounding noise from choosing between equally good candidates.
-        leaves = _leaves_of(int(gains.astype(np.float32).argmax()))
-        return leaves, gains.max() / np.count_nonzero(self._sizes[_TRAINING, leaves])
+        best = int(gains.astype(np.float32).argmax())
+        return best, gains.max() / np.count_nonzero(self._sizes[_TRAINING, _leaves_of(best)])
 
     def add_to_model(self, leaves: slice, values: np.ndarray) -> np.ndarray:
         """Take a tree's values off all residuals; returns the squared error saved on each side."""
@@ -205,63 +250,53 @@ class _LeafSums:
 
 @contextmanager
 def prepare_boosting(
-    training: DataFrame, spec: FeatureSpec, validation: DataFrame | None = None
+    training: DataFrame,
+    spec: FeatureSpec,
+    validation: DataFrame | None = None,
+    start: PortableModel | None = None,
 ) -> Iterator[Booster]:
-    """Learn median and mode fills from labelled rows, and cache them in the form boosting reads.
+    """Fill labelled rows, and cache them in the form that boosting reads.
 
-    Rows with equal features are merged into one cell before they are shuffled. Under squared error
-    that gives the same trees, it leaves no hot key, and the number of cells levels off as a table
-    grows. Partitions depend on the cells alone, so every cluster fits the same model. Rows of
-    ``validation`` are measured along with the others and never learned from.
+    Trees are added to ``start`` behind its fills or, without one, to the mean label behind median
+    and mode fills. Rows with equal features are merged into one cell before they are shuffled.
+    Under squared error that gives the same trees, and it leaves no hot key. Rows of ``validation``
+    are measured along with the others and never learned from.
     """
-    medians, modes = side_by_side(
-        training.sparkSession,
-        lambda: learn_medians(training, spec.numeric),
-        lambda: learn_modes(training, spec.categorical),
-    )
-    features = [name for name in spec.features if name in medians or name in modes]
-    rows = training.withColumn(_SIDE, F.lit(_TRAINING))
+    spark, rows = training.sparkSession, training.withColumn(_SIDE, F.lit(_TRAINING))
     if validation is not None:
         rows = rows.unionByName(validation.withColumn(_SIDE, F.lit(_VALIDATION)))
-    rows = fill_numbers(fill_categories(rows, modes), medians)
-
-    figures = F.count("*"), F.avg(spec.label), F.var_pop(spec.label)
-    sides = rows.groupBy(_SIDE).agg(*figures, F.approx_count_distinct(F.xxhash64(*features)))
-    _, counts, means, variances, cell_counts = np.array(sorted(sides.collect())).T
+    if start is None:
+        numbers, texts = side_by_side(
+            spark,
+            lambda: learn_medians(training, spec.numeric),
+            lambda: learn_modes(training, spec.categorical),
+        )
+    else:
+        numbers, texts = start.number_fills, start.text_fills
+        rows = start.transform(rows).withColumn(spec.label, F.col(spec.label) - F.col(PREDICTION))
+    rows = fill_numbers(fill_categories(rows, texts), numbers)
+
+    cell = F.xxhash64(*spec.features)
+    figures = F.count("*"), F.avg(spec.label), F.var_pop(spec.label), F.approx_count_distinct(cell)
+    sides = sorted(rows.groupBy(_SIDE).agg(*figures).collect())
+    _, counts, means, variances, cell_counts = np.array(sides).T
+    offset = 0.0 if start else float(means[_TRAINING])
     partitions = max(
-        min(USUAL_PARTITIONS, int(cell_counts[_TRAINING]) // LEAST_PARTITION_CELLS),
-        math.ceil(cell_counts[_TRAINING] / MOST_PARTITION_CELLS),
+        min(spark.sparkContext.defaultParallelism, int(cell_counts.sum()) // LEAST_PARTITION_CELLS),
+        math.ceil(cell_counts.sum() / MOST_PARTITION_CELLS),
     )
     cells = (
-        rows.groupBy(_SIDE, *features)
+        rows.groupBy(_SIDE, *spec.features)
         .agg(F.count("*").cast("double").alias(ROWS), F.sum(spec.label).alias(TOTAL))
-        .repartition(partitions, F.xxhash64(*features))
-        .sortWithinPartitions(_SIDE, F.xxhash64(*features))
+        .repartition(partitions, cell)
         .withColumn(_PART, F.spark_partition_id())
     )
-    start = PortableModel(TREES, float(means[_TRAINING]), medians, modes)
     with cached(cells):
-        yield Booster(cells, partitions, start, counts, variances + (means - start.intercept) ** 2)
-
-
-def _add_up(sums: DataFrame, parts: int) -> DataFrame:
-    """Add the partitions' sums in a tree, so that no single process gets many of them."""
-    while parts > FAN_IN:
-        parts = math.ceil(parts / FAN_IN)
-        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-        sums = sums.groupBy(_SIDE, "tree", (F.col(_PART) % parts).alias(_PART)).agg(total)
-    return sums
+        thresholds = learn_thresholds(cells.where(F.col(_SIDE) == _TRAINING), spec.numeric)
+        start = start or PortableModel(TREES, offset, numbers, texts)
+        mse = variances + (means - offset) ** 2
+        yield Booster(cells, partitions, spec.categorical, thresholds, start, offset, counts, mse)
 
 
 def _leaves_of(candidate: int) -> slice:
     return slice(candidate * WORD_BITS, (candidate + 1) * WORD_BITS)
-
-
-def _as_tree(
-    tree_no: int, proposals: Sequence[Node], leaves: Sequence[Node | None], values: np.ndarray
-) -> list[Node]:
-    """The candidate that ``leaves`` belong to, with its own number and values in the model."""
-    candidate = leaves[0].tree_no
-    splits = [node for node in proposals if node.tree_no == candidate and node.leaf_value is None]
-    valued = [leaf._replace(leaf_value=float(values[no])) for no, leaf in enumerate(leaves) if leaf]
-    return [node._replace(tree_no=tree_no) for node in splits + valued]

@@ -5,7 +5,6 @@ This module runs inside tasks, so it imports nothing from the rest of the packag
 
 from __future__ import annotations
 
-import copy
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -61,20 +60,14 @@ class Forest:
             goes_left = self._inputs_by_class(node) <= node.threshold
             allowed[node.feature][goes_left, right_leaves] = False
             allowed[node.feature][~goes_left, left_leaves] = False
-        self._all_leaves = _pack(is_leaf)
-        self._masks = {name: _pack(table) for name, table in allowed.items()}
+        self._all_leaves = pack_bits(is_leaf)
+        self._masks = {name: pack_bits(table) for name, table in allowed.items()}
         self._values = np.array([leaf.leaf_value if leaf else 0.0 for leaf in self.leaves])
 
     def __getstate__(self) -> dict:
         """Tasks need the tables only."""
         return {name: value for name, value in vars(self).items() if name != "leaves"}
 
-    def with_values(self, values: np.ndarray) -> Forest:
-        """The same trees with other leaf values, given in the order of ``leaves``."""
-        other = copy.copy(self)
-        other._values = values
-        return other
-
     def reached_bits(self, rows: Batch) -> np.ndarray:
         """Per row and word, the bit of the leaf reached; ``WORD_BITS`` if it is in another word."""
         return np.bitwise_count(self._shared_bits(rows) - np.uint32(1))
@@ -133,7 +126,7 @@ def _lay_out(nodes: Sequence[Node]) -> tuple[list[Node | None], list[tuple[Node,
     return leaves, splits
 
 
-def _pack(bits: np.ndarray) -> np.ndarray:
+def pack_bits(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=-1, bitorder="little").view("<u4")
 
 

@@ -1,124 +1,104 @@
-"""What boosting asks of one partition: candidate trees, and sums over their leaves.
+"""What boosting asks of every partition: sums over the leaves of candidate trees.
 
 A partition holds cells: combinations of filled features, each with its number of ``ROWS`` and the
-``TOTAL`` of their labels. This module runs inside tasks.
+``TOTAL`` of their labels. A leaf is given by the bins that it admits of each feature. This module
+runs inside tasks.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorewatch.models.forest import WORD_BITS, Forest, Node
+from scorewatch.models.forest import WORD_BITS, Forest, pack_bits
 
 ROWS, TOTAL = "_rows", "_total"
-MAX_LEAVES = 31
-MAX_BINS = 255
 
 
-def tables_by(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.Table]]:
-    """The partition's cells as one table per value of ``column``; none if it has no cells."""
-    if held := list(batches):
-        cells = pa.Table.from_batches(held)
-        for value in cells[column].unique():
-            yield value.as_py(), cells.filter(pc.equal(cells[column], value)).combine_chunks()
+@dataclass(frozen=True)
+class Bins:
+    """The categories and the upper ends of ranges that splits can test.
 
+    Every feature has one more bin for all its other values.
+    """
 
-def residuals(cells: pa.Table, intercept: float, fitted: Sequence[Forest]) -> np.ndarray:
-    """Per cell, the sum of what the model so far leaves unexplained."""
-    predictions = sum((forest.predict(cells) for forest in fitted), intercept)
-    return cells[TOTAL].to_numpy() - cells[ROWS].to_numpy() * predictions
+    categories: Mapping[str, Sequence[str]]
+    thresholds: Mapping[str, Sequence[float]]
 
+    @property
+    def sizes(self) -> list[int]:
+        return [len(points) + 1 for points in {**self.categories, **self.thresholds}.values()]
 
-def leaf_sums(cells: pa.Table, residual: np.ndarray, candidates: Forest) -> Iterator[np.ndarray]:
-    """Per candidate tree, a table with one column per leaf.
+    def codes(self, cells: pa.RecordBatch) -> np.ndarray:
+        """By feature and cell, the number of the bin within its feature."""
+        texts = [
+            pc.index_in(cells[name], pa.array(known, cells[name].type)).fill_null(len(known))
+            for name, known in self.categories.items()
+        ]
+        numbers = [np.searchsorted(ends, cells[name]) for name, ends in self.thresholds.items()]
+        return np.stack([*texts, *numbers]).astype(np.uint8)
 
-    Its first line is the leaves' residuals. Each further line belongs to a leaf of this or a later
-    candidate, and counts the rows that the two leaves have in common.
-    """
-    rows = cells[ROWS].to_numpy()
-    leaves = np.ascontiguousarray(candidates.reached_bits(cells).T, dtype=np.uint16)
-    lines = leaves * WORD_BITS
-    for number, own in enumerate(leaves):
-        shared = (np.bincount(line + own, rows, WORD_BITS**2) for line in lines[number:])
-        yield np.concatenate([np.bincount(own, residual, WORD_BITS), *shared], dtype=float)
 
+class Chunk(NamedTuple):
+    """Some cells as the passes of one block read them."""
 
-class Grower:
-    """Grows trees on one partition, always splitting the leaf that gains most.
+    codes: np.ndarray
+    rows: np.ndarray
+    residual: np.ndarray
+
+    @classmethod
+    def unpack(cls, codes: bytes, rows: bytes, residual: bytes) -> Chunk:
+        counts = np.frombuffer(rows)
+        by_feature = np.frombuffer(codes, np.uint8).reshape(-1, len(counts))
+        return cls(by_feature, counts, np.frombuffer(residual))
+
+
+def residuals(cells: pa.RecordBatch, intercept: float, fitted: Sequence[Forest]) -> np.ndarray:
+    """Per cell, the sum of what the model so far leaves unexplained."""
+    predictions = sum((forest.predict(cells) for forest in fitted), intercept)
+    return cells[TOTAL].to_numpy() - cells[ROWS].to_numpy() * predictions
 
-    A bin is a range of a numeric feature or one value of a categorical one, and stands for a split:
-    at the range's upper end, or between that value and all others as one-hot encoding has it.
-    """
 
-    def __init__(
-        self, cells: pa.Table, features: Sequence[str], max_depth: int, min_leaf_rows: int
-    ) -> None:
-        self._rows = cells[ROWS].to_numpy()
-        self._max_depth, self._min_leaf_rows = max_depth, min_leaf_rows
-        self._tests: list[tuple[str, str | None, float]] = []
-        columns = []
-        for name in features:
-            bins, tests = _bin(cells[name].combine_chunks())
-            columns.append(bins + len(self._tests))
-            self._tests += [(name, *test) for test in tests]
-        self._bins = np.stack(columns, axis=1).astype(np.min_scalar_type(len(self._tests)))
-        self._feature_no = np.array([features.index(name) for name, _, _ in self._tests])
-        self._is_range = np.array([category is None for _, category, _ in self._tests])
-
-    def grow(self, tree_no: int, residual: np.ndarray) -> tuple[list[Node], np.ndarray]:
-        """A tree whose leaves are still 0, and the part of ``residual`` that its leaves explain."""
-        members = {0: np.arange(len(residual))}
-        queue = [self._best_split(0, 0, self._histogram(members[0], residual))]
-        nodes = []
-        while len(members) < MAX_LEAVES and queue[0][0] < 0:
-            _, node_no, depth, split, histogram = heapq.heappop(queue)
-            children = 2 * len(nodes) + 1, 2 * len(nodes) + 2
-            nodes.append(Node(tree_no, node_no, *self._tests[split], *children))
-            cells = members.pop(node_no)
-            bins = self._bins[:, self._feature_no[split]][cells]
-            goes_left = bins <= split if self._is_range[split] else bins != split
-            members.update(zip(children, (cells[goes_left], cells[~goes_left])))
-            smaller, larger = sorted(children, key=lambda child: len(members[child]))
-            part = self._histogram(members[smaller], residual)
-            heapq.heappush(queue, self._best_split(smaller, depth + 1, part))
-            heapq.heappush(queue, self._best_split(larger, depth + 1, histogram - part))
-
-        means = np.empty_like(residual)
-        for cells in members.values():
-            means[cells] = residual[cells].sum() / self._rows[cells].sum()
-        return nodes + [Node(tree_no, no, leaf_value=0.0) for no in members], means * self._rows
-
-    def _histogram(self, cells: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        bins = self._bins.take(cells, axis=0).astype(np.intp)
-        amounts = (np.repeat(amount[cells], bins.shape[1]) for amount in (self._rows, residual))
-        return np.stack([np.bincount(bins.ravel(), each, len(self._tests)) for each in amounts])
-
-    def _best_split(self, node_no: int, depth: int, histogram: np.ndarray) -> tuple:
-        """A queue entry that sorts first for the greatest gain."""
-        whole = histogram[:, self._feature_no == 0].sum(axis=1, keepdims=True)
-        # Every feature's bins add up to the whole, so one running sum serves all features.
-        up_to = histogram.cumsum(axis=1) - whole * self._feature_no
-        rows, total = np.where(self._is_range, up_to, histogram)
-        others, surplus = whole[0] - rows, total - rows * whole[1] / whole[0]
-        allowed = (np.minimum(rows, others) >= self._min_leaf_rows) & (depth < self._max_depth)
-        # Single precision keeps rounding noise from choosing between equally good splits.
-        gains = (allowed * surplus**2 * whole[0] / np.maximum(rows * others, 1)).astype(np.float32)
-        return -gains.max(), node_no, depth, int(gains.argmax()), histogram
-
-
-def _bin(values: pa.Array) -> tuple[np.ndarray, list[tuple[str | None, float]]]:
-    """Each value's bin, and each bin's split as a category and a threshold."""
-    if not pa.types.is_floating(values.type):
-        encoded = values.dictionary_encode()
-        return encoded.indices.to_numpy(), [(text, 0.5) for text in encoded.dictionary.to_pylist()]
-    numbers = values.to_numpy()
-    points = np.unique(numbers)
-    if len(points) > MAX_BINS:
-        points = np.unique(np.quantile(numbers, np.linspace(0, 1, MAX_BINS), method="lower"))
-    thresholds = [*(points[:-1] / 2 + points[1:] / 2).tolist(), np.inf]
-    return np.searchsorted(thresholds, numbers), [(None, threshold) for threshold in thresholds]
+class Leaves:
+    """Up to ``WORD_BITS`` disjoint leaves of each of some trees, as one word of bits per tree."""
+
+    def __init__(self, bins: Bins, admitted: Sequence[Sequence[np.ndarray]]) -> None:
+        table = np.zeros((sum(bins.sizes), len(admitted), WORD_BITS), bool)
+        for tree, leaves in enumerate(admitted):
+            table[:, tree, : len(leaves)] = np.transpose(leaves)
+        self._masks = np.split(pack_bits(table)[:, :, 0], np.cumsum(bins.sizes)[:-1])
+        self._leaves_before = np.cumsum([0, *map(len, admitted)])
+
+    def histograms(self, chunk: Chunk) -> Iterator[np.ndarray]:
+        """Per feature: the rows, and then the residuals, by leaf and bin."""
+        words = self._words(chunk)
+        cell, tree = np.nonzero(words)
+        leaf = self._leaves_before[tree] + np.bitwise_count(words[cell, tree] - np.uint32(1))
+        amounts = chunk.rows[cell], chunk.residual[cell]
+        for codes, masks in zip(chunk.codes, self._masks):
+            place, size = leaf * len(masks) + codes[cell], self._leaves_before[-1] * len(masks)
+            yield np.concatenate([np.bincount(place, each, size) for each in amounts], dtype=float)
+
+    def overlaps(self, chunk: Chunk) -> Iterator[np.ndarray]:
+        """Per tree, of which all leaves must be given, a table with one column per leaf.
+
+        Its first line is the leaves' residuals. Each further line belongs to a leaf of this or a
+        later tree, and counts the rows that the two leaves have in common.
+        """
+        reached = np.bitwise_count(self._words(chunk) - np.uint32(1))
+        leaves = np.ascontiguousarray(reached.T, dtype=np.uint16)
+        lines = leaves * WORD_BITS
+        for number, own in enumerate(leaves):
+            shared = (np.bincount(line + own, chunk.rows, WORD_BITS**2) for line in lines[number:])
+            yield np.concatenate([np.bincount(own, chunk.residual, WORD_BITS), *shared])
+
+    def _words(self, chunk: Chunk) -> np.ndarray:
+        words = self._masks[0].take(chunk.codes[0], axis=0)
+        for codes, masks in zip(chunk.codes[1:], self._masks[1:]):
+            words &= masks.take(codes, axis=0)
+        return words

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from scorewatch.jobs.training import TrainingSettings, evaluate, training_split
-from scorewatch.models import boosting
+from scorewatch.models import binning, boosting
 from scorewatch.models.boosting import TreeSettings, prepare_boosting
 from scorewatch.models.forest import Node
 from scorewatch.models.portable import TREES, PortableModel
@@ -44,7 +44,7 @@ def test_every_leaf_and_error_is_exact_across_blocks_and_partitions(awkward_data
     sides = [labelled_rows(raw.where(f"record_id % 5 {test} 0")) for test in ("!=", "=")]
     with prepare_boosting(sides[0], PURCHASES, sides[1]) as booster:
         rounds = list(booster.rounds(TreeSettings(max_rounds=12, max_depth=3, min_leaf_rows=4)))
-    assert booster.partitions > boosting.PROPOSERS_PER_BLOCK
+    assert booster.partitions > boosting.FAN_IN**2
     assert len(rounds) == 12
 
     model = booster.model(rounds)
@@ -74,6 +74,39 @@ def test_the_model_does_not_depend_on_the_layout(spark, small_dir, monkeypatch):
     assert [node.leaf_value for node in first] == pytest.approx([node[-1] for node in second])
 
 
+def test_one_partition_and_forty_give_the_same_errors(spark, small_dir, monkeypatch):
+    rows = labelled_rows(Warehouse(spark, small_dir).read("train_purchases"))
+
+    def errors(partitions: int) -> list[float]:
+        with prepare_boosting(rows, PURCHASES) as booster:
+            assert min(booster.partitions, 40) == partitions
+            rounds = booster.rounds(TreeSettings(max_rounds=30, max_depth=3))
+            return [played.train_rmse for played in rounds]
+
+    in_one = errors(1)
+    monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 50)
+    assert errors(40) == pytest.approx(in_one, rel=1e-9)
+
+
+def test_strong_categories_are_split_on_at_once_wherever_their_rows_lie(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 60)
+    draw, planted = random.Random(4), {f"planted {no}" for no in range(5)}
+    rows = [(f"usual {no}", 1.0, draw.gauss(0, 1)) for no in range(600) for _ in range(25)]
+    rows += [(name, 1.0, 50.0) for name in planted for _ in range(20)]
+    model = train_gbt(frame(spark, COLUMNS, rows), SPEC, TreeSettings(max_rounds=1, max_depth=5))
+    assert {node.category for node in model.nodes} == {None, *planted}
+
+
+def test_categories_that_got_no_bin_have_their_turn_later(spark, monkeypatch):
+    for module in (binning, boosting):
+        monkeypatch.setattr(module, "MAX_BINS", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_BLOCK", 1)
+    prices = {"a": 90.0, "b": -90.0, "c": 9.0, "d": -9.0, "e": 0.0}
+    rows = frame(spark, COLUMNS, [(name, 1.0, price) for name, price in prices.items()] * 20)
+    model = train_gbt(rows, SPEC, TreeSettings(max_rounds=2, learning_rate=1.0))
+    assert evaluate(model, rows, "price")["rmse"] == pytest.approx(0, abs=1e-9)
+
+
 def test_losing_the_cached_cells_midway_changes_nothing(awkward_data, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_BLOCK", 3)
     monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 100)
