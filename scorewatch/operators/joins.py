@@ -23,29 +23,65 @@ def lookup_table(summary: DataFrame) -> DataFrame:
     Otherwise it is joined by a shuffle, in which adaptive execution splits up hot keys.
     """
     stored = checkpoint(summary)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+class Lookup:
+    """Like ``lookup_table``, for rows with hot keys: a summary that is too large gets salted."""
+
+    def __init__(self, summary: DataFrame, keys: Sequence[str]) -> None:
+        self._summary, self._keys = checkpoint(summary), list(keys)
+        self._is_small = _is_small(self._summary)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._summary), self._keys, how)
+        return salted_join(rows, self._summary, self._keys, how)
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join with a large table that has few rows per key.
+    """An inner, left, semi or anti join with a large table that has few rows per key.
 
     The rows of a hot key are dealt out by the partition that they come from, and the other side's
     rows for that key are repeated to meet them. Adaptive execution alone would overlook a key made
     of copies, since it goes by compressed size. It still looks after the keys beyond the hottest,
     which it could not do if ``other`` brought a partitioning by the bare keys.
     """
+    rows, other = _salt(rows, other, keys, "_salt")
+    return _join_salted(rows, other, keys, how)
+
+
+def two_way_salted_join(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    first, second = _salt(first, second, keys, "_salt")
+    second, first = _salt(second, first, keys, "_other_salt")
+    return _join_salted(first, second, keys, "inner")
+
+
+def _is_small(stored: DataFrame) -> bool:
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def _salt(
+    dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the salt ``name`` to both sides if ``dealt`` has hot keys."""
     key_hash = F.xxhash64(*keys)
-    added = {"_key_hash": key_hash}
-    other = other.withColumns(added)
-    if hot := _hot_values(rows.select(key_hash.alias("value"))):
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if hot := _hot_values(dealt.select(key_hash.alias("value"))):
+        tasks = dealt.sparkSession.sparkContext.defaultParallelism
         salts = F.when(key_hash.isin(hot), tasks).otherwise(1)
-        added["_salt"] = F.spark_partition_id() % salts
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumns(added).join(other, [*added, *keys], how).drop(*added)
+        dealt = dealt.withColumn(name, F.spark_partition_id() % salts)
+        repeated = repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt, repeated
+
+
+def _join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    added = ["_key_hash", *(name for name in ("_salt", "_other_salt") if name in left.columns)]
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [*added, *keys], how).drop(*added)
 
 
 def _hot_values(values: DataFrame) -> list[int]:
