@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,9 +21,7 @@ from scorewatch.models.trees import train_gbt
 from scorewatch.operators.cleaning import labelled_rows, mask_non_finite, prepare_training
 from scorewatch.operators.sampling import (
     TRAIN,
-    TRAIN_SHARE,
     VALIDATION,
-    hash_split,
     parse_row_cap,
     sample_rows,
     split_each_copy,
@@ -88,26 +85,20 @@ class TrainingSplit:
 def training_split(source: Table, settings: TrainingSettings) -> Iterator[TrainingSplit]:
     """Clean, cap and split a training table, which stays cached for the length of the block.
 
-    Copies of a record stay on one side, so that validation does not reward memorising them. Only
-    if some record has so many copies that this tips the 80/20 balance is each copy drawn alone.
+    Every row draws its own side, from its record id (or else its content) and its copy number.
     """
     spec, raw = settings.spec, spread(source.read())
     columns = [*spec.features, spec.label]
     record_id = [name for name in raw.columns if name == spec.record_id]
     cleaned = mask_non_finite(prepare_training(raw, spec, record_id), [*spec.numeric, spec.label])
-    rows = hash_split(sample_rows(cleaned, settings.sample_n), record_id or columns)
+    sides = split_each_copy(sample_rows(cleaned, settings.sample_n), record_id or columns)
 
-    with ExitStack() as caches:
-        rows = caches.enter_context(cached(rows.drop(*record_id)))
+    with cached(sides.drop(*record_id)) as rows:
         split = _count_sides(rows, spec.label)
         if split.labelled_rows == 0:
             raise NoUsableDataError(f"No row of {source.location} has a usable {spec.label}")
         if split.dropped_rows and not settings.drop_unlabelled:
             raise NoUsableDataError(f"{split.dropped_rows} rows have no usable {spec.label}")
-        surplus = split.validation_rows - (1 - TRAIN_SHARE) * split.labelled_rows
-        if abs(surplus) > 2 * math.sqrt(split.labelled_rows):
-            redrawn = caches.enter_context(cached(split_each_copy(rows.select(*columns))))
-            split = _count_sides(redrawn, spec.label)
         yield split
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.draws import uniform
-from scorewatch.operators.joins import lookup_table
-from scorewatch.operators.ordered import count_before, with_running
+from scorewatch.operators.joins import Lookup, lookup_table
+from scorewatch.sources.scratch import checkpoint
 from scorewatch.spec import SEED
 
 TRAIN = "train"
@@ -34,9 +36,19 @@ def hash_split(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFra
     return rows.withColumn("split_name", _side(uniform(seed, *key)))
 
 
-def split_each_copy(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``split_name``, drawing a side for every copy of a repeated row separately."""
-    return with_draw(rows, seed).select(*rows.columns, _side(F.col("draw")).alias("split_name"))
+def split_each_copy(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add ``split_name``, drawn from a row's ``key`` and its number among the copies of that row.
+
+    However many copies a row has, they cannot tip the balance, and they move no other row. Only
+    the keys, and the rows whose key repeats, are shuffled.
+    """
+    keyed = rows.withColumn("_key", _fingerprint(rows.select(*key)))
+    counts = keyed.groupBy("_key").count()
+    repeated = Lookup(counts.where(F.col("count") > 1).select("_key"), ["_key"])
+    singles = repeated.join(keyed, "left_anti").withColumn("_copy_no", F.lit(0).cast("long"))
+    numbered = singles.unionByName(_number_copies(repeated.join(keyed, "left_semi")))
+    side = _side(uniform(seed, "_key", "_copy_no"))
+    return numbered.select(*rows.columns, side.alias("split_name"))
 
 
 def _side(draw: Column) -> Column:
@@ -83,27 +95,38 @@ def draw_samples(rows: DataFrame, sizes: Sequence[int], seed: int = SEED) -> Dat
     """One sample per size, told apart by ``sample_n``; each contains the smaller ones."""
     total = rows.count()
     drawn = [size for size in sizes if 0 < size < total]
-    shuffled = _start_of_random_order(rows, max(drawn), total, seed) if drawn else rows
-    samples = (
-        (shuffled.where(F.col("_position") < size) if size in drawn else rows).select(
-            F.lit(size).alias("sample_n"), *rows.columns
-        )
+    samples = _least_draws(rows, drawn, total, seed) if drawn else {}
+    named = (
+        samples.get(size, rows).select(F.lit(size).alias("sample_n"), *rows.columns)
         for size in sizes
     )
-    return reduce(DataFrame.unionByName, samples)
+    return reduce(DataFrame.unionByName, named)
 
 
-def _start_of_random_order(rows: DataFrame, size: int, total: int, seed: int) -> DataFrame:
-    """At least ``size`` rows with their ``_position`` in a random order of the whole table.
+def _least_draws(
+    rows: DataFrame, sizes: Sequence[int], total: int, seed: int
+) -> dict[int, DataFrame]:
+    """For each size, that many rows with the least draws. Nothing is sorted.
 
-    Only rows with a small draw can be near the start, so only they are sorted. By the Chernoff
-    bound the margin falls short with a probability below 1e-21.
+    Only rows below a bound can be among them; by the Chernoff bound its margin falls short with a
+    probability below 1e-21. Counts per range of draws then tell in which range a sample ends, and
+    only the draws of that range are looked at.
     """
-    bound = (size + 10 * math.sqrt(size) + 100) / total
-    if size <= SMALL_SAMPLE_ROWS and total >= LARGE_TABLE_ROWS:
+    bound = (max(sizes) + 10 * math.sqrt(max(sizes)) + 100) / total
+    if max(sizes) <= SMALL_SAMPLE_ROWS and total >= LARGE_TABLE_ROWS:
         rows = _having_a_draw_below(rows, bound, seed)
-    near_start = with_draw(rows, seed).where(F.col("draw") < bound)
-    return with_running(near_start, [], ["draw", *rows.columns], _position=count_before())
+    candidates = checkpoint(with_draw(rows, seed).where(F.col("draw") < bound))
+    range_no = F.floor(F.col("draw") / bound * math.isqrt(max(sizes)))
+    ranges, counts = zip(*sorted(candidates.groupBy(range_no).count().collect()))
+    before = [0, *accumulate(counts)]
+    ends = {size: bisect_left(before, size) - 1 for size in sizes}
+    last_ranges = candidates.where(range_no.isin([ranges[end] for end in ends.values()]))
+    found = sorted(last_ranges.select("draw", range_no).collect())
+    samples = {}
+    for size, end in ends.items():
+        draws = [draw for draw, number in found if number == ranges[end]]
+        samples[size] = candidates.where(F.col("draw") <= draws[size - before[end] - 1])
+    return samples
 
 
 def _having_a_draw_below(rows: DataFrame, bound: float, seed: int) -> DataFrame:

@@ -75,13 +75,16 @@ def test_unusable_training_tables_are_refused(awkward_data, store):
         train_job(awkward_data.table("train_purchases"), store, strict)
 
 
-def test_one_record_with_many_copies_does_not_tip_the_split(store):
-    records = awkward.tables()["train_purchases"]
-    add_file(store.root, "train_purchases", records + [{"record_id": 999, "purchase": "1"}] * 900)
+def test_many_copies_of_one_record_neither_tip_the_split_nor_move_other_rows(store):
+    add_file(store.root, "train_purchases", awkward.tables()["train_purchases"])
+    with training_split(store.table("train_purchases"), TrainingSettings()) as split:
+        before = tuples(split.validation)
+    add_file(store.root, "train_purchases", [{"record_id": 999, "purchase": "-77"}] * 3000)
     with training_split(store.table("train_purchases"), TrainingSettings()) as split:
         fifth, slack = split.labelled_rows / 5, 2 * math.sqrt(split.labelled_rows)
         assert split.validation.count() == split.validation_rows == pytest.approx(fifth, abs=slack)
         assert split.train.count() == split.labelled_rows - split.validation_rows
+        assert tuples(split.validation.where("purchase != -77")) == before
 
 
 def test_the_row_cap_applies_before_the_split(awkward_data):
