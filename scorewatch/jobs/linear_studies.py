@@ -1,4 +1,4 @@
-"""Studies that need many linear fits. Each reads the training rows at most twice."""
+"""Studies that need many linear fits. All fits of a study come from one pass over the rows."""
 
 from __future__ import annotations
 
@@ -9,28 +9,33 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewatch.errors import NoUsableDataError
 from scorewatch.functions.times import utc_month
-from scorewatch.models.linear import Penalty, named_weights
-from scorewatch.models.moments import GroupedFits
-from scorewatch.models.portable import LINEAR
+from scorewatch.models.linear import Penalty
+from scorewatch.models.moments import LinearFits, fit_linear
+from scorewatch.models.portable import LINEAR, PortableModel
+from scorewatch.models.solver import MAX_STEPS
 from scorewatch.sources.local import local_frame
-from scorewatch.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, record
+from scorewatch.sources.schemas import BOOLEAN, DOUBLE, record
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import FeatureSpec
 from scorewatch.tracking.artifacts import save_model
 from scorewatch.tracking.runs import DEFAULT_EXPERIMENT, log_runs
 
 
-def penalty_path(labelled: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty]) -> DataFrame:
-    """Every term's weight under every penalty, zero weights included."""
-    fits = GroupedFits(labelled.withColumn("everything", F.lit(True)), spec, "everything")
-    records = [
-        {**asdict(penalty), "term": term, "weight": weight}
-        for penalty, model in zip(penalties, fits.fit(fits.groups, penalties))
-        for term, weight in named_weights(model).items()
-    ]
-    schema = record(elastic_net=DOUBLE, reg_param=DOUBLE, term=STRING, weight=DOUBLE)
-    return local_frame(labelled.sparkSession, records, schema)
+def penalty_path(
+    labelled: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty], max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Under every penalty, the weight of ``intercept``, ``feature`` and ``feature=value`` terms."""
+    rows = labelled.withColumn("everything", F.lit(True))
+    fits = fit_linear(rows, spec, penalties, "everything", F.array("everything"), max_steps)
+    _require_rows(fits)
+    settings = (
+        F.lit([getattr(penalty, name) for penalty in penalties])[F.col("candidate")].alias(name)
+        for name in ("elastic_net", "reg_param")
+    )
+    term = F.concat_ws("=", F.coalesce("feature", F.lit("intercept")), "category")
+    return fits.terms().select(*settings, term.alias("term"), "weight")
 
 
 def cross_validate(
@@ -42,24 +47,22 @@ def cross_validate(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Rate each penalty over folds by record id, log a run for each and save the best, refitted."""
-    fold = F.pmod(F.col(spec.record_id), F.lit(folds))
+    rows = labelled.withColumn("fold", F.pmod(F.col(spec.record_id), F.lit(folds)).cast("int"))
+    # A fit is named after the fold that it leaves out. The last leaves out none.
+    other_folds = F.array_remove(F.lit(list(range(folds + 1))), F.col("fold"))
     params = [{"model_type": LINEAR, "folds": folds, **asdict(penalty)} for penalty in penalties]
     with log_runs(store, experiment, params) as runs:
-        fits = GroupedFits(labelled.withColumn("fold", fold), spec, "fold")
-        candidates = {
-            held_out: fits.fit([other for other in fits.groups if other != held_out], penalties)
-            for held_out in fits.groups
-        }
-        averages = fits.errors(candidates).groupBy("candidate").avg("rmse", "mae")
+        fits = fit_linear(rows, spec, penalties, "fold", other_folds)
+        _require_rows(fits)
+        averages = fits.errors("fold").groupBy("candidate").avg("rmse", "mae")
         for candidate, rmse, mae in averages.collect():
             runs[candidate].metrics = {"cv_rmse": rmse, "cv_mae": mae}
-        best_penalty, best_run = min(
-            zip(penalties, runs),
-            key=lambda entry: (entry[1].metrics.get("cv_rmse", math.inf), entry[0]),
-        )
-        (refitted,) = fits.fit(fits.groups, [best_penalty])
-        save_model(store, best_run, refitted, labelled.select(*spec.features))
-    records = [{**run.params, **run.metrics, "is_best": run is best_run} for run in runs]
+        merits = [(run.metrics.get("cv_rmse", math.inf), x) for run, x in zip(runs, penalties)]
+        best = merits.index(min(merits))
+        refitted = fits.models().where((F.col("fit") == folds) & (F.col("candidate") == best))
+        model = PortableModel.from_row(refitted.first())
+        save_model(store, runs[best], model, labelled.select(*spec.features))
+    records = [{**run.params, **run.metrics, "is_best": run is runs[best]} for run in runs]
     schema = record(
         elastic_net=DOUBLE, reg_param=DOUBLE, cv_rmse=DOUBLE, cv_mae=DOUBLE, is_best=BOOLEAN
     )
@@ -73,29 +76,20 @@ def monthly_backtest(
 
     ``baseline_rmse`` is the error of simply predicting the earlier months' mean.
     """
-    dated = labelled.dropna(subset=time).withColumn("test_month", utc_month(time))
-    fits = GroupedFits(dated, spec, "test_month")
-    earlier = {month: fits.groups[:index] for index, month in enumerate(fits.groups) if index}
-    candidates = {
-        month: [*fits.fit(months, [penalty]), fits.mean_model(months)]
-        for month, months in earlier.items()
-    }
-    errors = {(row.test_month, row.candidate): row for row in fits.errors(candidates).collect()}
-    records = [
-        {
-            **errors[month, 0].asDict(),
-            "train_rows": fits.row_count(months),
-            "test_rows": errors[month, 0].pair_count,
-            "baseline_rmse": errors[month, 1].rmse,
-        }
-        for month, months in earlier.items()
-    ]
-    schema = record(
-        test_month=DATE,
-        train_rows=LONG,
-        test_rows=LONG,
-        baseline_rmse=DOUBLE,
-        rmse=DOUBLE,
-        mae=DOUBLE,
+    dated = labelled.dropna(subset=time).withColumn("month", utc_month(time))
+    months = F.lit(dated.select(F.collect_set("month")).first()[0]).cast("array<date>")
+    later_months = F.filter(months, lambda other: other > F.col("month"))
+    errors = fit_linear(dated, spec, [penalty], "month", later_months).errors("month")
+    return errors.select(
+        F.col("fit").alias("test_month"),
+        "train_rows",
+        F.col("pair_count").alias("test_rows"),
+        "baseline_rmse",
+        "rmse",
+        "mae",
     )
-    return local_frame(labelled.sparkSession, records, schema)
+
+
+def _require_rows(fits: LinearFits) -> None:
+    if fits.weights.isEmpty():
+        raise NoUsableDataError("No labelled rows to fit a model to")

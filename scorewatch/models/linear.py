@@ -1,4 +1,4 @@
-"""Single elastic-net regressions, fitted by Spark ML."""
+"""The elastic-net regression on hashed categories, fitted by Spark ML."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.models.portable import LINEAR, PortableModel, Term
-from scorewatch.models.stages import assembly_stage, fill_stage, indicator_stages, learn_categories
+from scorewatch.models.stages import assembly_stage, fill_stage
 from scorewatch.operators.hashing import DEFAULT_HASH_DIM, HASHED, feature_hasher, hash_features
 from scorewatch.operators.imputing import learn_means
 from scorewatch.session import side_by_side
@@ -54,7 +53,12 @@ def build_pipeline(training: DataFrame, spec: FeatureSpec, settings: LinearSetti
         slots = sorted(slot for (slot,) in used) or [0]
         categories.append(VectorSlicer(inputCol=HASHED, outputCol="used", indices=slots))
     assembly = assembly_stage([categories[-1].getOutputCol()], spec)
-    regression = _regression(spec, settings, settings.max_iter)
+    regression = LinearRegression(
+        labelCol=spec.label,
+        regParam=settings.reg_param,
+        elasticNetParam=settings.elastic_net,
+        maxIter=settings.max_iter,
+    )
     return Pipeline(stages=[fill_stage(means), *categories, assembly, regression])
 
 
@@ -63,37 +67,7 @@ def train_linear(training: DataFrame, spec: FeatureSpec, settings: LinearSetting
     return build_pipeline(training, spec, settings).fit(training)
 
 
-def train_readable_linear(
-    training: DataFrame, spec: FeatureSpec, penalty: Penalty, max_iter: int
-) -> PortableModel:
-    """Fit a linear model with one named weight per category value instead of hashed ones."""
-    means, categories = learn_means(training, spec.numeric), learn_categories(training, spec)
-    stages = [*indicator_stages(categories, means, spec), _regression(spec, penalty, max_iter)]
-    fitted = Pipeline(stages=stages).fit(training).stages[-1]
-    inputs = [*categories, *((name, None) for name in spec.numeric)]
-    weights = fitted.coefficients.toArray().tolist()
-    terms = [Term(*source, weight) for source, weight in zip(inputs, weights)]
-    return PortableModel(LINEAR, fitted.intercept, means, terms=terms)
-
-
-def named_weights(model: PortableModel) -> dict[str, float]:
-    """A linear model's weights under the names ``intercept``, ``feature`` and ``feature=value``."""
-    weights = {"intercept": model.intercept}
-    for feature, category, weight in model.terms:
-        weights[feature if category is None else f"{feature}={category}"] = weight
-    return weights
-
-
 def _used_slots(training: DataFrame, spec: FeatureSpec, hash_dim: int) -> DataFrame:
     combinations = training.select(*spec.categorical).distinct()
     hashed = hash_features(combinations, spec.categorical, hash_dim)
     return hashed.select(F.explode("slots")).distinct()
-
-
-def _regression(spec: FeatureSpec, penalty: Penalty, max_iter: int) -> LinearRegression:
-    return LinearRegression(
-        labelCol=spec.label,
-        regParam=penalty.reg_param,
-        elasticNetParam=penalty.elastic_net,
-        maxIter=max_iter,
-    )

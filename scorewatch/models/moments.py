@@ -1,202 +1,205 @@
-"""Many linear fits from a single pass over the rows.
+"""Linear models with named weights, any number of them from a single pass over the rows.
 
 A linear fit depends on its rows only through sums of products, and such sums add up. Spark takes
 them once per group, such as a fold, a month or a product category. Every penalty on every union
-of groups is then a small system of equations, and the rows are not read again.
+of groups is then a sparse system of equations, which a task solves. Inputs go by 63-bit numbers,
+and sums and weights remain tables, so nothing limits how many categories there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
-from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from scorewatch.errors import NoUsableDataError
-from scorewatch.functions.literals import sql_sum, sql_text
+from scorewatch.functions.literals import sql_text
 from scorewatch.functions.stats import error_summary, population_variance
 from scorewatch.models import solver
-from scorewatch.models.linear import Penalty, train_readable_linear
-from scorewatch.models.portable import LINEAR, PortableModel, Term
-from scorewatch.sources.local import collect_bounded, local_frame
-from scorewatch.sources.schemas import DOUBLE, SCHEMAS, STRING, record
+from scorewatch.models.linear import Penalty
+from scorewatch.models.portable import LINEAR
+from scorewatch.operators.encoding import category_counts
+from scorewatch.operators.joins import Lookup
+from scorewatch.sources.schemas import DOUBLE, INT, LONG, SCHEMAS, record
+from scorewatch.sources.scratch import checkpoint
 from scorewatch.spec import PREDICTION, FeatureSpec
 
-MAX_COLLECTED_MOMENTS = 1_000_000
-MAX_GROUPS = 10_000
-_FALLBACK_ITERATIONS = 300
+MODEL = ["fit", "candidate"]
+_FIGURES = {"train_rows": LONG, "mean_label": DOUBLE, "unexplained_share": DOUBLE}
 
 
-def grouped_moments(labelled: DataFrame, spec: FeatureSpec, group: str) -> DataFrame:
-    """Per ``group``, the sums of products that ``solver.Regression`` takes."""
-    numbers = {solver.ONE: "1D", spec.label: f"`{spec.label}`"}
-    for name in spec.numeric:
-        numbers[name] = f"coalesce(`{name}`, 0D)"
-        numbers[name + solver.PRESENT] = f"if(`{name}` IS NULL, 0D, 1D)"
-    sums = {pair: f"sum_{no}" for no, pair in enumerate(combinations_with_replacement(numbers, 2))}
-    cells = labelled.groupBy(group, *spec.categorical).agg(
-        *(F.expr(f"sum({numbers[a]} * {numbers[b]}) AS {name}") for (a, b), name in sums.items())
-    )
+@dataclass(frozen=True)
+class LinearFits:
+    """The ``weights`` of one model per ``fit`` and ``candidate``, the position of its penalty.
 
-    # Within a cell every indicator is constant, so its products are sums that the cell has.
-    tokens = [f"concat({sql_text(name + '=')}, `{name}`)" for name in spec.categorical]
-    rows = sums[solver.ONE, solver.ONE]
-    products = [
-        *((sql_text(a), sql_text(b), name) for (a, b), name in sums.items()),
-        *((sql_text(a), token, sums[solver.ONE, a]) for a in numbers for token in tokens),
-        *((a, b, rows) for a, b in combinations_with_replacement(tokens, 2)),
-    ]
-    stacked = F.expr(f"stack({len(products)}, {', '.join(map(', '.join, products))})")
-    return (
-        cells.select(group, stacked.alias("left", "right", "total"))
-        .dropna(subset=["left", "right"])
-        .groupBy(group, "left", "right")
-        .agg(F.sum("total").alias("total"))
-    )
+    Each row has an ``input``, its ``weight`` and ``fill``, and the figures of its whole model.
+    """
 
+    labelled: DataFrame
+    spec: FeatureSpec
+    weights: DataFrame
 
-class GroupedFits:
-    """Fits readable linear models to any selection of the groups of some labelled rows.
+    def terms(self) -> DataFrame:
+        """The weights with their ``feature`` and ``category``; the intercept has neither."""
+        names = category_counts(self.labelled, self.spec.categorical).select(
+            F.expr(_indicator_id("feature", "category")).alias("input"), "feature", "category"
+        )
+        numeric = (F.when(is_input, name) for name, is_input in self._numeric_inputs().items())
+        named = self.weights.join(names, "input", "left")
+        return named.withColumn("feature", F.coalesce("feature", *numeric))
+
+    def models(self) -> DataFrame:
+        """One row per model, in the form of ``saved_models`` and with its figures."""
+        stored_as = SCHEMAS["saved_models"]
+        is_term, is_number = F.isnotnull("feature"), F.isnull("category")
+        parts = {
+            "fills": F.when(is_term & is_number, F.struct("feature", "category", "fill")),
+            "terms": F.when(is_term, F.struct("feature", "category", "weight")),
+        }
+        lists = {name: F.sort_array(F.collect_list(part)) for name, part in parts.items()}
+        lists["nodes"] = F.array()
+        return self.terms().groupBy(*MODEL).agg(
+            F.lit(LINEAR).alias("model_type"),
+            _picked("weight", F.col("input") == solver.ONE).alias("intercept"),
+            *(found.cast(stored_as[name].dataType).alias(name) for name, found in lists.items()),
+            *(F.max(name).alias(name) for name in _FIGURES),
+        )
 
-    If categories are so many that the sums outgrow their bound, each fit is left to Spark ML.
-    """
+    def errors(self, fit: str) -> DataFrame:
+        """Each model's errors on the rows that name it in the column ``fit``, from one pass.
 
-    def __init__(self, labelled: DataFrame, spec: FeatureSpec, group: str) -> None:
-        self._rows, self._spec, self._group = labelled, spec, group
-        moments = grouped_moments(labelled, spec, group).limit(MAX_COLLECTED_MOMENTS + 1).toArrow()
-        self._moments = moments.to_pandas() if moments.num_rows <= MAX_COLLECTED_MOMENTS else None
-        self._row_counts, self._label_sums = self._label_totals()
-        self.groups = sorted(self._row_counts)
-
-    def _label_totals(self) -> tuple[dict[Any, float], dict[Any, float]]:
-        """Each group's number of rows and sum of labels."""
-        group, label = self._group, self._spec.label
-        if self._moments is None:
-            totals = self._rows.groupBy(group).agg(F.count("*"), F.sum(label))
-            rows = collect_bounded(totals, MAX_GROUPS, "groups to fit")
-            return {row[0]: row[1] for row in rows}, {row[0]: row[2] for row in rows}
-        sums = self._moments[self._moments["left"] == solver.ONE].set_index(group)
-        counts, labels = (sums["total"][sums["right"] == name] for name in (solver.ONE, label))
-        return counts.to_dict(), labels.to_dict()
-
-    def row_count(self, groups: Collection[Any]) -> int:
-        return int(sum(self._row_counts[group] for group in groups))
-
-    def mean_model(self, groups: Collection[Any]) -> PortableModel:
-        """The model that always predicts the mean label of ``groups``."""
-        mean = sum(self._label_sums[group] for group in groups) / self.row_count(groups)
-        return PortableModel(LINEAR, mean, dict.fromkeys(self._spec.numeric, 0.0))
-
-    def fit(self, groups: Collection[Any], penalties: Sequence[Penalty]) -> list[PortableModel]:
-        """One model per penalty, with fills, categories and weights from ``groups`` alone."""
-        if not groups:
-            raise NoUsableDataError("No labelled rows to fit a model to")
-        if self._moments is None:
-            rows = self._rows.where(F.col(self._group).isin(*groups))
-            return [
-                train_readable_linear(rows, self._spec, penalty, _FALLBACK_ITERATIONS)
-                for penalty in penalties
-            ]
-        selected = self._moments[self._moments[self._group].isin(groups)]
-        problem = solver.Regression(selected, self._spec.numeric, self._spec.label)
-        solutions = (problem.solve(penalty.reg_param, penalty.elastic_net) for penalty in penalties)
-        return [
-            PortableModel(LINEAR, intercept, fills, terms=[Term(*term) for term in terms])
-            for intercept, fills, terms, _ in solutions
-        ]
-
-    def errors(self, candidates: Mapping[Any, Sequence[PortableModel]]) -> DataFrame:
-        """``pair_count``, ``rmse`` and ``mae`` of each group's linear models on that group's rows.
-
-        ``candidate`` is a model's position in its list; all lists must be equally long. Weights
-        are joined to the rows, so one pass with one small expression serves every model.
+        ``baseline_rmse`` is the error of predicting the mean label of the model's training rows.
         """
-        count = max(map(len, candidates.values()), default=1)
-        rows = self._rows.join(self._numeric_weights(candidates), self._group)
-        for name in self._spec.categorical:
-            rows = rows.join(self._category_weights(candidates, name), [self._group, name], "left")
-        numbers = [
-            f"`{name}_weight`[candidate] * coalesce(`{name}`, `{name}_fill`[candidate])"
-            for name in self._spec.numeric
-        ]
-        texts = [f"coalesce(`{name}_weight`[candidate], 0D)" for name in self._spec.categorical]
+        rows, parts = self.labelled.withColumnRenamed(fit, "fit"), [F.col("intercept")]
+        for name in self.spec.categorical:
+            indicator = F.expr(_indicator_id(sql_text(name), f"`{name}`"))
+            rows = self._indicator_weights.join(rows.withColumn("input", indicator), "left")
+            rows = rows.withColumnRenamed("weights", f"{name}_weights")
+            parts.append(F.zeroifnull(F.col(f"{name}_weights")[F.col("candidate")]))
+        numbers = {"intercept": _picked("weight", F.col("input") == solver.ONE)}
+        for name, is_input in self._numeric_inputs().items():
+            numbers |= {f"{name}_{kind}": _picked(kind, is_input) for kind in ("weight", "fill")}
+            parts.append(F.col(f"{name}_weight") * F.coalesce(name, f"{name}_fill"))
+        numbers |= {name: F.max(name) for name in _FIGURES}
+        models = self.weights.groupBy(*MODEL).agg(*(x.alias(name) for name, x in numbers.items()))
+        baseline = F.sqrt(F.avg(F.pow(F.col("mean_label") - F.col(self.spec.label), 2)))
+        errors = error_summary(self.spec.label, "pair_count", "rmse", "mae")
         return (
-            rows.withColumn("candidate", F.explode(F.lit(list(range(count)))))
-            .withColumn(PREDICTION, F.expr(sql_sum(["intercept[candidate]", *numbers, *texts])))
-            .groupBy(self._group, "candidate")
-            .agg(*error_summary(self._spec.label, "pair_count", "rmse", "mae"))
+            Lookup(models, ["fit"])
+            .join(rows)
+            .withColumn(PREDICTION, sum(parts))
+            .groupBy(*MODEL, "train_rows")
+            .agg(baseline.alias("baseline_rmse"), *errors)
         )
 
-    def _numeric_weights(self, candidates: Mapping[Any, Sequence[PortableModel]]) -> DataFrame:
-        records = []
-        for group, models in candidates.items():
-            entry = {self._group: group, "intercept": [model.intercept for model in models]}
-            for name in self._spec.numeric:
-                entry[f"{name}_weight"] = [model.weights[name].get(None, 0.0) for model in models]
-                entry[f"{name}_fill"] = [model.number_fills[name] for model in models]
-            records.append(entry)
-        lists = [f"{name}_{kind}" for name in self._spec.numeric for kind in ("weight", "fill")]
-        return self._broadcast(records, dict.fromkeys(["intercept", *lists], ArrayType(DOUBLE)))
-
-    def _category_weights(
-        self, candidates: Mapping[Any, Sequence[PortableModel]], name: str
-    ) -> DataFrame:
-        records = [
-            {
-                self._group: group,
-                name: category,
-                f"{name}_weight": [model.weights[name].get(category, 0.0) for model in models],
+    @cached_property
+    def _indicator_weights(self) -> Lookup:
+        """By fit and input, the ``weights`` of all candidates."""
+        in_order = F.sort_array(F.collect_list(F.struct("candidate", "weight")))
+        indicators = self.weights.where(F.col("input") >= 0).groupBy("fit", "input")
+        return Lookup(indicators.agg(in_order["weight"].alias("weights")), ["fit", "input"])
+
+    def _numeric_inputs(self) -> dict[str, Column]:
+        numbered = enumerate(self.spec.numeric)
+        return {name: F.col("input") == solver.numeric_ids(no)[0] for no, name in numbered}
+
+
+def fit_linear(
+    labelled: DataFrame,
+    spec: FeatureSpec,
+    penalties: Sequence[Penalty],
+    group: str,
+    fits: Column,
+    max_steps: int = solver.MAX_STEPS,
+) -> LinearFits:
+    """Fit each penalty to selections of the groups, with fills and categories from them alone.
+
+    ``fits`` is an array, computed from ``group``, that names the fits which learn from a group.
+    A feature that a selection never has is filled with 0 and gets no weight.
+    """
+    moments = (
+        grouped_moments(labelled, spec, group)
+        .withColumn("fit", F.explode(fits))
+        .groupBy("fit", "left", "right")
+        .agg(F.sum("total").alias("total"))
+    )
+    numeric = len(spec.numeric)
+    strengths = [(penalty.reg_param, penalty.elastic_net) for penalty in penalties]
+
+    def solve(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
+        problem, models = solver.Regression(sums, numeric), []
+        for candidate, penalty in enumerate(strengths):
+            found = problem.solve(*penalty, max_steps)
+            model = {
+                "fit": key[0],
+                "candidate": candidate,
+                "input": [solver.ONE, *found.inputs],
+                "weight": [found.intercept, *found.weights],
+                "fill": [1.0, *found.means],
+                "train_rows": round(problem.rows),
+                "mean_label": problem.label_mean,
+                "unexplained_share": found.unexplained_share,
             }
-            for group, models in candidates.items()
-            for category in {category for model in models for category in model.weights[name]}
-        ]
-        return self._broadcast(records, {name: STRING, f"{name}_weight": ArrayType(DOUBLE)})
+            models.append(pd.DataFrame(model))
+        return pd.concat(models)
 
-    def _broadcast(self, records: list[dict[str, Any]], fields: dict[str, Any]) -> DataFrame:
-        """Fitted weights have passed one of the size checks of fitting, so they are bounded."""
-        schema = record(**{self._group: self._rows.schema[self._group].dataType}, **fields)
-        return F.broadcast(local_frame(self._rows.sparkSession, records, schema))
+    fit_type = moments.schema["fit"].dataType
+    schema = record(fit=fit_type, candidate=INT, input=LONG, weight=DOUBLE, fill=DOUBLE, **_FIGURES)
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    weights = moments.repartition(cores, "fit").groupBy("fit").applyInPandas(solve, schema)
+    return LinearFits(labelled, spec, checkpoint(weights))
 
 
 def fit_per_group(
     labelled: DataFrame, spec: FeatureSpec, group: str, penalty: Penalty
 ) -> DataFrame:
-    """A portable linear model for every value of ``group``, with its error on its own rows.
-
-    Rows are reduced to sums before they are shuffled, so the size of a group does not matter,
-    and the groups are solved on the executors, so neither does their number. A feature that a
-    group never has is filled with 0.
-    """
-    numeric, label = spec.numeric, spec.label
-    strengths = penalty.reg_param, penalty.elastic_net
-
-    def fit(moments: pd.DataFrame) -> pd.DataFrame:
-        found = solver.Regression(moments, numeric, label).solve(*strengths)
-        model = {
-            group: moments[group].iloc[0],
-            "model_type": LINEAR,
-            "intercept": found.intercept,
-            "fills": [(name, None, fill) for name, fill in found.fills.items()],
-            "terms": found.terms,
-            "nodes": [],
-            "unexplained_share": found.unexplained_share,
-        }
-        return pd.DataFrame([model])
-
-    model_fields = [field for field in SCHEMAS["saved_models"] if field.name != "run_id"]
-    schema = StructType([labelled.schema[group], *model_fields]).add("unexplained_share", DOUBLE)
-    models = grouped_moments(labelled, spec, group).groupBy(group).applyInPandas(fit, schema)
-    labels = labelled.groupBy(F.col(group).alias("_group")).agg(
-        F.count("*").alias("row_count"),
-        F.avg(label).alias("mean_label"),
-        F.sqrt(population_variance(label)).alias("baseline_rmse"),
-    )
+    """A portable linear model for every value of ``group``, with its error on its own rows."""
+    models = fit_linear(labelled, spec, [penalty], group, F.array(group)).models()
+    spread = F.sqrt(population_variance(spec.label)).alias("baseline_rmse")
     return (
-        models.join(labels, F.col(group).eqNullSafe(F.col("_group")))
+        models.join(labelled.groupBy(group).agg(spread), F.col("fit").eqNullSafe(F.col(group)))
         .withColumn("rmse", F.col("baseline_rmse") * F.sqrt("unexplained_share"))
-        .drop("_group", "unexplained_share")
+        .withColumnRenamed("train_rows", "row_count")
+        .drop(*MODEL, "unexplained_share")
+    )
+
+
+def grouped_moments(labelled: DataFrame, spec: FeatureSpec, group: str) -> DataFrame:
+    """Per ``group``, the sums of products that ``solver.Regression`` takes."""
+    numbers = {solver.ONE: "1D", solver.LABEL: f"`{spec.label}`"}
+    for position, name in enumerate(spec.numeric):
+        value, present = solver.numeric_ids(position)
+        numbers |= {value: f"coalesce(`{name}`, 0D)", present: f"if(`{name}` IS NULL, 0D, 1D)"}
+    sums = {pair: f"sum_{no}" for no, pair in enumerate(combinations_with_replacement(numbers, 2))}
+    ids = {name: F.expr(_indicator_id(sql_text(name), f"`{name}`")) for name in spec.categorical}
+    totals = (f"sum({numbers[a]} * {numbers[b]}) AS {name}" for (a, b), name in sums.items())
+    cells = labelled.withColumns(ids).groupBy(group, *ids).agg(*map(F.expr, totals))
+
+    # Within a cell every indicator is constant, so its products are sums that the cell has.
+    indicators = [f"`{name}`" for name in ids]
+    rows = sums[solver.ONE, solver.ONE]
+    products = [
+        *((f"{a}L", f"{b}L", name) for (a, b), name in sums.items()),
+        *((f"{a}L", b, sums[solver.ONE, a]) for a in numbers for b in indicators),
+        *((a, b, rows) for a, b in combinations_with_replacement(indicators, 2)),
+    ]
+    stacked = F.expr(f"stack({len(products)}, {', '.join(map(', '.join, products))})")
+    return (
+        cells.select(group, stacked.alias("left", "right", "total"))
+        .dropna(subset=["left", "right"])
+        .groupBy(group, "left", "right")
+        .agg(F.sum("total").alias("total"))
     )
+
+
+def _indicator_id(feature: str, category: str) -> str:
+    """SQL for the number of a category's indicator; null for a null category."""
+    return f"nvl2({category}, shiftrightunsigned(xxhash64({feature}, {category}), 1), NULL)"
+
+
+def _picked(column: str, is_input: Column) -> Column:
+    return F.max(F.when(is_input, F.col(column)))

@@ -3,50 +3,55 @@
 The objective is Spark ML's. With b an input's weight times its standard deviation and s that of
 the label, it is MSE/2 + reg_param * sum(elastic_net * |b| + (1 - elastic_net) * b^2 / (2s)).
 
-This module also runs inside tasks, so it imports nothing from the rest of the package.
+This module runs inside tasks, so it imports nothing from the rest of the package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-ONE = "1"
-PRESENT = "?"
+# Quantities are named by numbers. These and those of ``numeric_ids`` are negative, indicators not.
+ONE, LABEL = -1, -2
+MAX_STEPS = 20_000
 _TOLERANCE = 1e-8
-_MAX_STEPS = 20_000
 # A variance this small next to the mean square is rounding error of a constant column.
 _CONSTANT_BELOW = 1e-12
 
 
 class Solution(NamedTuple):
+    """Each input's weight, and its mean where present, which is a numeric feature's fill."""
+
     intercept: float
-    fills: dict[str, float]
-    terms: list[tuple[str, str | None, float]]
+    inputs: list[int]
+    weights: np.ndarray
+    means: np.ndarray
     unexplained_share: float
 
 
+def numeric_ids(position: int) -> tuple[int, int]:
+    """The quantities of a numeric feature: its value (0 where missing), and 1 where present."""
+    return -3 - 2 * position, -4 - 2 * position
+
+
 class Regression:
     """The least-squares problem that some ``moments`` describe.
 
     ``moments`` has the columns left, right and total: the sum over rows of the product of two
-    quantities, each pair listed in one order only; repeated pairs add up. The quantities are
-    ``1``, the label, ``feature=value`` indicators and, per numeric feature, its value (0 where
-    missing) and ``feature?`` (1 where present). The last two are enough to fill missing values
-    with the mean of whichever rows were summed.
+    quantities, each pair listed once and in one order only. The two quantities of each of the
+    ``numeric`` features are enough to fill it with the mean of whichever rows were summed.
     """
 
-    def __init__(self, moments: pd.DataFrame, numeric: Sequence[str], label: str) -> None:
-        pairs = moments.groupby(["left", "right"], as_index=False)["total"].sum()
-        indicators = sorted({name for name in pairs["right"] if "=" in name})
-        self._numeric = list(numeric)
-        self._inputs = [*numeric, *indicators]
-        columns = [*self._inputs, label]
-        presence = [name + PRESENT if name in numeric else ONE for name in columns]
-        quantities = pd.Index([*columns, ONE, *presence[: len(numeric)]])
+    def __init__(self, moments: pd.DataFrame, numeric: int) -> None:
+        pairs = moments.sort_values(["left", "right"])
+        values, present = zip(*map(numeric_ids, range(numeric)))
+        self._inputs = [*values, *np.unique(pairs["right"][pairs["right"] >= 0]).tolist()]
+        columns = [*self._inputs, LABEL]
+        presence = [*present, *[ONE] * (len(columns) - numeric)]
+        quantities = pd.Index([*columns, ONE, *present])
 
         left, right = (quantities.get_indexer(pairs[side]) for side in ("left", "right"))
         total, mirrored = pairs["total"].to_numpy(), left != right
@@ -58,35 +63,29 @@ class Regression:
 
         sums = self._products(np.asarray(quantities == ONE, dtype=float))
         squares = np.bincount(left[~mirrored], total[~mirrored], self._size)[: len(columns)]
-        self._rows = sums[len(columns)]
+        self.rows = sums[len(columns)]
         self._mean = sums[: len(columns)] / np.maximum(sums[self._presence], 1)
         scatter = squares - self._mean**2 * sums[self._presence]
         varies = scatter > _CONSTANT_BELOW * squares
-        self._stddev = np.sqrt(np.where(varies, scatter, 0) / self._rows)
+        self._stddev = np.sqrt(np.where(varies, scatter, 0) / self.rows)
         self._scale = np.divide(1, self._stddev, out=np.zeros(len(columns)), where=varies)
+        self.label_mean = self._mean[-1]
 
-    def solve(self, reg_param: float, elastic_net: float) -> Solution:
+    def solve(self, reg_param: float, elastic_net: float, max_steps: int = MAX_STEPS) -> Solution:
         """The best weights in the inputs' own units. Constant inputs get weight 0."""
         count, label_stddev = len(self._inputs), self._stddev[-1]
         target = self._correlate(np.append(np.zeros(count), 1.0))[:-1]
         strength = reg_param * self._scale[-1]
         l1, l2 = strength * elastic_net, strength * (1 - elastic_net)
         if l1:
-            standardised = _minimise(self._correlate_inputs, target, l1, l2)
+            standardised = _minimise(self._correlate_inputs, target, l1, l2, max_steps)
         else:
-            standardised = _solve_ridge(self._correlate_inputs, target, l2)
+            standardised = _solve_ridge(self._correlate_inputs, target, l2, max_steps)
         weights = standardised * self._scale[:-1] * label_stddev
         explained = standardised @ (2 * target - self._correlate_inputs(standardised))
-        sources = (name.partition("=") for name in self._inputs)
-        return Solution(
-            float(self._mean[-1] - weights @ self._mean[:-1]),
-            dict(zip(self._numeric, self._mean.tolist())),
-            [
-                (feature, category if is_indicator else None, weight)
-                for (feature, is_indicator, category), weight in zip(sources, weights.tolist())
-            ],
-            float(np.clip(1 - explained, 0, 1)),
-        )
+        intercept = float(self.label_mean - weights @ self._mean[:-1])
+        unexplained = float(np.clip(1 - explained, 0, 1))
+        return Solution(intercept, self._inputs, weights, self._mean[:-1], unexplained)
 
     def _products(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self._left, self._total * amounts[self._right], self._size)
@@ -98,18 +97,18 @@ class Regression:
         amounts[: len(weights)] += weights
         products = self._products(amounts)
         centred = products[: len(weights)] - self._mean * products[self._presence]
-        return centred * self._scale / self._rows
+        return centred * self._scale / self.rows
 
     def _correlate_inputs(self, vector: np.ndarray) -> np.ndarray:
         return self._correlate(np.append(vector, 0.0))[:-1]
 
 
 def _solve_ridge(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l2: float
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l2: float, max_steps: int
 ) -> np.ndarray:
     """Solve (A + l2 * I)x = target by conjugate gradients, where ``multiply`` applies A."""
     solution, remainder, direction = np.zeros(len(target)), target, target
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if np.abs(remainder).max() < _TOLERANCE:
             break
         image, size = multiply(direction) + l2 * direction, remainder @ remainder
@@ -120,7 +119,11 @@ def _solve_ridge(
 
 
 def _minimise(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l1: float, l2: float
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    l1: float,
+    l2: float,
+    max_steps: int,
 ) -> np.ndarray:
     """Minimise x'Ax/2 - target'x + l1 * |x| + l2 * x'x/2, where ``multiply`` applies A.
 
@@ -130,7 +133,7 @@ def _minimise(
     curvature = _largest_eigenvalue(multiply, len(target))
     current = ahead = np.zeros(len(target))
     steps_since_restart = 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         pull = curvature * ahead - (multiply(ahead) - target)
         proposal = (pull - np.clip(pull, -l1, l1)) / (curvature + l2)
         correction, move = proposal - ahead, proposal - current

@@ -4,53 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
-from scorewatch.functions.literals import sql_number, sql_text
-from scorewatch.operators.encoding import category_counts
+from scorewatch.functions.literals import sql_number
 from scorewatch.operators.imputing import FILLED_SUFFIX
-from scorewatch.sources.local import collect_bounded
 from scorewatch.spec import FeatureSpec
 
 FEATURES = "features"
-MAX_INDICATORS = 200_000
 
 
-def fill_stage(number_fills: Mapping[str, float], *more_columns: str) -> SQLTransformer:
+def fill_stage(number_fills: Mapping[str, float]) -> SQLTransformer:
     """Adds ``<feature>_imp`` for each numeric feature; unlike ``Imputer`` it fills infinities."""
     filled = [
         f"if(abs(`{name}`) < double('inf'), `{name}`, {sql_number(fill)})"
         f" AS `{name}{FILLED_SUFFIX}`"
         for name, fill in number_fills.items()
     ]
-    columns = ", ".join([*filled, *more_columns])
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
 
 
 def assembly_stage(category_vectors: Sequence[str], spec: FeatureSpec) -> VectorAssembler:
     """Joins the category vectors and the filled numbers into ``features``."""
     numbers = [name + FILLED_SUFFIX for name in spec.numeric]
     return VectorAssembler(inputCols=[*category_vectors, *numbers], outputCol=FEATURES)
-
-
-def learn_categories(training: DataFrame, spec: FeatureSpec) -> list[tuple[str, str]]:
-    """Every feature and value that gets a weight of its own in a readable model."""
-    found = category_counts(training, spec.categorical).select("feature", "category")
-    return sorted(map(tuple, collect_bounded(found, MAX_INDICATORS, "category values to weigh")))
-
-
-def indicator_stages(
-    categories: Sequence[tuple[str, str]], number_fills: Mapping[str, float], spec: FeatureSpec
-) -> list[Transformer]:
-    """Turn cleaned rows into ``features``: a 0/1 input per category, then the filled numbers."""
-    if not categories:
-        return [fill_stage(number_fills), assembly_stage([], spec)]
-    tokens = ", ".join(f"concat({sql_text(name + '=')}, `{name}`)" for name in spec.categorical)
-    vocabulary = [f"{feature}={category}" for feature, category in categories]
-    return [
-        fill_stage(number_fills, f"array({tokens}) AS tokens"),
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators"),
-        assembly_stage(["indicators"], spec),
-    ]

@@ -12,14 +12,14 @@ from scorewatch.jobs import linear_studies, tree_studies
 from scorewatch.jobs.retraining import answer_alert
 from scorewatch.jobs.training import ROW_COUNTS, TrainingSettings, export_job, run_report, train_job
 from scorewatch.models.boosting import TreeSettings
-from scorewatch.models.linear import LinearSettings, Penalty, named_weights, train_readable_linear
+from scorewatch.models.linear import LinearSettings, Penalty
 from scorewatch.models.moments import fit_per_group
 from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.operators.drift import drift_check
 from scorewatch.plans.preparation import SCHEDULED_ROW_CAP, TRIAL_ROW_CAP
 from scorewatch.sources.local import local_frame
-from scorewatch.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
-from scorewatch.sources.scratch import cached, spread
+from scorewatch.sources.schemas import BOOLEAN, DOUBLE, LONG, record
+from scorewatch.sources.scratch import spread
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES
 
@@ -58,11 +58,9 @@ def retrain_on_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named weights of a ridge model fitted to all labelled rows."""
-    settings = LinearSettings()
-    with cached(_labelled(spark, data_dir)) as rows:
-        model = train_readable_linear(rows, PURCHASES, settings, settings.max_iter)
-    records = [{"term": term, "weight": weight} for term, weight in named_weights(model).items()]
-    return local_frame(spark, records, record(term=STRING, weight=DOUBLE))
+    rows, most_steps = _labelled(spark, data_dir), LinearSettings().max_iter
+    path = linear_studies.penalty_path(rows, PURCHASES, [Penalty()], most_steps)
+    return path.select("term", "weight")
 
 
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """The linear fits against dense solutions of the same problems."""
 
 import math
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 
 from scorewatch.jobs import linear_studies
 from scorewatch.jobs.training import evaluate
-from scorewatch.models import linear, moments
-from scorewatch.models.linear import LinearSettings, Penalty, named_weights
+from scorewatch.models import linear
+from scorewatch.models.linear import LinearSettings, Penalty
 from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.plans import training
-from scorewatch.spec import PURCHASES
+from scorewatch.spec import PURCHASES, FeatureSpec
 from scorewatch.tracking.artifacts import load_portable
 from tests.brute_force import LinearProblem, labelled_purchases, next_version, rmse
-from tests.support import frame
+from tests.support import add_file, frame
 
 
 def assert_optimal(problem: LinearProblem, weights: dict, penalty: Penalty) -> None:
@@ -40,12 +41,25 @@ def test_the_penalty_path_is_optimal_and_grows_sparse(spark, any_dir):
     assert strong < weak / 4
 
 
-def test_too_many_sums_fall_back_to_spark_ml(awkward_data, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_COLLECTED_MOMENTS", 10)
-    rows, penalty = labelled_rows(awkward_data.read("train_purchases")), Penalty(10.0, 0.5)
-    path = linear_studies.penalty_path(rows, PURCHASES, [penalty]).select("term", "weight")
-    problem = LinearProblem(labelled_purchases(awkward_data.root))
-    assert_optimal(problem, dict(path.collect()), penalty)
+def test_hundreds_of_thousands_of_junk_categories_each_get_a_weight(spark):
+    junk = FeatureSpec(("junk",), ("size",), "price")
+    columns = "string(id) AS junk", "double(id % 2) AS size", "double(id % 5 = 0) AS price"
+    rows = spark.range(210_000).selectExpr(*columns)
+    path = linear_studies.penalty_path(rows, junk, [Penalty(1e-4)]).toArrow()
+    weights = dict(zip(path["term"].to_pylist(), path["weight"].to_pylist()))
+    assert len(weights) == 210_002
+    assert weights["junk=10"] - weights["junk=12"] == pytest.approx(1, abs=0.001)
+
+
+def test_the_backtest_copes_with_a_feature_that_the_first_month_lacks(spark, store, as_if_large):
+    def month(number: int, occupations: list, purchases: list) -> list[dict]:
+        row = {"purchased_at": datetime(2024, number, 9, tzinfo=timezone.utc), "age": "young"}
+        return [row | {"occupation": x, "purchase": y} for x, y in zip(occupations, purchases)]
+
+    rows = month(1, [None, None], ["10", "20"]) + month(4, ["1", "2"], ["12", "19"])
+    add_file(store.root, "train_purchases", rows)
+    (april,) = training.monthly_retrain_backtest(spark, store.root).collect()
+    assert april[1:] == pytest.approx((2, 2, math.sqrt(12.5), math.sqrt(12.5), 3.5))
 
 
 def test_constant_inputs_and_labels_get_no_weight(spark):
@@ -71,7 +85,8 @@ def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, work
     assert best.cv_rmse == min(row.cv_rmse for row in report)
     assert workspace.read("training_runs").count() == len(report) == 8
     chosen = Penalty(best.reg_param, best.elastic_net)
-    assert_optimal(LinearProblem(rows), named_weights(saved), chosen)
+    named = {name if text is None else f"{name}={text}": size for name, text, size in saved.terms}
+    assert_optimal(LinearProblem(rows), named | {"intercept": saved.intercept}, chosen)
 
 
 def test_the_backtest_learns_from_earlier_months_alone(spark, any_dir):
