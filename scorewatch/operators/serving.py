@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewatch.operators.joins import Lookup
 from scorewatch.operators.monitoring import finite_predictions
 from scorewatch.operators.ordered import max_before, sum_before, with_running
 from scorewatch.spec import PREDICTION
@@ -40,17 +41,20 @@ def attach_predictions(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Give every request the newest prediction that its pair had when the request arrived.
 
     This is an as-of join. Requests and predictions are merged into one timeline per pair, so a
-    pair with many of both costs their sum and not their product.
+    pair with many of both costs their sum and not their product. Predictions that nobody asks for
+    and requests that lack an id stay out of the timeline.
     """
+    has_pair = F.isnotnull("user_id") & F.isnotnull("product_id")
+    asked = requests.where(has_pair).select(
+        "request_id", *PAIR, F.col("received_at").alias("time"), F.lit(True).alias("is_request")
+    )
     predicted = (
-        servable_predictions(log)
+        Lookup(asked.select(*PAIR).distinct(), PAIR)
+        .join(servable_predictions(log), "left_semi")
         .groupBy(*PAIR, F.col("scored_at").alias("time"))
         .agg(F.count("*").alias("matches"), F.max(PREDICTION).alias(PREDICTION))
         .withColumn("is_request", F.lit(False))
     )
-    asked = requests.select(
-        "request_id", *PAIR, F.col("received_at").alias("time"), F.lit(True).alias("is_request")
-    )
     match = F.when(~F.col("is_request"), F.struct(F.col("time").alias("scored_at"), PREDICTION))
     timeline = with_running(
         asked.unionByName(predicted, allowMissingColumns=True),
@@ -59,6 +63,8 @@ def attach_predictions(requests: DataFrame, log: DataFrame) -> DataFrame:
         match_count=sum_before("matches"),
         newest=max_before(match),
     )
-    return timeline.where("is_request").select(
+    matched = timeline.where("is_request").select(
         "request_id", *PAIR, "match_count", f"newest.{PREDICTION}", "newest.scored_at"
     )
+    unmatched = requests.where(~has_pair).select("request_id", *PAIR, F.lit(0).alias("match_count"))
+    return matched.unionByName(unmatched, allowMissingColumns=True)

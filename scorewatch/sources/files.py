@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_UNSAFE = re.compile(r"[^A-Za-z0-9_.-]|^[_.]|^$")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def safe_name(text: str) -> str:
+    """A folder name of its own for any text. What a path cannot hold is spelled in hexadecimal."""
+    return _UNSAFE.sub(lambda found: f"~{found[0].encode().hex()}~", text)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder or nothing."""
     file_system, location = _resolve(spark, path)
@@ -22,10 +31,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at and below ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another path, which must be free."""
+    (file_system, source), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. This is only for folders that the caller made itself in this run."""
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+    file_system.delete(location, True)
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

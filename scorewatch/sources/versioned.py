@@ -1,31 +1,42 @@
 """Parquet output that readers see either wholly or not at all.
 
-Each write goes to a new subfolder and counts once its marker file exists. Nothing is overwritten
-or deleted, so a job that stops halfway leaves the previous content readable, and a job may read
-the table that it is replacing. A table takes one writer at a time.
+Each write is staged in a hidden folder and then moved into place, so a job that stops halfway
+leaves the previous content readable, and a job may read the table that it is replacing. What a
+write supersedes is retired right after it, which keeps it from plain Parquet readers too: it is
+removed if this run wrote it, and otherwise set aside in ``_retired``. A table takes one writer at
+a time.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewatch.errors import ScorewatchError
 from scorewatch.sources import files
 from scorewatch.sources.local import local_frame
 
+RETIRED = "_retired"
+# Folding fewer writes than this is not worth a job.
+LEAST_FOLDED_WRITES = 4
+_STAGING = "_staging"
 _VERSION = "table_version"
 _MARKER = "_COMPLETE"
-_APPEND = "append"
-_REPLACE = "replace"
+_FOLDS_FROM = "_FOLDS_FROM_"
+_APPEND, _FOLD, _REPLACE = "append", "fold", "replace"
+_BUCKET = "key_bucket"
+
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 class _Version(NamedTuple):
@@ -34,6 +45,17 @@ class _Version(NamedTuple):
     folder: str
 
 
+class _Part(NamedTuple):
+    """What one write holds of one partition, or of a table without partitions."""
+
+    version: _Version
+    partition: str
+
+    @property
+    def folder(self) -> str:
+        return self.version.folder + self.partition
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of numbered writes, optionally partitioned by one date or integer column.
@@ -45,20 +67,25 @@ class VersionedTable:
     location: str
     schema: StructType | None = None
     partition_by: str | None = None
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def newest_number(self) -> int:
+        """The number of the last complete write; -1 before the first."""
+        return max((version.number for version in self._versions()), default=-1)
+
     def read(self) -> DataFrame:
         return self._read(self.live_folders())
 
     def read_version(self, number: int) -> DataFrame:
-        """The rows that one write stored."""
-        return self._read([version.folder for version in self._versions(number)])
+        """The rows that one write stored, unless they have been superseded."""
+        return self._read([each.folder for each in self._versions() if each.number == number])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows. A ``number`` that is already complete is skipped, so replays are safe."""
-        self._write(rows, _APPEND, number, ())
+        """Add rows. A ``number`` that has been reached is skipped, so replays are safe."""
+        self._write_once(rows, _APPEND, number, ())
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partitions: Iterable[date | int] = ()
@@ -67,20 +94,72 @@ class VersionedTable:
 
         The listed ``partitions`` are replaced even if that leaves them empty.
         """
-        self._write(rows, _REPLACE, number, partitions)
+        markers = [f"/{self.partition_by}={value}/{_MARKER}" for value in partitions]
+        self._write_once(rows, _REPLACE, number, markers)
+        self._retire()
+
+    def fold(self, rewrite: Rewrite) -> None:
+        """In each partition, rewrite the newest writes as one once they outweigh the first of them.
+
+        A partition thus has a logarithmic number of writes, and a row is rewritten as often.
+        """
+        versions = self._versions()
+        if len(versions) < LEAST_FOLDED_WRITES or versions[-1].kind != _APPEND:
+            return
+        due = [run for parts in self.live_parts().values() if (run := self._due_for_folding(parts))]
+        if due:
+            rows = rewrite(self._read([part.folder for run in due for part in run]))
+            markers = [f"{x.partition}/{_FOLDS_FROM}{x.version.number}" for x, *_ in due]
+            self._write(rows, _FOLD, versions[-1].number, markers)
+            self._retire()
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the current content. Retention may remove all others."""
-        parts = self._parts_by_write()
-        live: list[str] = []
-        replaced: set[str] = set()
-        for version in reversed(self._versions()):
-            own = parts[version.folder]
-            live += [version.folder + part for part in own if part not in replaced]
-            if version.kind == _REPLACE:
-                replaced.update(own)
+        """The folders that make up the current content."""
+        return [part.folder for parts in self.live_parts().values() for part in parts]
+
+    def live_parts(self) -> dict[str, list[_Part]]:
+        """By partition value, the parts that nothing has superseded, oldest first."""
+        folds_from = {}
+        for marker in files.glob(self.spark, f"{self._any_part}/{_FOLDS_FROM}*"):
+            folder, name = posixpath.split(marker)
+            folds_from[folder] = int(name.removeprefix(_FOLDS_FROM))
+        live = defaultdict(list)
+        for part in self._parts():
+            first = 0 if part.version.kind == _REPLACE else folds_from.get(part.folder, math.inf)
+            kept = live[part.partition.rpartition("=")[2]]
+            while kept and kept[-1].version.number >= first:
+                kept.pop()
+            kept.append(part)
         return live
 
+    @property
+    def _any_part(self) -> str:
+        below = f"/{self.partition_by}=*" if self.partition_by else ""
+        return f"{self.location}/{_VERSION}=*{below}"
+
+    def _versions(self) -> list[_Version]:
+        """The complete writes, oldest first. A fold has the number of the append before it."""
+        versions = []
+        for marker in files.glob(self.spark, f"{self.location}/{_VERSION}=*/{_MARKER}"):
+            folder = posixpath.dirname(marker)
+            digits, kind, _attempt = folder.rpartition("=")[2].split("-")
+            versions.append(_Version(int(digits), kind, folder))
+        return sorted(versions)
+
+    def _parts(self) -> list[_Part]:
+        if self.partition_by is None:
+            return [_Part(version, "") for version in self._versions()]
+        complete = {version.folder: version for version in self._versions()}
+        found = map(posixpath.split, files.glob(self.spark, self._any_part))
+        return sorted(_Part(complete[x], f"/{name}") for x, name in found if x in complete)
+
+    def _due_for_folding(self, parts: Sequence[_Part]) -> Sequence[_Part]:
+        sizes = [files.size(self.spark, part.folder) for part in parts]
+        for first in range(len(parts) - LEAST_FOLDED_WRITES + 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                return parts[first:]
+        return []
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             if self.schema is None:
@@ -91,61 +170,73 @@ class VersionedTable:
             return reader.parquet(*folders).drop(_VERSION)
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
-    def _parts_by_write(self) -> Mapping[str, list[str]]:
-        """The partitions below each write's folder; without partitions, the folder itself."""
-        if self.partition_by is None:
-            return defaultdict(lambda: [""])
-        parts = defaultdict(list)
-        for path in files.glob(self.spark, f"{self.location}/{_VERSION}=*/{self.partition_by}=*"):
-            folder, part = posixpath.split(path)
-            parts[folder].append(f"/{part}")
-        return parts
-
-    def _versions(self, number: int | None = None) -> list[_Version]:
-        """The complete writes, oldest first, or only the one with ``number``."""
-        prefix = "" if number is None else f"{number:08d}-"
-        versions = []
-        for marker in files.glob(self.spark, f"{self.location}/{_VERSION}={prefix}*/{_MARKER}"):
-            folder = posixpath.dirname(marker)
-            digits, kind, _attempt = folder.rpartition("=")[2].split("-")
-            versions.append(_Version(int(digits), kind, folder))
-        return sorted(versions)
-
-    def _write(
-        self, rows: DataFrame, kind: str, number: int | None, partitions: Iterable[date | int]
+    def _write_once(
+        self, rows: DataFrame, kind: str, number: int | None, markers: Iterable[str]
     ) -> None:
-        if number is None:
-            number = max((version.number for version in self._versions()), default=-1) + 1
-        elif self._versions(number):
-            return
-        folder = f"{self.location}/{_VERSION}={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-        for value in partitions:
-            files.make_folder(self.spark, f"{folder}/{self.partition_by}={value}")
+        following = self.newest_number() + 1
+        if number is None or number >= following:
+            self._write(rows, kind, following if number is None else number, markers)
+
+    def _write(self, rows: DataFrame, kind: str, number: int, markers: Iterable[str]) -> None:
+        name = f"{_VERSION}={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        staged, folder = f"{self.location}/{_STAGING}/{name}", f"{self.location}/{name}"
+        rows.write.parquet(staged, partitionBy=self.partition_by)
+        for marker in markers:
+            files.create_file(self.spark, staged + marker)
+        files.move(self.spark, staged, folder)
+        # Object stores move file by file, so only the marker tells that a write is whole.
         files.create_file(self.spark, f"{folder}/{_MARKER}")
+        self._own_writes.add(name)
+
+    def _retire(self) -> None:
+        """Take what is superseded out of the table, oldest first, also after an earlier stop."""
+        live = {part for parts in self.live_parts().values() for part in parts}
+        in_use, stale = {part.version for part in live}, defaultdict(list)
+        for part in set(self._parts()) - live:
+            stale[part.version].append(part.partition)
+        for version in self._versions()[:-1]:
+            name = posixpath.basename(version.folder)
+            for partition in stale[version] if version in in_use else [""]:
+                if name in self._own_writes:
+                    files.remove(self.spark, version.folder + partition)
+                else:
+                    aside = f"{self.location}/{RETIRED}/{name}{partition.replace('/', '-')}"
+                    files.move(self.spark, version.folder + partition, aside)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, into which loads are merged.
+    """A stored table with one row per key, into which loads are merged at the cost of the load.
 
-    ``reduce`` turns any rows into one per key, and must give the same result however the rows
-    are grouped into loads. With ``rewrite_every`` above 1, loads are set down beside the table
-    and folded in on reading, so that a stream of small loads does not rewrite it every time.
+    ``reduce`` turns any rows into one per key, and must give the same result however the rows are
+    grouped into loads. A load is set down in the hash buckets of its keys, and a bucket is folded
+    only when its loads outweigh what lies beneath them. A table must keep its number of buckets.
     """
 
-    table: VersionedTable
-    reduce: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 1
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        reduce: Rewrite,
+        buckets: int = 16,
+    ) -> None:
+        with_bucket = schema.toNullable().add(_BUCKET, "long")
+        self.table = VersionedTable(spark, location, with_bucket, partition_by=_BUCKET)
+        self._bucket, self._reduce = F.pmod(F.xxhash64(*keys), F.lit(buckets)), reduce
 
     def merge(self, load: DataFrame, number: int | None = None) -> None:
         """Insert new keys and update known ones; a replayed ``number`` is skipped."""
-        if len(self.table.live_folders()) < self.rewrite_every:
-            self.table.append(self.reduce(load), number)
-        else:
-            self.table.replace(self.reduce(self.table.read().unionByName(load)), number)
+        self.table.append(self._bucketed(load), number)
+        self.table.fold(self._bucketed)
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        writes = {posixpath.dirname(path) for path in rows.inputFiles()}
-        return self.reduce(rows) if len(writes) > 1 else rows
+        """The current rows. Only buckets with unfolded loads have to be reduced."""
+        layered = [int(value) for value, parts in self.table.live_parts().items() if len(parts) > 1]
+        rows, is_layered = self.table.read(), F.col(_BUCKET).isin(layered)
+        reduced = self._reduce(rows.where(is_layered).drop(_BUCKET))
+        return rows.where(~is_layered).drop(_BUCKET).unionByName(reduced)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        reduced = self._reduce(rows.drop(_BUCKET))
+        return reduced.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)

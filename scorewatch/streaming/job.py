@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from scorewatch.sources.versioned import VersionedTable
-
-# Increments that a keyed table sets down before it is rewritten with all of them folded in.
-INCREMENTS_PER_REWRITE = 32
+from scorewatch.sources.versioned import KeyedTable, Rewrite, VersionedTable
 
 
 class StreamingJob(ABC):
@@ -55,3 +53,8 @@ class StreamingJob(ABC):
     ) -> VersionedTable:
         location = f"{self._folder}/{name}"
         return VersionedTable(self._stream.sparkSession, location, schema, partition_by)
+
+    def _keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], reduce: Rewrite
+    ) -> KeyedTable:
+        return KeyedTable(self._stream.sparkSession, f"{self._folder}/{name}", schema, keys, reduce)

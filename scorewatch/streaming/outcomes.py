@@ -9,14 +9,13 @@ from scorewatch.functions.numbers import is_finite
 from scorewatch.functions.times import HOUR, micros_between, period_number
 from scorewatch.operators.accuracy import PAID, newest_outcomes
 from scorewatch.operators.cleaning import require_columns
-from scorewatch.operators.joins import salted_join
+from scorewatch.operators.joins import Lookup, two_way_salted_join
 from scorewatch.operators.monitoring import finite_predictions
 from scorewatch.sources.local import collect_bounded
 from scorewatch.sources.schemas import DOUBLE, LONG, record
-from scorewatch.sources.scratch import cached
-from scorewatch.sources.versioned import KeyedTable
+from scorewatch.sources.scratch import cached, checkpoint
 from scorewatch.spec import PREDICTION
-from scorewatch.streaming.job import INCREMENTS_PER_REWRITE, StreamingJob
+from scorewatch.streaming.job import StreamingJob
 
 MAX_PERIODS = 100_000
 _PREDICTION_COLUMNS = ("request_id", "batch_id", PREDICTION, "scored_at")
@@ -42,9 +41,7 @@ class CurrentLabels(StreamingJob):
         require_columns(outcomes, _OUTCOME_COLUMNS)
         reports = outcomes.select(*_OUTCOME_COLUMNS)
         super().__init__(reports, folder)
-        self._labels = KeyedTable(
-            self._table("labels", reports.schema), newest_outcomes, INCREMENTS_PER_REWRITE
-        )
+        self._labels = self._keyed_table("labels", reports.schema, ["request_id"], newest_outcomes)
 
     def process(self, increment: DataFrame, number: int) -> None:
         self._labels.merge(increment, number)
@@ -58,7 +55,8 @@ class OutcomeMatching(StreamingJob):
 
     Either side may be arbitrarily late, so a stream-stream join could never drop its state.
     Instead both sides are kept in a table partitioned into periods as long as the match window.
-    An increment reads only the periods next to its own rows, and executors hold no state.
+    An increment reads the periods next to its own rows once, keeping only the events of its own
+    requests, and executors hold no state.
     """
 
     def __init__(
@@ -78,9 +76,7 @@ class OutcomeMatching(StreamingJob):
 
     def process(self, increment: DataFrame, number: int) -> None:
         with cached(increment) as arrived:
-            periods = collect_bounded(arrived.select("period").distinct(), MAX_PERIODS, "periods")
-            nearby = {period + step for (period,) in periods for step in (-1, 0, 1)}
-            stored = self._events.read().where(F.col("period").isin(*nearby))
+            stored = self._stored_events_of(arrived)
             known_ids = _outcomes(stored).select("outcome_id")
             first_reports = _outcomes(arrived).distinct().join(known_ids, "outcome_id", "left_anti")
             with cached(first_reports) as new_outcomes:
@@ -89,8 +85,15 @@ class OutcomeMatching(StreamingJob):
                 late_matches = self._match(_predictions(stored), new_outcomes)
                 # Matches go first: they must be found before the increment counts as stored.
                 self._matches.append(matches.union(late_matches), number)
-                few_files = new_outcomes.hint("rebalance", "period")
-                self._events.append(new_predictions.unionByName(few_files), number)
+                self._events.append(_clustered(new_predictions.unionByName(new_outcomes)), number)
+        self._events.fold(_clustered)
+
+    def _stored_events_of(self, arrived: DataFrame) -> DataFrame:
+        periods = collect_bounded(arrived.select("period").distinct(), MAX_PERIODS, "periods")
+        nearby = {period + step for (period,) in periods for step in (-1, 0, 1)}
+        stored = self._events.read().where(F.col("period").isin(*nearby))
+        requests = Lookup(arrived.select("request_id").distinct(), ["request_id"])
+        return checkpoint(requests.join(stored, "left_semi"))
 
     def _match(self, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
         """Joining on the period too keeps a request with a long past from meeting all of it."""
@@ -98,7 +101,7 @@ class OutcomeMatching(StreamingJob):
         predicted = predictions.select(*_PREDICTION_COLUMNS, "period")
         reported = outcomes.select(*_OUTCOME_COLUMNS, in_reach)
         return (
-            salted_join(predicted, reported, ["request_id", "period"])
+            two_way_salted_join(predicted, reported, ["request_id", "period"])
             .where(micros_between("scored_at", "reported_at").between(0, self._window))
             .withColumn("residual", F.col(PAID) - F.col(PREDICTION))
             .select(*_MATCHES.names)
@@ -108,6 +111,11 @@ class OutcomeMatching(StreamingJob):
         return self._matches.read()
 
 
+def _clustered(events: DataFrame) -> DataFrame:
+    """Few files per period, each in the order of the request ids."""
+    return events.hint("rebalance", "period").sortWithinPartitions("period", "request_id")
+
+
 def _predictions(events: DataFrame) -> DataFrame:
     return events.where(F.col("outcome_id").isNull())
 

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from scorewatch.errors import SchemaError
 from scorewatch.plans import streams_sql
+from scorewatch.sources.versioned import VersionedTable
 from scorewatch.streaming import standard
 from scorewatch.streaming.job import StreamingJob
+from scorewatch.streaming.outcomes import OutcomeMatching
 from scorewatch.streaming.scoring import RequestScoring
-from scorewatch.tracking.artifacts import newest_portable
+from scorewatch.tracking.artifacts import newest_model
 from tests import awkward
-from tests.support import add_file, assert_rows, run_sql
+from tests.support import add_file, assert_rows, constant_model, plan_of, run_sql
 
 STREAMED = ("score_requests", "prediction_log", "purchase_outcomes", "monitor_history")
 STATEMENTS = {
@@ -56,12 +58,28 @@ def test_a_replayed_increment_is_neither_lost_nor_doubled(store, name):
 
 def test_every_scored_increment_gets_a_monitoring_row(awkward_data, tmp_path):
     requests = awkward_data.stream("score_requests", max_files=1)
-    job = RequestScoring(requests, str(tmp_path), newest_portable(awkward_data), "requests")
+    job = RequestScoring(requests, str(tmp_path), newest_model(awkward_data), "requests")
     scored = job.catch_up().count()
     counts = [row.row_count for row in job.monitoring.read().collect()]
     assert (len(counts), sum(counts)) == (awkward.FILES_PER_TABLE, scored)
 
 
+def test_matching_reads_stored_events_once_and_folds_them(awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("scorewatch.sources.versioned.LEAST_FOLDED_WRITES", 2)
+    append, plans = VersionedTable.append, []
+
+    def watched(table, rows, number):
+        plans.append(plan_of(rows))
+        append(table, rows, number)
+
+    monkeypatch.setattr(VersionedTable, "append", watched)
+    tables = (awkward_data.stream(name, 1) for name in ("prediction_log", "purchase_outcomes"))
+    matches = OutcomeMatching(*tables, str(tmp_path)).catch_up()
+    assert_rows(matches, run_sql(streams_sql.STREAM_MATCH_OUTCOMES, awkward_data.root))
+    assert not [plan for plan in plans if "table_version" in plan]
+    assert list(tmp_path.glob("events/*-fold-*"))
+
+
 def test_missing_columns_fail_before_the_stream_starts(awkward_data, store):
     store.table("score_requests").append(awkward_data.read("score_requests").drop("age"))
     with pytest.raises(SchemaError, match=r"\['age'\]"):
@@ -72,7 +90,7 @@ def test_missing_columns_fail_before_the_stream_starts(awkward_data, store):
 def test_a_running_stream_takes_up_a_new_model(store):
     def publish(run_id: str, hour: int, amount: float) -> None:
         time = awkward.START + timedelta(hours=hour)
-        model = {"run_id": run_id, "intercept": amount, "fills": [], "terms": [], "nodes": []}
+        model = constant_model(run_id, amount)
         add_file(store.root, "saved_models", [model])
         add_file(store.root, "training_runs", [model | {"start_time": time, "end_time": time}])
 

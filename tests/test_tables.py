@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from scorewatch.errors import ScorewatchError, TooLargeError
 from scorewatch.operators import serving
 from scorewatch.plans.scoring_sql import UPSERT_CURRENT_PREDICTIONS
-from scorewatch.sources import scratch
+from scorewatch.sources import scratch, versioned
 from scorewatch.sources.local import collect_bounded
 from scorewatch.sources.tables import open_table
-from scorewatch.sources.versioned import KeyedTable, VersionedTable
+from scorewatch.sources.versioned import RETIRED, KeyedTable, VersionedTable
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -22,10 +22,32 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     assert_rows(table.read(), [(0,), (1,)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(0,), (1,)])
     table.replace(table.read().select((F.col("id") + 5).alias("id")))
     assert_rows(open_table(spark, str(tmp_path)).read(), [(5,), (6,)])
 
 
+def test_a_plain_reader_never_gets_replaced_rows(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(0, 1))
+    later_run = VersionedTable(spark, str(tmp_path))
+    for start in (1, 2):
+        later_run.replace(spark.range(start, start + 1))
+        assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(start,)])
+    (set_aside,) = (tmp_path / RETIRED).iterdir()
+    assert_rows(spark.read.parquet(str(set_aside)), [(0,)])
+
+
+def test_a_stop_before_retiring_is_made_good_by_the_replay(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(5), number=0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "_retire", lambda table: None)
+        table.replace(spark.range(1), number=1)
+    assert table.read().count() == 1
+    table.replace(spark.range(1), number=1)
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_a_replayed_write_is_skipped(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     for number in (0, 1, 1):
@@ -40,11 +62,30 @@ def test_only_the_written_and_the_listed_partitions_are_replaced(spark, tmp_path
     assert_rows(table.read(), [("new", 1), ("old", 3)])
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 2])
-def test_loads_merge_in_any_order_and_any_number_of_times(awkward_data, tmp_path, rewrite_every):
+def test_small_loads_rewrite_neither_other_buckets_nor_the_bulk_of_their_own(spark, tmp_path):
+    rows = spark.range(40_000).withColumn("amount", F.lit(1).cast("long"))
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    keyed = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], add_up, buckets=4)
+    keyed.merge(rows)
+    bulk = set(tmp_path.rglob("*.parquet"))
+    for _ in range(versioned.LEAST_FOLDED_WRITES):
+        keyed.merge(rows.where("id = 7"))
+    assert bulk < set(tmp_path.rglob("*.parquet"))
+    assert sorted(map(len, keyed.table.live_parts().values())) == [1, 1, 1, 2]
+    assert_rows(keyed.read().groupBy("amount").count(), [(1, 39_999), (5, 1)])
+
+
+@pytest.mark.parametrize("folded_writes", [2, 9])
+def test_loads_merge_in_any_order_and_any_number_of_times(
+    awkward_data, tmp_path, monkeypatch, folded_writes
+):
+    monkeypatch.setattr(versioned, "LEAST_FOLDED_WRITES", folded_writes)
     candidates = serving.servable_predictions(awkward_data.read("prediction_log"))
-    stored = VersionedTable(awkward_data.spark, str(tmp_path), candidates.schema)
-    current = KeyedTable(stored, serving.current_predictions, rewrite_every)
+    layout = str(tmp_path), candidates.schema, serving.PAIR
+    current = KeyedTable(awkward_data.spark, *layout, serving.current_predictions)
     for load in ("batch_id > 4", "batch_id < 3", "batch_id IN (3, 4)", "batch_id < 3"):
         current.merge(candidates.where(load))
     assert_matches_sql(current.read(), UPSERT_CURRENT_PREDICTIONS, awkward_data.root)
