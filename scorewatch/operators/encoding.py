@@ -5,13 +5,21 @@ Vectors are held as two arrays: ``slots``, the ascending non-zero positions, and
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.operators.joins import lookup_table
+from scorewatch.operators import joins
 from scorewatch.operators.ordered import count_before, sum_before, with_running
+from scorewatch.sources.scratch import checkpoint
+
+# A frequent value holds at least one in this many rows and is short, so all fit into 11 MB.
+MOST_FREQUENT_VALUES = 10_000
+LONGEST_FREQUENT_BYTES = 1_024
+_ENTRY_BYTES = 48
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,26 +56,55 @@ def category_dictionary(training: DataFrame, columns: Sequence[str]) -> DataFram
     )
 
 
-def look_up_categories(
-    rows: DataFrame, categories: DataFrame, columns: Sequence[str], field: str
-) -> DataFrame:
-    """Add ``<column>_<field>`` from a table keyed by feature and category; null if not in it."""
-    result = rows
-    for name in columns:
-        entries = categories.where(F.col("feature") == name).select(
-            F.col("category").alias(name), F.col(field).alias(f"{name}_{field}")
+class CategoryLookup:
+    """Looks up one ``field`` of some ``category_counts``, however many there are.
+
+    Each feature is measured on its own. One that is too large to broadcast still broadcasts its
+    frequent values, so only the rows with other values are shuffled, and those are salted.
+    """
+
+    def __init__(self, categories: DataFrame, columns: Sequence[str], field: str) -> None:
+        self._entries, self._columns, self._field = checkpoint(categories), list(columns), field
+        size = F.sum(F.octet_length("category") + _ENTRY_BYTES)
+        measured = self._entries.groupBy("feature").agg(F.count("*"), size, F.sum("row_count"))
+        self.size, self._least_rows = 0, {}
+        for name, values, size, rows in measured.collect():
+            self.size += values
+            if size > joins.MAX_BROADCAST_BYTES:
+                self._least_rows[name] = rows / MOST_FREQUENT_VALUES
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_<field>`` for each column; null where its value is not listed."""
+        for name in self._columns:
+            entries = self._entries
+            if name in self._least_rows:
+                is_short = F.octet_length("category") <= LONGEST_FREQUENT_BYTES
+                entries = entries.where(is_short & (F.col("row_count") >= self._least_rows[name]))
+            rows = rows.join(F.broadcast(self._of_feature(entries, name)), name, "left")
+        if not self._least_rows:
+            return rows
+        missed = (F.isnotnull(x) & F.isnull(f"{x}_{self._field}") for x in self._least_rows)
+        has_rare_value = reduce(operator.or_, missed)
+        rare = rows.where(has_rare_value)
+        for name in self._least_rows:
+            unresolved = checkpoint(rare.drop(f"{name}_{self._field}"))
+            entries = self._of_feature(self._entries, name)
+            rare = joins.salted_join(unresolved, entries, [name], "left")
+        return rows.where(~has_rare_value).unionByName(rare)
+
+    def _of_feature(self, entries: DataFrame, name: str) -> DataFrame:
+        return entries.where(F.col("feature") == name).select(
+            F.col("category").alias(name), F.col(self._field).alias(f"{name}_{self._field}")
         )
-        result = result.join(entries, name, "left")
-    return result
 
 
 def one_hot(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each row's vector and its ``width``. Null and unknown categories set no slot."""
-    entries = lookup_table(dictionary.select("feature", "category", "slot"))
+    lookup = CategoryLookup(dictionary, columns, "slot")
     slots = _present([F.col(f"{name}_slot") for name in columns])
     return (
-        look_up_categories(rows, entries, columns, "slot")
-        .select(*rows.columns, F.lit(entries.count()).alias("width"), slots.alias("slots"))
+        lookup.add_to(rows)
+        .select(*rows.columns, F.lit(lookup.size).alias("width"), slots.alias("slots"))
         .withColumn("slot_values", F.array_repeat(F.lit(1.0), F.size("slots")))
     )
 

@@ -18,7 +18,7 @@ from scorewatch.functions.numbers import (
 )
 from scorewatch.functions.times import HOUR, micros_between, utc_day
 from scorewatch.operators.cleaning import prepare_training, require_columns
-from scorewatch.operators.encoding import look_up_categories
+from scorewatch.operators.encoding import CategoryLookup
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import STRING, record
 from scorewatch.spec import PURCHASES, FeatureSpec
@@ -77,11 +77,11 @@ def quarantine(rows: DataFrame, spec: FeatureSpec = PURCHASES) -> tuple[DataFram
 
 
 def request_quality(
-    requests: DataFrame, known_categories: DataFrame, spec: FeatureSpec = PURCHASES
+    requests: DataFrame, known_categories: CategoryLookup, spec: FeatureSpec = PURCHASES
 ) -> DataFrame:
     """Per scoring input and day, the requests with malformed numbers, new categories or delay.
 
-    ``known_categories`` holds the ``category_counts`` of the training table.
+    ``known_categories`` looks up the ``row_count`` of a category in the training table.
     """
     malformed = _any(_is_malformed(_as_text(name)) for name in spec.numeric)
     unseen = _any(
@@ -89,7 +89,7 @@ def request_quality(
     )
     late = micros_between("requested_at", "received_at") > LATE_AFTER
     return (
-        look_up_categories(requests, known_categories, spec.categorical, "row_count")
+        known_categories.add_to(requests)
         .groupBy("test_table", utc_day("received_at").alias("received_day"))
         .agg(
             F.count("*").alias("row_count"),

@@ -9,32 +9,29 @@ from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits
 from scorewatch.functions.times import utc_hour
 from scorewatch.operators.cleaning import require_columns
 from scorewatch.operators.drift import PREVIOUS, as_runs, both_verdicts, latest_and_baseline
-from scorewatch.operators.encoding import category_counts
-from scorewatch.operators.joins import lookup_table
+from scorewatch.operators.encoding import CategoryLookup, category_counts
 from scorewatch.operators.monitoring import prediction_stats
 from scorewatch.operators.ordered import greatest_row
 from scorewatch.operators.quality import request_quality
+from scorewatch.sources.local import local_frame
 from scorewatch.sources.scratch import cached
-from scorewatch.sources.versioned import KeyedTable
 from scorewatch.spec import PURCHASES, FeatureSpec
-from scorewatch.streaming.job import INCREMENTS_PER_REWRITE, StreamingJob
+from scorewatch.streaming.job import StreamingJob
 
 
 class HourlyStats(StreamingJob):
     """Prediction statistics per table and UTC hour. The state is one small row for each."""
 
     output_mode = "update"
+    _KEYS = ("pred_table", "hour_start")
 
     def __init__(self, log: DataFrame, folder: str) -> None:
         hours = prediction_stats(log, ["pred_table", utc_hour("scored_at").alias("hour_start")])
         super().__init__(hours, folder)
-        self._hours = KeyedTable(
-            self._table("hours", hours.schema), self._most_complete, INCREMENTS_PER_REWRITE
-        )
+        self._hours = self._keyed_table("hours", hours.schema, self._KEYS, self._most_complete)
 
-    @staticmethod
-    def _most_complete(hours: DataFrame) -> DataFrame:
-        return greatest_row(hours, ["pred_table", "hour_start"], ["row_count"])
+    def _most_complete(self, hours: DataFrame) -> DataFrame:
+        return greatest_row(hours, self._KEYS, ["row_count"])
 
     def process(self, increment: DataFrame, number: int) -> None:
         # Spark commits its state only if the increment is consumed, which a skipped replay is not.
@@ -98,9 +95,11 @@ class InputQuality(StreamingJob):
         require_columns(requests, needed)
         super().__init__(requests.select(*needed), folder)
         self._spec = spec
-        self._known = lookup_table(category_counts(training, spec.categorical))
-        schema = request_quality(requests, self._known, spec).schema
-        self._days = KeyedTable(self._table("days", schema), self._add_up, INCREMENTS_PER_REWRITE)
+        counts = category_counts(training, spec.categorical)
+        self._known = CategoryLookup(counts, spec.categorical, "row_count")
+        no_requests = local_frame(requests.sparkSession, [], requests.schema)
+        schema = request_quality(no_requests, self._known, spec).schema
+        self._days = self._keyed_table("days", schema, self._KEYS, self._add_up)
 
     def _add_up(self, days: DataFrame) -> DataFrame:
         counts = [name for name in days.columns if name not in self._KEYS]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.numbers import is_finite
-from scorewatch.operators.joins import salted_join
+from scorewatch.operators.joins import lookup_table, salted_join
 from scorewatch.operators.ordered import top_rows
 from scorewatch.tracking.runs import FINISHED, RUN_RECENCY, has_model, metric, param
 
@@ -54,7 +54,8 @@ def version_usage(
     newest = versions.groupBy("model_name").agg(
         F.max("model_version").alias("model_version"), F.lit(True).alias("is_newest")
     )
-    origin = runs.join(experiments, "experiment_id").select("run_id", "experiment_name")
+    origin = runs.join(lookup_table(experiments), "experiment_id")
+    origin = origin.select("run_id", "experiment_name")
     usage = history.groupBy("run_id").agg(
         F.count("*").alias("scoring_runs"),
         F.sum("row_count").alias("rows_scored"),
@@ -62,8 +63,7 @@ def version_usage(
         F.max("timestamp_utc").alias("last_used"),
     )
     return (
-        salted_join(versions, usage, ["run_id"], "left")
-        .join(origin, "run_id", "left")
+        salted_join(versions, usage.join(origin, "run_id", "full"), ["run_id"], "left")
         .join(newest, ["model_name", "model_version"], "left")
         .fillna({"is_newest": False, "scoring_runs": 0, "rows_scored": 0})
         .select(

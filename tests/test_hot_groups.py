@@ -1,13 +1,15 @@
 """The building blocks that keep a dominant key from ending up in one task."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorewatch.operators import joins, ordered, quantiles
+from scorewatch.operators import encoding, joins, ordered, quantiles
+from scorewatch.plans import tracking
 from tests.support import assert_rows, frame, plan_of, session_settings
 
 
@@ -100,3 +102,37 @@ def test_keys_beyond_the_salted_ones_can_still_be_split(spark, as_if_large, monk
         joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_key_that_is_hot_on_the_other_side_is_dealt_out_too(spark, as_if_large):
+    few = frame(spark, "key long, name string", [(0, "a"), (0, "b"), (1, "c")])
+    many = spark.range(60_000, numPartitions=8).withColumn("key", (F.col("id") < 9).cast("long"))
+    joined = joins.two_way_salted_join(few, many, ["key"])
+    assert_rows(joined.groupBy("name").count(), [("a", 59_991), ("b", 59_991), ("c", 9)])
+    placed = joined.select("key", F.spark_partition_id()).distinct().collect()
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
+def test_an_oversized_dictionary_shuffles_only_rows_with_rare_values(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(encoding, "MOST_FREQUENT_VALUES", 10)
+    salted_join, shuffled = joins.salted_join, []
+
+    def watched(rows, *others):
+        shuffled.extend(row.text for row in rows.collect())
+        return salted_join(rows, *others)
+
+    monkeypatch.setattr(joins, "salted_join", watched)
+    training = frame(spark, "text string", [("hot",)] * 90 + [("rare",), ("scarce",)])
+    requests = frame(spark, "text string", [("hot",)] * 50 + [("rare",), ("unseen",), (None,)])
+    encoded = encoding.one_hot(requests, encoding.category_dictionary(training, ["text"]), ["text"])
+    expected = [("hot", [0])] * 50 + [("rare", [1]), ("unseen", []), (None, [])]
+    assert_rows(encoded.select("text", "slots"), expected)
+    assert sorted(shuffled) == ["rare", "unseen"]
+    assert not re.search(r"hashpartitioning\(text#\d+, \d+\)", plan_of(encoded))
+
+
+def test_versions_are_never_shuffled_by_their_bare_run(spark, awkward_dir, as_if_large):
+    plan = plan_of(tracking.model_version_usage(spark, awkward_dir))
+    assert re.findall(r"Join \[run_id#\d+\], \[run_id#\d+\], (\w+)", plan) == ["FullOuter"]
