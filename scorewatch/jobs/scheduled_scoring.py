@@ -1,35 +1,43 @@
-"""All scheduled scoring jobs in one pass over the requests."""
+"""Running all scheduled scoring jobs, none of which can make another fail."""
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scorewatch.functions.stats import SUMMARY_COLUMNS
-from scorewatch.models.portable import score_by_run
 from scorewatch.operators.cleaning import prepare_scoring
 from scorewatch.operators.monitoring import monitoring_rows, prediction_stats
 from scorewatch.operators.ordered import greatest_row
+from scorewatch.session import side_by_side
+from scorewatch.sources import files
 from scorewatch.sources.local import collect_bounded, local_frame
-from scorewatch.sources.scratch import checkpoint
+from scorewatch.sources.schemas import INT, LONG, STRING, SUMMARY_FIELDS, record
+from scorewatch.sources.scratch import new_folder
 from scorewatch.sources.tables import Table
 from scorewatch.sources.versioned import VersionedTable
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES, FeatureSpec
-from scorewatch.tracking.artifacts import load_portable, portable_runs
+from scorewatch.tracking.artifacts import load_model, servable_runs
 from scorewatch.tracking.runs import RUN_RECENCY
 
 logger = logging.getLogger(__name__)
 
 SCORED = "scored"
+FAILED = "failed"
 MAX_JOBS = 10_000
+_NAMES = dict.fromkeys(["status", "run_id", "test_table", "pred_table"], STRING)
+_OUTCOME = record(job_id=LONG, **_NAMES, **SUMMARY_FIELDS)
 
 
 def assign_models(jobs: DataFrame, store: Warehouse) -> DataFrame:
-    """Each job with the ``run_id`` of its experiment's newest portable model, and a ``status``."""
-    runs = portable_runs(store).select("experiment_id", *RUN_RECENCY)
+    """Each job with the ``run_id`` of its experiment's newest model, and a ``status``."""
+    runs = servable_runs(store).select("experiment_id", *RUN_RECENCY)
     status = (
         F.when(F.col("experiment_id").isNull(), "no_experiment")
         .when(F.col("run_id").isNull(), "no_model")
@@ -42,6 +50,11 @@ def assign_models(jobs: DataFrame, store: Warehouse) -> DataFrame:
     )
 
 
+def output_location(output_folder: str, pred_table: str) -> str:
+    """Where the predictions table of this name lies."""
+    return f"{output_folder}/{files.safe_name(pred_table)}"
+
+
 def score_scheduled_jobs(
     jobs: DataFrame,
     requests: DataFrame,
@@ -52,29 +65,55 @@ def score_scheduled_jobs(
 ) -> DataFrame:
     """Score every job that has a model, and report on all of them.
 
-    The output is a versioned table with one partition per job. A scored job's partition is
-    replaced, even by nothing; that of a job without a model stays as it is.
+    The requests are read once and set down by input. Each job then loads its own model, reads its
+    own input, and replaces its own partition of the table that its ``pred_table`` names, even by
+    nothing. A job that fails is logged and reported as ``failed``; its output stays as it was, as
+    does that of a job without a model.
     """
-    assigned = assign_models(jobs, store)
-    schedule = collect_bounded(assigned, MAX_JOBS, "scoring jobs")
-    runnable = [job for job in schedule if job.status == SCORED]
+    schedule = collect_bounded(assign_models(jobs, store), MAX_JOBS, "scoring jobs")
+    outcomes, by_output = [], defaultdict(list)
     for job in schedule:
-        if job.status != SCORED:
+        if job.status == SCORED:
+            by_output[job.pred_table].append(job)
+        else:
             logger.warning("Scoring job %d was not run: %s", job.job_id, job.status)
-    all_jobs = local_frame(store.spark, [job.asDict() for job in schedule], assigned.schema)
-    is_scored = F.col("status") == SCORED
-
-    routes = all_jobs.where(is_scored).select("test_table", "job_id", "run_id")
-    routed = prepare_scoring(requests, spec, ["test_table"]).join(F.broadcast(routes), "test_table")
-    scored = score_by_run(routed, load_portable(store, {job.run_id for job in runnable}))
-    output = VersionedTable(store.spark, output_folder, scored.schema, partition_by="job_id")
-    output.replace(scored, partitions=[job.job_id for job in runnable])
-
-    written = prediction_stats(output.read(), ["job_id"]).withColumn("status", F.lit(SCORED))
-    report = checkpoint(
-        all_jobs.join(written, ["job_id", "status"], "left")
-        .withColumn("row_count", F.when(is_scored, F.zeroifnull("row_count")))
-        .coalesce(1)
-    )
-    monitoring.append(monitoring_rows(report.where(is_scored)))
-    return report.select("job_id", "status", "run_id", *SUMMARY_COLUMNS)
+            outcomes.append(job.asDict())
+    wanted = {job.test_table for job in schedule if job.status == SCORED}
+    inputs = _split_by_input(prepare_scoring(requests, spec, ["test_table"]), wanted)
+
+    def in_turn(sharing: Sequence[Row]) -> list[dict[str, Any]]:
+        return [_run_alone(job, inputs[job.test_table], store, output_folder) for job in sharing]
+
+    for found in side_by_side(store.spark, *(partial(in_turn, x) for x in by_output.values())):
+        outcomes += found
+    report = local_frame(store.spark, outcomes, _OUTCOME).coalesce(1)
+    monitoring.append(monitoring_rows(report.where(F.col("status") == SCORED)))
+    return report.drop("test_table", "pred_table")
+
+
+def _split_by_input(rows: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """The rows of each named ``test_table``, stored so that a job reads no other's."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
+    numbered = [{"test_table": name, "input_no": no} for no, name in enumerate(names)]
+    numbers = local_frame(spark, numbered, record(test_table=STRING, input_no=INT))
+    routed = rows.join(F.broadcast(numbers), "test_table")
+    routed.write.parquet(folder, partitionBy="input_no")
+    stored = spark.read.schema(routed.schema).parquet(folder)
+    return {
+        name: stored.where(F.col("input_no") == no).select(*rows.columns)
+        for no, name in enumerate(names)
+    }
+
+
+def _run_alone(job: Row, rows: DataFrame, store: Warehouse, output_folder: str) -> dict[str, Any]:
+    try:
+        model = load_model(store, job.run_id)
+        scored = model.score(rows).withColumn("job_id", F.lit(job.job_id).cast("long"))
+        location = output_location(output_folder, job.pred_table)
+        output = VersionedTable(store.spark, location, scored.schema, partition_by="job_id")
+        output.replace(scored, partitions=[job.job_id])
+        written = output.read().where(F.col("job_id") == job.job_id)
+        return job.asDict() | prediction_stats(written).first().asDict()
+    except Exception:
+        logger.exception("Scoring job %d failed", job.job_id)
+        return job.asDict() | {"status": FAILED}

@@ -8,15 +8,15 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.errors import NoUsableDataError
 from scorewatch.functions.stats import error_summary
+from scorewatch.models.applying import Model
 from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings, train_linear
-from scorewatch.models.portable import LINEAR, TREES, PortableModel
+from scorewatch.models.portable import LINEAR, TREES
 from scorewatch.models.trees import train_gbt
 from scorewatch.operators.cleaning import labelled_rows, mask_non_finite, prepare_training
 from scorewatch.operators.sampling import (
@@ -113,9 +113,7 @@ def _count_sides(rows: DataFrame, label: str) -> TrainingSplit:
     return TrainingSplit(train, validation, label, *counts)
 
 
-def evaluate(
-    model: PipelineModel | PortableModel, labelled: DataFrame, label: str
-) -> dict[str, float | None]:
+def evaluate(model: Model, labelled: DataFrame, label: str) -> dict[str, float | None]:
     """MSE, RMSE, MAE and R² of a model, from one pass."""
     return model.transform(labelled).agg(*error_summary(label, *METRICS)).first().asDict()
 

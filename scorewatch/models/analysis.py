@@ -1,9 +1,9 @@
-"""Questions about portable models that are answered by applying them to whole tables."""
+"""Questions about models that are answered by applying them to whole tables."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,52 +12,58 @@ from pyspark.sql import functions as F
 from scorewatch.functions.drift import DEFAULT_LIMITS, DriftLimits, Shift
 from scorewatch.functions.literals import sql_numbers
 from scorewatch.functions.stats import error_summary, sample_stddev
-from scorewatch.models.portable import PortableModel, Predictor, model_inputs
+from scorewatch.models.applying import Model, by_form, with_predictions
+from scorewatch.models.portable import LINEAR, PortableModel, Predictor, model_inputs
 from scorewatch.operators.accuracy import PAID, pair_with_outcomes
 from scorewatch.operators.cleaning import mask_non_finite
 from scorewatch.operators.encoding import value_counts
 from scorewatch.operators.monitoring import finite_predictions
 from scorewatch.operators.sampling import with_draw
 from scorewatch.sources.local import local_frame
-from scorewatch.sources.schemas import STRING, record
+from scorewatch.sources.schemas import DOUBLE, LONG, STRING, record
 from scorewatch.spec import PREDICTION, SEED, FeatureSpec
 
 # A difference of this many standard errors is taken as real: 95% confidence, two-sided.
 SIGNIFICANT_Z = 1.96
 _ROWS_PER_RING = 2_000
 _DONATED = "_donated_"
+_ERRORS = ("mse", "rmse", "mae", "r2")
 
 
 def compare_models(
-    labelled: DataFrame, models: Mapping[str, PortableModel], label: str
+    labelled: DataFrame, passes: Iterable[Mapping[str, Model]], label: str
 ) -> DataFrame:
-    """The errors of every model, keyed by its run, from one pass over the same rows."""
-    listed = local_frame(
-        labelled.sparkSession,
-        [{"run_id": run_id, "model_type": model.model_type} for run_id, model in models.items()],
-        record(run_id=STRING, model_type=STRING),
-    )
+    """The errors on the same rows of any number of models, which come keyed by their runs."""
+    figures = F.count("*").alias("row_count"), *error_summary(label, *_ERRORS)
+    records = []
+    for portable, pipelines in map(by_form, passes):
+        scored = _scored_by_each(labelled, list(portable.values()))
+        found = {row[0]: row.asDict() for row in scored.groupBy("model_no").agg(*figures).collect()}
+        for no, (run_id, model) in enumerate(portable.items()):
+            errors = found.get(no, {"row_count": 0})
+            records.append({"run_id": run_id, "model_type": model.model_type, **errors})
+        for run_id, pipeline in pipelines.items():
+            errors = pipeline.transform(labelled).agg(*figures).first().asDict()
+            records.append({"run_id": run_id, "model_type": LINEAR, **errors})
+    described = {"run_id": STRING, "model_type": STRING, "row_count": LONG}
+    schema = record(**described, **dict.fromkeys(_ERRORS, DOUBLE))
+    return local_frame(labelled.sparkSession, records, schema)
+
+
+def _scored_by_each(rows: DataFrame, models: Sequence[PortableModel]) -> DataFrame:
+    """Every row once per model, with that model's position and prediction."""
     # Trees come before the rows are repeated per model, so that each row goes to Python once.
-    tree_sums = F.array(*(Predictor([model]).trees() for model in models.values()))
-    linear = Predictor(list(models.values()), "model_no").without_trees()
-    run_id = F.lit(list(models)).cast("array<string>")[F.col("model_no")]
-    errors = (
-        model_inputs(labelled, models.values())
+    tree_sums = F.array(*(Predictor([model]).trees() for model in models))
+    return (
+        model_inputs(rows, models)
         .withColumn("tree_sums", tree_sums.cast("array<double>"))
         # The outer form keeps Spark from computing the array a second time to test for emptiness.
         .select("*", F.posexplode_outer("tree_sums").alias("model_no", "tree_sum"))
-        .withColumn(PREDICTION, linear + F.col("tree_sum"))
-        .groupBy("model_no")
-        .agg(F.count("*").alias("row_count"), *error_summary(label, "mse", "rmse", "mae", "r2"))
-        .withColumn("run_id", run_id)
-        .drop("model_no")
+        .withColumn(PREDICTION, Predictor(models, "model_no").without_trees() + F.col("tree_sum"))
     )
-    return listed.join(errors, "run_id", "left").fillna(0, ["row_count"])
 
 
-def swap_impact(
-    log: DataFrame, model: PortableModel, limits: DriftLimits = DEFAULT_LIMITS
-) -> DataFrame:
+def swap_impact(log: DataFrame, model: Model, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
     """How each table's and run's logged predictions would move under ``model``."""
     rescored = model.transform(finite_predictions(log).withColumnRenamed(PREDICTION, "logged"))
     return (
@@ -74,43 +80,46 @@ def swap_impact(
     )
 
 
-def challenge(log: DataFrame, outcomes: DataFrame, challenger: PortableModel) -> DataFrame:
+def challenge(log: DataFrame, outcomes: DataFrame, challenger: Model) -> DataFrame:
     """Whether ``challenger`` would have come closer to the paid amounts than each served model.
 
-    Both are measured on the same requests, so the test is a paired one: ``z_score`` is the mean
-    saving in squared error over its standard error. Scoring comes before the join, which then
-    shuffles two predictions per row instead of all features.
+    A request has one paid amount, so it is one piece of evidence however often it was logged: the
+    mean over its distinct predictions. The test is a paired one, and ``z_score`` is the mean saving
+    in squared error over its standard error. A saving without any spread has no score, but decides.
     """
-    rescored = model_inputs(finite_predictions(log), [challenger]).select(
-        "request_id", "run_id", PREDICTION, Predictor([challenger]).prediction().alias("challenger")
+    rescored = challenger.transform(finite_predictions(log).withColumnRenamed(PREDICTION, "logged"))
+    squares = {"served": "logged", "rival": PREDICTION}
+    per_request = (
+        pair_with_outcomes(rescored.select("request_id", "run_id", *squares.values()), outcomes)
+        .distinct()
+        .groupBy("run_id", "request_id")
+        .agg(*(F.avg(F.pow(F.col(x) - F.col(PAID), 2)).alias(name) for name, x in squares.items()))
     )
-    served, rival = (F.pow(F.col(name) - F.col(PAID), 2) for name in (PREDICTION, "challenger"))
-    standard_error = sample_stddev(served - rival) / F.sqrt(F.count("*"))
+    saving = F.col("served") - F.col("rival")
+    standard_error = sample_stddev(saving) / F.sqrt(F.count("*"))
     verdict = (
-        F.when(F.col("z_score") > SIGNIFICANT_Z, "challenger_better")
-        .when(F.col("z_score") < -SIGNIFICANT_Z, "served_better")
+        F.when(F.avg(saving) > SIGNIFICANT_Z * standard_error, "challenger_better")
+        .when(F.avg(saving) < -SIGNIFICANT_Z * standard_error, "served_better")
         .otherwise("undecided")
     )
-    return (
-        pair_with_outcomes(rescored, outcomes)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.sqrt(F.avg(served)).alias("served_rmse"),
-            F.sqrt(F.avg(rival)).alias("challenger_rmse"),
-            F.try_divide(F.avg(served - rival), standard_error).alias("z_score"),
-        )
-        .withColumn("verdict", verdict)
+    return per_request.groupBy("run_id").agg(
+        F.count("*").alias("request_count"),
+        F.sqrt(F.avg("served")).alias("served_rmse"),
+        F.sqrt(F.avg("rival")).alias("challenger_rmse"),
+        F.try_divide(F.avg(saving), standard_error).alias("z_score"),
+        verdict.alias("verdict"),
     )
 
 
-def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence[str]) -> DataFrame:
+def partial_dependence(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     """For each value of each numeric feature, the mean prediction if all rows had that value.
 
     Each leaf or term is a factor that depends on the feature times one that does not. Averaging
     the second factors over the rows leaves an exact function of the feature alone, so no row is
     scored once per value.
     """
+    if not isinstance(model, PortableModel):
+        return _at_each_value(rows, _straight_lines(rows, model, features))
     inputs = mask_non_finite(model_inputs(rows, [model]), features)
     parts = Predictor([model]).terms()
     averages = (F.avg(F.expr(part)) for part in parts.values())
@@ -122,16 +131,30 @@ def partial_dependence(rows: DataFrame, model: PortableModel, features: Sequence
         trees = sum(steps.get(feature, ())) / max(row_count, 1)
         return F.expr(parts.get(feature, "0D")) + model.intercept + others + trees
 
-    curves = (F.when(F.col("feature") == name, curve(name)) for name in features)
+    return _at_each_value(inputs, {name: curve(name) for name in features})
+
+
+def _straight_lines(rows: DataFrame, model: Model, features: Sequence[str]) -> dict[str, Column]:
+    """A linear model's mean prediction as a function of each feature, from those at 0 and 1."""
+    variants = {f"{name}_at_{x}": {name: f"_{x}"} for name in features for x in (0, 1)}
+    probed = rows.withColumns({"_0": F.lit(0.0), "_1": F.lit(1.0)})
+    means = with_predictions(probed, model, variants).agg(*map(F.avg, variants)).fillna(0).first()
+    ends = zip(features, means[::2], means[1::2])
+    return {name: at_zero + (at_one - at_zero) * F.col(name) for name, at_zero, at_one in ends}
+
+
+def _at_each_value(rows: DataFrame, curves: Mapping[str, Column]) -> DataFrame:
+    features = list(curves)
+    chosen = (F.when(F.col("feature") == name, curve) for name, curve in curves.items())
     return (
-        value_counts(inputs, features)
+        value_counts(mask_non_finite(rows, features), features)
         .dropna(subset="value")
         .withColumns(dict.fromkeys(features, F.col("value")))
         .select(
             "feature",
             F.col("value").alias("feature_value"),
             "row_count",
-            F.coalesce(*curves).alias("mean_prediction"),
+            F.coalesce(*chosen).alias("mean_prediction"),
         )
     )
 
@@ -171,20 +194,20 @@ def _step_function(value: Column, thresholds: Sequence[float], heights: Sequence
 
 
 def permutation_importance(
-    labelled: DataFrame, model: PortableModel, spec: FeatureSpec, seed: int = SEED
+    labelled: DataFrame, model: Model, spec: FeatureSpec, seed: int = SEED
 ) -> DataFrame:
     """Per feature, how much the RMSE grows when its values are shuffled among all rows."""
-    predictions = {"base_rmse": Predictor([model]).prediction()}
-    for name in spec.features:
-        predictions[name] = Predictor([model], substitutes={name: _DONATED + name}).prediction()
-    errors = ((value - F.col(spec.label)).alias(name) for name, value in predictions.items())
+    predictions = {"base_rmse": {}} | {f"{x}_rmse": {x: _DONATED + x} for x in spec.features}
+    errors = ((F.col(name) - F.col(spec.label)).alias(name) for name in predictions)
+    donated = _with_donor(mask_non_finite(labelled, spec.numeric), spec.features, seed)
     return (
-        _with_donor(model_inputs(labelled, [model]), spec.features, seed)
+        with_predictions(donated, model, predictions)
         .select(*errors)
         .agg(
             F.count("*").alias("row_count"),
             *(F.sqrt(F.avg(F.col(name) * F.col(name))).alias(name) for name in predictions),
         )
+        .toDF("row_count", "base_rmse", *spec.features)
         .unpivot(["row_count", "base_rmse"], list(spec.features), "feature", "shuffled_rmse")
         .select("feature", "row_count", "base_rmse", "shuffled_rmse")
         .withColumn("importance", F.col("shuffled_rmse") - F.col("base_rmse"))

@@ -84,6 +84,32 @@ class Forest:
         masks = self._masks.get(feature, self._all_leaves[np.newaxis])
         return _unpack(masks) @ (rows_by_leaf * self._values)
 
+    def shapley_values(self, rows: Batch, baseline: Batch) -> dict[str, np.ndarray]:
+        """Per feature and row, its exact share in the difference from one ``baseline`` row.
+
+        A mix of the two rows reaches a leaf if it takes some a features from the row and some b
+        from the baseline. Each of the former gains (a - 1)! b! / (a + b)! of the leaf's value, and
+        each of the latter loses a! (b - 1)! / (a + b)! of it.
+        """
+        own, usual = (
+            {name: masks[self._classes(batch, name)] for name, masks in self._masks.items()}
+            for batch in (rows, baseline)
+        )
+        reachable = np.tile(self._all_leaves, (rows.num_rows, 1))
+        for name in self._masks:
+            reachable &= own[name] | usual[name]
+        row, leaf = np.nonzero(_unpack(reachable))
+        from_row = {name: 1 - _unpack(masks)[0, leaf] for name, masks in usual.items()}
+        from_baseline = {name: 1 - _unpack(masks)[row, leaf] for name, masks in own.items()}
+        a, b = (sum(needed.values(), np.zeros_like(row)) for needed in (from_row, from_baseline))
+        factorial = np.cumprod([1.0, *range(1, (a + b).max(initial=0) + 1)])
+        stake = self._values[leaf] * factorial[a] * factorial[b] / factorial[a + b]
+        gain, loss = stake / np.maximum(a, 1), stake / np.maximum(b, 1)
+        return {
+            name: np.bincount(row, from_row[name] * gain - from_baseline[name] * loss, len(rows))
+            for name in self._masks
+        }
+
     def _shared_bits(self, rows: Batch, ignored: str | None = None) -> np.ndarray:
         shared = np.tile(self._all_leaves, (rows.num_rows, 1))
         for name, masks in self._masks.items():

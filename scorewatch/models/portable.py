@@ -182,11 +182,3 @@ def model_inputs(rows: DataFrame, models: Iterable[PortableModel]) -> DataFrame:
         name for model in models for name, kind in model.signature.items() if kind == "double"
     }
     return mask_non_finite(rows, sorted(numbers))
-
-
-def score_by_run(rows: DataFrame, models: Mapping[str, PortableModel]) -> DataFrame:
-    """Add to each row the prediction of the model that its ``run_id`` names, or else null."""
-    position = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("run_id"))
-    routed = rows.withColumns({"_row": F.struct("*"), "_model_no": position.cast("int") - 1})
-    prediction = Predictor(list(models.values()), "_model_no").prediction()
-    return model_inputs(routed, models.values()).select("_row.*", prediction.alias(PREDICTION))

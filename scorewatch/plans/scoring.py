@@ -18,7 +18,7 @@ from scorewatch.sources.scratch import new_folder
 from scorewatch.sources.versioned import KeyedTable, VersionedTable
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION, PURCHASES
-from scorewatch.tracking.artifacts import newest_portable
+from scorewatch.tracking.artifacts import newest_model
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def score_daily_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     only what is stored.
     """
     data, folder = Warehouse(spark, data_dir), new_folder(spark)
-    requests, model = data.read("score_requests"), newest_portable(data)
+    requests, model = data.read("score_requests"), newest_model(data)
 
     stopped = DailyScoring(spark, folder, model)
     if days := stopped.open_days(requests):
@@ -76,7 +76,7 @@ def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     predictions = data.workspace().table("predictions")
     scoring.score_new_requests(
-        data.read("score_requests"), data.read("prediction_log"), predictions, newest_portable(data)
+        data.read("score_requests"), data.read("prediction_log"), predictions, newest_model(data)
     )
     return predictions.read()
 
@@ -84,8 +84,9 @@ def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per shopper and product, merged from older and newer batches."""
     candidates = serving.servable_predictions(Warehouse(spark, data_dir).read("prediction_log"))
-    stored = VersionedTable(spark, new_folder(spark), candidates.schema)
-    current = KeyedTable(stored, serving.current_predictions)
+    current = KeyedTable(
+        spark, new_folder(spark), candidates.schema, serving.PAIR, serving.current_predictions
+    )
     first, last = candidates.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is not None:
         is_older = F.col("batch_id") <= (first + last) // 2

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.models import analysis
+from scorewatch.models import analysis, explanation
 from scorewatch.operators.cleaning import labelled_rows, prepare_scoring, select_features
+from scorewatch.session import side_by_side
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import SCHEMAS
 from scorewatch.sources.scratch import spread
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES
 from scorewatch.tracking import reports
-from scorewatch.tracking.artifacts import load_portable, newest_portable
+from scorewatch.tracking.artifacts import (
+    models_in_passes,
+    newest_model,
+    save_signature,
+    saved_run_ids,
+    stored_signatures,
+)
 from scorewatch.tracking.registry import register_pending
-from scorewatch.tracking.signature import signature_of, signature_report
+from scorewatch.tracking.signature import TrainingInput, signature_of, signature_report
 
 LEADERBOARD_PLACES = 3
 DEPENDENCE_FEATURES = ("product_category_1", "occupation")
@@ -49,6 +58,16 @@ def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_report(Warehouse(spark, data_dir).read("training_runs"), offered)
 
 
+def record_model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every saved model's input and output columns with example rows; returns the columns."""
+    data = Warehouse(spark, data_dir)
+    store = data.workspace("saved_models")
+    inputs = TrainingInput.of(labelled_rows(data.read("train_purchases")).drop(PURCHASES.label))
+    for models in models_in_passes(store, saved_run_ids(store)):
+        side_by_side(spark, *(partial(save_signature, store, *x, inputs) for x in models.items()))
+    return stored_signatures(store)
+
+
 def model_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered version with its experiment and the scoring runs that used it."""
     tables = ("model_versions", "training_runs", "experiments", "monitor_history")
@@ -59,31 +78,39 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of all saved models on the same labelled purchases."""
     data = Warehouse(spark, data_dir)
     labelled = labelled_rows(spread(data.read("train_purchases")))
-    return analysis.compare_models(labelled, load_portable(data), PURCHASES.label)
+    models = models_in_passes(data, saved_run_ids(data))
+    return analysis.compare_models(labelled, models, PURCHASES.label)
 
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far logged predictions would move under the newest model, and if that would be drift."""
     data = Warehouse(spark, data_dir)
-    return analysis.swap_impact(data.read("prediction_log"), newest_portable(data).model)
+    return analysis.swap_impact(data.read("prediction_log"), newest_model(data).model)
 
 
 def challenger_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the newest model would have beaten each served model on the amounts really paid."""
     data = Warehouse(spark, data_dir)
     log, outcomes = data.read("prediction_log"), data.read("purchase_outcomes")
-    return analysis.challenge(log, outcomes, newest_portable(data).model)
+    return analysis.challenge(log, outcomes, newest_model(data).model)
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newest model's mean prediction responds to product category and to occupation."""
     data = Warehouse(spark, data_dir)
     rows = select_features(data.read("train_purchases"), PURCHASES)
-    return analysis.partial_dependence(rows, newest_portable(data).model, DEPENDENCE_FEATURES)
+    return analysis.partial_dependence(rows, newest_model(data).model, DEPENDENCE_FEATURES)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the newest model's error grows when each feature is shuffled."""
     data = Warehouse(spark, data_dir)
     labelled = labelled_rows(data.read("train_purchases"))
-    return analysis.permutation_importance(labelled, newest_portable(data).model, PURCHASES)
+    return analysis.permutation_importance(labelled, newest_model(data).model, PURCHASES)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each request's prediction by the newest model."""
+    data = Warehouse(spark, data_dir)
+    requests = select_features(spread(data.read("score_requests")), PURCHASES, ["request_id"])
+    return explanation.explain_predictions(requests, newest_model(data).model, PURCHASES)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_STEPS_AT_ONCE = 16
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +29,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run at once so that their jobs fill each other's gaps."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MOST_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.models.portable import score_by_run
+from scorewatch.models.applying import score_by_run
 from scorewatch.operators.cleaning import prepare_scoring
 from scorewatch.operators.monitoring import monitoring_rows, run_summary
 from scorewatch.sources.local import collect_bounded
@@ -13,7 +13,7 @@ from scorewatch.sources.schemas import DOUBLE, SCHEMAS, STRING
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION, PURCHASES, FeatureSpec
 from scorewatch.streaming.job import StreamingJob
-from scorewatch.tracking.artifacts import ServingModel, load_portable, portable_runs
+from scorewatch.tracking.artifacts import ServingModel, load_models, servable_runs
 from scorewatch.tracking.runs import RUN_RECENCY
 
 MAX_PUBLISHED_MODELS = 100_000
@@ -46,7 +46,7 @@ class RequestScoring(StreamingJob):
 
 
 class RefreshingScoring(StreamingJob):
-    """Scores each request with the newest portable model whose run had ended when it arrived.
+    """Scores each request with the newest saved model whose run had ended when it arrived.
 
     The store is read again for every increment, so new models are taken up without a stop.
     Requests from before the first model get no ``run_id`` and no ``prediction``.
@@ -67,7 +67,8 @@ class RefreshingScoring(StreamingJob):
         takeovers = {} if earliest is None else self._takeovers(earliest, latest)
         choices = [F.when(arrival >= since, run_id) for run_id, since in takeovers.items()]
         routed = increment.withColumn("run_id", F.coalesce(*choices, F.lit(None).cast(STRING)))
-        self.predictions.append(score_by_run(routed, load_portable(self._store, takeovers)), number)
+        models = {name: found.model for name, found in load_models(self._store, takeovers).items()}
+        self.predictions.append(score_by_run(routed, models), number)
 
     def _takeovers(self, earliest: int, latest: int) -> dict[str, int]:
         """The runs that serve at some time in a span, newest first, with when each takes over.
@@ -75,7 +76,7 @@ class RefreshingScoring(StreamingJob):
         A run that ends no sooner than a newer run never serves.
         """
         published = (
-            portable_runs(self._store)
+            servable_runs(self._store)
             .where(F.unix_micros("end_time") <= latest)
             .orderBy(*map(F.desc, RUN_RECENCY))
             .select("run_id", F.unix_micros("end_time"))

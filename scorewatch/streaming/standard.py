@@ -9,14 +9,14 @@ from scorewatch.streaming.job import StreamingJob
 from scorewatch.streaming.monitoring import DriftState, HourlyStats, InputQuality
 from scorewatch.streaming.outcomes import CurrentLabels, OutcomeMatching
 from scorewatch.streaming.scoring import RefreshingScoring, RequestScoring
-from scorewatch.tracking.artifacts import newest_portable
+from scorewatch.tracking.artifacts import newest_model
 
 JobMaker = Callable[[Warehouse, str], StreamingJob]
 
 
 def request_scoring(data: Warehouse, folder: str) -> RequestScoring:
     source = "score_requests"
-    return RequestScoring(data.stream(source), folder, newest_portable(data), source)
+    return RequestScoring(data.stream(source), folder, newest_model(data), source)
 
 
 def refreshing_scoring(data: Warehouse, folder: str) -> RefreshingScoring:

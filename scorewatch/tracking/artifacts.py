@@ -1,31 +1,31 @@
 """Saving a run's model, and finding and loading the one that should serve.
 
 A Spark ML pipeline is kept in the folder ``runs/<run_id>`` of the store, and a portable model as a
-row of its table ``saved_models``. Either way that folder gets the signature and example inputs.
+row of its table ``saved_models`` or, once retired, of ``archived_models``. Either way that folder
+gets the signature and example inputs. Every lookup here finds both forms.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewatch.errors import ModelNotFoundError
+from scorewatch.models.applying import MODELS_PER_PASS, Model
 from scorewatch.models.portable import PortableModel
 from scorewatch.sources import files
-from scorewatch.sources.local import collect_bounded, local_frame
+from scorewatch.sources.local import local_frame
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION
 from scorewatch.tracking.runs import RUN_RECENCY, Run, find_experiment, has_model, param
-from scorewatch.tracking.signature import check_schema, signature_of
+from scorewatch.tracking.signature import SIGNATURE, TrainingInput, check_schema, signature_of
 
-EXAMPLE_ROWS = 5
-# Portable models become part of a query plan, which limits how many one query can apply.
-MAX_MODELS_PER_QUERY = 256
 _SAVED_AS = "saved_as"
 _PIPELINE = "spark_pipeline"
 
@@ -35,7 +35,7 @@ class ServingModel:
     """A loaded model of either form, with the run that it came from."""
 
     run_id: str
-    model: PipelineModel | PortableModel
+    model: Model
     signature: Mapping[str, str]
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -45,23 +45,40 @@ class ServingModel:
         return scored.select("_row.*", PREDICTION, F.lit(self.run_id).alias("run_id"))
 
 
-def save_model(
-    store: Warehouse, run: Run, model: PipelineModel | PortableModel, inputs: DataFrame
-) -> None:
-    """Save a model under its run, with the signature and a few example rows of ``inputs``."""
-    folder, signature = f"runs/{run.run_id}", signature_of(inputs)
-    files.create_file(store.spark, store.path(f"{folder}/signature.json"), json.dumps(signature))
-    examples = [row.asDict() for row in inputs.take(EXAMPLE_ROWS)]
-    example_folder = store.path(f"{folder}/input_example")
-    local_frame(store.spark, examples, inputs.schema).coalesce(1).write.parquet(example_folder)
+def save_model(store: Warehouse, run: Run, model: Model, inputs: DataFrame) -> None:
+    """Save a model under its run, with its signature and a few example rows of ``inputs``."""
+    save_signature(store, run.run_id, model, TrainingInput.of(inputs))
     if isinstance(model, PortableModel):
         store.append_records("saved_models", [{"run_id": run.run_id, **model.as_record()}])
         run.model_path = f"saved_models/{run.run_id}"
     else:
-        model.save(store.path(f"{folder}/model"))
-        run.model_path = f"{folder}/model"
+        run.model_path = f"runs/{run.run_id}/model"
+        model.save(store.path(run.model_path))
         run.params[_SAVED_AS] = _PIPELINE
-    run.signature = signature
+    run.signature = signature_of(inputs)
+
+
+def save_signature(store: Warehouse, run_id: str, model: Model, inputs: TrainingInput) -> None:
+    """Store a model's example rows, its input columns and what it predicts, in its run's folder."""
+    folder = store.path(f"runs/{files.safe_name(run_id)}")
+    lines = (json.dumps({"run_id": run_id, **column}) for column in inputs.signature(model))
+    files.create_file(store.spark, f"{folder}/signature.jsonl", "\n".join(lines))
+    inputs.examples.write.parquet(f"{folder}/input_example")
+
+
+def stored_signatures(store: Warehouse) -> DataFrame:
+    """One row for each input and output column of every model that has a stored signature."""
+    pattern = store.path("runs/*/signature.jsonl")
+    if not files.glob(store.spark, pattern):
+        return local_frame(store.spark, [], SIGNATURE)
+    return store.spark.read.json(pattern, SIGNATURE)
+
+
+def servable_runs(store: Warehouse) -> DataFrame:
+    """The logged runs that have a saved model, with whether it is ``portable``."""
+    portable = store.read_or_empty("saved_models").select("run_id", F.lit(True).alias("portable"))
+    runs = store.read_or_empty("training_runs").join(portable, "run_id", "left")
+    return runs.where(F.col("portable") | _has_pipeline())
 
 
 def latest_run(store: Warehouse, experiment: str) -> Row:
@@ -69,55 +86,65 @@ def latest_run(store: Warehouse, experiment: str) -> Row:
     experiment_id = find_experiment(store, experiment)
     if experiment_id is None:
         raise ModelNotFoundError(f"There is no experiment {experiment!r}")
-    portable = store.read_or_empty("saved_models").select("run_id", F.lit(True).alias("portable"))
-    newest = _newest(
-        store.read_or_empty("training_runs")
-        .where(F.col("experiment_id") == experiment_id)
-        .join(portable, "run_id", "left")
-        .where(F.col("portable") | (has_model() & (param(_SAVED_AS) == _PIPELINE)))
-    )
+    newest = newest_run(servable_runs(store).where(F.col("experiment_id") == experiment_id))
     if newest is None:
         raise ModelNotFoundError(f"No run of experiment {experiment!r} has a model")
     return newest
 
 
-def load_model(store: Warehouse, run: Row) -> ServingModel:
-    """Load the model of a run that ``latest_run`` returned."""
-    if run.portable:
-        return _load_one_portable(store, run.run_id)
-    pipeline = PipelineModel.load(store.path(run.model_path))
-    return ServingModel(run.run_id, pipeline, dict(run.signature))
-
-
-def portable_runs(store: Warehouse) -> DataFrame:
-    """The logged runs that have a portable model."""
-    saved = store.read_or_empty("saved_models")
-    return store.read_or_empty("training_runs").join(saved, "run_id", "left_semi")
+def newest_run(runs: DataFrame) -> Row | None:
+    return runs.orderBy(*map(F.desc, RUN_RECENCY)).first()
 
 
-def newest_portable(store: Warehouse) -> ServingModel:
-    """The portable model with the newest run of any experiment."""
-    newest = _newest(portable_runs(store).select(*RUN_RECENCY))
+def newest_model(store: Warehouse) -> ServingModel:
+    """The saved model with the newest run of any experiment."""
+    newest = newest_run(servable_runs(store))
     if newest is None:
         raise ModelNotFoundError(f"There is no saved model in {store.root}")
-    return _load_one_portable(store, newest.run_id)
+    return load_model(store, newest.run_id)
 
 
-def load_portable(
-    store: Warehouse, run_ids: Collection[str] | None = None
-) -> dict[str, PortableModel]:
-    """The portable models of the given runs, or of all."""
-    saved = store.read_or_empty("saved_models")
-    if run_ids is not None:
-        saved = saved.where(F.col("run_id").isin(*run_ids))
-    rows = collect_bounded(saved, MAX_MODELS_PER_QUERY, "models to apply at once")
-    return {row.run_id: PortableModel.from_row(row) for row in rows}
+def load_model(store: Warehouse, run_id: str) -> ServingModel:
+    """Load the stored model of one run."""
+    found = load_models(store, [run_id])
+    if not found:
+        raise ModelNotFoundError(f"Run {run_id} has no stored model")
+    return found[run_id]
 
 
-def _load_one_portable(store: Warehouse, run_id: str) -> ServingModel:
-    model = load_portable(store, [run_id])[run_id]
-    return ServingModel(run_id, model, model.signature)
+def load_models(store: Warehouse, run_ids: Collection[str]) -> dict[str, ServingModel]:
+    """The stored models of those runs that have one. A saved model goes before an archived one."""
+    found: dict[str, ServingModel] = {}
+    for table in ("saved_models", "archived_models"):
+        for row in _rows_of(store, table, set(run_ids) - found.keys()):
+            model = PortableModel.from_row(row)
+            found[row.run_id] = ServingModel(row.run_id, model, model.signature)
+    for run in _rows_of(store, "training_runs", set(run_ids) - found.keys(), _has_pipeline()):
+        pipeline = PipelineModel.load(store.path(run.model_path))
+        found[run.run_id] = ServingModel(run.run_id, pipeline, dict(run.signature))
+    return found
 
 
-def _newest(runs: DataFrame) -> Row | None:
-    return runs.orderBy(*map(F.desc, RUN_RECENCY)).first()
+def models_in_passes(store: Warehouse, runs: DataFrame) -> Iterator[dict[str, Model]]:
+    """The stored models of any number of ``runs``, as many at a time as one pass can apply."""
+    run_ids = (run_id for (run_id,) in runs.select("run_id").distinct().toLocalIterator())
+    while some := list(islice(run_ids, MODELS_PER_PASS)):
+        yield {run_id: stored.model for run_id, stored in load_models(store, some).items()}
+
+
+def saved_run_ids(store: Warehouse) -> DataFrame:
+    """The ``run_id`` of every model that is saved and not archived."""
+    pipelines = store.read_or_empty("training_runs").where(_has_pipeline())
+    return store.read_or_empty("saved_models").select("run_id").union(pipelines.select("run_id"))
+
+
+def _rows_of(
+    store: Warehouse, table: str, run_ids: set[str], condition: Column | bool = True
+) -> list[Row]:
+    if not run_ids:
+        return []
+    return store.read_or_empty(table).where(F.col("run_id").isin(*run_ids) & condition).collect()
+
+
+def _has_pipeline() -> Column:
+    return has_model() & (param(_SAVED_AS) == _PIPELINE)

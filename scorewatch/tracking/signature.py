@@ -1,14 +1,58 @@
-"""The inputs that a model expects, as feature names with their type names."""
+"""The columns that a model takes and returns, with their type names."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.errors import SchemaError
+from scorewatch.models.applying import Model
 from scorewatch.operators.cleaning import require_columns
+from scorewatch.sources.local import local_frame
+from scorewatch.sources.schemas import BOOLEAN, INT, STRING, record
+from scorewatch.spec import PREDICTION
+
+EXAMPLE_ROWS = 5
+SIGNATURE = record(
+    run_id=STRING,
+    direction=STRING,
+    column_no=INT,
+    column_name=STRING,
+    data_type=STRING,
+    is_optional=BOOLEAN,
+)
+
+
+@dataclass(frozen=True)
+class TrainingInput:
+    """The columns of the rows that a model learns from, and a few of those rows."""
+
+    columns: list[dict[str, Any]]
+    examples: DataFrame
+
+    @classmethod
+    def of(cls, inputs: DataFrame) -> TrainingInput:
+        some = [row.asDict() for row in inputs.take(EXAMPLE_ROWS)]
+        examples = local_frame(inputs.sparkSession, some, inputs.schema).coalesce(1)
+        return cls(_described(inputs, "input"), examples)
+
+    def signature(self, model: Model) -> list[dict[str, Any]]:
+        """The input columns, and the output as the model predicts it for the examples."""
+        predicted = model.transform(self.examples).select(PREDICTION)
+        return [*self.columns, *_described(predicted, "output")]
+
+
+def _described(rows: DataFrame, direction: str) -> list[dict[str, Any]]:
+    """Each column as an entry of a signature. It is optional if some row lacks it."""
+    nulls = rows.agg(*(F.count_if(F.isnull(name)) for name in rows.columns)).first()
+    return [
+        dict(zip(SIGNATURE.names[1:], (direction, no + 1, name, kind, nulls[no] > 0)))
+        for no, (name, kind) in enumerate(signature_of(rows).items())
+    ]
 
 
 def signature_of(rows: DataFrame) -> dict[str, str]:

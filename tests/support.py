@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorewatch.models.portable import PortableModel
 from scorewatch.sources.local import local_frame
 from scorewatch.sources.schemas import SCHEMAS
+from scorewatch.sources.warehouse import Warehouse
 
 NAN = math.nan
 INF = math.inf
@@ -38,6 +40,16 @@ def add_file(folder: Path | str, table: str, records: Sequence[Mapping]) -> None
     (target / "_unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
+def saved_models(store: Warehouse) -> dict[str, PortableModel]:
+    return {row.run_id: PortableModel.from_row(row) for row in store.read("saved_models").collect()}
+
+
+def constant_model(run_id: str, amount: float) -> dict:
+    """A row of ``saved_models`` that predicts the same for every request."""
+    parts = dict.fromkeys(["fills", "terms", "nodes"], [])
+    return {"run_id": run_id, "model_type": "linear", "intercept": amount, **parts}
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -13,9 +13,8 @@ from scorewatch.models.linear import LinearSettings, Penalty
 from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.plans import training
 from scorewatch.spec import PURCHASES, FeatureSpec
-from scorewatch.tracking.artifacts import load_portable
 from tests.brute_force import LinearProblem, labelled_purchases, next_version, rmse
-from tests.support import add_file, frame
+from tests.support import add_file, frame, saved_models
 
 
 def assert_optimal(problem: LinearProblem, weights: dict, penalty: Penalty) -> None:
@@ -81,7 +80,7 @@ def test_cross_validation_learns_from_the_other_folds_alone(spark, any_dir, work
         assert [row.cv_rmse, row.cv_mae] == pytest.approx(expected, rel=0.002)
 
     (best,) = (row for row in report if row.is_best)
-    (saved,) = load_portable(workspace).values()
+    (saved,) = saved_models(workspace).values()
     assert best.cv_rmse == min(row.cv_rmse for row in report)
     assert workspace.read("training_runs").count() == len(report) == 8
     chosen = Penalty(best.reg_param, best.elastic_net)

@@ -4,20 +4,23 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import cache
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from scorewatch.models import analysis
+from scorewatch.models.applying import score_by_run
+from scorewatch.models.explanation import explain_predictions
 from scorewatch.models.forest import Forest, Node
 from scorewatch.models.portable import LINEAR, TREES, PortableModel, Term
-from scorewatch.operators.cleaning import labelled_rows, prepare_scoring
+from scorewatch.operators.cleaning import labelled_rows, prepare_scoring, select_features
 from scorewatch.plans import tracking
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES
-from scorewatch.tracking.artifacts import load_portable
 from tests.brute_force import predict, rmse
-from tests.support import assert_rows
+from tests.support import add_file, assert_rows, constant_model, saved_models
 
 
 def random_tree(draw: random.Random, tree_no: int, node_no: int, depth: int) -> list[Node]:
@@ -42,7 +45,7 @@ def test_lookup_tables_agree_with_a_walk_for_trees_of_any_size(text_fills):
 
 def test_a_model_may_have_terms_and_more_trees_than_one_forest_holds(awkward_data, monkeypatch):
     monkeypatch.setattr("scorewatch.models.portable.TREES_PER_FOREST", 4)
-    saved = load_portable(awkward_data)
+    saved = saved_models(awkward_data)
     model = replace(saved["run01"], terms=saved["run00"].terms)
     rows = prepare_scoring(awkward_data.read("score_requests"))
     plain = rows.toArrow().to_pylist()
@@ -85,3 +88,54 @@ def test_shuffling_costs_what_all_combinations_cost(spark, small_dir):
 def test_the_serving_model_leans_on_the_product_category(spark, small_dir):
     report = tracking.permutation_importance(spark, small_dir).collect()
     assert max(report, key=lambda row: row.importance).feature == "product_category_1"
+
+
+def test_three_hundred_models_are_compared_and_applied(spark, store):
+    amounts = {f"run {number}": float(number) for number in range(300)}
+    add_file(store.root, "saved_models", [constant_model(*model) for model in amounts.items()])
+    add_file(store.root, "train_purchases", [{"purchase": "-1"}])
+    compared = tracking.compare_saved_models(spark, store.root).select("run_id", "mae")
+    assert_rows(compared, [(run_id, amount + 1) for run_id, amount in amounts.items()])
+    assert_rows(score_by_run(compared.select("run_id"), saved_models(store)), amounts.items())
+
+
+def test_effects_are_the_shapley_values_of_all_sets_of_features(awkward_data):
+    saved, features = saved_models(awkward_data), frozenset(PURCHASES.features)
+    model = replace(saved["run01"], terms=saved["run00"].terms)
+    requests = awkward_data.read("score_requests").where("request_id < 68")
+    rows = select_features(requests, PURCHASES, ["request_id"])
+
+    def explained(row: dict) -> list[float]:
+        @cache
+        def worth(known: frozenset) -> float:
+            return predict(model, row | dict.fromkeys(features - known))
+
+        def effect(name: str) -> float:
+            others = features - {name}
+            sets = (frozenset(x) for size in range(9) for x in combinations(others, size))
+            return sum((worth(x | {name}) - worth(x)) / math.comb(8, len(x)) for x in sets) / 9
+
+        ends = worth(features), worth(frozenset())
+        return [row["request_id"], *ends, *map(effect, PURCHASES.features)]
+
+    expected = map(explained, rows.toArrow().to_pylist())
+    assert_rows(explain_predictions(rows, model, PURCHASES), expected)
+
+
+def test_effects_add_up_to_every_prediction(spark, small_dir):
+    rows = tracking.explain_predictions(spark, small_dir).collect()
+    assert len(rows) == Warehouse(spark, small_dir).read("score_requests").count()
+    assert [sum(row[2:]) for row in rows] == pytest.approx([row.prediction for row in rows])
+
+
+def test_every_saved_model_gets_both_halves_of_a_signature(spark, store):
+    add_file(store.root, "saved_models", [constant_model(name, 1.0) for name in ("a", "../b")])
+    complete = dict.fromkeys([*PURCHASES.features, "purchase"], "1")
+    gaps = [{"age": None, "gender": ""}, {"occupation": "NaN"}, {"purchase": "", "gender": None}]
+    add_file(store.root, "train_purchases", [complete | gap for gap in gaps])
+    columns = [
+        ("input", no, name, "string" if no < 5 else "double", name in ("age", "occupation"))
+        for no, name in enumerate(PURCHASES.features, start=1)
+    ] + [("output", 1, "prediction", "double", False)]
+    expected = [(run_id, *column) for run_id in ("a", "../b") for column in columns]
+    assert_rows(tracking.record_model_signatures(spark, store.root), expected)

@@ -1,6 +1,7 @@
 """The writes of the batch scoring jobs, also when they fail, stop or are repeated."""
 
 import logging
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +9,21 @@ from pyspark.sql import functions as F
 from scorewatch.errors import DriftError
 from scorewatch.functions.drift import DriftLimits
 from scorewatch.jobs.daily_scoring import DailyScoring
-from scorewatch.jobs.scheduled_scoring import score_scheduled_jobs
+from scorewatch.jobs.scheduled_scoring import output_location, score_scheduled_jobs
 from scorewatch.jobs.scoring import ScoringSettings, score_job, score_new_requests
-from scorewatch.plans import scoring_sql
+from scorewatch.jobs.training import TrainingSettings, train_job
+from scorewatch.models.linear import LinearSettings
+from scorewatch.operators.cleaning import prepare_scoring
+from scorewatch.plans import scoring_sql, tracking
 from scorewatch.sources.tables import open_replaceable
 from scorewatch.sources.versioned import VersionedTable
 from scorewatch.spec import PURCHASES
-from scorewatch.tracking.artifacts import newest_portable
-from tests.support import add_file, assert_matches_sql, assert_rows, frame, tuples
+from scorewatch.streaming import standard
+from scorewatch.tracking.artifacts import newest_model
+from tests import awkward
+from tests.support import add_file, assert_matches_sql, assert_rows, constant_model, frame, tuples
+
+JOB_COLUMNS = "job_id long, experiment_name string, test_table string, pred_table string"
 
 
 @pytest.mark.parametrize("location", ["replaced_predictions", "{folder}/predictions"])
@@ -46,14 +54,14 @@ def test_a_job_without_ids_can_be_judged_by_its_own_history(spark, awkward_data,
 
 def test_no_request_is_scored_twice(awkward_data, store):
     requests, log = awkward_data.read("score_requests"), awkward_data.read("prediction_log")
-    predictions, model = store.table("predictions"), newest_portable(awkward_data)
+    predictions, model = store.table("predictions"), newest_model(awkward_data)
     for arrived in (requests.where("request_id < 150"), requests, requests):
         score_new_requests(arrived, log, predictions, model)
     assert_matches_sql(predictions.read(), scoring_sql.SCORE_NEW_REQUESTS, awkward_data.root)
 
 
 def test_daily_scoring_resumes_between_the_two_writes(spark, awkward_data, tmp_path):
-    requests, model = awkward_data.read("score_requests"), newest_portable(awkward_data)
+    requests, model = awkward_data.read("score_requests"), newest_model(awkward_data)
     stopped = DailyScoring(spark, str(tmp_path), model)
     days = stopped.open_days(requests)
     stopped.write_predictions(requests, days[:2])
@@ -72,10 +80,9 @@ def test_daily_scoring_resumes_between_the_two_writes(spark, awkward_data, tmp_p
 
 def test_a_scheduled_job_replaces_only_its_own_output(spark, awkward_data, store):
     def run(*jobs: tuple) -> dict:
-        columns = "job_id long, experiment_name string, test_table string, pred_table string"
-        tables = frame(spark, columns, jobs), awkward_data.read("score_requests")
-        score_scheduled_jobs(*tables, awkward_data, store.path("out"), store.table("monitoring"))
-        output = VersionedTable(spark, store.path("out"), partition_by="job_id").read()
+        tables = frame(spark, JOB_COLUMNS, jobs), awkward_data.read("score_requests")
+        score_scheduled_jobs(*tables, awkward_data, store.root, store.table("monitoring"))
+        output = spark.read.parquet(store.path("out"))
         return dict(tuples(output.groupBy("job_id").agg(F.collect_set("test_table"))))
 
     everywhere = run(*((job_id, "lab", "web", "out") for job_id in (1, 2, 3)))
@@ -83,3 +90,52 @@ def test_a_scheduled_job_replaces_only_its_own_output(spark, awkward_data, store
     changed = run((1, "lab", "app", "out"), (2, "gone", "app", "out"), (3, "lab", "empty", "out"))
     assert changed == {1: ["app"], 2: ["web"]}
     assert store.read("monitoring").count() == 5
+
+
+def test_a_damaged_model_fails_only_its_own_job(spark, awkward_data, store):
+    # A deliberately damaged model, made up for the test: its only node points to missing ones.
+    dangling = {"tree_no": 0, "node_no": 0, "feature": "occupation", "left_no": 1, "right_no": 2}
+    models = [constant_model("sound", 5.0), constant_model("damaged", 1.0) | {"nodes": [dangling]}]
+    for no, model in enumerate(models):
+        for table in ("saved_models", "training_runs", "experiments"):
+            row = model | {"experiment_id": no, "experiment_name": model["run_id"]}
+            add_file(store.root, table, [row])
+    jobs = [(1, "sound", "web", "a.web"), (2, "damaged", "web", "x"), (3, "sound", "app", "../ü")]
+    requests, monitoring = awkward_data.read("score_requests"), store.table("monitoring")
+    report = score_scheduled_jobs(
+        frame(spark, JOB_COLUMNS, jobs), requests, store, store.path("out"), monitoring
+    )
+    assert_rows(report.select("job_id", "status"), [(1, "scored"), (2, "failed"), (3, "scored")])
+    assert monitoring.read().count() == 2
+    for run in monitoring.read().collect():
+        output = spark.read.parquet(output_location(store.path("out"), run.pred_table))
+        asked = requests.where(F.col("test_table") == run.test_table)
+        expected = asked.select("request_id", F.lit(5.0))
+        assert_rows(output.select("request_id", "prediction"), expected)
+
+
+def test_a_fresh_linear_model_is_served_and_studied_everywhere(spark, store):
+    for name, records in awkward.tables().items():
+        add_file(store.root, name, records)
+    settings = TrainingSettings(LinearSettings(hash_dim=64), experiment="lab")
+    run_id = train_job(store.table("train_purchases"), store, settings)
+    late = {"request_id": -1, "age": "A", "received_at": datetime.now(timezone.utc)}
+    add_file(store.root, "score_requests", [late])
+    requests = prepare_scoring(store.read("score_requests"))
+    scored = newest_model(store).score(requests).select("request_id", "run_id", "prediction")
+    assert scored.first().run_id == run_id
+
+    job = frame(spark, JOB_COLUMNS, [(1, "lab", "web", "out")]), store.read("score_requests")
+    report = score_scheduled_jobs(*job, store, store.root, store.table("monitoring"))
+    assert report.first()[1:3] == ("scored", run_id)
+    streamed = standard.refreshing_scoring(store, store.path("stream")).catch_up()
+    assert_rows(*(x.where("request_id < 0").select(*scored.columns) for x in (streamed, scored)))
+
+    compared = tracking.compare_saved_models(spark, store.root).where(F.col("run_id") == run_id)
+    shuffled = tracking.permutation_importance(spark, store.root).first()
+    assert shuffled.base_rmse == pytest.approx(compared.first().rmse)
+    explained = tracking.explain_predictions(spark, store.root).collect()
+    assert_rows([(row[0], sum(row[2:])) for row in explained], scored.drop("run_id"))
+    feature, value, _, mean = tracking.partial_dependence(spark, store.root).tail(1)[0]
+    probed = prepare_scoring(store.read("train_purchases")).withColumn(feature, F.lit(value))
+    assert_rows(newest_model(store).score(probed).agg(F.avg("prediction")), [(mean,)])

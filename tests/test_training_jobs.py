@@ -1,6 +1,5 @@
 """What training leaves behind in the run log, the model store and the registry."""
 
-import json
 import math
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings
 from scorewatch.plans.training import retrain_on_drift_job
 from scorewatch.spec import PURCHASES
-from scorewatch.tracking.artifacts import latest_run, load_model
+from scorewatch.tracking.artifacts import latest_run, load_model, stored_signatures
 from scorewatch.tracking.registry import register_pending
 from scorewatch.tracking.runs import DEFAULT_EXPERIMENT, log_run
 from tests import awkward
@@ -36,7 +35,7 @@ def test_a_logged_model_loads_and_predicts_as_it_did_when_fitted(awkward_data, s
         raise RuntimeError("a later run that fails")
 
     run = latest_run(store, "lab")
-    loaded = load_model(store, run)
+    loaded = load_model(store, run.run_id)
     assert run.run_id == run_id
     assert dict(run.params)["train_table"] == source.location
     assert_rows(store.read("training_runs").select("run_status"), [("FINISHED",), ("FAILED",)])
@@ -47,7 +46,10 @@ def test_a_logged_model_loads_and_predicts_as_it_did_when_fitted(awkward_data, s
 
     folder = Path(store.path(f"runs/{run_id}"))
     examples = store.spark.read.parquet(str(folder / "input_example"))
-    assert json.loads((folder / "signature.json").read_text()) == dict(run.signature)
+    assert_rows(
+        stored_signatures(store).select("direction", "column_name", "data_type"),
+        [("output", "prediction", "double"), *(("input", *column) for column in run.signature)],
+    )
     assert tuple(dict(run.signature)) == tuple(examples.columns) == PURCHASES.features
     assert loaded.score(examples).dropna(subset="prediction").count() == 5
     mistyped = examples.withColumn("product_category_1", examples["gender"])

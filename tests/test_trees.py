@@ -18,9 +18,8 @@ from scorewatch.operators.cleaning import labelled_rows
 from scorewatch.plans import scoring, training
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PURCHASES, FeatureSpec
-from scorewatch.tracking.artifacts import load_portable
 from tests.brute_force import category_mean_rmse, labelled_purchases, next_version, reached, rmse
-from tests.support import frame, run_sql
+from tests.support import frame, run_sql, saved_models
 
 SPEC = FeatureSpec(("colour",), ("size",), "price")
 COLUMNS = "colour string, size double, price double"
@@ -160,7 +159,7 @@ def test_early_stopping_waits_ten_rounds_and_saves_the_best(spark, awkward_data,
     assert report["train_rmse"].is_monotonic_decreasing
     assert best.validation_rmse <= error_bound(awkward_data.root, best.validation_rows)
 
-    (saved,) = load_portable(workspace).values()
+    (saved,) = saved_models(workspace).values()
     with training_split(awkward_data.table("train_purchases"), TrainingSettings()) as split:
         measured = evaluate(saved, split.validation, "purchase")
     assert measured["rmse"] == pytest.approx(best.validation_rmse)
@@ -173,7 +172,7 @@ def test_depth_tuning_logs_every_depth_and_saves_the_best(spark, awkward_dir, wo
     assert best.validation_rmse == min(row.validation_rmse for row in report)
     assert best.validation_rmse <= error_bound(awkward_dir, best.validation_rows)
 
-    (saved,) = load_portable(workspace).values()
+    (saved,) = saved_models(workspace).values()
     trees = itertools.groupby(saved.nodes, lambda node: node.tree_no)
     assert max(depth_of(list(nodes)) for _, nodes in trees) <= best.max_depth
     assert workspace.read("training_runs").count() == 3
