@@ -39,9 +39,14 @@ def paid_amounts(outcomes: DataFrame) -> DataFrame:
     return newest_outcomes(outcomes).where(is_finite(PAID)).select("request_id", PAID)
 
 
+def label_with_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The log rows that have a paid amount, whatever was predicted for them."""
+    return salted_join(log, paid_amounts(outcomes), ["request_id"])
+
+
 def pair_with_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows that have both a usable prediction and a paid amount."""
-    return salted_join(finite_predictions(log), paid_amounts(outcomes), ["request_id"])
+    return label_with_outcomes(finite_predictions(log), outcomes)
 
 
 def regression_metrics(pairs: DataFrame, label: str = PAID, by: Sequence[str] = ()) -> DataFrame:
@@ -65,22 +70,29 @@ def accuracy_by_batch(log: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def outcome_delay(log: DataFrame, outcomes: DataFrame, horizon_days: Sequence[int]) -> DataFrame:
-    """The share of each batch's rows that had a first report within some days, and at all.
+    """How much of each batch its error figures rest on, and how soon those pairs were settled.
 
-    A batch's errors are only as complete as its reports, so this tells when to trust them. Any
-    report counts, also a withdrawal and one that came before the prediction.
+    ``share_reported`` counts the rows with any report, and ``share_paired`` those with a usable
+    prediction and a paid amount. ``share_within_<n>d`` counts the pairs whose current amount came
+    within that many days. It is null until the newest report of all shows that the horizon has
+    passed for the whole batch.
     """
-    first_reports = outcomes.groupBy("request_id").agg(F.min("reported_at").alias("reported_at"))
     delay = micros_between("scored_at", "reported_at")
-    reported = {f"share_within_{days}d": delay <= days * DAY for days in horizon_days}
-    reported["share_reported"] = delay.isNotNull()
+    paired = is_finite(PREDICTION) & is_finite(PAID)
+    within = {f"share_within_{days}d": days * DAY for days in horizon_days}
+    tests = {name: paired & (delay <= horizon) for name, horizon in within.items()}
+    tests |= {"share_reported": delay.isNotNull(), "share_paired": paired}
+    age = micros_between("last_scored_at", outcomes.select(F.max("reported_at")).scalar())
     return (
-        salted_join(log, first_reports, ["request_id"], "left")
+        salted_join(numeric_predictions(log), newest_outcomes(outcomes), ["request_id"], "left")
         .groupBy(*BATCH)
         .agg(
             F.count("*").alias("row_count"),
-            *((F.count_if(test) / F.count("*")).alias(name) for name, test in reported.items()),
+            *((F.count_if(test) / F.count("*")).alias(name) for name, test in tests.items()),
+            F.max("scored_at").alias("last_scored_at"),
         )
+        .withColumns({name: F.when(age >= span, F.col(name)) for name, span in within.items()})
+        .drop("last_scored_at")
     )
 
 

@@ -20,9 +20,13 @@ RUN_ORDER = ("timestamp_utc", "run_id", "pred_mean", "pred_stddev")
 
 
 def as_runs(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each monitoring row as one value, ``run``, that sorts in the order of the history."""
-    require_columns(history, [*by, *RUN_ORDER])
-    return history.select(*by, F.struct(*RUN_ORDER).alias("run"))
+    """Each monitoring row as one value, ``run``, that sorts in the order of the history.
+
+    A history from elsewhere may do without ``run_id``.
+    """
+    order = [name for name in RUN_ORDER if name != "run_id" or name in history.columns]
+    require_columns(history, [*by, *order])
+    return history.select(*by, F.struct(*order).alias("run"))
 
 
 def run_shift(new: str, baseline: str) -> Shift:

@@ -13,7 +13,7 @@ from scorewatch.functions.drift import OK, SKIPPED, exceeds, relative_change
 from scorewatch.functions.numbers import finite_or_null, is_finite, parse_number
 from scorewatch.functions.stats import SUMMARY_COLUMNS, prediction_summary
 from scorewatch.functions.times import HOUR, micros_between, utc_text
-from scorewatch.operators.cleaning import require_columns
+from scorewatch.operators.cleaning import mask_non_finite, require_columns
 from scorewatch.operators.joins import lookup_table
 from scorewatch.spec import PREDICTION
 
@@ -80,6 +80,11 @@ def batch_summaries(log: DataFrame) -> DataFrame:
     )
 
 
+def usable_batch_summaries(log: DataFrame) -> DataFrame:
+    """Like ``batch_summaries``, with NaN and infinite predictions taken as null."""
+    return batch_summaries(mask_non_finite(numeric_predictions(log), [PREDICTION]))
+
+
 def monitoring_rows(
     summaries: DataFrame, extra: Mapping[str, object] | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -119,13 +124,18 @@ def monthly_rollup(history: DataFrame) -> DataFrame:
 
 
 def schedule_health(
-    history: DataFrame, overdue_gaps: float, max_volume_change: float, now: datetime | None = None
+    history: DataFrame,
+    schedules: DataFrame,
+    overdue_gaps: float,
+    max_volume_change: float,
+    now: datetime | None = None,
 ) -> DataFrame:
     """The tables whose scoring has fallen silent, or whose last run had an unusual number of rows.
 
     The drift check sees neither, as it needs a run and looks at prediction values only. A table is
-    overdue after ``overdue_gaps`` times its average gap between runs. Without ``now``, the time is
-    that of the newest run of any table.
+    overdue after ``overdue_gaps`` times its usual gap: the least positive ``interval_seconds`` that
+    ``schedules`` has for the ``pred_table``, or else the average gap between its runs. Without
+    ``now``, the time is that of the newest run of any table.
     """
     runs = history.withColumn("time", F.col("timestamp_utc").try_cast("timestamp"))
     clock = F.lit(now) if now else runs.select(F.max("time")).scalar()
@@ -133,12 +143,14 @@ def schedule_health(
     earlier_runs, earlier_rows = F.count("*") - 1, F.sum("row_count") - latest["row_count"]
     volume_change = relative_change(F.col("latest_rows"), F.col("usual_rows"))
     status = (
-        F.when(F.col("run_count") == 1, SKIPPED)
-        .when(F.col("silent_hours") > overdue_gaps * F.col("usual_gap_hours"), "overdue")
+        F.when(F.col("silent_hours") > overdue_gaps * F.col("usual_gap_hours"), "overdue")
+        .when(F.col("run_count") == 1, SKIPPED)
         .when(exceeds(volume_change, max_volume_change), "volume_changed")
         .otherwise(OK)
     )
     hours_covered = micros_between(F.min("time"), F.max("time")) / HOUR
+    interval = F.col("interval_seconds")
+    planned = schedules.where(interval > 0).groupBy("pred_table").agg(F.min(interval).alias("plan"))
     return (
         runs.groupBy("pred_table")
         .agg(
@@ -149,9 +161,11 @@ def schedule_health(
             F.try_divide(hours_covered, earlier_runs).alias("usual_gap_hours"),
             F.max("time").alias("time"),
         )
+        .join(planned, "pred_table", "left")
+        .withColumn("usual_gap_hours", F.coalesce(F.col("plan") / 3600, "usual_gap_hours"))
         .withColumn("silent_hours", micros_between("time", clock) / HOUR)
         .withColumn("status", status)
-        .drop("time")
+        .drop("time", "plan")
     )
 
 

@@ -26,16 +26,24 @@ LEFT JOIN errors USING (pred_table, batch_id)
 LEFT JOIN (SELECT pred_table, arg_min(rmse, batch_id) AS first_rmse FROM errors GROUP BY ALL)
     USING (pred_table)"""
 
-OUTCOME_DELAY_BY_BATCH = """
+
+def _share_within(days: int) -> str:
+    horizon = f"INTERVAL {24 * days} HOURS"
+    return f"""if(max(scored_at) + {horizon} <= (SELECT max(reported_at) FROM purchase_outcomes),
+        count(*) FILTER (paired AND reported_at <= scored_at + {horizon}) / count(*), NULL)
+        AS share_within_{days}d"""
+
+
+OUTCOME_DELAY_BY_BATCH = f"""
 SELECT pred_table, batch_id, count(*) AS row_count,
-    count(*) FILTER (reported_at <= scored_at + INTERVAL 24 HOURS) / count(*) AS share_within_1d,
-    count(*) FILTER (reported_at <= scored_at + INTERVAL 168 HOURS) / count(*) AS share_within_7d,
-    count(*) FILTER (reported_at <= scored_at + INTERVAL 720 HOURS) / count(*) AS share_within_30d,
-    count(reported_at) / count(*) AS share_reported
-FROM prediction_log
-LEFT JOIN (SELECT request_id, min(reported_at) AS reported_at FROM purchase_outcomes GROUP BY ALL)
-    USING (request_id)
-GROUP BY ALL"""
+    {_share_within(1)}, {_share_within(7)}, {_share_within(30)},
+    count(*) FILTER (reported) / count(*) AS share_reported,
+    count(*) FILTER (paired) / count(*) AS share_paired
+FROM (
+    SELECT *, isfinite(prediction) AND purchase IS NOT NULL AS paired,
+        request_id IN (SELECT request_id FROM purchase_outcomes) AS reported
+    FROM prediction_log LEFT JOIN ({CURRENT_LABELS}) USING (request_id))
+GROUP BY pred_table, batch_id"""
 
 ACCURACY_BY_SEGMENT = f"""
 WITH pairs AS {PAIRS}

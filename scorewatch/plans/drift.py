@@ -23,6 +23,20 @@ def drift_check_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_check(_history(spark, data_dir), drift.PREVIOUS)
 
 
+def drift_check_imported_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both drift checks on a history that has only timestamps, means and spreads."""
+    history = _history(spark, data_dir).select("timestamp_utc", "pred_mean", "pred_stddev")
+    first, previous = (drift.drift_check(history, mode) for mode in drift.BASELINE_MODES)
+    return first.union(previous).select(
+        "baseline_mode",
+        "latest_timestamp",
+        "baseline_timestamp",
+        "mean_pct_change",
+        "std_pct_change",
+        "status",
+    )
+
+
 def drift_gate_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled job's drift check, on its own history and with its own settings."""
     jobs = Warehouse(spark, data_dir).read("scoring_jobs")

@@ -19,10 +19,10 @@ def _reason(name: str, limit: str) -> str:
     return f"CASE WHEN {breach(name, limit)} THEN printf('{name}=%.3f exceeds {limit}', {name}) END"
 
 
-def _check(mode: str, baseline_run_no: str) -> str:
+def _check(mode: str, baseline_run_no: str, order: str = RUN_ORDER) -> str:
     return f"""
     WITH runs AS (
-        SELECT *, row_number() OVER (ORDER BY {RUN_ORDER}) AS run_no FROM monitor_history),
+        SELECT *, row_number() OVER (ORDER BY {order}) AS run_no FROM monitor_history),
     pair AS (
         SELECT '{mode}' AS baseline_mode,
             l.timestamp_utc AS latest_timestamp, b.timestamp_utc AS baseline_timestamp,
@@ -43,6 +43,13 @@ DRIFT_CHECK_FIRST = _check("first", "1")
 
 DRIFT_CHECK_PREVIOUS = _check("previous", "l.run_no - 1")
 
+_WITHOUT_RUN = RUN_ORDER.replace("run_id, ", "")
+
+DRIFT_CHECK_IMPORTED_HISTORY = f"""
+SELECT baseline_mode, latest_timestamp, baseline_timestamp, mean_pct_change, std_pct_change, status
+FROM (({_check("first", "1", _WITHOUT_RUN)})
+    UNION ALL ({_check("previous", "l.run_no - 1", _WITHOUT_RUN)}))"""
+
 DRIFT_GATE_BY_JOB = f"""
 WITH latest AS (FROM {ORDERED_HISTORY} WHERE run_no = run_count),
 pairs AS (

@@ -55,8 +55,10 @@ def monitor_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_schedule_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables are overdue for scoring, or had unusually many or few rows in their last run."""
-    history = Warehouse(spark, data_dir).read("monitor_history")
-    return monitoring.schedule_health(history, OVERDUE_GAPS, MAX_VOLUME_CHANGE)
+    data = Warehouse(spark, data_dir)
+    history = data.read("monitor_history")
+    schedules = data.read("scoring_jobs").join(data.read_or_empty("scoring_schedules"), "job_id")
+    return monitoring.schedule_health(history, schedules, OVERDUE_GAPS, MAX_VOLUME_CHANGE)
 
 
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,16 @@ tables AS (
     SELECT pred_table, count(*) AS run_count, max(timestamp_utc) AS latest_timestamp,
         max(row_count) FILTER (is_latest) AS latest_rows,
         avg(row_count) FILTER (NOT is_latest) AS usual_rows,
-        (max(seconds) - min(seconds)) / 3600 / nullif(count(*) - 1, 0) AS usual_gap_hours,
+        coalesce(min(plan), (max(seconds) - min(seconds)) / nullif(count(*) - 1, 0)) / 3600
+            AS usual_gap_hours,
         ((SELECT max(seconds) FROM runs) - max(seconds)) / 3600 AS silent_hours
-    FROM runs GROUP BY pred_table)
-SELECT *, CASE WHEN run_count = 1 THEN 'skipped'
-    WHEN silent_hours > 3 * usual_gap_hours THEN 'overdue'
+    FROM runs LEFT JOIN (
+        SELECT pred_table, min(interval_seconds) AS plan
+        FROM scoring_jobs JOIN scoring_schedules USING (job_id)
+        WHERE interval_seconds > 0 GROUP BY ALL) USING (pred_table)
+    GROUP BY pred_table)
+SELECT *, CASE WHEN silent_hours > 3 * usual_gap_hours THEN 'overdue'
+    WHEN run_count = 1 THEN 'skipped'
     WHEN abs((latest_rows - usual_rows) / nullif(usual_rows, 0)) > 0.5 THEN 'volume_changed'
     ELSE 'ok' END AS status
 FROM tables"""

@@ -103,14 +103,19 @@ SELECT *, {status(drifted("new", "old"))} AS status FROM (
 CHALLENGER_BACKTEST = f"""
 WITH routed AS (SELECT *, {NEWEST_MODEL} AS model_id FROM {PAIRS}),
 errors AS (
-    SELECT run_id, (prediction - purchase) ^ 2 AS served, (predicted - purchase) ^ 2 AS rival
-    FROM {scored("routed")})
-SELECT *, CASE WHEN z_score > 1.96 THEN 'challenger_better'
-    WHEN z_score < -1.96 THEN 'served_better' ELSE 'undecided' END AS verdict
+    SELECT run_id, request_id,
+        avg((prediction - purchase) ^ 2) AS served, avg((predicted - purchase) ^ 2) AS rival
+    FROM (
+        SELECT DISTINCT run_id, request_id, prediction, round(predicted, 9) AS predicted, purchase
+        FROM {scored("routed")})
+    GROUP BY ALL)
+SELECT run_id, request_count, served_rmse, challenger_rmse, saving / nullif(noise, 0) AS z_score,
+    CASE WHEN saving > 1.96 * noise THEN 'challenger_better'
+        WHEN saving < -1.96 * noise THEN 'served_better' ELSE 'undecided' END AS verdict
 FROM (
-    SELECT run_id, count(*) AS pair_count,
+    SELECT run_id, count(*) AS request_count,
         sqrt(avg(served)) AS served_rmse, sqrt(avg(rival)) AS challenger_rmse,
-        avg(served - rival) * sqrt(count(*)) / nullif({stddev("served - rival")}, 0) AS z_score
+        avg(served - rival) AS saving, {stddev("served - rival")} / sqrt(count(*)) AS noise
     FROM errors GROUP BY ALL)"""
 
 PARTIAL_DEPENDENCE = f"""

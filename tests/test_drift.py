@@ -66,3 +66,10 @@ def test_runs_in_the_same_second_are_still_two_runs(spark):
 def test_an_unknown_baseline_mode_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown baseline mode 'median'"):
         check(spark, [], "median")
+
+
+def test_a_history_from_elsewhere_needs_no_run_id(spark):
+    columns = COLUMNS.replace("run_id", "their_run")
+    rows = [("2024-01-01T00:00:00Z", "b", 1.0, 1.0), ("2024-01-01T00:00:00Z", "a", 2.0, 1.0)]
+    with pytest.raises(DriftError, match="mean_pct_change=1.000"):
+        assert_no_drift(drift_check(frame(spark, columns, rows)).first())

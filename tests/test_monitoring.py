@@ -59,7 +59,13 @@ def test_silence_and_changed_volume_are_reported(spark):
     }
     rows = [(name, f"2025-01-0{day}T00:00:00Z", size) for name in runs for day, size in runs[name]]
     history = frame(spark, "pred_table string, timestamp_utc string, row_count long", rows)
+    plans = [(name, 0) for name in runs] + [(list(runs)[-1], 1)]
+    schedules = frame(spark, "pred_table string, interval_seconds long", plans)
     assert_rows(
-        schedule_health(history, 3, 0.5, NOW).select("pred_table", "status"),
+        schedule_health(history, schedules.limit(0), 3, 0.5, NOW).select("pred_table", "status"),
         zip(runs, ["ok", "overdue", "volume_changed", "skipped"]),
     )
+    assert_rows(
+        schedule_health(history, schedules, 3, 0.5, NOW).select("pred_table", "status"),
+        zip(runs, ["ok", "overdue", "volume_changed", "overdue"]),
+    )
