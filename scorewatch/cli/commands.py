@@ -7,17 +7,23 @@ from argparse import Namespace
 from dataclasses import fields
 from datetime import datetime, time, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.cli import options
+from scorewatch.errors import ScorewatchError
 from scorewatch.functions.drift import DriftLimits
 from scorewatch.jobs.daily_scoring import DailyScoring
 from scorewatch.jobs.monitoring import append_monitoring, backfill
+from scorewatch.jobs.promotion import promote_models
+from scorewatch.jobs.publishing import BatchPublishing
+from scorewatch.jobs.recalibration import recalibrate
 from scorewatch.jobs.retraining import retrain_on_drift
-from scorewatch.jobs.scheduled_scoring import score_scheduled_jobs
+from scorewatch.jobs.rollback import roll_back_on_drift
+from scorewatch.jobs.scheduled_scoring import FAILED, score_scheduled_jobs
 from scorewatch.jobs.scoring import ScoringSettings, score_job
 from scorewatch.jobs.training import TrainingSettings, export_job, train_job
+from scorewatch.jobs.tree_extension import extend_trees
 from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings
 from scorewatch.operators.drift import assert_no_drift, drift_check
@@ -73,6 +79,7 @@ def score(spark: SparkSession, given: Namespace) -> None:
         limits=_limits(given),
         own_history_only=given.own_history_only,
         spec=_spec(given),
+        serving_model=given.serving_model,
     )
     score_job(
         open_table(spark, given.test_table),
@@ -84,7 +91,7 @@ def score(spark: SparkSession, given: Namespace) -> None:
 
 
 def score_all(spark: SparkSession, given: Namespace) -> None:
-    """Run all scheduled scoring jobs in one pass, each with its experiment's newest model."""
+    """Run all scheduled scoring jobs, each with its experiment's newest model."""
     report = score_scheduled_jobs(
         open_table(spark, given.jobs_table).read(),
         open_table(spark, given.test_table).read(),
@@ -94,12 +101,14 @@ def score_all(spark: SparkSession, given: Namespace) -> None:
         _spec(given),
     )
     report.show()
+    if failed := [job.job_id for job in report.where(F.col("status") == FAILED).collect()]:
+        raise ScorewatchError(f"Scoring jobs {failed} failed")
 
 
 def score_daily(spark: SparkSession, given: Namespace) -> None:
     """Score every UTC day of requests that is over but has not been finished yet."""
     store = Warehouse(spark, given.model_store)
-    model = load_model(store, latest_run(store, given.experiment))
+    model = load_model(store, latest_run(store, given.experiment).run_id)
     job = DailyScoring(spark, given.output_dir, model, _spec(given))
     midnight = datetime.combine(datetime.now(timezone.utc).date(), time.min, timezone.utc)
     job.catch_up(open_table(spark, given.test_table).read().where(F.col("received_at") < midnight))
@@ -129,6 +138,39 @@ def drift(spark: SparkSession, given: Namespace) -> None:
     assert_no_drift(report)
 
 
+def promote(spark: SparkSession, given: Namespace) -> None:
+    """Register and serve each name's newest model if it beats the serving one on paid amounts."""
+    store = Warehouse(spark, given.model_store)
+    promote_models(*_feedback(spark, given), store, store, given.required_gain).show()
+
+
+def roll_back(spark: SparkSession, given: Namespace) -> None:
+    """Where drift began with a model change, serve the previous version again and rescore."""
+    store, log = Warehouse(spark, given.model_store), open_table(spark, given.log_table).read()
+    outputs = given.output_dir, _monitoring(spark, given)
+    rescored = roll_back_on_drift(log, store, store, *outputs, _limits(given))
+    rescored.groupBy("pred_table", "model_name", "old_version", "new_version").count().show()
+
+
+def publish(spark: SparkSession, given: Namespace) -> None:
+    """Publish the new batches that pass the drift check, and quarantine the others."""
+    log = open_table(spark, given.log_table).read()
+    job = BatchPublishing(spark, given.output_dir, log.schema)
+    job.publish(log, _limits(given))
+    job.report().orderBy("batch_id", ascending=False).show()
+
+
+def extend(spark: SparkSession, given: Namespace) -> None:
+    """Boost the newest tree model further on paid amounts, and save it as a new run."""
+    store, settings = Warehouse(spark, given.model_store), _model_settings(given, TreeSettings)
+    extend_trees(*_feedback(spark, given), store, store, settings, given.experiment).show()
+
+
+def correct(spark: SparkSession, given: Namespace) -> None:
+    """Learn and save each served model's correction, and write the corrected predictions."""
+    recalibrate(*_feedback(spark, given), given.output_dir).show()
+
+
 def stream(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job, from where its last start left off."""
     job = STREAMS[given.name](Warehouse(spark, given.data_dir), given.output_dir)
@@ -148,7 +190,7 @@ def _training_job(
     spark: SparkSession, given: Namespace, kind: type[LinearSettings | TreeSettings]
 ) -> tuple[Table, Warehouse, TrainingSettings]:
     settings = TrainingSettings(
-        model=kind(**{setting.name: getattr(given, setting.name) for setting in fields(kind)}),
+        model=_model_settings(given, kind),
         experiment=given.experiment,
         model_name=given.registered_model,
         sample_n=given.sample_n,
@@ -158,6 +200,16 @@ def _training_job(
     return open_table(spark, given.train_table), Warehouse(spark, given.model_store), settings
 
 
+def _model_settings(
+    given: Namespace, kind: type[LinearSettings | TreeSettings]
+) -> LinearSettings | TreeSettings:
+    return kind(**{setting.name: getattr(given, setting.name) for setting in fields(kind)})
+
+
+def _feedback(spark: SparkSession, given: Namespace) -> tuple[DataFrame, DataFrame]:
+    return open_table(spark, given.log_table).read(), open_table(spark, given.outcomes_table).read()
+
+
 def _monitoring(spark: SparkSession, given: Namespace) -> Table:
     return open_table(spark, given.monitor_table, given.table_format, merge_schema=True)
 
@@ -177,6 +229,7 @@ def _spec(given: Namespace) -> FeatureSpec:
 
 
 _SCORING = options.requests, options.columns
+_CHECKED_LOG = options.log, options.drift_limits, options.output_folder
 
 # Each command's function, followed by the groups of options that it takes.
 COMMANDS = {
@@ -185,7 +238,19 @@ COMMANDS = {
     "export-trees": (export_trees, options.tree_training),
     "retrain": (retrain, options.tree_training, options.history, options.drift_rule),
     "register": (register, options.store),
-    "score": (score, *_SCORING, options.experiment, options.row_cap, options.gate),
+    "promote": (promote, options.store, options.feedback, options.required_gain),
+    "roll-back": (roll_back, options.store, *_CHECKED_LOG, options.history),
+    "publish": (publish, *_CHECKED_LOG),
+    "extend-trees": (extend, options.experiment, options.feedback, options.tree_settings),
+    "recalibrate": (correct, options.feedback, options.output_folder),
+    "score": (
+        score,
+        *_SCORING,
+        options.experiment,
+        options.serving_model,
+        options.row_cap,
+        options.gate,
+    ),
     "score-all": (
         score_all,
         *_SCORING,

@@ -9,6 +9,7 @@ from dataclasses import fields
 from typing import Any
 
 from scorewatch.functions.drift import DEFAULT_LIMITS
+from scorewatch.jobs.promotion import REQUIRED_GAIN
 from scorewatch.models.boosting import TreeSettings
 from scorewatch.models.linear import LinearSettings
 from scorewatch.operators.drift import FIRST, check_baseline_mode
@@ -68,6 +69,27 @@ def predictions(parser: ArgumentParser) -> None:
     _option(parser, "pred-table", "the predictions", "predictions")
 
 
+def serving_model(parser: ArgumentParser) -> None:
+    _option(parser, "serving-model", "use this name's serving version, not the newest run", "")
+
+
+def log(parser: ArgumentParser) -> None:
+    _option(parser, "log-table", "the predictions of all batches", "prediction_log")
+
+
+def feedback(parser: ArgumentParser) -> None:
+    log(parser)
+    _option(parser, "outcomes-table", "the amounts really paid", "purchase_outcomes")
+
+
+def required_gain(parser: ArgumentParser) -> None:
+    _option(parser, "required-gain", "share by which the RMSE must fall", REQUIRED_GAIN, float)
+
+
+def tree_settings(parser: ArgumentParser) -> None:
+    _model_settings(parser, TreeSettings)
+
+
 def schedule(parser: ArgumentParser) -> None:
     _option(parser, "jobs-table", "one row per scheduled scoring job", "scoring_jobs")
 
@@ -88,6 +110,10 @@ def monitoring_row(parser: ArgumentParser) -> None:
 
 def drift_rule(parser: ArgumentParser) -> None:
     _option(parser, "drift-baseline-mode", "first or previous", FIRST, check_baseline_mode)
+    drift_limits(parser)
+
+
+def drift_limits(parser: ArgumentParser) -> None:
     _option(parser, "max-mean-pct-change", "as a fraction", DEFAULT_LIMITS.mean, float)
     _option(parser, "max-std-pct-change", "as a fraction", DEFAULT_LIMITS.stddev, float)
 
@@ -117,6 +143,10 @@ def _training(parser: ArgumentParser, kind: type[LinearSettings | TreeSettings])
     _option(parser, "train-table", "the labelled rows", "train_purchases")
     _option(parser, "registered-model", "the name to register under", DEFAULT_MODEL_NAME)
     _option(parser, "drop-unlabelled", "if false, rows without a label fail the job", True, _switch)
+    _model_settings(parser, kind)
+
+
+def _model_settings(parser: ArgumentParser, kind: type[LinearSettings | TreeSettings]) -> None:
     for setting in fields(kind):
         name, meaning = setting.name.replace("_", "-"), _MODEL_SETTINGS[setting.name]
         _option(parser, name, meaning, setting.default, type(setting.default))

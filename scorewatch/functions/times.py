@@ -43,3 +43,9 @@ def utc_text(instant: Column | str) -> Column:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     clock = F.timestamp_add("SECOND", period_number(instant, SECOND), epoch)
     return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
+def parse_utc_text(name: str) -> Column:
+    """The instant that a column spells in the form of ``utc_text``; null if it does not."""
+    has_form = F.col(name).rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+    return F.when(has_form, F.col(name).try_cast("timestamp"))

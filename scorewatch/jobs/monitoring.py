@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,16 @@ def append_current_batches(
 
 def backfill(monitoring: Table, log: DataFrame) -> None:
     """Append a row for every batch of a prediction log that has none yet."""
-    missing = batch_summaries(log)
+    monitoring.append(_not_recorded(batch_summaries(log), monitoring, BATCH))
+
+
+def append_rescored_batches(monitoring: Table, log: DataFrame) -> None:
+    """Append a row, dated now, for every batch that has none from its present model."""
+    missing = _not_recorded(batch_summaries(log), monitoring, [*BATCH, "run_id"])
+    monitoring.append(monitoring_rows(missing, {"batch_id": missing.batch_id}))
+
+
+def _not_recorded(summaries: DataFrame, monitoring: Table, keys: Sequence[str]) -> DataFrame:
     if monitoring.exists() and "batch_id" in (stored := monitoring.read()).columns:
-        missing = missing.join(stored.select(*BATCH), list(BATCH), "left_anti")
-    monitoring.append(missing)
+        return summaries.join(stored.select(*keys), list(keys), "left_anti")
+    return summaries

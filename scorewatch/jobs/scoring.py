@@ -17,6 +17,7 @@ from scorewatch.operators.sampling import sample_rows
 from scorewatch.sources.tables import ReplaceableTable, Table
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.spec import PREDICTION, PURCHASES, FeatureSpec
+from scorewatch.tracking.aliases import load_serving
 from scorewatch.tracking.artifacts import ServingModel, latest_run, load_model
 from scorewatch.tracking.runs import DEFAULT_EXPERIMENT
 
@@ -29,8 +30,9 @@ PREVIEW_ROWS = 5
 class ScoringSettings:
     """Which model to use and how to judge its predictions.
 
-    The drift check takes all monitoring rows as one history unless ``own_history_only`` limits it
-    to the rows of this job's predictions table.
+    With a ``serving_model``, that name's serving version is used instead of the experiment's newest
+    run. The drift check takes all monitoring rows as one history unless ``own_history_only`` limits
+    it to the rows of this job's predictions table.
     """
 
     experiment: str = DEFAULT_EXPERIMENT
@@ -39,6 +41,7 @@ class ScoringSettings:
     limits: DriftLimits = DEFAULT_LIMITS
     own_history_only: bool = False
     spec: FeatureSpec = PURCHASES
+    serving_model: str | None = None
 
     def __post_init__(self) -> None:
         check_baseline_mode(self.baseline_mode)
@@ -51,12 +54,15 @@ def score_job(
     store: Warehouse,
     settings: ScoringSettings,
 ) -> Row:
-    """Score with the experiment's newest model, record the run and return its drift report.
+    """Score with the model that the settings select, record the run and return its drift report.
 
     Drift raises ``DriftError``, but only after both writes, and undoes neither: the predictions
     are there to be inspected, and the drifted run is the next run's previous one.
     """
-    model = load_model(store, latest_run(store, settings.experiment))
+    if settings.serving_model:
+        model = load_serving(store, settings.serving_model)
+    else:
+        model = load_model(store, latest_run(store, settings.experiment).run_id)
     rows = sample_rows(prepare_scoring(requests.read(), settings.spec), settings.sample_n)
     predictions.replace(model.score(rows))
     append_monitoring(monitoring, predictions, model.run_id, requests.location)

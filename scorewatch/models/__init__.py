@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from scorewatch.models import forest, partition, solver
+from scorewatch.models import forest, partition, pooling, solver
 
 # Tasks receive these modules with their closure, so executors need not have the package installed.
-for _module in (forest, partition, solver):
+for _module in (forest, partition, pooling, solver):
     cloudpickle.register_pickle_by_value(_module)

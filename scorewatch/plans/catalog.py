@@ -13,13 +13,25 @@ from scorewatch.plans import (
     features,
     monitoring,
     preparation,
+    releases,
     scoring,
     streams,
     tracking,
     training,
 )
 
-TOPICS = (preparation, features, training, tracking, scoring, monitoring, drift, accuracy, streams)
+TOPICS = (
+    preparation,
+    features,
+    training,
+    tracking,
+    scoring,
+    monitoring,
+    drift,
+    accuracy,
+    releases,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -92,7 +92,7 @@ def status(is_drift: str, is_skipped: str = "false") -> str:
         WHEN {is_drift} THEN 'drift_detected' ELSE 'ok' END"""
 
 
-def scored(rows: str) -> str:
+def scored(rows: str, models: str = "saved_models") -> str:
     """``rows``, which have usable features and a ``model_id``, with that model's ``predicted``."""
     texts = each(CATEGORICAL, lambda name: f"WHEN '{name}' THEN r.{name}", " ")
     numbers = each(NUMERIC, lambda name: f"WHEN '{name}' THEN {finite('r.' + name)}", " ")
@@ -101,12 +101,12 @@ def scored(rows: str) -> str:
         WHEN coalesce(CASE p.feature {texts} END, p.fill_text) = p.category THEN 1 ELSE 0 END"""
     return f"""(
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {rows}),
-    fills AS (SELECT run_id, unnest(fills, recursive := true) FROM saved_models),
+    fills AS (SELECT run_id, unnest(fills, recursive := true) FROM {models}),
     terms AS (
-        FROM (SELECT run_id, unnest(terms, recursive := true) FROM saved_models)
+        FROM (SELECT run_id, unnest(terms, recursive := true) FROM {models})
         LEFT JOIN fills USING (run_id, feature)),
     nodes AS MATERIALIZED (
-        FROM (SELECT run_id, unnest(nodes, recursive := true) FROM saved_models)
+        FROM (SELECT run_id, unnest(nodes, recursive := true) FROM {models})
         LEFT JOIN fills USING (run_id, feature)),
     walk AS (
         SELECT r.row_no, p.run_id, p.tree_no, p.node_no
@@ -123,7 +123,7 @@ def scored(rows: str) -> str:
         SELECT row_no, p.weight * ({model_input})
         FROM numbered r JOIN terms p ON p.run_id = r.model_id
         UNION ALL
-        SELECT row_no, m.intercept FROM numbered r JOIN saved_models m ON m.run_id = r.model_id)
+        SELECT row_no, m.intercept FROM numbered r JOIN {models} m ON m.run_id = r.model_id)
     FROM numbered
     LEFT JOIN (SELECT row_no, fsum(part) AS predicted FROM parts GROUP BY ALL) USING (row_no))"""
 

@@ -119,4 +119,9 @@ SCHEMAS = {
         max_mean_pct_change=DOUBLE,
         max_std_pct_change=DOUBLE,
     ),
+    "scoring_schedules": record(job_id=LONG, interval_seconds=LONG),
+    "model_aliases": record(
+        change_id=LONG, model_name=STRING, alias_name=STRING, model_version=LONG, set_at=TIMESTAMP
+    ),
 }
+SCHEMAS["archived_models"] = SCHEMAS["saved_models"]

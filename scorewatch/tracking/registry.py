@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.operators.joins import lookup_table
@@ -15,6 +15,11 @@ from scorewatch.tracking.runs import RUN_RECENCY, has_model
 DEFAULT_MODEL_NAME = "retail.models.purchase_amount"
 
 
+def registered_name() -> Column:
+    """The ``model_name`` of runs that have been joined with their experiments."""
+    return F.coalesce("registered_model", F.lit(DEFAULT_MODEL_NAME)).alias("model_name")
+
+
 def register_model(store: Warehouse, model_name: str, run_id: str, model_path: str) -> int:
     """Register a run's model as the next version, unless it has one; returns its version."""
     version = F.col("model_version")
@@ -40,12 +45,11 @@ def register_model(store: Warehouse, model_name: str, run_id: str, model_path: s
 def register_pending(store: Warehouse, runs: DataFrame, experiments: DataFrame) -> None:
     """Register every finished model that has no version yet, oldest first within each name."""
     versions = store.read_or_empty("model_versions")
-    name = F.coalesce("registered_model", F.lit(DEFAULT_MODEL_NAME)).alias("model_name")
     pending = (
         runs.where(has_model())
         .join(versions.select("run_id").distinct(), "run_id", "left_anti")
         .join(experiments, "experiment_id", "left")
-        .select(name, *RUN_RECENCY, "model_path")
+        .select(registered_name(), *RUN_RECENCY, "model_path")
     )
     queued = with_running(pending, ["model_name"], RUN_RECENCY, ahead=count_before())
     greatest = versions.groupBy("model_name").agg(F.max("model_version").alias("greatest"))

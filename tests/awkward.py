@@ -58,6 +58,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "saved_models": [make.model(RUNS[number], number % 3 > 0) for number in range(7)],
         "scoring_jobs": [make.job(number) for number in range(-1, 15)],
+        "archived_models": [make.model(RUNS[number], True) for number in (0, 8)],
+        "model_aliases": make.with_repeats([make.alias_change(number) for number in range(40)]),
+        "scoring_schedules": [make.schedule(number) for number in range(0, 20, 3)],
     }
 
 
@@ -188,6 +191,18 @@ class _Maker(random.Random):
         run_id = self.choice([None, "deleted", *RUNS[:4]])
         return {"model_name": name, "model_version": number, "run_id": run_id, "created_at": START}
 
+    def alias_change(self, number: int) -> dict:
+        return {
+            "change_id": number,
+            "model_name": self.choice([DEFAULT_MODEL_NAME, "lab", "Lab"]),
+            "alias_name": self.mostly("serving", ["Serving", "challenger"]),
+            "model_version": self.mostly(self.choice([1, 2, 5]), [None, 9]),
+            "set_at": datetime(2024, self.randint(1, 3), self.randint(1, 3), tzinfo=timezone.utc),
+        }
+
+    def schedule(self, job_id: int) -> dict:
+        return {"job_id": job_id, "interval_seconds": self.choice([None, 0, 3600, 10**8])}
+
     def job(self, number: int) -> dict:
         return {
             "job_id": number,
