@@ -89,16 +89,18 @@ def _copies(signed: DataFrame) -> DataFrame:
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and ``pivot`` for all members of a bucket but its pivot.
 
-    Half of the buckets take a typical member, which suits edited copies. The others take their
-    smallest, which suits texts that add a few words each to the same passage.
+    Half of the buckets take their most central member, the one that meets most others in all its
+    buckets. Among edited copies that is the original, which links even those that are too far from
+    one another. The other buckets take their smallest member, which does the same for texts that
+    add a few words each to one passage.
     """
     entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    size = F.least("n_shingles", F.lit(2**22)) * F.pmod("bucket", F.lit(2))
-    precedence = F.shiftleft(size, 40) + F.shiftrightunsigned(F.xxhash64("doc_id"), 24)
-    members = with_group_summary(
-        entries, "bucket", "doc_id", F.count("*") > 1, pivot=F.min_by("doc_id", precedence)
-    )
-    return members.where(F.col("doc_id") != F.col("pivot")).drop("n_shingles")
+    shared = with_group_summary(entries, "bucket", "doc_id", F.count("*") > 1, met=F.count("*"))
+    centrality = F.sum("met").over(Window.partitionBy("doc_id"))
+    size = F.col("n_shingles") * F.pmod("bucket", F.lit(2))
+    ranked = stored(shared.withColumn("rank", F.struct(size, -centrality, "doc_id")))
+    members = with_group_summary(ranked, "bucket", "doc_id", pivot=F.min_by("doc_id", "rank"))
+    return members.where(F.col("doc_id") != F.col("pivot")).select("bucket", "doc_id", "pivot")
 
 
 def _shingle_sets(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
