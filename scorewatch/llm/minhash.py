@@ -62,7 +62,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
     families = connected_components(_confirmed(with_pivots, sets, settings))
     contested = stored(sets.join(_contested(members, families), "doc_id"))
-    across = _confirmed(stored(_prefix_candidates(contested, settings)), sets, settings)
+    candidates = stored(_prefix_candidates(contested, settings))
+    across = _confirmed(candidates, contested.drop("family"), settings)
     components = connected_components(families.union(across).union(copies))
     return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
 
