@@ -6,6 +6,8 @@ import re
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ import pyarrow.compute as pc
 from scorewatch.llm.kernels.token_automaton import TokenAutomaton
 
 REMEMBERED_WORDS = 400_000
+# The automaton takes as many steps as the longest word has bytes, so longer ones go in pieces.
+PIECE_BYTES = 1_024
 OTHER, LETTER, NUMBER, BLANK = range(4)
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
@@ -50,7 +54,7 @@ class Tokenizer:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.labels)))
         labels = pa.ListArray.from_arrays(
-            _offsets(pc.list_value_length(token_ids).fill_null(0)),
+            np.cumsum([0, *token_ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32),
             self.labels.take(known).fill_null(b""),
             mask=token_ids.is_null(),
         )
@@ -82,16 +86,42 @@ class Encoder:
         words, text_edges = self._tokenizer.split(texts.to_pylist())
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        table = pa.concat_arrays([self._tokens, self._run_automaton(coded.dictionary[known:])])
+        table = pa.concat_arrays([self._tokens, self._encode_words(coded.dictionary[known:])])
         # Frequent words turn up early, so those that came first are the ones worth remembering.
         limit = len(self._tokenizer.special_ids) + REMEMBERED_WORDS
         self._words, self._tokens = coded.dictionary[:limit], table[:limit]
         tokens = table.take(coded.indices[known:])
         return pa.ListArray.from_arrays(tokens.offsets.take(text_edges), tokens.values)
 
-    def _run_automaton(self, words: pa.BinaryArray) -> pa.ListArray:
-        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-        return self._tokenizer.automaton.encode(data, _offsets(pc.binary_length(words)))
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        is_long = pc.binary_length(words).to_numpy() > PIECE_BYTES
+        short = self._run_automaton(words.filter(~is_long).to_pylist())
+        long = [self._encode_in_pieces(word) for word in words.filter(is_long).to_pylist()]
+        places = is_long.argsort(kind="stable").argsort()
+        return pa.concat_arrays([short, pa.array(long, short.type)]).take(places)
+
+    def _encode_in_pieces(self, word: bytes) -> list[int]:
+        """Join the pieces' paths, redoing ever more of a seam until the automaton accepts it."""
+
+        @cache
+        def redo(*tokens: int) -> list[int]:
+            spelled = b"".join(self._tokenizer.labels[token].as_py() for token in tokens)
+            return self._run_automaton([spelled])[0].as_py() if tokens else []
+
+        pieces = [word[at : at + PIECE_BYTES] for at in range(0, len(word), PIECE_BYTES)]
+        path, *others = self._run_automaton(pieces).to_pylist()
+        for piece in others:
+            for width in (2**doublings - 1 for doublings in count()):
+                kept = max(0, len(path) - width)
+                ending = redo(*path[kept:], *piece[:width]) + piece[width:]
+                if self._tokenizer.automaton.accepts(path[max(0, kept - 1) : kept] + ending):
+                    break
+            path[kept:] = ending
+        return path
+
+    def _run_automaton(self, words: Sequence[bytes]) -> pa.ListArray:
+        data = np.frombuffer(b"".join(words), np.uint8)
+        return self._tokenizer.automaton.encode(data, np.cumsum([0, *map(len, words)]))
 
 
 def character_kinds() -> np.ndarray:
@@ -126,7 +156,3 @@ def _word_starts(text: str, walls: np.ndarray, kinds_by_point: np.ndarray) -> np
         if ending and not walls[at + 1 : ending.end()].any():
             starts[at + 1], starts[ending.end()] = False, True
     return starts
-
-
-def _offsets(lengths: pa.Array) -> np.ndarray:
-    return np.concatenate([[0], lengths.to_numpy().cumsum()]).astype(np.int32)

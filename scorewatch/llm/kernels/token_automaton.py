@@ -41,6 +41,10 @@ class TokenAutomaton:
         ranges = self.missing_ranges
         return ranges.searchsorted(cells.astype(ranges.dtype), "right") % 2 == 0
 
+    def accepts(self, tokens: Sequence[int]) -> bool:
+        """Whether BPE would cut the bytes of these tokens into just these tokens."""
+        return bool(self.has_arc(self.targets[tokens[:-1]], np.array(tokens[1:], int)).all())
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The tokens of each word ``data[offsets[i]:offsets[i + 1]]``; no word may be empty."""
         last_token, token_start = self._paths(data, offsets)

@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_ROWS, prose, stored_texts
 from tests.support import assert_rows, frame, plan_of
 
 BYTES = [bytes([byte]) for byte in range(256)]
-FRAGMENTS = [*" \n\t'aZ7é漢🙂.\x85\x1c ", "  ", "'s", "'ll", "re", "<|endoftext|>", "<|", "aaaa"]
+FRAGMENTS = [*" \n\t'aZ7é漢🙂.\x85\x1c\xa0", "  ", "'s", "'ll", "re", "<|endoftext|>", "<|"]
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -75,6 +75,14 @@ def test_every_character_is_of_the_kind_that_the_library_takes_it_for(tokenizer,
     assert np.flatnonzero(tokenizer.character_kinds == kind).tolist() == expected
 
 
+@pytest.mark.parametrize("piece_bytes", [3, byte_level.PIECE_BYTES])
+def test_long_words_are_joined_from_pieces(tokenizer, library_ids, monkeypatch, piece_bytes):
+    monkeypatch.setattr(byte_level, "PIECE_BYTES", piece_bytes)
+    runs = [" " + unit * 100 * piece_bytes for unit in ("a", "abc", "-", " ", "0", "漢")]
+    texts = [*runs, prose(1, 20 * piece_bytes).replace(" ", "") + " short"]
+    assert Encoder(tokenizer).encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_full_memory_of_words_changes_nothing(tokenizer, library_ids, monkeypatch):
     monkeypatch.setattr(byte_level, "REMEMBERED_WORDS", 5)
     encoder = Encoder(tokenizer)
