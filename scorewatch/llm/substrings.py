@@ -29,7 +29,7 @@ from scorewatch.operators.joins import salted_join
 
 MIN_WORDS = 35
 _WINDOW_SALTS = 4096
-_CUT = "text string, n_words long, n_removed long, spans array<struct<start: int, stop: int>>"
+_CUT = "text binary, n_words long, n_removed long, spans array<struct<start: int, stop: int>>"
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -131,4 +131,5 @@ def _cut(texts: DataFrame) -> DataFrame:
                 rows = map(cut_out, each_utf8(some["text"]), some["ranges"].to_pylist())
                 yield pa.array(list(rows), arrow_type)
 
-    return texts.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    result = texts.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    return result.withColumn("text", F.col("text").cast("string"))

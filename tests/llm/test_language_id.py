@@ -41,7 +41,8 @@ def test_lanes_are_cut_into_the_longest_phrases_that_the_sample_has():
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
-    found, rows = by_id(queries.language_id(spark, medium_dir)), stored_rows(medium_dir, "documents")
+    found = by_id(queries.language_id(spark, medium_dir))
+    rows = stored_rows(medium_dir, "documents")
     held_out = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
     assert {at for at, row in found.items() if row.held_out} == {row["doc_id"] for row in held_out}
     right = sum(found[row["doc_id"]].lang_pred == row["lang"] for row in held_out)

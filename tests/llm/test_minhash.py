@@ -21,7 +21,7 @@ def expected_groups(texts: dict) -> list[tuple]:
 
 
 def borderline_texts() -> dict[int, str]:
-    """A drifting chain, edited copies, texts around a common passage, and pairs at the threshold."""
+    """A drifting chain, edited copies, texts around one passage, and pairs at the threshold."""
     draw, long, original = random.Random(2), prose(1, 400).split(), prose(2, 120).split()
     chain = [" ".join(long[start : start + 74]) for start in range(0, 300, 10)]
     edited = [

@@ -69,6 +69,12 @@ def test_odd_rows(odd_docs):
     assert (found[0].text, found[7].text, found[8].text) == ("", "", ODD_TEXTS[8])
 
 
+def test_bytes_that_are_not_utf8_are_compared_and_kept_as_they_are(spark):
+    # Deliberately corrupted text, made up for the test.
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'FF20FE20FF') AS text")
+    assert remove_repeats(broken, 1).selectExpr("hex(text)").first()[0] == "FE"
+
+
 def test_no_documents(no_docs):
     assert remove_repeats(no_docs).isEmpty()
 
