@@ -51,10 +51,8 @@ def extend_trees(
         train, validation = rows.where(~validates), rows.where(validates)
         if train.isEmpty():
             raise NoUsableDataError("No scored request with a paid amount to learn from")
-        with (
-            log_run(store, experiment, params) as run,
-            prepare_boosting(train, PURCHASES, validation, start=old.model) as booster,
-        ):
+        with log_run(store, experiment, params) as run:
+            booster = prepare_boosting(train, PURCHASES, validation, start=old.model)
             rounds = boost_until_noise(booster, settings)
             run.metrics = {"added_trees": len(rounds), "validation_rows": 0}
             for side, count, mse in zip(_SIDES, booster.row_counts, booster.start_mse):

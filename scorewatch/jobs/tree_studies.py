@@ -37,8 +37,8 @@ def early_stopping(
     with (
         training_split(source, settings) as split,
         log_run(store, settings.experiment, params) as run,
-        prepare_boosting(split.train, settings.spec, split.validation) as booster,
     ):
+        booster = prepare_boosting(split.train, settings.spec, split.validation)
         rounds, best = boost_until_stale(booster, settings.model, patience)
         run.metrics = {**split.counts, "rmse": rounds[best - 1].validation_rmse, "best_round": best}
         save_model(store, run, booster.model(rounds[:best]), split.inputs)
@@ -61,8 +61,8 @@ def tune_depth(
     with (
         training_split(source, settings) as split,
         log_runs(store, settings.experiment, params) as runs,
-        prepare_boosting(split.train, settings.spec, split.validation) as booster,
     ):
+        booster = prepare_boosting(split.train, settings.spec, split.validation)
         steps = (partial(boost_until_noise, booster, variant) for variant in variants)
         fits = side_by_side(store.spark, *steps)
         for run, (*_, last) in zip(runs, fits):

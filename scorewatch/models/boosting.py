@@ -17,7 +17,6 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -37,7 +36,7 @@ from scorewatch.models.partition import ROWS, TOTAL, Bins, Chunk, Leaves, residu
 from scorewatch.models.portable import TREES, PortableModel
 from scorewatch.operators.imputing import fill_categories, fill_numbers, learn_medians, learn_modes
 from scorewatch.session import side_by_side
-from scorewatch.sources.scratch import cached
+from scorewatch.sources.scratch import cached, checkpoint
 from scorewatch.spec import PREDICTION, SEED, FeatureSpec
 
 ROUNDS_PER_BLOCK = 50
@@ -248,14 +247,13 @@ class _LeafSums:
         return saved
 
 
-@contextmanager
 def prepare_boosting(
     training: DataFrame,
     spec: FeatureSpec,
     validation: DataFrame | None = None,
     start: PortableModel | None = None,
-) -> Iterator[Booster]:
-    """Fill labelled rows, and cache them in the form that boosting reads.
+) -> Booster:
+    """Fill labelled rows, and checkpoint them in the form that boosting reads.
 
     Trees are added to ``start`` behind its fills or, without one, to the mean label behind median
     and mode fills. Rows with equal features are merged into one cell before they are shuffled.
@@ -285,17 +283,16 @@ def prepare_boosting(
         min(spark.sparkContext.defaultParallelism, int(cell_counts.sum()) // LEAST_PARTITION_CELLS),
         math.ceil(cell_counts.sum() / MOST_PARTITION_CELLS),
     )
-    cells = (
+    cells = checkpoint(
         rows.groupBy(_SIDE, *spec.features)
         .agg(F.count("*").cast("double").alias(ROWS), F.sum(spec.label).alias(TOTAL))
         .repartition(partitions, cell)
         .withColumn(_PART, F.spark_partition_id())
     )
-    with cached(cells):
-        thresholds = learn_thresholds(cells.where(F.col(_SIDE) == _TRAINING), spec.numeric)
-        start = start or PortableModel(TREES, offset, numbers, texts)
-        mse = variances + (means - offset) ** 2
-        yield Booster(cells, partitions, spec.categorical, thresholds, start, offset, counts, mse)
+    thresholds = learn_thresholds(cells.where(F.col(_SIDE) == _TRAINING), spec.numeric)
+    start = start or PortableModel(TREES, offset, numbers, texts)
+    mse = variances + (means - offset) ** 2
+    return Booster(cells, partitions, spec.categorical, thresholds, start, offset, counts, mse)
 
 
 def _leaves_of(candidate: int) -> slice:

@@ -12,8 +12,8 @@ from scorewatch.spec import FeatureSpec
 
 def train_gbt(training: DataFrame, spec: FeatureSpec, settings: TreeSettings) -> PortableModel:
     """Fit boosted trees to labelled rows, behind median fills, mode fills and one-hot inputs."""
-    with prepare_boosting(training, spec) as booster:
-        return booster.model(boost_until_noise(booster, settings))
+    booster = prepare_boosting(training, spec)
+    return booster.model(boost_until_noise(booster, settings))
 
 
 def boost_until_noise(booster: Booster, settings: TreeSettings) -> list[Round]:

@@ -41,8 +41,8 @@ def test_every_leaf_and_error_is_exact_across_blocks_and_partitions(awkward_data
         monkeypatch.setattr(boosting, name, value)
     raw = awkward_data.read("train_purchases")
     sides = [labelled_rows(raw.where(f"record_id % 5 {test} 0")) for test in ("!=", "=")]
-    with prepare_boosting(sides[0], PURCHASES, sides[1]) as booster:
-        rounds = list(booster.rounds(TreeSettings(max_rounds=12, max_depth=3, min_leaf_rows=4)))
+    booster = prepare_boosting(sides[0], PURCHASES, sides[1])
+    rounds = list(booster.rounds(TreeSettings(max_rounds=12, max_depth=3, min_leaf_rows=4)))
     assert booster.partitions > boosting.FAN_IN**2
     assert len(rounds) == 12
 
@@ -77,10 +77,10 @@ def test_one_partition_and_forty_give_the_same_errors(spark, small_dir, monkeypa
     rows = labelled_rows(Warehouse(spark, small_dir).read("train_purchases"))
 
     def errors(partitions: int) -> list[float]:
-        with prepare_boosting(rows, PURCHASES) as booster:
-            assert min(booster.partitions, 40) == partitions
-            rounds = booster.rounds(TreeSettings(max_rounds=30, max_depth=3))
-            return [played.train_rmse for played in rounds]
+        booster = prepare_boosting(rows, PURCHASES)
+        assert min(booster.partitions, 40) == partitions
+        rounds = booster.rounds(TreeSettings(max_rounds=30, max_depth=3))
+        return [played.train_rmse for played in rounds]
 
     in_one = errors(1)
     monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 50)
@@ -111,13 +111,15 @@ def test_losing_the_cached_cells_midway_changes_nothing(awkward_data, monkeypatc
     monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 100)
     rows = labelled_rows(awkward_data.read("train_purchases"))
     settings = TreeSettings(max_rounds=6, min_leaf_rows=5)
-    with prepare_boosting(rows, PURCHASES) as booster:
-        undisturbed = [played.train_rmse for played in booster.rounds(settings)]
-        disturbed = []
-        for played in booster.rounds(settings):
-            booster.cells.unpersist(blocking=True)
-            disturbed.append(played.train_rmse)
-    assert disturbed == pytest.approx(undisturbed)
+    booster, one_pass = prepare_boosting(rows, PURCHASES), boosting.Booster._add_up
+    undisturbed = [played.train_rmse for played in booster.rounds(settings)]
+
+    def after_a_loss(*arguments):
+        awkward_data.spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting.Booster, "_add_up", after_a_loss)
+    assert [played.train_rmse for played in booster.rounds(settings)] == pytest.approx(undisturbed)
 
 
 def test_a_curve_in_a_continuous_feature_and_an_interaction_are_learned(spark):
