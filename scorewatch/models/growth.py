@@ -93,7 +93,6 @@ class Candidate:
             for node_no, side in zip(numbers, (goes_left, ~goes_left))
         ]
         self._splits.append(Node(0, parent.node_no, *self._tests[test], *numbers))
-        # Leaves stay in order from left to right, as a ``Forest`` has them.
         at = self.leaves.index(parent)
         self.leaves[at : at + 1] = children
         children.sort(key=lambda child: parent.histogram[0, tested & child.admits].sum())
