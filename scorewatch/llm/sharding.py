@@ -82,10 +82,13 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write the documents to the new folder ``path``: one Parquet file per shard, in slot order."""
+    """Write the documents to the new folder ``path``, with a subfolder for each shard.
+
+    A large shard is written by many tasks. Its files, taken by name, hold the rows in slot order.
+    """
     places = manifest.select("doc_id", "shard", "slot")
     placed = one_row_per_id(docs.drop("shard", "slot")).join(places, "doc_id")
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 

@@ -65,9 +65,9 @@ def test_odd_rows_are_written_in_slot_order(odd_docs, tmp_path):
     assert len(shard_sizes(found.values())) == len(set(data.values()))
 
     write_shards(odd_docs, manifest, str(tmp_path / "shards"))
-    (file,) = (tmp_path / "shards" / f"shard={found[7].shard}").glob("*.parquet")
+    files = sorted((tmp_path / "shards" / f"shard={found[7].shard}").glob("*.parquet"))
     in_order = sorted([-7, 7], key=lambda doc_id: found[doc_id].slot)
-    assert pq.read_table(file)["doc_id"].to_pylist() == in_order
+    assert pq.read_table(files)["doc_id"].to_pylist() == in_order
 
 
 def test_no_documents(no_docs):
