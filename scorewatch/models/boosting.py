@@ -86,8 +86,9 @@ class Round(NamedTuple):
 class Booster:
     """Labelled rows made ready for any number of fits; see ``prepare_boosting``.
 
-    ``start`` is the model that trees are added to, and ``offset`` what it predicts beyond what the
-    cells' totals already lack. The arrays have one entry per side, training first.
+    ``start`` is the model that trees are added to. If it is the mean label, that is ``offset``;
+    otherwise its predictions have been taken off the cells' totals, and ``offset`` is 0. The arrays
+    have one entry per side, training first.
     """
 
     cells: DataFrame
