@@ -70,6 +70,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same as decoding the result of ``encode``, but with one Python process per task."""
+    encoder = Encoder(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        token_ids = encoder.encode(texts)
+        return token_ids, tokenizer.decode(token_ids)
+
+    columns = "token_ids array<int>, text string"
+    return map_column(valid_texts(docs), "text", there_and_back, columns)
+
+
 def valid_texts(docs: DataFrame) -> DataFrame:
     """Ids and texts as the encoder needs them: no nulls, and U+FFFD in place of broken UTF-8."""
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))

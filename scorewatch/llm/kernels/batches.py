@@ -18,6 +18,13 @@ def each_utf8(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand Arrow's freed memory back after each batch, which a reused worker would hold on to."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Slices whose texts or lists in ``column`` have about ``PORTION_SIZE`` bytes or items."""
     values = batch.column(column)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorewatch.llm.kernels.batches import batches_of, portions
+from scorewatch.llm.kernels.batches import batches_of, portions, releasing
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,7 +30,7 @@ def map_column(
     schema, types = StructType([*kept, *added]), to_arrow_schema(added).types
 
     def apply(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in releasing(batches):
             for portion in portions(batch, source):
                 made = map(pa.array, kernel(portion.column(source)), types)
                 passed = (portion.column(field.name) for field in kept)
@@ -47,7 +47,7 @@ def flat_map(
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in releasing(batches):
             yield from batches_of(kernel(batch), arrow_schema)
 
     return rows.mapInArrow(apply, schema)

@@ -34,8 +34,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, and digest both results."""
-    tokenizer = bpe.load_tokenizer()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
+    decoded = bpe.round_trip(_documents(spark, data_dir), bpe.load_tokenizer())
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scorewatch.llm.frames import one_row_per_id, stored, texts_of, with_group_summary
-from scorewatch.llm.kernels.batches import each_utf8, portions
+from scorewatch.llm.kernels.batches import each_utf8, portions, releasing
 from scorewatch.llm.kernels.repeats import RepeatSearch, cut_out, excerpts
 from scorewatch.llm.mapping import flat_map, map_column
 from scorewatch.operators.joins import salted_join
@@ -126,8 +126,8 @@ def _cut(texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf(schema)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for some in portions(pa.record_batch(list(columns), ["text", "ranges"]), "text"):
+        for batch in releasing(pa.record_batch(list(x), ["text", "ranges"]) for x in batches):
+            for some in portions(batch, "text"):
                 rows = map(cut_out, each_utf8(some["text"]), some["ranges"].to_pylist())
                 yield pa.array(list(rows), arrow_type)
 

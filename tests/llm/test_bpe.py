@@ -93,6 +93,7 @@ def test_a_full_memory_of_words_changes_nothing(tokenizer, library_ids, monkeypa
 def test_odd_rows_make_the_round_trip_without_a_shuffle(odd_docs, no_docs, tokenizer, library_ids):
     decoded = bpe.decode(bpe.encode(odd_docs, tokenizer), tokenizer)
     assert_rows(decoded, [(doc_id, library_ids(text), text or "") for doc_id, text in ODD_ROWS])
+    assert_rows(bpe.round_trip(odd_docs, tokenizer), decoded)
     assert "Exchange" not in plan_of(decoded)
     assert bpe.decode(bpe.encode(no_docs, tokenizer), tokenizer).isEmpty()
 
