@@ -8,6 +8,7 @@ preference pairs. The cut comes from a histogram of the strengths of all documen
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from scorewatch.llm.frames import stored, texts_of
 from scorewatch.llm.kernels.batches import each_utf8, list_array
 from scorewatch.llm.kernels.text_features import FEATURES, text_features
 from scorewatch.llm.mapping import map_column
-from scorewatch.operators.ordered import top_rows
+from scorewatch.operators import sampling
+from scorewatch.sources.local import local_frame
+from scorewatch.sources.schemas import record
 
 PASSING_SCORE = 0.3
 SAMPLE_ROWS = 20_000
@@ -67,9 +70,8 @@ def classify_quality(
     """
     features = stored(document_features(docs))
     labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    labels = labels.distinct()
-    known = labels.join(features, "doc_id", "left_semi")
-    model = fit_ranking(features, preference_pairs(known, sample_rows, max_pairs), max_pairs)
+    labels = stored(labels.distinct().join(features, "doc_id", "left_semi"))
+    model = fit_ranking(features, preference_pairs(labels, sample_rows, max_pairs), max_pairs)
     return with_quantile_cut(model, features, labels, reject_share).transform(features)
 
 
@@ -83,19 +85,17 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def preference_pairs(labels: DataFrame, sample_rows: int, pairs: int) -> DataFrame:
-    """About ``pairs`` rows of ``winner`` and ``loser``: good documents meet bad ones in turn."""
-    sample = stored(top_rows(labels, ["quality"], [F.xxhash64("doc_id")], sample_rows))
-    sizes = dict(sample.groupBy("quality").count().collect())
-    winners, losers = sizes.get(1, 1), sizes.get(0, 1)
-    games = min(losers, max(1, pairs // winners))
-    good, bad = (sample.where(F.col("quality") == label) for label in (1, 0))
-    rival = ((F.col("place") * games + F.col("game")) % losers + 1).alias("place")
-    return (
-        good.withColumn("game", F.explode(F.sequence(F.lit(1), F.lit(games))))
-        .select(F.col("doc_id").alias("winner"), rival)
-        .join(bad.select(F.col("doc_id").alias("loser"), "place"), "place")
-        .drop("place")
-    )
+    """About ``pairs`` rows of ``winner`` and ``loser``: good documents meet bad ones in turn.
+
+    They come from a repeatable sample of at most ``sample_rows`` ids per label.
+    """
+    classes = (labels.where(F.col("quality") == label).select("doc_id") for label in (1, 0))
+    good, bad = (sorted(sampling.sample_rows(ids, sample_rows).collect()) for ids in classes)
+    games = min(len(bad), max(1, pairs // max(1, len(good))))
+    winners = (row for row in good for _ in range(games))
+    records = [{"winner": a.doc_id, "loser": b.doc_id} for a, b in zip(winners, cycle(bad))]
+    id_type = labels.schema["doc_id"].dataType
+    return local_frame(labels.sparkSession, records, record(winner=id_type, loser=id_type))
 
 
 def fit_ranking(

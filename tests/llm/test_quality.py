@@ -52,7 +52,8 @@ def test_a_given_share_of_all_documents_is_rejected_from_the_bottom(spark):
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
-    found, labels = by_id(queries.quality_scores(spark, medium_dir)), stored_rows(medium_dir, "labels")
+    found = by_id(queries.quality_scores(spark, medium_dir))
+    labels = stored_rows(medium_dir, "labels")
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= PASSING_SCORE)
