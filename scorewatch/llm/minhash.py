@@ -23,7 +23,7 @@ from scorewatch.llm.frames import one_row_per_id, stored, texts_of, with_group_s
 from scorewatch.llm.kernels.batches import each_utf8, list_array
 from scorewatch.llm.kernels.circulant import draw_permutations, shingle_set, sign
 from scorewatch.llm.mapping import map_column
-from scorewatch.operators.joins import salted_join
+from scorewatch.operators.joins import lookup_table, salted_join
 from scorewatch.spec import SEED
 
 
@@ -111,7 +111,8 @@ def _shingle_sets(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         return [list_array([shingle_set(text, width) for text in each_utf8(some)], np.int64)]
 
     ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    return map_column(texts.join(ids, "doc_id", "left_semi"), "text", sets, "shingles array<long>")
+    wanted = texts.join(lookup_table(ids), "doc_id", "left_semi")
+    return map_column(wanted, "text", sets, "shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
