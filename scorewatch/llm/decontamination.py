@@ -3,8 +3,8 @@
 Texts become templates, in which such words are typed placeholders. Windows of the templates are
 joined by their hashes, and the windows that line an item up with one place in a document make a
 match. A match that is not word for word counts only if it fills each of the item's slots in the
-same way throughout. Everything is a DataFrame function, and only matching windows are shuffled
-while the benchmark is small enough to broadcast.
+same way throughout. Everything is a DataFrame function. A Bloom filter of bounded size stands
+before the join, so that hardly any window but the matching ones is shuffled.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.frames import one_row_per_id, texts_of
-from scorewatch.operators.joins import lookup_table
+from scorewatch.llm.frames import one_row_per_id, stored, texts_of
+from scorewatch.operators.joins import salted_join
 
 WINDOW_TOKENS = 8
 MIN_MATCH_TOKENS = 13
 # A window with fewer ordinary words says too little as a template, and must match word for word.
 MIN_LITERALS = 4
+# The filter has at most this many longs. Ten million item windows let 5% of other windows through.
+FILTER_WORDS = 2**20
 
 NUMBER, UNIT, NAME = 1, 2, 3
 # A number with its separators, a run of letters, or a percent or currency sign.
@@ -101,13 +103,22 @@ def find_leaks(
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    items = lookup_table(_item_windows(benchmark, window))
+    items = stored(_item_windows(benchmark, window))
     widths = [row.width for row in items.select("width").distinct().collect()] or [window]
     templates = _templates(texts).withColumn("width", F.explode(F.lit(widths)))
-    found = _windows(templates, window).select(
+    found = _possibly_among(_windows(templates, window), items).select(
         "doc_id", "key", F.col("at").alias("found_at"), _in_window("words").alias("fillers")
     )
-    return _judged(found.join(items, "key"), min_tokens)
+    return _judged(salted_join(stored(found), items, ["key"]), min_tokens)
+
+
+def _possibly_among(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows whose ``key`` passes a filter in which each item's key sets 3 bits of a word."""
+    word = F.shiftright("key", 18).bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return windows.join(F.broadcast(words), passes).select(*windows.columns)
 
 
 def _templates(texts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorewatch.llm import queries
+from scorewatch.llm import decontamination, queries
 from scorewatch.llm.decontamination import find_leaks, flag_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows, stored_texts
 from tests.support import assert_rows, frame, plan_of
@@ -27,10 +27,11 @@ def items(spark, rows=ITEMS):
     return frame(spark, "item_id long, text string", rows)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, request, broadcast):
-    if not broadcast:
-        request.getfixturevalue("as_if_large")
+@pytest.mark.parametrize("filter_words", [decontamination.FILTER_WORDS, 1], ids=["roomy", "full"])
+def test_only_copies_and_consistent_variants_are_caught(
+    spark, as_if_large, monkeypatch, filter_words
+):
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", filter_words)
     planted = {
         1: QUESTION,
         2: QUESTION.upper().replace(" ", " \n"),
@@ -44,7 +45,7 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, reque
         13: "Yes, it is. What colour is a ripe pear?",
         14: " ".join(map(str, range(50, 90))),
     }
-    texts = {at: f"{prose(100 + at, 30)} {text} {prose(at + 50, 9)}" for at, text in planted.items()}
+    texts = {at: f"{prose(at + 99, 30)} {text} {prose(at + 50, 9)}" for at, text in planted.items()}
     leaks = find_leaks(documents(spark, texts), items(spark))
     assert_rows(
         leaks,
@@ -56,7 +57,6 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, reque
             (7, 5, 30, 20, True),
         ],
     )
-    assert ("BroadcastHashJoin" in plan_of(leaks)) == broadcast
 
 
 def test_odd_rows(spark, odd_docs):
