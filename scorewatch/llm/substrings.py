@@ -131,5 +131,7 @@ def _cut(texts: DataFrame) -> DataFrame:
                 rows = map(cut_out, each_utf8(some["text"]), some["ranges"].to_pylist())
                 yield pa.array(list(rows), arrow_type)
 
-    result = texts.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    # The marking keeps Spark from running the function a second time for a filter on its result.
+    once = cut.asNondeterministic()
+    result = texts.select("doc_id", once("text", "ranges").alias("cut")).select("doc_id", "cut.*")
     return result.withColumn("text", F.col("text").cast("string"))

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 PASSAGE, QUESTION = prose(90, 55), prose(91, 20)
 
@@ -44,6 +44,7 @@ def test_cutting_a_passage_updates_the_length_and_nothing_else(spark):
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "unused")
     assert cut.dtypes == docs.dtypes
     assert_rows(cut, [(1, "über", "de", 4), (2, "b", None, 1), rows[2]])
+    assert plan_of(cut).split("Initial Plan")[0].count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("rows", ["odd_docs", "no_docs"])
