@@ -37,15 +37,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut repeated passages out, update ``n_chars``, and drop documents that had nothing else."""
     docs = one_row_per_id(docs)
     cut = remove_repeats(docs)
-    changed = cut.n_removed > 0
-    updated = {"text": cut.text, "n_chars": F.length(cut.text)}
-    columns = [
-        F.when(changed, updated[name]).otherwise(docs[name]).alias(name)
-        if name in updated
-        else docs[f"`{name}`"]
-        for name in docs.columns
-    ]
-    return docs.join(cut, "doc_id").where(~changed | (cut.n_removed < cut.n_words)).select(columns)
+    # The texts come from the cut, so the other columns travel with only a flag in their place.
+    rest, changed = docs.withColumn("text", F.isnotnull("text")), cut.n_removed > 0
+    updated = {"text": F.when(rest.text, cut.text)}
+    if "n_chars" in docs.columns:
+        updated["n_chars"] = F.when(changed, F.length(cut.text)).otherwise(rest.n_chars)
+    columns = [updated.get(name, rest[f"`{name}`"]).alias(name) for name in docs.columns]
+    return rest.join(cut, "doc_id").where(~changed | (cut.n_removed < cut.n_words)).select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
