@@ -1,7 +1,7 @@
 """Grouping near-duplicate embeddings by spherical-cap filters and exact cosines.
 
-1. Each vector is list-decoded to its filters. The codes grow with the table, so that a vector
-   meets about the same number of strangers at any size.
+1. Each vector is list-decoded to its filters. The codes grow with the largest label, so that a
+   vector meets about the same number of strangers at any size.
 2. Each filter elects a leader, and a vector joins the cell of a leader that is near it. The members
    of a tight cell lie within half the linking angle of its leader, so all are linked with one
    another: a group of copies or near copies is counted without comparing its pairs.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm.components import connected_components, with_components
 from scorewatch.llm.frames import one_row_per_id, stored, with_group_summary
-from scorewatch.llm.kernels.cap_filters import BLOCKS, FilterBank, verify_tiles
+from scorewatch.llm.kernels.cap_filters import FilterBank, verify_tiles
 from scorewatch.llm.mapping import flat_map, map_column
 from scorewatch.operators.joins import salted_join
 from scorewatch.spec import SEED
@@ -28,7 +28,7 @@ MIN_COSINE = 0.93
 MISS_RATE = 1e-4
 BLOCK_VECTORS = 512
 _DIRECTIONS_PER_VECTOR = 200
-_LEAST_WORDS = 64
+_LEAST_DIRECTIONS = 2**18
 _ROUNDING_MARGIN = 1e-12
 
 
@@ -52,8 +52,9 @@ def near_duplicate_vectors(
         raise ValueError("The least cosine and the miss rate must lie between 0 and 1")
     rows = one_row_per_id(embeddings.select("vec_id", "label", "embedding"), "vec_id", "embedding")
     labelled = rows.where(F.isnotnull("label"))
-    words = max(_LEAST_WORDS, round((_DIRECTIONS_PER_VECTOR * labelled.count()) ** (1 / BLOCKS)))
-    decoded = stored(_decoded(labelled, FilterBank(words, min_cosine, miss_rate, seed)))
+    largest_label = labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    directions = max(_LEAST_DIRECTIONS, _DIRECTIONS_PER_VECTOR * largest_label)
+    decoded = stored(_decoded(labelled, FilterBank(directions, min_cosine, miss_rate, seed)))
     vectors = decoded.drop("filters")
     entries = stored(_shared_filters(decoded))
     members = stored(_cell_members(entries, vectors, min_cosine))

@@ -1,9 +1,9 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
-A code rotates a vector at random and cuts it into three blocks, each with its own list of random
+A code rotates a vector at random and cuts it into a few blocks, each with its own list of random
 words. Every choice of one word per block is a direction, and a vector passes the filters of all
 directions with which its inner product exceeds a threshold. The product structure finds those
-among millions of directions from a few hundred inner products.
+among millions or billions of directions from a few thousand inner products.
 """
 
 from __future__ import annotations
@@ -17,24 +17,30 @@ import pyarrow.compute as pc
 
 from scorewatch.llm.kernels.batches import list_array
 
-BLOCKS = 3
 FILTERS_PER_CODE = 2
+# Fewer blocks make directions less alike, so that fewer filters do, but need more words each.
+MOST_WORDS = 2_048
 # Shorter vectors are padded: in few dimensions, small caps would separate even close vectors.
-_LEAST_BLOCK_LENGTH = 22
-_TRIAL_PAIRS = 1_000
+_LEAST_LENGTH = 64
+_TRIAL_PAIRS = 500
+_TRIAL_SUCCESSES = 100
 _SCORES_AT_ONCE = 1_000_000
 
 
 class ProductCodes:
     """Enough codes for two vectors at ``min_cosine`` to share a filter, bar ``miss_rate``."""
 
-    def __init__(self, length: int, words: int, min_cosine: float, miss_rate: float, seed: int):
+    def __init__(
+        self, length: int, directions: int, min_cosine: float, miss_rate: float, seed: int
+    ) -> None:
         random = np.random.default_rng(seed)
-        block_length = max(_LEAST_BLOCK_LENGTH, math.ceil(length / BLOCKS))
-        self._seed, self._width = seed, BLOCKS * block_length
-        books = _normalised(random.normal(size=(BLOCKS, words, block_length))) / math.sqrt(BLOCKS)
+        blocks = max(2, math.ceil(math.log(directions, MOST_WORDS)))
+        words = round(directions ** (1 / blocks))
+        block_length = math.ceil(max(length, _LEAST_LENGTH) / blocks)
+        self._seed, self._width = seed, blocks * block_length
+        books = _normalised(random.normal(size=(blocks, words, block_length))) / math.sqrt(blocks)
         self._books = books.astype(np.float32)
-        self.threshold = _cap_height(FILTERS_PER_CODE / words**BLOCKS, self._width)
+        self.threshold = _cap_height(FILTERS_PER_CODE / words**blocks, self._width)
         chance = self._chance_of_sharing(min_cosine, random)
         self.codes = math.ceil(math.log(miss_rate) / math.log1p(-chance))
 
@@ -57,7 +63,7 @@ class ProductCodes:
         for signs in np.random.default_rng([self._seed, code]).choice([-1, 1], (3, self._width)):
             spectrum = np.fft.fft(rotated * signs, norm="ortho")
             rotated = spectrum.real - spectrum.imag
-        blocks = np.stack(np.split(rotated.astype(np.float32), BLOCKS, axis=1))
+        blocks = np.stack(np.split(rotated.astype(np.float32), len(self._books), axis=1))
         return blocks @ self._books.transpose(0, 2, 1)
 
     def list_decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +71,7 @@ class ProductCodes:
         best = scores.max(axis=2)
         row = np.arange(scores.shape[1])
         direction, total = np.zeros_like(row), np.zeros(len(row))
-        for block in range(BLOCKS):
+        for block in range(len(scores)):
             needed = self.threshold - total - best[block + 1 :].sum(axis=0)[row]
             choice, word = np.nonzero(scores[block, row] >= needed[:, None].astype(np.float32))
             row, direction = row[choice], direction[choice] * scores.shape[2] + word
@@ -74,19 +80,22 @@ class ProductCodes:
 
     def _chance_of_sharing(self, cosine: float, random: np.random.Generator) -> float:
         """A cautious estimate for one code. After a random rotation, only the angle matters."""
-        first, aside = _normalised(random.normal(size=(2, _TRIAL_PAIRS, self._width)))
-        aside = _normalised(aside - first * (first * aside).sum(axis=1, keepdims=True))
-        second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        passed = [set(zip(*self.list_decode(self.scores(side, 0)))) for side in (first, second)]
-        sharing = len({row for row, _ in passed[0] & passed[1]})
-        return max(1, sharing - math.sqrt(sharing)) / _TRIAL_PAIRS
+        sharing = tried = 0
+        while sharing < _TRIAL_SUCCESSES:
+            first, aside = _normalised(random.normal(size=(2, _TRIAL_PAIRS, self._width)))
+            aside = _normalised(aside - first * (first * aside).sum(axis=1, keepdims=True))
+            second = cosine * first + math.sqrt(1 - cosine**2) * aside
+            passed = [set(zip(*self.list_decode(self.scores(x, 0)))) for x in (first, second)]
+            sharing += len({row for row, _ in passed[0] & passed[1]})
+            tried += _TRIAL_PAIRS
+        return (sharing - math.sqrt(sharing)) / tried
 
 
 class FilterBank:
     """Turns embeddings of any length into unit vectors and their filters."""
 
-    def __init__(self, words: int, min_cosine: float, miss_rate: float, seed: int):
-        self._settings = words, min_cosine, miss_rate, seed
+    def __init__(self, directions: int, min_cosine: float, miss_rate: float, seed: int) -> None:
+        self._settings = directions, min_cosine, miss_rate, seed
         self._by_length: dict[int, ProductCodes] = {}
 
     def __call__(self, embeddings: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:

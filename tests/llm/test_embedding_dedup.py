@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm import embedding_dedup, queries, queries_sql
 from scorewatch.llm.embedding_dedup import MIN_COSINE, near_duplicate_vectors
+from scorewatch.llm.kernels import cap_filters
 from scorewatch.llm.kernels.cap_filters import ProductCodes
 from tests.llm.brute_force import cosine_links, least_reachable
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, frame
@@ -34,8 +35,9 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     return [(vec_id, degree[vec_id], root, root == vec_id) for vec_id, root in least.items()]
 
 
-def test_list_decoding_finds_exactly_the_directions_above_the_threshold():
-    codes = ProductCodes(64, 12, MIN_COSINE, 0.01, seed=1)
+def test_list_decoding_finds_exactly_the_directions_above_the_threshold(monkeypatch):
+    monkeypatch.setattr(cap_filters, "MOST_WORDS", 13)
+    codes = ProductCodes(64, 12**3, MIN_COSINE, 0.01, seed=1)
     a, b, c = scores = codes.scores(random_units(np.random.default_rng(1), 200, 64), code=3)
     products = a[:, :, None, None] + b[:, None, :, None] + c[:, None, None, :]
     expected = np.nonzero(products.reshape(200, -1) >= codes.threshold)
@@ -43,9 +45,9 @@ def test_list_decoding_finds_exactly_the_directions_above_the_threshold():
     assert np.array_equal(codes.list_decode(scores), expected)
 
 
-@pytest.mark.parametrize(("length", "words"), [(3, 64), (64, 64), (64, 600), (300, 200)])
-def test_pairs_at_the_threshold_share_a_filter_and_strangers_rarely_do(length, words):
-    random, codes = np.random.default_rng(2), ProductCodes(length, words, MIN_COSINE, 1e-4, seed=3)
+@pytest.mark.parametrize(("length", "size"), [(3, 64**3), (64, 64**3), (64, 600**3), (300, 200**3)])
+def test_pairs_at_the_threshold_share_a_filter_and_strangers_rarely_do(length, size):
+    random, codes = np.random.default_rng(2), ProductCodes(length, size, MIN_COSINE, 1e-4, seed=3)
     units = random_units(random, 500, length)
 
     def share_of_pairs_that_meet(cosine: float) -> float:
