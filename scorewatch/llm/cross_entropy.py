@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.llm.bpe import valid_texts
@@ -46,7 +46,9 @@ def cross_entropy_difference(
     the greatest text, and other columns are ignored.
     """
     scheme = NgramScheme(len(tokenizer.labels), order, smoothing)
-    blocks = _encoded_blocks(one_row_per_id(valid_texts(docs)), target_ids, tokenizer, scheme)
+    texts = one_row_per_id(valid_texts(docs))
+    n_blocks = _number_of_blocks(texts)
+    blocks = _in_blocks(_packed_tokens(texts, tokenizer, scheme), target_ids, n_blocks)
 
     def count(key: tuple, block: pa.Table) -> pa.Table:
         counts = scheme.count(block)
@@ -60,6 +62,7 @@ def cross_entropy_difference(
         blocks.groupBy("block")
         .applyInArrow(count, "ngram long, target long, background long, block int")
         .withColumns({side: F.sum(side).over(everywhere) for side in ("target", "background")})
+        .repartitionById(n_blocks, "block")
     )
     losses = "doc_id long, n_tokens long, target_loss double, background_loss double"
     return (
@@ -70,30 +73,27 @@ def cross_entropy_difference(
     )
 
 
-def _encoded_blocks(
-    texts: DataFrame, target_ids: DataFrame, tokenizer: Tokenizer, scheme: NgramScheme
-) -> DataFrame:
-    """``block``, ``doc_id``, packed ``tokens`` and ``in_target``, after one shuffle by block."""
+def _number_of_blocks(texts: DataFrame) -> int:
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    block = _block_of_id(max(cores, math.ceil(size / BLOCK_BYTES)))
+    return max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_BYTES))
+
+
+def _packed_tokens(texts: DataFrame, tokenizer: Tokenizer, scheme: NgramScheme) -> DataFrame:
     encoder = Encoder(tokenizer)
-    encoded = map_column(
-        texts.withColumn("doc_id", F.col("doc_id").cast("long")),
-        "text",
-        lambda some: [scheme.pack(encoder.encode(some))],
-        "tokens binary",
-    )
+
+    def encode(some: pa.Array) -> list[list[bytes]]:
+        return [scheme.pack(encoder.encode(some))]
+
+    return map_column(texts, "text", encode, "tokens binary")
+
+
+def _in_blocks(encoded: DataFrame, target_ids: DataFrame, n_blocks: int) -> DataFrame:
+    """Add ``block`` and ``in_target``, by a single shuffle that gives each block a partition."""
     marks = target_ids.select(F.col("doc_id").cast("long")).distinct()
-    same_document = Window.partitionBy("block", "doc_id")
     return (
         encoded.unionByName(marks, allowMissingColumns=True)
-        .withColumn("block", block)
-        .repartition("block")
-        .withColumn("in_target", F.count("*").over(same_document) > 1)
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_blocks, "block")
+        .withColumn("in_target", F.count("*").over(Window.partitionBy("block", "doc_id")) > 1)
         .where(F.col("tokens").isNotNull())
     )
-
-
-def _block_of_id(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")

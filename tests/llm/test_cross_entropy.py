@@ -31,6 +31,7 @@ def test_odd_rows_get_finite_scores_from_one_encoding(spark, odd_docs, tokenizer
     assert np.isfinite([row.score for row in found.values()]).all()
     assert found[0].score == found[1].score
     assert "ReusedExchange" in plan_of(scored)
+    assert "hashpartitioning(block" not in plan_of(scored)
 
 
 def test_without_a_target_nothing_is_preferred(spark, no_docs, tokenizer):
