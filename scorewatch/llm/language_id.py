@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewatch.functions.draws import uniform
 from scorewatch.llm.frames import one_row_per_id, stored, texts_of
 from scorewatch.llm.kernels.batches import each_utf8
 from scorewatch.llm.kernels.cross_parsing import (
@@ -19,7 +20,7 @@ from scorewatch.llm.kernels.cross_parsing import (
 )
 from scorewatch.llm.mapping import map_column
 from scorewatch.operators.ordered import top_rows
-from scorewatch.sources.local import collect_bounded
+from scorewatch.sources.local import collect_bounded, local_frame
 from scorewatch.spec import SEED
 
 UNDETERMINED = "und"
@@ -43,8 +44,7 @@ def learn_languages(
     """
     usable = labelled.select("doc_id", "lang", "text").where(F.isnotnull("lang") & _has_letter())
     usable = one_row_per_id(usable)
-    chosen = stored(top_rows(usable.drop("text"), ["lang"], [F.xxhash64("doc_id")], sample_rows))
-    collect_bounded(chosen.where(F.col("place") == 1), max_languages, "languages")
+    chosen = _sample_of_each(stored(usable.drop("text")), sample_rows, max_languages)
 
     def learn(key: tuple, docs: pa.Table) -> pa.Table:
         sample = draw_sample(each_utf8(docs.sort_by("doc_id")["text"]), sample_bytes, SEED)
@@ -86,5 +86,14 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     return map_column(texts, "text", identify, "lang_pred string, score double")
 
 
+def _sample_of_each(ids: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Each language's ``size`` ids with the least draws. Only about twice as many are ranked."""
+    counts = ids.groupBy("lang").count()
+    counted = [row.asDict() for row in collect_bounded(counts, max_languages, "languages")]
+    sized = ids.join(F.broadcast(local_frame(ids.sparkSession, counted, counts.schema)), "lang")
+    draw = uniform(SEED, "doc_id")
+    return top_rows(sized.where(draw < (2 * size + 100) / F.col("count")), ["lang"], [draw], size)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
