@@ -24,6 +24,8 @@ from scorewatch.llm.kernels.ngrams import NgramScheme
 from scorewatch.llm.mapping import map_column
 
 BLOCK_BYTES = 32 * 1024 * 1024
+# Beyond this, a task takes several blocks in turn: a shuffle costs the square of its tasks.
+MOST_TASKS_PER_CORE = 16
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -48,7 +50,8 @@ def cross_entropy_difference(
     scheme = NgramScheme(len(tokenizer.labels), order, smoothing)
     texts = one_row_per_id(valid_texts(docs))
     n_blocks = _number_of_blocks(texts)
-    blocks = _in_blocks(_packed_tokens(texts, tokenizer, scheme), target_ids, n_blocks)
+    tasks = min(n_blocks, MOST_TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = _in_blocks(_packed_tokens(texts, tokenizer, scheme), target_ids, n_blocks, tasks)
 
     def count(key: tuple, block: pa.Table) -> pa.Table:
         counts = scheme.count(block)
@@ -62,7 +65,7 @@ def cross_entropy_difference(
         blocks.groupBy("block")
         .applyInArrow(count, "ngram long, target long, background long, block int")
         .withColumns({side: F.sum(side).over(everywhere) for side in ("target", "background")})
-        .repartitionById(n_blocks, "block")
+        .repartitionById(tasks, "block")
     )
     losses = "doc_id long, n_tokens long, target_loss double, background_loss double"
     return (
@@ -87,13 +90,13 @@ def _packed_tokens(texts: DataFrame, tokenizer: Tokenizer, scheme: NgramScheme)
     return map_column(texts, "text", encode, "tokens binary")
 
 
-def _in_blocks(encoded: DataFrame, target_ids: DataFrame, n_blocks: int) -> DataFrame:
-    """Add ``block`` and ``in_target``, by a single shuffle that gives each block a partition."""
+def _in_blocks(encoded: DataFrame, target_ids: DataFrame, n_blocks: int, tasks: int) -> DataFrame:
+    """Add ``block`` and ``in_target``, by a single shuffle that deals the blocks out evenly."""
     marks = target_ids.select(F.col("doc_id").cast("long")).distinct()
     return (
         encoded.unionByName(marks, allowMissingColumns=True)
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
-        .repartitionById(n_blocks, "block")
+        .repartitionById(tasks, "block")
         .withColumn("in_target", F.count("*").over(Window.partitionBy("block", "doc_id")) > 1)
         .where(F.col("tokens").isNotNull())
     )

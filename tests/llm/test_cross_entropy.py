@@ -22,6 +22,17 @@ def test_blocks_score_as_whole_models_do(spark, tokenizer, library_ids, monkeypa
     assert_rows(scored, [(at, len(tokens[at]), a, b, a - b) for at, (a, b) in losses.items()])
 
 
+def test_many_blocks_share_a_bounded_number_of_tasks(spark, tokenizer, monkeypatch):
+    docs = documents(spark, {doc_id: prose(doc_id % 9, 20) for doc_id in range(30)})
+    target = docs.where("doc_id < 9")
+    expected = cross_entropy_difference(docs, target, tokenizer).collect()
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(cross_entropy, "MOST_TASKS_PER_CORE", 1)
+    scored = cross_entropy_difference(docs, target, tokenizer)
+    assert_rows(scored, expected)
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_odd_rows_get_finite_scores_from_one_encoding(spark, odd_docs, tokenizer, library_ids):
     scored = cross_entropy_difference(odd_docs, odd_docs.where("doc_id > 6"), tokenizer)
     found = by_id(scored)
