@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from scorewatch.functions.draws import uniform
 from scorewatch.llm.frames import one_row_per_id, stored, texts_of
@@ -21,12 +22,14 @@ from scorewatch.llm.kernels.cross_parsing import (
 from scorewatch.llm.mapping import map_column
 from scorewatch.operators.ordered import top_rows
 from scorewatch.sources.local import collect_bounded, local_frame
+from scorewatch.sources.schemas import LONG, STRING, record
 from scorewatch.spec import SEED
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 512
 SAMPLE_BYTES = 64 * 1024
 MAX_LANGUAGES = 300
+_AUTOMATA = record(name=STRING, size=LONG, arcs=BinaryType())
 
 
 def learn_languages(
@@ -54,12 +57,26 @@ def learn_languages(
     learned = (
         usable.join(F.broadcast(chosen), "doc_id", "left_semi")
         .groupBy("lang")
-        .applyInArrow(learn, "name string, size long, arcs binary")
+        .applyInArrow(learn, _AUTOMATA)
     )
-    return [
-        Language(name, size, np.frombuffer(arcs, np.int32).reshape(-1, 3))
-        for name, size, arcs in sorted(learned.collect())
+    return _languages_of(learned.collect())
+
+
+def save_languages(spark: SparkSession, languages: Sequence[Language], path: str) -> None:
+    """Write one Parquet row per language to a new folder, for corpora that have no labels."""
+    rows = [
+        {"name": language.name, "size": language.sample_bytes, "arcs": language.arcs.tobytes()}
+        for language in languages
     ]
+    local_frame(spark, rows, _AUTOMATA).write.parquet(path)
+
+
+def load_languages(
+    spark: SparkSession, path: str, max_languages: int = MAX_LANGUAGES
+) -> list[Language]:
+    """The languages that ``save_languages`` wrote, in the order of their names."""
+    saved = spark.read.schema(_AUTOMATA).parquet(path)
+    return _languages_of(collect_bounded(saved, max_languages, "languages"))
 
 
 def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
@@ -86,6 +103,13 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     return map_column(texts, "text", identify, "lang_pred string, score double")
 
 
+def _languages_of(automata: Sequence[Row]) -> list[Language]:
+    return [
+        Language(name, size, np.frombuffer(arcs, np.int32).reshape(-1, 3))
+        for name, size, arcs in sorted(automata)
+    ]
+
+
 def _sample_of_each(ids: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Each language's ``size`` ids with the least draws. Only about twice as many are ranked."""
     counts = ids.groupBy("lang").count()

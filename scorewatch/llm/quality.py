@@ -12,7 +12,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.llm.frames import stored, texts_of
@@ -21,7 +21,7 @@ from scorewatch.llm.kernels.text_features import FEATURES, text_features
 from scorewatch.llm.mapping import map_column
 from scorewatch.operators import sampling
 from scorewatch.sources.local import local_frame
-from scorewatch.sources.schemas import record
+from scorewatch.sources.schemas import DOUBLE, record
 
 PASSING_SCORE = 0.3
 SAMPLE_ROWS = 20_000
@@ -31,6 +31,7 @@ _BINS_PER_UNIT = 64
 _STRONGEST = 512
 _PENALTY = 1e-3
 _NEWTON_STEPS = 25
+_SAVED = record(**dict.fromkeys([*FEATURES, "cut"], DOUBLE))
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,16 @@ class QualityModel:
         scored = features.select("doc_id", score.alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= PASSING_SCORE).cast("int"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one Parquet row, with each weight under its feature's name, to a new folder."""
+        row = dict(zip(FEATURES, self.weights), cut=self.cut)
+        local_frame(spark, [row], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        *weights, cut = spark.read.parquet(path).select(_SAVED.names).first()
+        return cls(tuple(weights), cut)
+
 
 def classify_quality(
     docs: DataFrame,
@@ -69,10 +80,24 @@ def classify_quality(
     Without labels of both kinds all documents tie and pass. Other columns are ignored.
     """
     features = stored(document_features(docs))
+    return learn_quality(features, labels, reject_share, sample_rows, max_pairs).transform(features)
+
+
+def learn_quality(
+    features: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    max_pairs: int = MAX_PAIRS,
+) -> QualityModel:
+    """The model of ``classify_quality``, for holding later documents to the same standard.
+
+    ``features`` come from ``document_features``, and are read several times.
+    """
     labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     labels = stored(labels.distinct().join(features, "doc_id", "left_semi"))
     model = fit_ranking(features, preference_pairs(labels, sample_rows, max_pairs), max_pairs)
-    return with_quantile_cut(model, features, labels, reject_share).transform(features)
+    return with_quantile_cut(model, features, labels, reject_share)
 
 
 def document_features(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from scorewatch.errors import TooLargeError
 from scorewatch.llm import queries
 from scorewatch.llm.kernels.cross_parsing import LANE_BYTES, Language, cross_parse, suffix_automaton
-from scorewatch.llm.language_id import identify_languages, learn_languages
+from scorewatch.llm.language_id import (
+    identify_languages,
+    learn_languages,
+    load_languages,
+    save_languages,
+)
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, stored_rows
 from tests.support import assert_rows, frame
 
@@ -64,6 +69,15 @@ def test_odd_rows_teach_and_are_answered(spark, odd_docs):
     assert identify_languages(mostly_greek, languages).first().lang_pred == "el"
 
 
+def test_saved_languages_identify_as_the_learned_ones_do(spark, tmp_path):
+    learned = learn_languages(labelled(spark, [(1, GREEK, "el"), (2, prose(1, 50), "xx")]))
+    save_languages(spark, learned, f"{tmp_path}/languages")
+    later = documents(spark, {3: "καλή μέρα", 4: prose(2, 9)})
+    identified = identify_languages(later, load_languages(spark, f"{tmp_path}/languages")).collect()
+    assert_rows(identified, identify_languages(later, learned))
+    assert {row.doc_id: row.lang_pred for row in identified} == {3: "el", 4: "xx"}
+
+
 def test_ties_a_lone_language_and_too_many(spark):
     twins = labelled(spark, [(1, "same words", "b"), (2, "same words", "a")])
     languages = learn_languages(twins)

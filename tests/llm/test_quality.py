@@ -7,7 +7,15 @@ import pytest
 
 from scorewatch.llm import queries
 from scorewatch.llm.kernels.text_features import FEATURES
-from scorewatch.llm.quality import PASSING_SCORE, classify_quality, fit_ranking, preference_pairs
+from scorewatch.llm.quality import (
+    PASSING_SCORE,
+    QualityModel,
+    classify_quality,
+    document_features,
+    fit_ranking,
+    learn_quality,
+    preference_pairs,
+)
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, stored_rows
 from tests.support import assert_rows, frame
 
@@ -51,6 +59,16 @@ def test_a_given_share_of_all_documents_is_rejected_from_the_bottom(spark):
     assert [found[at].predicted for at in range(40)] == [1] * 30 + [0] * 10
 
 
+def test_a_saved_model_holds_later_documents_to_the_same_standard(spark, tmp_path):
+    known = document_features(documents(spark, {at: noisy(at, at % 2) for at in range(8)}))
+    model = learn_quality(known, labels_of(spark, [(at, 1 - at % 2) for at in range(8)]))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded == model
+    later = document_features(documents(spark, {20: noisy(20, 0), 21: noisy(21, 1)}))
+    assert_rows(loaded.transform(later).drop("score"), [(20, 1), (21, 0)])
+
+
 def test_held_out_labels_are_predicted(spark, medium_dir):
     found = by_id(queries.quality_scores(spark, medium_dir))
     labels = stored_rows(medium_dir, "labels")
