@@ -3,11 +3,17 @@
 Every stage takes the documents that its predecessor kept, and all but the last return them with
 their columns unchanged, whatever those are called. A row without a ``doc_id`` cannot be judged and
 goes in the first stage that filters. Of rows that share an id, near-deduplication keeps one. A null
-text counts as empty but stays null, and no documents in give no documents out.
+text counts as empty but stays null, and no documents in give no documents out. Texts of any length
+are read whole.
 """
 
 from __future__ import annotations
 
+import argparse
+import posixpath
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,24 +23,40 @@ from scorewatch.llm.frames import one_row_per_id, without_ids
 from scorewatch.llm.minhash import near_duplicates
 from scorewatch.llm.quality import classify_quality
 from scorewatch.llm.substrings import remove_repeats
+from scorewatch.session import build_session
+from scorewatch.sources import files
 from scorewatch.sources.scratch import new_folder, spread
 from scorewatch.sources.warehouse import Warehouse
 
+_FINISHED = "_FINISHED"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranking learned from the ``labels`` table rejects."""
+    """Drop the documents that a ranking learned from the ``labels`` table rejects.
+
+    Empty texts are ranked like any other, and documents that tie share their fate, as do rows that
+    share an id. Without labels of both kinds, every document stays.
+    """
     scored = classify_quality(docs, Warehouse(spark, sf_dir).read("labels"))
     return without_ids(docs, scored.where(F.col("predicted") == 0))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Texts without words are no copies of one another, and stay. Of rows that share an id, that with
+    the greatest text is judged.
+    """
     docs = one_row_per_id(docs)
     return without_ids(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out, update ``n_chars``, and drop documents that had nothing else."""
+    """Cut repeated passages out, update ``n_chars``, and drop documents that had nothing else.
+
+    Every occurrence goes, so there is no tie to break. A document without repeats, such as an empty
+    one, stays as it is. Of rows that share an id, that with the greatest text stays.
+    """
     docs = one_row_per_id(docs)
     cut = remove_repeats(docs)
     # The texts come from the cut, so the other columns travel with only a flag in their place.
@@ -47,12 +69,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Empty texts stay, as do all if there are no items. Rows that share an id stay or go together, by
+    the greatest of their texts.
+    """
     return without_ids(docs, find_leaks(docs, Warehouse(spark, sf_dir).read("benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text. The digest of its decoding lets a reader check the tokens against it."""
+    """Encode each text. The digest of its decoding lets a reader check the tokens against it.
+
+    Every row is answered, also a repeated one, and a null or empty text has no tokens.
+    """
     return bpe.round_trip(docs, bpe.load_tokenizer()).select(
         "doc_id",
         "token_ids",
@@ -72,8 +101,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each result to the shared folder."""
-    docs, folder = Warehouse(spark, sf_dir).read("documents"), new_folder(spark)
+    *_, tokens = write_stages(spark, sf_dir, new_folder(spark)).values()
+    return spark.read.parquet(tokens)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Run the stages that ``folder`` still lacks; returns the path of each stage's result.
+
+    A run that was stopped goes on after its last finished stage, so a folder belongs to one corpus.
+    Every attempt writes to a path of its own: a broken one is neither read nor deleted.
+    """
+    docs, results = Warehouse(spark, sf_dir).read("documents"), {}
     for name, stage in STAGES:
-        stage(spark, spread(docs), sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        if markers := files.glob(spark, f"{folder}/{name}/*/{_FINISHED}"):
+            results[name] = posixpath.dirname(markers[0])
+        else:
+            results[name] = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, spread(docs), sf_dir).write.parquet(results[name])
+            files.create_file(spark, f"{results[name]}/{_FINISHED}")
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder for this corpus's results")
+    given = parser.parse_args(arguments)
+    spark = spark or build_session("corpus pipeline")
+    for name, path in write_stages(spark, given.data_dir, given.output_dir).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

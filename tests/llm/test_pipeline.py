@@ -1,6 +1,7 @@
 """The pipeline on planted cases. All texts are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, prose
@@ -38,6 +39,30 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     )
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    docs = frame(spark, "doc_id long, text string", [(1, "a"), (2, "b"), (3, "c")])
+    arguments, started = [write_tables(spark, tmp_path, [], documents=docs), f"{tmp_path}/out"], []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        fails = F.lit(started.count("second") == 1)
+        return docs.where(F.when(fails, F.raise_error("stopped")).otherwise(F.col("doc_id") > 2))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments, spark)
+    corpus_pipeline.main(arguments, spark)
+
+    assert started == ["first", "second", "second"]
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "2"], ["second", "1"]]
+    assert_rows(spark.read.parquet(report[-1][2]), [(3, "c")])
+
+
 def test_cutting_a_passage_updates_the_length_and_nothing_else(spark):
     rows = [(1, f"über {PASSAGE}", "de", 999), (2, f"{PASSAGE} b", None, 0), (3, None, "en", None)]
     docs = frame(spark, "doc_id long, text string, lang string, n_chars long", rows)
