@@ -13,7 +13,7 @@ from scorewatch.sources.scratch import checkpoint
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.tracking.aliases import serving_versions, set_serving
 from scorewatch.tracking.artifacts import models_in_passes, servable_runs
-from scorewatch.tracking.registry import register_model, registered_name
+from scorewatch.tracking.registry import register_each, registered_name
 from scorewatch.tracking.runs import RUN_RECENCY
 
 REQUIRED_GAIN = 0.01
@@ -47,9 +47,11 @@ def promote_models(
     )
     registry.table(DECISIONS).append(decisions.withColumn("decided_at", F.current_timestamp()))
 
-    winners = decisions.where("promoted").select("model_name", "candidate_run_id", "model_path")
-    promoted = collect_bounded(winners, MAX_PROMOTIONS, "models to promote")
-    set_serving(registry, {row.model_name: register_model(registry, *row) for row in promoted})
+    winners = decisions.where("promoted").select(
+        "model_name", F.col("candidate_run_id").alias("run_id"), "model_path"
+    )
+    versions = register_each(registry, winners)
+    set_serving(registry, dict(collect_bounded(versions, MAX_PROMOTIONS, "models to promote")))
     serving = serving_versions(registry).drop("run_id")
     return decisions.join(serving, "model_name", "left").select(
         "model_name",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators.joins import lookup_table
 from scorewatch.operators.ordered import count_before, with_running
+from scorewatch.sources.scratch import checkpoint
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.tracking.runs import RUN_RECENCY, has_model
 
@@ -42,6 +43,22 @@ def register_model(store: Warehouse, model_name: str, run_id: str, model_path: s
     return entry["model_version"]
 
 
+def register_each(store: Warehouse, models: DataFrame) -> DataFrame:
+    """As ``register_model``, in one write for any number of names; returns each one's version.
+
+    ``models`` has one ``run_id`` and ``model_path`` per ``model_name``.
+    """
+    versions = store.read_or_empty("model_versions")
+    own = versions.groupBy("model_name", "run_id").agg(F.max("model_version").alias("own"))
+    numbered = checkpoint(
+        models.join(_greatest(versions), "model_name", "left")
+        .join(own, ["model_name", "run_id"], "left")
+        .withColumn("model_version", F.coalesce("own", F.zeroifnull("greatest") + 1))
+    )
+    _append_versions(store, numbered.where(F.isnull("own")))
+    return numbered.select("model_name", "model_version")
+
+
 def register_pending(store: Warehouse, runs: DataFrame, experiments: DataFrame) -> None:
     """Register every finished model that has no version yet, oldest first within each name."""
     versions = store.read_or_empty("model_versions")
@@ -52,13 +69,15 @@ def register_pending(store: Warehouse, runs: DataFrame, experiments: DataFrame)
         .select(registered_name(), *RUN_RECENCY, "model_path")
     )
     queued = with_running(pending, ["model_name"], RUN_RECENCY, ahead=count_before())
-    greatest = versions.groupBy("model_name").agg(F.max("model_version").alias("greatest"))
-    store.table("model_versions").append(
-        queued.join(lookup_table(greatest), "model_name", "left").select(
-            "model_name",
-            (F.zeroifnull("greatest") + F.col("ahead") + 1).alias("model_version"),
-            "run_id",
-            "model_path",
-            F.current_timestamp().alias("created_at"),
-        )
-    )
+    placed = queued.join(lookup_table(_greatest(versions)), "model_name", "left")
+    version = F.zeroifnull("greatest") + F.col("ahead") + 1
+    _append_versions(store, placed.withColumn("model_version", version))
+
+
+def _greatest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("model_name").agg(F.max("model_version").alias("greatest"))
+
+
+def _append_versions(store: Warehouse, numbered: DataFrame) -> None:
+    entries = numbered.select("model_name", "model_version", "run_id", "model_path")
+    store.table("model_versions").append(entries.withColumn("created_at", F.current_timestamp()))

@@ -19,11 +19,13 @@ from scorewatch.plans import releases
 from scorewatch.plans.accuracy_sql import PAIRS
 from scorewatch.sources.warehouse import Warehouse
 from scorewatch.tracking.aliases import load_serving
+from scorewatch.tracking.registry import register_each
 from tests.awkward import START
 from tests.support import (
     add_file,
     assert_rows,
     constant_model,
+    frame,
     run_sql,
     saved_models,
     session_settings,
@@ -80,6 +82,16 @@ def test_only_a_clear_winner_or_a_first_model_is_promoted_and_only_once(store, m
     assert load_serving(store, "wins").run_id == "wins"
 
 
+def test_many_names_are_registered_at_once_and_only_once(spark, store):
+    add_versions(store, {"a": 2}, ("a", 2, "x"), ("a", 4, "x"), ("a", 7, "y"), ("b", 3, "y"))
+    expected = {"a": 4, "b": 4} | {f"new {no}": 1 for no in range(500)}
+    columns = "model_name string, run_id string, model_path string"
+    models = frame(spark, columns, [(name, "x", None) for name in expected])
+    for _ in range(2):
+        assert_rows(register_each(store, models), expected.items())
+        assert store.read("model_versions").count() == 505
+
+
 def test_a_drifted_model_change_is_undone_once(spark, store, caplog, monkeypatch):
     add_file(store.root, "archived_models", [constant_model("good", 11.0)])
     add_versions(store, {"shop": 2}, ("shop", 1, "good"), ("shop", 2, "bad"), ("shop", 3, "lost"))
