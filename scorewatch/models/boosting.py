@@ -24,9 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.models.binning import MAX_BINS, learn_thresholds, promising_categories
@@ -43,7 +41,7 @@ ROUNDS_PER_BLOCK = 50
 # A partition should be worth a task of its own, and be done with a pass within seconds.
 LEAST_PARTITION_CELLS = 10_000
 MOST_PARTITION_CELLS = 500_000
-# Sums are added up on the executors, this many at a time, until no more than this many are left.
+# Sums are added up on the executors, this many at a time, until only their total is left.
 FAN_IN = 16
 
 _SIDE, _PART = "_side", "_part"
@@ -189,7 +187,8 @@ class Booster:
     ) -> dict[tuple[int, int], np.ndarray]:
         """One pass, which sums the ``figures`` of all chunks by side and position.
 
-        The partitions' sums are added in a tree, so that no single process gets many of them.
+        The partitions' sums are added in a tree, so that no single process gets many of them. Only
+        the totals are collected, which are as large for any number of partitions as for one.
         """
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +203,9 @@ class Booster:
 
         schema = f"{_SIDE} long, position long, {_PART} long, sums array<double>"
         sums, parts = chunks.mapInArrow(add, schema), self.partitions
-        while parts > FAN_IN:
+        total = _sum_of_arrays("sums", _PART).alias("sums")
+        while parts > 1:
             parts = math.ceil(parts / FAN_IN)
-            total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
             sums = sums.groupBy(_SIDE, "position", (F.col(_PART) % parts).alias(_PART)).agg(total)
         added = defaultdict(float)
         for side, position, _, found in zip(*sums.toArrow().columns):
@@ -296,5 +295,16 @@ def prepare_boosting(
     return Booster(cells, partitions, spec.categorical, thresholds, start, offset, counts, mse)
 
 
+def _sum_of_arrays(name: str, order: str) -> Column:
+    """The elementwise sum of a group's few arrays.
+
+    Plain addition keeps row counts whole, which a sum derived from a running mean does not. The
+    fixed ``order`` makes the other figures round alike in every run.
+    """
+    arrays = F.sort_array(F.collect_list(F.struct(order, name)))[name]
+    zeros = F.array_repeat(F.lit(0.0), F.max(F.size(name)))
+    return F.aggregate(arrays, zeros, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+
+
 def _leaves_of(candidate: int) -> slice:
     return slice(candidate * WORD_BITS, (candidate + 1) * WORD_BITS)

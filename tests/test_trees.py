@@ -12,6 +12,7 @@ from scorewatch.jobs.training import TrainingSettings, evaluate, training_split
 from scorewatch.models import binning, boosting
 from scorewatch.models.boosting import TreeSettings, prepare_boosting
 from scorewatch.models.forest import Node
+from scorewatch.models.partition import Bins, Leaves
 from scorewatch.models.portable import TREES, PortableModel
 from scorewatch.models.trees import train_gbt
 from scorewatch.operators.cleaning import labelled_rows
@@ -87,6 +88,42 @@ def test_one_partition_and_forty_give_the_same_errors(spark, small_dir, monkeypa
     assert errors(40) == pytest.approx(in_one, rel=1e-9)
 
 
+@pytest.mark.parametrize("partition_cells", [100, 15])
+def test_more_partitions_do_not_make_a_fit_collect_more(spark, monkeypatch, partition_cells):
+    rows = frame(spark, COLUMNS, [("rgb"[no % 3], float(no), float(no % 7)) for no in range(600)])
+    to_arrow, collected = type(rows).toArrow, []
+
+    def counting(sums):
+        table = to_arrow(sums)
+        collected.append(sum(map(len, table["sums"])))
+        return table
+
+    def numbers_collected(booster: boosting.Booster) -> int:
+        collected.clear()
+        list(booster.rounds(TreeSettings(max_rounds=1, max_depth=2)))
+        return sum(collected)
+
+    in_one = prepare_boosting(rows, SPEC)
+    monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", partition_cells)
+    in_many = prepare_boosting(rows, SPEC)
+    assert in_many.partitions > in_one.partitions == 1
+    monkeypatch.setattr(type(rows), "toArrow", counting)
+    assert numbers_collected(in_many) == numbers_collected(in_one) > 0
+
+
+def test_row_counts_stay_whole_when_many_partitions_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 100)
+    counts = {f"colour {no}": 20 + no for no in range(50)}
+    rows = [(name, float(no), 1.0) for name, count in counts.items() for no in range(count)]
+    booster = prepare_boosting(frame(spark, COLUMNS, rows), SPEC)
+    assert booster.partitions > boosting.FAN_IN
+
+    bins = Bins({"colour": list(counts)}, {})
+    root = Leaves(bins, [[np.ones(sum(bins.sizes), bool)]])
+    ((found, _),) = booster._histograms(booster._chunks(bins, []), bins, root)
+    assert found.tolist() == [*counts.values(), 0]
+
+
 def test_strong_categories_are_split_on_at_once_wherever_their_rows_lie(spark, monkeypatch):
     monkeypatch.setattr(boosting, "MOST_PARTITION_CELLS", 60)
     draw, planted = random.Random(4), {f"planted {no}" for no in range(5)}
